@@ -1,12 +1,12 @@
-"""Explain each person's risk by a linear model fitted to perturbed copies of their row (Ribeiro et al., 2016).
+"""Explain each person's risk by a linear model of perturbed copies of their row (Ribeiro et al., 2016).
 
-In a copy, some inputs keep the person's value and the rest take that of a *stand-in*, a row built from the
-population's quantiles. Everyone gets the same design of copies. The weighted least-squares solution is then
-the same linear map of the copies' risks for everyone, and the whole fit is a grouped sum.
+A *mask* says which inputs keep the person's value. The others take the values of *stand-ins*, rows built from
+the population's quantiles, and the mask's risk is the mean over those. Everyone gets the same masks, so the
+weighted least-squares fit is the same linear map for everyone, and the whole job is one grouped mean.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows, constant, named
@@ -14,82 +14,99 @@ from rarecast.models.boosted import BoostedModel
 from rarecast.operators.cleaning import drop_missing, out_of_domain_as_null, recode
 from rarecast.schema import INPUT_FIELDS, INPUTS, KEY, NUMERIC_INPUTS
 
-N_STAND_INS = 10
+N_STAND_INS = 8
 
-# A copy's weight falls by a factor of e for this many replaced inputs.
+# A mask's weight falls by a factor of e for this many replaced inputs.
 LOCALITY = 0.75**2 * len(INPUTS)
 
+# Risks that vary less than this over the masks are constant, up to rounding.
+_NO_VARIANCE = 1e-14
+
 
 def explanations(model: BoostedModel, people: DataFrame, population: DataFrame, seed: int = 42) -> DataFrame:
     """One row per scorable person and input.
 
     ``weight`` is the risk that the person's own value adds over a typical one, and ``feature_rank`` orders
     the inputs by its size. ``intercept`` plus all weights is ``surrogate_risk``, the simple model's estimate
-    of ``risk``. ``fidelity`` is its weighted R² on the copies: low values mean that inputs interact strongly.
+    of ``risk``. ``fidelity`` is its weighted R² over the masks: low values mean that inputs interact strongly.
     """
-    random = np.random.default_rng(seed)
-    stand_ins = _stand_ins(population, random)
-    kept = np.vstack([np.ones((1, len(INPUTS)), bool), *[_balanced_masks(random) for _ in stand_ins]])
-    donors = np.r_[0, np.repeat(np.arange(len(stand_ins)), (len(kept) - 1) // len(stand_ins))]
-    closeness = np.exp(-(~kept).sum(axis=1) / LOCALITY)
-    closeness /= closeness.sum()
-
-    # In orthonormal coordinates, the fit's explained sum of squares is the plain sum of their squares.
-    axes, triangle = np.linalg.qr(np.sqrt(closeness)[:, None] * np.column_stack([np.ones(len(kept)), kept]))
-    loadings, to_coefficients = axes * np.sqrt(closeness)[:, None], np.linalg.inv(triangle).tolist()
-
-    def per_copy(values: list, dtype: str):
-        return F.get(constant(values, f"array<{dtype}>"), "_copy")
-
-    replaced = {
-        field.name: F.coalesce(
-            per_copy([None if own else stand_ins[donor][place] for own, donor in zip(kept[:, place], donors)], field.dtype),
-            field.name,
-        )
-        for place, field in enumerate(INPUT_FIELDS)
-    }
+    masks = _balanced_masks()
     scorable = drop_missing(model.fill(people), NUMERIC_INPUTS)
-    copies = scorable.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(len(kept) - 1)))).withColumns(replaced)
-    risk = F.col("risk")
-    sums = model.score(copies).groupBy(KEY).agg(
-        F.max(F.when(F.col("_copy") == 0, risk)).alias("risk"),
-        F.sum(risk * risk * per_copy(closeness.tolist(), "double")).alias("squares"),
-        *[F.sum(risk * per_copy(loading.tolist(), "double")).alias(f"axis_{axis}") for axis, loading in enumerate(loadings.T)],
-    )
+    scored = model.score(_copies(scorable, masks, _stand_ins(population, seed)))
+    per_mask = [f"avg(if(mask = {number}, risk, NULL))" for number in range(len(masks))]
+    risks = scored.groupBy(KEY).agg(F.expr(f"array({', '.join(per_mask)})").alias("risks"))
 
-    mean, *contrasts = coordinates = [F.col(f"axis_{axis}") for axis in range(len(to_coefficients))]
-    intercept, *weights = (sum(factor * axis for factor, axis in zip(row, coordinates)) for row in to_coefficients)
-    variance = F.col("squares") - mean * mean
-    fidelity = F.when(variance > 1e-14, F.least(sum(axis * axis for axis in contrasts) / variance, F.lit(1.0))).otherwise(1.0)
-    fitted = sums.select(KEY, "risk", *named(intercept=intercept, fidelity=fidelity, **dict(zip(INPUTS, weights))))
-    explained = fitted.select(
-        KEY,
-        as_rows({"feature": name, "weight": F.col(name)} for name in INPUTS),
-        "intercept",
-        sum(map(F.col, INPUTS), F.col("intercept")).alias("surrogate_risk"),
-        "risk",
-        "fidelity",
+    closeness = np.exp(-(~masks).sum(axis=1) / LOCALITY)
+    closeness /= closeness.sum()
+    design = np.column_stack([np.ones(len(masks)), masks])
+    to_terms = np.linalg.solve(design.T * closeness @ design, design.T * closeness)
+    fitted = risks.withColumn("terms", _times(to_terms, F.col("risks")))
+
+    def weighted_mean(values: Column) -> Column:
+        return _dot(constant(closeness.tolist(), "array<double>"), values)
+
+    terms, observed = F.col("terms"), F.col("risks")
+    variance = weighted_mean(F.transform(observed, lambda risk: risk * risk)) - weighted_mean(observed) ** 2
+    residual = weighted_mean(F.zip_with(observed, _times(design, terms), lambda risk, fit: (risk - fit) ** 2))
+    summary = named(
+        intercept=terms[0],
+        surrogate_risk=_total(terms),
+        risk=observed[0],
+        fidelity=F.when(variance > _NO_VARIANCE, 1 - residual / variance).otherwise(1.0),
+    )
+    per_input = as_rows({"feature": name, "weight": terms[place]} for place, name in enumerate(INPUTS, 1))
+    explained = fitted.select(KEY, terms, *summary).select(
+        KEY, per_input, "intercept", "surrogate_risk", "risk", "fidelity"
     )
     strongest_first = Window.partitionBy(KEY).orderBy(F.abs("weight").desc(), "feature")
     return explained.withColumn("feature_rank", F.row_number().over(strongest_first))
 
 
-def _stand_ins(population: DataFrame, random: np.random.Generator) -> list[tuple]:
-    """Rows that cover each input's in-domain quantiles evenly, in independent orders (a Latin hypercube)."""
+def _balanced_masks() -> np.ndarray:
+    """Twelve orthogonal masks (Plackett and Burman, 1946) and their opposites. The first keeps every input.
+
+    With the opposites, no interaction of two inputs can pass for the effect of a third.
+    """
+    is_square = np.isin(np.arange(11), np.arange(11) ** 2 % 11)
+    replaced = np.vstack([np.zeros(11, bool), *[np.roll(is_square, shift) for shift in range(11)]])
+    return np.vstack([~replaced, replaced])[:, : len(INPUTS)]
+
+
+def _stand_ins(population: DataFrame, seed: int) -> dict[str, list]:
+    """Per input, evenly spaced quantiles of its allowed values in random order: a Latin hypercube."""
     shares = [(place + 0.5) / N_STAND_INS for place in range(N_STAND_INS)]
     coded = recode(out_of_domain_as_null(population, INPUT_FIELDS), INPUT_FIELDS)
     quantiles = coded.agg(*[F.percentile_approx(name, shares, 1000) for name in INPUTS]).first()
-    columns = []
+    random, columns = np.random.default_rng(seed), {}
     for field, values in zip(INPUT_FIELDS, quantiles):
         if values is None:
             raise ValueError(f"The population has no usable value of {field.name}.")
         shuffled = random.permutation(values).tolist()
-        columns.append([field.categories[code] for code in shuffled] if field.is_text else shuffled)
-    return list(zip(*columns))
+        columns[field.name] = [field.categories[code] for code in shuffled] if field.is_text else shuffled
+    return columns
 
 
-def _balanced_masks(random: np.random.Generator) -> np.ndarray:
-    """Twelve masks in which any two inputs meet equally often in all four ways (Plackett and Burman, 1946)."""
-    is_square = np.isin(np.arange(11), np.arange(11) ** 2 % 11)
-    design = np.vstack([np.zeros(11, bool), *[np.roll(is_square, shift) for shift in range(11)]])
-    return design[:, random.permutation(11)[: len(INPUTS)]] ^ (random.random(len(INPUTS)) < 0.5)
+def _copies(people: DataFrame, masks: np.ndarray, stand_ins: dict[str, list]) -> DataFrame:
+    """One perturbed row per person, ``mask`` and stand-in."""
+
+    def perturbed(name: str, kept: np.ndarray) -> Column:
+        is_kept = F.get(constant(kept.tolist(), "array<boolean>"), "mask")
+        return F.when(is_kept, F.col(name)).otherwise(F.get(F.lit(stand_ins[name]), "stand_in"))
+
+    return (
+        people.select(KEY, *INPUTS, F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("mask"))
+        .withColumn("stand_in", F.explode(F.sequence(F.lit(0), F.lit(N_STAND_INS - 1))))
+        .withColumns({name: perturbed(name, kept) for name, kept in zip(INPUTS, masks.T)})
+    )
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _dot(left: Column, right: Column) -> Column:
+    return _total(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def _times(matrix: np.ndarray, vector: Column) -> Column:
+    return F.transform(constant(matrix.tolist(), "array<array<double>>"), lambda row: _dot(row, vector))

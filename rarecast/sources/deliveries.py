@@ -22,7 +22,11 @@ HEADER, RECORD, MALFORMED = "header", "record", "malformed"
 
 _ID_TEXT = r"^[0-9]{1,18}\z"
 _FIELD_SCHEMA = ", ".join(f"{name} string" for name in (*COLUMNS, "_misfit"))
-_CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": "_misfit"}
+_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_misfit"}
+
+# ``from_csv`` takes this character for a line end and spills the rest into the next row. While a line is
+# parsed, a line feed, which no line holds, stands in for it.
+_PARSER_LINE_END = "\uffff"
 
 # Keeps Spark from reading a restored delivery's name as a number, a date or null.
 _FOLDER_PREFIX = "file-"
@@ -56,13 +60,18 @@ def restore_files(archive: DataFrame, path: str) -> str:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` and its twelve fields as unquoted text, with missing marks as null."""
-    fields = lines.select("*", unpack_once(F.from_csv("line", _FIELD_SCHEMA, _CSV_OPTIONS)))
+    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
+    line = F.replace("line", line_end, stand_in)
+    fields = lines.select("*", unpack_once(F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)))
     kind = (
         F.when(F.col("_misfit").isNull() & F.col(KEY).rlike(_ID_TEXT), RECORD)
         .when(F.col("line") == HEADER_LINE, HEADER)
         .otherwise(MALFORMED)
     )
-    unmarked = {name: F.when(~F.col(name).isin(*MISSING_MARKS), F.col(name)) for name in ATTRIBUTES}
+    unmarked = {
+        name: F.when(~F.col(name).isin(*MISSING_MARKS), F.replace(name, stand_in, line_end))
+        for name in ATTRIBUTES
+    }
     return fields.withColumns({"kind": kind, **unmarked}).drop("_misfit")
 
 
