@@ -32,8 +32,8 @@ def in_domain(field: Field) -> Column:
 
 def category_code(field: Field) -> Column:
     """The position of the column's text among the field's categories; null for any other text."""
-    pairs = [F.lit(item) for code, category in enumerate(field.categories) for item in (category, code)]
-    return F.try_element_at(F.create_map(*pairs), F.col(field.name))
+    text = F.col(field.name)
+    return F.coalesce(*[F.when(text == category, code) for code, category in enumerate(field.categories)])
 
 
 def parse_number(text: Column, dtype: str = "double") -> Column:

@@ -121,7 +121,7 @@ class BoostedModel:
         if node.slot is None:
             return f"{weight * node.leaf_value!r}D"
         left, right = (self._as_sql(child, weight) for child in self.children(node))
-        return f"CASE WHEN _slot_{node.slot} <= {node.threshold!r}D THEN {left} ELSE {right} END"
+        return f"if(_slot_{node.slot} <= {node.threshold!r}D, {left}, {right})"
 
 
 def side_by_side(people: DataFrame, **models: BoostedModel) -> DataFrame:

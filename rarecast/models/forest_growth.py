@@ -1,0 +1,192 @@
+"""Grow many random forests at once, with one grouped aggregation per level of their trees.
+
+Tuning needs 10,000 trees, and trees grow on counted rows. Spark ML would fit the forests one by one, and its
+bootstrap would draw a counted row as a whole instead of each row behind it. So here a level is a Spark job:
+tasks count their block's draws per node, tried feature and bin, the counts are shuffled by tree, and each group
+returns its best splits. All folds and criteria share the job, and no task sees more than a block at a time.
+
+Trees are complete and kept in heap order: node i has the children 2i and 2i + 1. A node without a useful split
+sends all its rows to the left.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rarecast.functions.arrays import flat_values, to_matrix
+from rarecast.runtime import cached
+
+N_BINS = 32
+BLOCK_ROWS = 32_768
+TILES_PER_CORE = 4
+
+
+class Trees(NamedTuple):
+    """Along the last axis: ``feature`` and ``threshold`` by heap position, and each leaf's ``share`` of class 1."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    share: np.ndarray
+
+
+@dataclass(frozen=True)
+class Growth:
+    """The forests to grow, each named by its criterion and by the fold that it must not see.
+
+    Trees of the same number share their random draws across forests, so settings are compared like for like.
+    """
+
+    forests: Sequence[tuple[str, int | None]]
+    n_trees: int
+    n_features: int
+    depth: int
+    seed: int
+
+    def tried_features(self, tree: int, level: int) -> np.ndarray:
+        """The features that a level's nodes may split on, indexed by try and node."""
+        draws = np.random.default_rng([self.seed, 0, tree, level]).random((self.n_features, 2**level))
+        return draws.argsort(axis=0)[: math.isqrt(self.n_features)]
+
+    def counts_shape(self, level: int) -> tuple[int, ...]:
+        """A level's counts for one tree number are indexed by forest, try, node, class and bin."""
+        return len(self.forests), math.isqrt(self.n_features), 2**level, 2, N_BINS
+
+
+def grow(counted: DataFrame, growth: Growth) -> Trees:
+    """Trees on the bin numbers of ``counted`` (``bins``, ``label``, ``fold``, ``n``), by forest and number."""
+    shape = (growth.n_trees, len(growth.forests), 2**growth.depth)
+    feature, cut = np.zeros(shape, np.int16), np.zeros(shape, np.uint8)
+    with cached(_tiles(counted, growth.n_trees)) as tiles:
+        for level in range(growth.depth):
+            first, end = 2**level, 2 ** (level + 1)
+            splits = _best_splits(tiles, growth, level, feature[..., :first], cut[..., :first])
+            by_tree = splits.toArrow().sort_by("tree").drop_columns("tree")
+            found = [flat_values(column).reshape(*shape[:2], -1) for column in by_tree.columns]
+            feature[..., first:end], cut[..., first:end], share = found
+    return Trees(*(array.swapaxes(0, 1) for array in (feature, cut, share)))
+
+
+def descend(values: np.ndarray, feature: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    """Each row's place among the nodes just below the given levels of one tree."""
+    starts, feature = np.arange(0, values.size, values.shape[1]), feature.astype(np.intp)
+    node = np.ones(len(values), np.intp)
+    for _ in range(len(feature).bit_length() - 1):
+        goes_right = _pick(values, starts + _pick(feature, node)) > _pick(threshold, node)
+        node += node
+        node += goes_right
+    return node - len(feature)
+
+
+def _tiles(counted: DataFrame, n_trees: int) -> DataFrame:
+    """The units of work: one block of counted rows as a matrix, and a share of the trees.
+
+    Blocks are cut by hash and sorted, so a recomputed task makes the same bootstrap draws.
+    """
+    cores = counted.sparkSession.sparkContext.defaultParallelism
+    n_blocks = math.ceil(counted.count() / BLOCK_ROWS)
+    n_shares = min(n_trees, math.ceil(TILES_PER_CORE * cores / n_blocks))
+
+    def pack(block: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        rows = np.column_stack([to_matrix(table["bins"]), table["label"], table["fold"], table["n"]])
+        return pa.table({"block": [block[0].as_py()], "rows": [rows[np.lexsort(rows.T)].tobytes()]})
+
+    numbered = counted.withColumn("block", F.pmod(F.xxhash64("bins"), F.lit(n_blocks)))
+    blocks = numbered.groupBy("block").applyInArrow(pack, "block bigint, rows binary")
+    tiles = blocks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
+    trees = F.sequence("share", F.lit(n_trees - 1), F.lit(n_shares)).alias("trees")
+    tile_no = (F.col("block") * n_shares + F.col("share")).cast("int")
+    n_tasks = min(n_blocks * n_shares, cores * math.ceil(n_blocks / (TILES_PER_CORE * cores)))
+    return tiles.repartitionById(n_tasks, tile_no).select("block", "rows", trees)
+
+
+def _best_splits(tiles: DataFrame, growth: Growth, level: int, feature: np.ndarray, cut: np.ndarray) -> DataFrame:
+    """One level of all trees: count within tiles, shuffle the counts that are not 0 by tree, and choose."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in (tile for batch in batches for tile in batch.to_pylist()):
+            rows = np.frombuffer(tile["rows"], np.int64).reshape(-1, growth.n_features + 3)
+            block = _Block(tile["block"], rows[:, :-3].astype(np.uint8), *rows[:, -3:].T.copy())
+            for tree in tile["trees"]:
+                counts = _count_draws(block, growth, tree, level, feature[tree], cut[tree]).ravel()
+                places = np.flatnonzero(counts > 0).astype(np.int32)
+                sparse = {"places": [places.tobytes()], "amounts": [counts[places].tobytes()]}
+                yield pa.record_batch({"tree": [tree], **sparse})
+
+    def choose(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, counts = key[0].as_py(), np.zeros(growth.counts_shape(level))
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            counts.ravel()[np.frombuffer(part["places"], np.int32)] += np.frombuffer(part["amounts"])
+        splits = _choose_splits(counts, growth, growth.tried_features(tree, level))
+        yield pa.record_batch({"tree": [tree], **{name: [own.ravel()] for name, own in splits._asdict().items()}})
+
+    n_tasks = min(growth.n_trees, tiles.sparkSession.sparkContext.defaultParallelism)
+    partial_counts = tiles.mapInArrow(count, "tree bigint, places binary, amounts binary")
+    by_tree = partial_counts.repartition(n_tasks, "tree").groupBy("tree")
+    return by_tree.applyInArrow(choose, "tree long, feature array<long>, threshold array<long>, share array<double>")
+
+
+class _Block(NamedTuple):
+    number: int
+    bins: np.ndarray
+    label: np.ndarray
+    fold: np.ndarray
+    n: np.ndarray
+
+
+def _count_draws(
+    block: _Block, growth: Growth, tree: int, level: int, feature: np.ndarray, cut: np.ndarray
+) -> np.ndarray:
+    """Draw each row behind the block's counts once on average, and count the draws for one tree number."""
+    draws = np.random.default_rng([growth.seed, 1, tree, block.number]).poisson(block.n).astype(float)
+    drawn = np.flatnonzero(draws > 0)
+    bins, label, fold, draws = (column.take(drawn, axis=0) for column in (block.bins, block.label, block.fold, draws))
+    weights = {unseen: draws * (fold != unseen) for unseen in {unseen for _, unseen in growth.forests}}
+    starts, tried = np.arange(0, bins.size, growth.n_features), growth.tried_features(tree, level)
+
+    counts = np.empty((len(growth.forests), len(tried), 2**level * 2 * N_BINS))
+    for forest, (_, unseen) in enumerate(growth.forests):
+        node = descend(bins, feature[forest], cut[forest])
+        first_bin = (2 * node + label) * N_BINS
+        for attempt, features in enumerate(tried):
+            place = first_bin + _pick(bins, starts + _pick(features, node))
+            counts[forest, attempt] = np.bincount(place, weights[unseen], counts.shape[-1])
+    return counts
+
+
+def _choose_splits(counts: np.ndarray, growth: Growth, tried: np.ndarray) -> Trees:
+    """Per forest and node: the split that leaves the least impurity, and the shares of its two sides."""
+    n_forests, _, n_nodes, _, _ = counts.shape
+    left = counts.cumsum(axis=-1)
+    # Indexed by forest, class, side, node and candidate, where a candidate is a try and a bin.
+    sides = np.stack([left, left[..., -1:] - left]).transpose(1, 4, 0, 3, 2, 5).reshape(n_forests, 2, 2, n_nodes, -1)
+    cost = np.stack([_IMPURITY[name](*own).sum(axis=0) for (name, _), own in zip(growth.forests, sides)])
+    has_both_sides, has_both_classes = sides.any(axis=1).all(axis=1), sides.any(axis=2).all(axis=1)
+    useful = has_both_sides & has_both_classes
+    best = np.where(useful.any(axis=-1), np.where(useful, cost, np.inf).argmin(axis=-1), N_BINS - 1)
+    chosen = np.take_along_axis(sides, best[:, None, None, :, None], axis=-1)[..., 0]
+    share = chosen[:, 1] / np.maximum(chosen.sum(axis=1), 1)
+    return Trees(tried[best // N_BINS, np.arange(n_nodes)], best % N_BINS, share.swapaxes(1, 2))
+
+
+def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.flat[places]``. The places are valid, and wrapping is cheaper than checking them."""
+    return values.take(places, mode="wrap")
+
+
+def _gini(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    return 2 * negative * positive / np.maximum(negative + positive, 1)
+
+
+def _entropy(negative: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    both, first, second = (n * np.log(np.maximum(n, 1)) for n in (negative + positive, negative, positive))
+    return both - first - second
+
+
+# A node's impurity times its number of rows, from its two class counts.
+_IMPURITY = {"gini": _gini, "entropy": _entropy}

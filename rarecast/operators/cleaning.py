@@ -64,9 +64,15 @@ def fill_missing(rows: DataFrame, column: str, value: float | None) -> DataFrame
     return rows.withColumn(column, F.coalesce(finite_or_null(F.col(column)), F.lit(value)))
 
 
-def recode(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Replace the text fields by their fixed codes. Unlisted text becomes null."""
-    return rows.withColumns({field.name: category_code(field) for field in fields if field.is_text})
+def recode(rows: DataFrame, fields: Sequence[Field], strict: bool = False) -> DataFrame:
+    """Replace the text fields by their fixed codes. Unlisted text becomes null or, if ``strict``, fails the job."""
+
+    def coded(field: Field) -> Column:
+        refusal = F.raise_error(F.concat(F.lit(f"{field.name} has no code for: "), field.name))
+        unlisted = F.when(F.col(field.name).isNotNull(), refusal)
+        return F.coalesce(category_code(field), unlisted) if strict else category_code(field)
+
+    return rows.withColumns({field.name: coded(field) for field in fields if field.is_text})
 
 
 def conform(rows: DataFrame, fields: Sequence[Field], optional: Collection[str] = ()) -> DataFrame:

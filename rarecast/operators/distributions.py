@@ -108,7 +108,7 @@ def bins_by_class(rows: DataFrame, columns: Sequence[str], label: str, n_bins: i
 def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
     """Per group: counts in equal-width bins over the observed range, closed on the right, empty ones too."""
     group = F.struct(F.lit(0).alias("_any"), *by).alias("group")
-    values = rows.where(is_finite(F.col(column))).groupBy(group, F.col(column).alias("value")).count()
+    values = rows.where(is_finite(F.col(column))).select(group, F.col(column).alias("value"))
 
     def widened(bound: Column, direction: int) -> Column:
         """A range of one value grows by 0.1% on each side."""
@@ -118,9 +118,8 @@ def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), n_bins: int
     bounds = named(low=widened(F.min("value"), -1), high=widened(F.max("value"), 1))
     ranges = checkpoint(values.groupBy("group").agg(*bounds))
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
-    filled = look_up(values, ranges, ["group"]).select(
-        *ranges.columns, equal_width_bin(F.col("value"), low, high, n_bins, SCORE_TOLERANCE).alias("bin_no"), "count"
-    )
+    own_bin = equal_width_bin(F.col("value"), low, high, n_bins, SCORE_TOLERANCE)
+    filled = look_up(values, ranges, ["group"]).select(*ranges.columns, *named(bin_no=own_bin, count=1))
     every_bin = F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin_no")
     empty = ranges.select("*", every_bin, F.lit(0).alias("count"))
     counts = filled.unionByName(empty).groupBy(*ranges.columns, bin_no).agg(F.sum("count").alias("n_rows"))

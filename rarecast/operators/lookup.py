@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 SALTS = 4096
 
-_BYTES_PER_VALUE = 16
+_BYTES_PER_COLUMN = 16
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """The approximate size of a row of a flat table."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, dtype in table.dtypes if dtype == "string"]
-    return sum(texts, F.lit(_BYTES_PER_VALUE * len(table.columns)))
+    """The approximate size of a row: its length as text, and some overhead per column."""
+    return F.octet_length(F.struct(*table.columns).cast("string")) + _BYTES_PER_COLUMN * len(table.columns)
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], n_bytes: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarecast.operators.lookup import look_up
 from rarecast.runtime import checkpoint
 
 Order = Sequence[str | Column]
@@ -22,7 +23,7 @@ def positions(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     before, total = _across_pieces("_size")
     offsets = pieces.select("_piece", (before - F.col("_first")).alias("_shift"), total.alias("group_size"))
     position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return numbered.join(offsets, "_piece").select(*rows.columns, position, "group_size")
+    return look_up(numbered, checkpoint(offsets), ["_piece"]).select(*rows.columns, position, "group_size")
 
 
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:

@@ -9,8 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.errors import OneClassOnly
 from rarecast.functions.draws import poisson, uniform
 from rarecast.operators.neighbours import nearest_neighbours
+from rarecast.operators.ordering import positions
+from rarecast.runtime import checkpoint
 
 # A row with more copies than this is expanded by several tasks.
 COPIES_PER_RUN = 10_000
@@ -39,10 +42,7 @@ class ClassSizes(NamedTuple):
 
     def require_both(self) -> None:
         if not all(self):
-            raise ValueError(
-                f"Both classes are needed, but the rows hold {self.negative} of class 0 "
-                f"and {self.positive} of class 1."
-            )
+            raise OneClassOnly(*self)
 
 
 def balanced_weights(labelled: DataFrame, label: str) -> DataFrame:
@@ -53,16 +53,27 @@ def balanced_weights(labelled: DataFrame, label: str) -> DataFrame:
     return labelled.withColumn("weight", F.when(F.col(label) == 1, weight_1).otherwise(weight_0))
 
 
-def sample_with_replacement(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int = 42) -> DataFrame:
-    """Draw each row a Poisson number of times with mean ``fraction``. ``copy_no`` numbers its draws."""
-    return _repeat(rows, poisson(uniform(seed, "sample", *keys), fraction), fraction)
+def of_class(rows: DataFrame, label: str, value: int) -> DataFrame:
+    """The rows of one class. A row without a label belongs to neither."""
+    return rows.where(F.col(label) == value)
 
 
-def oversample_minority(labelled: DataFrame, keys: Sequence[str], label: str, seed: int = 42) -> DataFrame:
+def sample_with_replacement(rows: DataFrame, key: str | None, fraction: float, seed: int = 42) -> DataFrame:
+    """Draw each row a Poisson number of times with mean ``fraction``. ``copy_no`` numbers its draws.
+
+    Without a unique ``key``, rows are first numbered in the order of their content. That takes a shuffle, but
+    gives equal rows independent draws.
+    """
+    keyed = rows if key else positions(rows, [], rows.columns)
+    copies = poisson(uniform(seed, "sample", key or "position"), fraction)
+    return _repeat(keyed, copies, fraction).select(*rows.columns, "copy_no")
+
+
+def oversample_minority(labelled: DataFrame, key: str | None, label: str, seed: int = 42) -> DataFrame:
     """Keep the majority and replace the minority by a resample that is about as large. Adds ``copy_no``."""
     sizes = ClassSizes.of(labelled, label)
-    resampled = poisson(uniform(seed, "oversample", *keys), sizes.ratio)
-    return _repeat(labelled, F.when(F.col(label) == sizes.minority, resampled).otherwise(1), sizes.ratio)
+    resampled = sample_with_replacement(of_class(labelled, label, sizes.minority), key, sizes.ratio, seed)
+    return of_class(labelled, label, 1 - sizes.minority).withColumn("copy_no", F.lit(1)).unionByName(resampled)
 
 
 def synthetic_minority(
@@ -76,7 +87,7 @@ def synthetic_minority(
     """
     sizes = ClassSizes.of(examples, "label")
     n_copies = sizes.ratio - 1 if min(sizes) > 1 else 0
-    minority = examples.where(F.col("label") == sizes.minority)
+    minority = checkpoint(of_class(examples, "label", sizes.minority))
     searched = nearest_neighbours(minority, minority, n_neighbours + 1, carry=measures)
     others = F.slice(F.filter("neighbours", lambda other: other["id"] != F.col("id")), 1, n_neighbours)
     copies = _repeat(searched.withColumn("neighbours", others), F.lit(n_copies), n_copies)

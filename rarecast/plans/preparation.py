@@ -9,9 +9,10 @@ from rarecast.jobs import features
 from rarecast.models import matrix
 from rarecast.operators import cleaning
 from rarecast.operators.encoding import FeatureEncoder
+from rarecast.operators.profiling import describe_numeric
 from rarecast.plans import inputs
 from rarecast.runtime import new_folder
-from rarecast.schema import FILLED_INPUT, INPUT_FIELDS, KEY, TEXT_INPUTS
+from rarecast.schema import FILLED_INPUT, INPUT_FIELDS, INPUTS, KEY, TEXT_INPUTS
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,11 @@ def minmax_study_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.MinMaxScaling.fit(used).scale(used)
 
 
+def describe_study_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of the scaled inputs, which show where outliers squeeze an input's useful range."""
+    return describe_numeric(minmax_study_matrix(spark, data_dir), INPUTS)
+
+
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screening's text inputs, numbered by how frequent they are among the patients."""
     encoder = FeatureEncoder.fit(inputs.patients(spark, data_dir), TEXT_INPUTS)

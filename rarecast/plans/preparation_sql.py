@@ -1,7 +1,8 @@
 """What the preparation queries return, as DuckDB SQL."""
 
 from rarecast.plans.inputs_sql import CODED_INPUTS, COMPLETE, STUDY_MATRIX, each, finite, long_form
-from rarecast.schema import NEEDED_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
+from rarecast.plans.profiling_sql import numeric_summary
+from rarecast.schema import INPUTS, NEEDED_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 
 COMPLETE_PATIENTS = f"WITH {COMPLETE} SELECT * FROM complete"
 
@@ -17,6 +18,8 @@ CATEGORY_CODES = f"SELECT id, {each('{0}::INTEGER AS {0}', TEXT_INPUTS)} FROM (S
 
 SCALED_MATRIX = f"WITH {STUDY_MATRIX} SELECT * FROM matrix"
 
+SCALED_SUMMARY = f"WITH {STUDY_MATRIX} {numeric_summary('matrix', INPUTS)}"
+
 _VOCABULARY = f"""
 vocabulary AS (
     SELECT column_name, value,

@@ -12,14 +12,14 @@ from rarecast.sources import deliveries
 
 def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sample with replacement of twice the patients' number."""
-    drawn = rebalancing.sample_with_replacement(inputs.patients(spark, data_dir), [KEY], fraction=2)
+    drawn = rebalancing.sample_with_replacement(inputs.patients(spark, data_dir), KEY, fraction=2)
     return drawn.select(KEY, "copy_no", LABEL)
 
 
 def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled patients, with the rare class resampled to about the size of the common one."""
     labelled = missing_as_null(inputs.labelled_patients(spark, data_dir))
-    return rebalancing.oversample_minority(labelled, [KEY], LABEL).select(KEY, "copy_no", *ATTRIBUTES)
+    return rebalancing.oversample_minority(labelled, KEY, LABEL).select(KEY, "copy_no", *ATTRIBUTES)
 
 
 def synthetic_minority_rows(spark: SparkSession, data_dir: str) -> DataFrame:

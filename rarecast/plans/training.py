@@ -1,16 +1,18 @@
 """Queries that fit one kind of classifier and apply it."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rarecast.functions.risk import positive_score
 from rarecast.functions.shapes import named
 from rarecast.jobs import study, training
-from rarecast.models import boosting, forest, knn, logistic, matrix, svm, tree
+from rarecast.models import boosting, forest, knn, logistic, matrix, spark_ml, svm, tree
 from rarecast.models.boosted import BoostedModel, side_by_side
-from rarecast.operators.cleaning import recode
+from rarecast.operators.cleaning import keep_in_domain, missing_as_null, recode
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.plans import inputs
-from rarecast.runtime import checkpoint, new_folder
+from rarecast.runtime import checkpoint, new_folder, spread
 from rarecast.schema import GENDER, INPUT_FIELDS, INPUTS, KEY, LABEL
 from rarecast.sources.deliveries import read_records
 from rarecast.sources.sinks import write_table
@@ -18,6 +20,9 @@ from rarecast.sources.sinks import write_table
 # The approximate search skips regions beyond this share of the distance that it has already found.
 APPROXIMATE_REACH = 0.5
 
+# Per class. A single fit can afford a finer kernel approximation than the 490 fits of a grid search.
+SINGLE_FIT_LANDMARKS = 64
+
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test, save and export the boosted trees from CSV deliveries. One scored row per used record."""
@@ -52,6 +57,23 @@ def cross_validate_boosted_trees(spark: SparkSession, data_dir: str) -> DataFram
     return scored.select(KEY, LABEL, "fold", "risk", "prediction")
 
 
+def compare_split_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better the boosted trees look if the minority is resampled before the split instead of after."""
+    return training.compare_split_order(inputs.patients(spark, data_dir))
+
+
+def import_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screenings' risks under fitted Spark ML stages, and under the model imported from their saved form."""
+    known_text = keep_in_domain(inputs.patients(spark, data_dir), [field for field in INPUT_FIELDS if field.is_text])
+    fitted = spark_ml.stages().fit(spread(missing_as_null(boosting.trainable(known_text))))
+    path = new_folder(spark, "spark-ml-model")
+    fitted.save(path)
+    scored = fitted.transform(missing_as_null(boosting.scorable(inputs.screenings(spark, data_dir))))
+    people = scored.select(KEY, *INPUTS, positive_score(vector_to_array(F.col("probability"))).alias("stages_risk"))
+    both = side_by_side(people, imported_risk=spark_ml.import_model(spark, path))
+    return both.select(KEY, "stages_risk", "imported_risk")
+
+
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings' risks under a forest of 100 trees."""
     patients, screenings = inputs.study_examples(spark, data_dir)
@@ -69,7 +91,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings' decision values under a Gaussian-kernel support vector classifier."""
     patients, screenings = inputs.study_examples(spark, data_dir)
-    return svm.fit(patients).predict(screenings).select(KEY, LABEL, "margin", "prediction")
+    return svm.fit(patients, per_class=SINGLE_FIT_LANDMARKS).predict(screenings).select(KEY, LABEL, "margin", "prediction")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +111,11 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five similar patients per screening, from a search that may miss a few of the truly nearest."""
     patients, screenings = inputs.study_examples(spark, data_dir)
-    found = nearest_neighbours(screenings.select(KEY, "features"), patients, 5, carry=["label"], reach=APPROXIMATE_REACH)
+    people = screenings.select(KEY, "features")
+    found = nearest_neighbours(people, patients, 5, carry=["label"], reach=APPROXIMATE_REACH)
+    by_distance = F.sort_array(F.arrays_zip("neighbours.distance", "neighbours.id", "neighbours.label"))
     patient = F.col("patient")
-    return found.select(KEY, F.posexplode("neighbours").alias("place", "patient")).select(
+    return found.select(KEY, F.posexplode(by_distance).alias("place", "patient")).select(
         KEY,
         (F.col("place") + 1).alias("neighbour_no"),
         *named(patient_id=patient["id"], distance=patient["distance"], neighbour_stroke=patient["label"]),

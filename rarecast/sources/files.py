@@ -18,6 +18,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent, or a folder with nothing but the parts and markers of a Spark write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    parts = file_system.globStatus(_locate(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")[1])
+    return len(parts or []) == len(file_system.listStatus(location))
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a Spark write has completed."""
     file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")

@@ -103,4 +103,4 @@ def _faults() -> Column:
     per_input = F.array(*[F.struct(*named(field=name, reason=F.col(f"_reasons.{name}"))) for name in INPUTS])
     whole_body = F.array(F.struct(*named(field="body", reason="malformed")))
     found = F.filter(per_input, lambda fault: fault["reason"].isNotNull())
-    return F.when(F.col("_sent").isNull(), whole_body).otherwise(found)
+    return F.when(F.col("is_valid"), F.array()).when(F.col("_sent").isNull(), whole_body).otherwise(found)

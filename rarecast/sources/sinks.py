@@ -1,6 +1,8 @@
 """Writers for job outputs. Every task writes its own part, and a rerun replaces the earlier output."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from rarecast.sources import files
 
 _CSV_FORMAT = {
     "header": True,
@@ -12,16 +14,23 @@ _CSV_FORMAT = {
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a CSV folder with a header in each file and return a scan of it. No digit or space is lost."""
-    rows.write.mode("overwrite").csv(path, **_CSV_FORMAT)
+    _replacing(rows, path).csv(path, **_CSV_FORMAT)
     return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", **_CSV_FORMAT)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with nulls spelled out."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(rows, path).json(path, ignoreNullFields=False)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but never a file or folder that holds anything else."""
+    if not files.holds_only_spark_output(rows.sparkSession, path):
+        raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced.")
+    return rows.write.mode("overwrite")

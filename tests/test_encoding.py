@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import functions as F
@@ -10,11 +11,11 @@ from rarecast.jobs import features
 from rarecast.models import boosting
 from rarecast.models.matrix import MinMaxScaling
 from rarecast.operators import lookup
-from rarecast.operators.cleaning import missing_as_null
+from rarecast.operators.cleaning import missing_as_null, recode
 from rarecast.operators.encoding import FeatureEncoder
 from rarecast.plans import inputs
 from rarecast.runtime import small_table
-from rarecast.schema import NUMERIC_INPUTS, TEXT_INPUTS
+from rarecast.schema import GENDER, NUMERIC_INPUTS, TEXT_INPUTS
 from tests.support import patient, table, tuples
 
 
@@ -69,3 +70,10 @@ def test_saved_min_max_scaling_does_not_clip_and_zeroes_a_constant(spark, tmp_pa
     MinMaxScaling.fit(table(spark, "patients", [patient(1, age=20.0), patient(2, age=60.0)])).save(spark, str(tmp_path))
     scaled = MinMaxScaling.load(spark, str(tmp_path)).scale(table(spark, "patients", [patient(3, age=80.0, bmi=40.0)]))
     assert tuples(scaled.select("age", "bmi")) == [(1.5, 0.0)]
+
+
+def test_strict_recoding_refuses_unlisted_text_but_not_null(spark):
+    rows = table(spark, "patients", [patient(1), patient(2, gender=None), patient(3, gender="male")])
+    assert tuples(recode(rows.where("id < 3"), [GENDER], strict=True).select("id", "gender")) == [(1, 1), (2, None)]
+    with pytest.raises(SparkRuntimeException, match="gender has no code for: male"):
+        recode(rows, [GENDER], strict=True).collect()

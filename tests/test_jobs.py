@@ -111,3 +111,10 @@ def test_a_model_trained_from_the_command_line_serves_the_other_commands(spark,
         cli.main([*arguments, str(tmp_path / arguments[0])])
         assert any((tmp_path / arguments[0] / written).rglob("_SUCCESS"))
         assert capsys.readouterr().out.count("\n") > 4
+
+
+def test_resampling_before_the_split_leaks_and_flatters(spark, medium_dir):
+    leaky, honest = training.compare_split_order(inputs.patients(spark, medium_dir), **SHORT_RECIPE).orderBy("step_order").collect()
+    assert (honest.step_order, honest.n_leaked) == ("split_first", 0)
+    assert leaky.n_leaked == leaky.n_positive > 10 * honest.n_positive
+    assert leaky.precision > 2 * honest.precision

@@ -25,8 +25,8 @@ def labelled_range(spark, n_negative, n_positive):
         lambda rows: splitting.random_split(rows, "id"),
         lambda rows: splitting.holdout_split(rows, "id"),
         lambda rows: splitting.stratified_folds(rows, "id", "label"),
-        lambda rows: rebalancing.sample_with_replacement(rows, ["id"], 2),
-        lambda rows: rebalancing.oversample_minority(rows, ["id"], "label"),
+        lambda rows: rebalancing.sample_with_replacement(rows, "id", 2),
+        lambda rows: rebalancing.oversample_minority(rows, "id", "label"),
     ],
     ids=["split", "holdout", "folds", "sample", "oversample"],
 )
@@ -67,17 +67,17 @@ def test_oversampling_keeps_the_majority_and_multiplies_the_minority(spark, medi
 
 
 def test_either_class_can_be_the_minority_and_one_class_is_an_error(spark):
-    grown = rebalancing.oversample_minority(labelled_range(spark, 20, 400), ["id"], "label")
+    grown = rebalancing.oversample_minority(labelled_range(spark, 20, 400), "id", "label")
     assert rebalancing.ClassSizes.of(grown, "label") == (pytest.approx(400, abs=100), 400)
     with pytest.raises(ValueError, match="Both classes"):
-        rebalancing.oversample_minority(labelled_range(spark, 20, 0), ["id"], "label")
+        rebalancing.oversample_minority(labelled_range(spark, 20, 0), "id", "label")
 
 
 def test_very_many_copies_are_made_in_runs(spark, monkeypatch):
     rows = labelled_range(spark, 200, 2)
-    at_once = tuples(rebalancing.oversample_minority(rows, ["id"], "label"))
+    at_once = tuples(rebalancing.oversample_minority(rows, "id", "label"))
     monkeypatch.setattr(rebalancing, "COPIES_PER_RUN", 7)
-    assert tuples(rebalancing.oversample_minority(rows, ["id"], "label")) == at_once
+    assert tuples(rebalancing.oversample_minority(rows, "id", "label")) == at_once
 
 
 def test_synthetic_rows_lie_between_near_minority_patients(spark, medium_dir):

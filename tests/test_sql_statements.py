@@ -41,6 +41,7 @@ STATEMENTS = {
     preparation.impute_bmi_mean: preparation_sql.FILLED_BMI,
     preparation.recode_categories: preparation_sql.CATEGORY_CODES,
     preparation.minmax_study_matrix: preparation_sql.SCALED_MATRIX,
+    preparation.describe_study_matrix: preparation_sql.SCALED_SUMMARY,
     preparation.category_index: preparation_sql.CATEGORY_INDEXES,
     preparation.one_hot_features: preparation_sql.ONE_HOT_SLOTS,
     preparation.standard_scaled_features: preparation_sql.SCALED_SLOTS,

@@ -4,7 +4,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rarecast.models import boosting, forest, matrix, tree
+from rarecast.models import boosting, forest, forest_growth, matrix, tree
 from rarecast.operators.cleaning import recode
 from rarecast.plans import inputs, training
 from rarecast.schema import INPUT_FIELDS, INPUTS
@@ -86,7 +86,7 @@ def test_the_forest_scores_like_spark_mls_and_beats_age(spark, medium_dir):
 
 
 def test_a_forest_in_many_blocks_learns_a_rule_and_never_sees_its_fold(spark, monkeypatch):
-    monkeypatch.setattr(forest, "BLOCK_ROWS", 200)
+    monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 200)
     points = np.random.default_rng(0).integers(0, 6, (3000, 4))
     rule, folds = (points[:, 0] > 2) & (points[:, 1] > 1), np.arange(3000) % 2
     # The folds follow opposite rules, so a forest that has learned one of them is always wrong on the other.
