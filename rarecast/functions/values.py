@@ -42,8 +42,11 @@ def parse_number(text: Column, dtype: str = "double") -> Column:
     This is stricter than a cast, which also takes ``nan``, ``inf`` and ``1f``. ``1.0`` fits an integer.
     """
     number = text.try_cast("double")
-    fits = is_finite(number) if dtype == "double" else number % 1 == 0
-    return F.when(text.rlike(NUMBER_TEXT) & fits, number.try_cast(dtype))
+    if dtype == "double":
+        return F.when(text.rlike(NUMBER_TEXT) & is_finite(number), number)
+    # Nearly all integers are flags, which need no pattern.
+    flag = F.when(text.isin("0", "1"), text.cast(dtype))
+    return flag.when(text.rlike(NUMBER_TEXT) & (number % 1 == 0), number.try_cast(dtype))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -30,19 +30,20 @@ def merge_deliveries(patients: DataFrame, archive: DataFrame, output: str) -> Da
     table in force. An id's last delivered record replaces all its attributes, and ``merge_action`` tells
     whether a row was kept, updated or inserted. Malformed lines go to ``quarantine`` under the same version.
     """
-    spark = patients.sparkSession
-    store, quarantine = SteppedTable(spark, f"{output}/patients"), SteppedTable(spark, f"{output}/quarantine")
+    store = SteppedTable(patients.sparkSession, f"{output}/patients")
     if not store.steps():
         store.write(0, patients)
-    version = store.steps()[-1]
-
+    current = store.steps()[-1]
     parsed = deliveries.parse(archive)
-    latest = top_rows(deliveries.records(parsed), [KEY], [F.desc("line_id")], 1)
-    old = missing_as_null(store.read([version])).select(KEY, F.struct(*ATTRIBUTES).alias("old"))
-    new = latest.select(KEY, F.struct(*ATTRIBUTES).alias("new"))
-    action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("updated")
-    merged = old.join(new, KEY, "full").select(KEY, action.alias("merge_action"), F.coalesce("new", "old").alias("row"))
-
-    quarantine.write(version + 1, deliveries.malformed(parsed))
-    store.write(version + 1, merged.select(KEY, "merge_action", "row.*"))
-    return store.read([version + 1])
+    write_table(deliveries.malformed(parsed), f"{output}/quarantine/version={current + 1}")
+    store.write(current + 1, _upserted(store.read([current]), deliveries.records(parsed)))
+    return store.read([current + 1])
+
+
+def _upserted(patients: DataFrame, records: DataFrame) -> DataFrame:
+    stored = missing_as_null(patients).select(KEY, F.struct(*ATTRIBUTES).alias("old"))
+    delivered = top_rows(records, [KEY], [F.desc("line_id")], 1).select(KEY, F.struct(*ATTRIBUTES).alias("new"))
+    old, new = F.col("old"), F.col("new")
+    action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
+    merged = stored.join(delivered, KEY, "full").withColumns({"merge_action": action, "row": F.coalesce(new, old)})
+    return merged.select(KEY, "merge_action", "row.*")

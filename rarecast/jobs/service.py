@@ -7,6 +7,7 @@ are decoded: copies then collapse within each task, and only a few typed columns
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rarecast.functions.risk import risk_level
 from rarecast.functions.shapes import as_rows, named
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators import metrics
@@ -17,28 +18,31 @@ from rarecast.sources import requests
 from rarecast.sources.sinks import write_json, write_table
 
 
-def valid_requests(log: DataFrame, *columns: str) -> DataFrame:
-    """Each valid request once: ``request_id``, the given columns of the log, and the inputs after defaults."""
-    return requests.decode(log).where("is_valid").select("request_id", *columns, *INPUTS).distinct()
+def scored_requests(model: BoostedModel, log: DataFrame) -> DataFrame:
+    """The valid rows of a log, copies included, with their inputs after defaults, scores and ``risk_level``."""
+    valid = requests.decode(log).where("is_valid").select(*log.columns, *INPUTS)
+    return model.score(valid).withColumn("risk_level", risk_level(F.col("risk")))
 
 
-def all_requests(log: DataFrame, *columns: str) -> DataFrame:
-    """Each request once. A valid one has its inputs; any other has its ``body`` and ``faults``."""
-    refused_body = F.when(~F.col("is_valid"), F.col("body")).alias("body")
-    return requests.decode(log).select("request_id", *columns, "is_valid", *INPUTS, refused_body, "faults").distinct()
+def judged_requests(model: BoostedModel, log: DataFrame, *columns: str) -> DataFrame:
+    """Each request once, with ``columns``. A valid one has its scores, any other its ``body`` and ``faults``."""
+    decoded = requests.decode(log).withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
+    verdicts = ("is_valid", "prediction", "risk", "body", "faults")
+    return model.score(decoded).select("request_id", *columns, *verdicts).distinct()
 
 
 def answer_requests(model: BoostedModel, log: DataFrame, output: str) -> DataFrame:
     """Write JSON ``responses`` and a table of ``rejects``. Returns every request with its status."""
-    answered = checkpoint(model.score(all_requests(log)))
-    is_valid = F.col("is_valid")
+    judged, is_valid = checkpoint(judged_requests(model, log, *INPUTS)), F.col("is_valid")
+    responses = judged.where(is_valid).select("request_id", *requests.response())
+    rejects = judged.where(~is_valid).select("request_id", "body", "faults")
     concurrently(
         log.sparkSession,
-        lambda: write_json(answered.where(is_valid).select("request_id", *requests.response()), f"{output}/responses"),
-        lambda: write_table(answered.where(~is_valid).select("request_id", "body", "faults"), f"{output}/rejects"),
+        lambda: write_json(responses, f"{output}/responses"),
+        lambda: write_table(rejects, f"{output}/rejects"),
     )
     status = F.when(is_valid, "scored").otherwise("rejected").alias("status")
-    return answered.select("request_id", status, "prediction", "risk", *INPUTS)
+    return judged.select("request_id", status, "prediction", "risk", *INPUTS)
 
 
 def reject_reasons(log: DataFrame) -> DataFrame:
@@ -71,7 +75,7 @@ def default_usage(log: DataFrame) -> DataFrame:
 
 def answers_against_outcomes(model: BoostedModel, log: DataFrame, people: DataFrame) -> DataFrame:
     """Per caller: the service's predictions against the labels known for the same people."""
-    scored = model.score(valid_requests(log, "caller_id", "patient_id"))
+    scored = scored_requests(model, log).select("request_id", "caller_id", "patient_id", "prediction").distinct()
     # Counting first leaves a much-requested or unnamed patient at most two rows per caller in the join.
     answers = scored.groupBy("caller_id", "patient_id", "prediction").count()
     outcomes = keep_labelled(people, LABEL).select(F.col(KEY).alias("patient_id"), LABEL)

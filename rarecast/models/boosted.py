@@ -102,13 +102,14 @@ class BoostedModel:
         used = sorted({node.slot for node in self.nodes} - {None})
         slots = {f"_slot_{number}": self.slots[number].value() for number in used}
         trees = [self._as_sql(self.root(tree), weight) for tree, weight in enumerate(self.tree_weights)]
-        # ``forall`` also keeps this projection out of whole-stage code generation, which would put all trees
-        # into one method that is too large for the JIT compiler and runs several times slower.
-        is_scorable = F.forall(F.array(*NUMERIC_INPUTS), is_finite)
+        # Higher-order functions keep both projections out of whole-stage code generation. It would put slots
+        # and trees into one method that is too large for the JIT compiler and runs several times slower.
+        present = F.transform(F.array(*NUMERIC_INPUTS), is_finite)
+        margin = F.when(F.forall("_present", lambda flag: flag), F.expr(" + ".join(trees) or "0D"))
         return (
-            people.withColumns(slots)
-            .withColumn("margin", F.when(is_scorable, F.expr(" + ".join(trees) or "0D")))
-            .drop(*slots)
+            people.withColumns({**slots, "_present": present})
+            .withColumn("margin", margin)
+            .drop(*slots, "_present")
             .withColumn("risk", sigmoid(2 * F.col("margin")))
             .withColumn("prediction", decision(F.col("risk")))
         )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows, constant, named
+from rarecast.functions.vectors import dot, matrix_times, total
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators.cleaning import drop_missing, out_of_domain_as_null, recode
 from rarecast.schema import INPUT_FIELDS, INPUTS, KEY, NUMERIC_INPUTS
@@ -36,30 +37,26 @@ def explanations(model: BoostedModel, people: DataFrame, population: DataFrame,
     per_mask = [f"avg(if(mask = {number}, risk, NULL))" for number in range(len(masks))]
     risks = scored.groupBy(KEY).agg(F.expr(f"array({', '.join(per_mask)})").alias("risks"))
 
+    fitted = _fit_surrogates(risks, masks)
+    per_input = as_rows({"feature": name, "weight": F.col("terms")[place]} for place, name in enumerate(INPUTS, 1))
+    explained = fitted.select(KEY, per_input, "intercept", "surrogate_risk", "risk", "fidelity")
+    strongest_first = Window.partitionBy(KEY).orderBy(F.abs("weight").desc(), "feature")
+    return explained.withColumn("feature_rank", F.row_number().over(strongest_first))
+
+
+def _fit_surrogates(people: DataFrame, masks: np.ndarray) -> DataFrame:
+    """From each person's ``risks`` by mask: the ``terms`` of the fit, intercept first, and how well it does."""
     closeness = np.exp(-(~masks).sum(axis=1) / LOCALITY)
     closeness /= closeness.sum()
     design = np.column_stack([np.ones(len(masks)), masks])
     to_terms = np.linalg.solve(design.T * closeness @ design, design.T * closeness)
-    fitted = risks.withColumn("terms", _times(to_terms, F.col("risks")))
-
-    def weighted_mean(values: Column) -> Column:
-        return _dot(constant(closeness.tolist(), "array<double>"), values)
-
-    terms, observed = F.col("terms"), F.col("risks")
-    variance = weighted_mean(F.transform(observed, lambda risk: risk * risk)) - weighted_mean(observed) ** 2
-    residual = weighted_mean(F.zip_with(observed, _times(design, terms), lambda risk, fit: (risk - fit) ** 2))
-    summary = named(
-        intercept=terms[0],
-        surrogate_risk=_total(terms),
-        risk=observed[0],
-        fidelity=F.when(variance > _NO_VARIANCE, 1 - residual / variance).otherwise(1.0),
-    )
-    per_input = as_rows({"feature": name, "weight": terms[place]} for place, name in enumerate(INPUTS, 1))
-    explained = fitted.select(KEY, terms, *summary).select(
-        KEY, per_input, "intercept", "surrogate_risk", "risk", "fidelity"
-    )
-    strongest_first = Window.partitionBy(KEY).orderBy(F.abs("weight").desc(), "feature")
-    return explained.withColumn("feature_rank", F.row_number().over(strongest_first))
+
+    risks, terms = F.col("risks"), F.col("terms")
+    variance = dot(closeness, F.transform(risks, lambda risk: risk * risk)) - dot(closeness, risks) ** 2
+    residual = dot(closeness, F.zip_with(risks, matrix_times(design, terms), lambda risk, fit: (risk - fit) ** 2))
+    fidelity = F.when(variance > _NO_VARIANCE, 1 - residual / variance).otherwise(1.0)
+    summary = named(intercept=terms[0], surrogate_risk=total(terms), risk=risks[0], fidelity=fidelity)
+    return people.withColumn("terms", matrix_times(to_terms, risks)).select(KEY, terms, *summary)
 
 
 def _balanced_masks() -> np.ndarray:
@@ -98,15 +95,3 @@ def _copies(people: DataFrame, masks: np.ndarray, stand_ins: dict[str, list]) ->
         .withColumn("stand_in", F.explode(F.sequence(F.lit(0), F.lit(N_STAND_INS - 1))))
         .withColumns({name: perturbed(name, kept) for name, kept in zip(INPUTS, masks.T)})
     )
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def _dot(left: Column, right: Column) -> Column:
-    return _total(F.zip_with(left, right, lambda a, b: a * b))
-
-
-def _times(matrix: np.ndarray, vector: Column) -> Column:
-    return F.transform(constant(matrix.tolist(), "array<array<double>>"), lambda row: _dot(row, vector))

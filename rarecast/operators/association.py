@@ -4,12 +4,11 @@ Spark reduces the rows to one line per tested column. Only the p-values of those
 """
 
 from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarecast.functions.shapes import constant, named
+from rarecast.functions.shapes import as_rows, named
 from rarecast.functions.tails import chi_square_tail, student_two_sided_tail
 from rarecast.operators.cleaning import out_of_domain_as_null
 from rarecast.operators.profiling import numeric_values, text_values, with_every_column
@@ -25,20 +24,24 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     # Sums are taken around one of the rows. That keeps them small, and exactly 0 for a constant column.
     origin = rows.select(*columns).first() or [0] * len(columns)
     shifted = rows.select(*[(F.col(name) - float(at)).alias(name) for name, at in zip(columns, origin)])
-    pairs = list(combinations_with_replacement(columns, 2))
-    scatter = [f"sum(`{a}` * `{b}`) - try_divide(sum(`{a}`) * sum(`{b}`), count(*))" for a, b in pairs]
-    sums = shifted.agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(scatter)})").alias("scatter"))
-
-    place = {pair: number for number, (a, b) in enumerate(pairs) for pair in ((a, b), (b, a))}
-    layout = [
-        {"column_a": a, "column_b": b, "ab": place[a, b], "aa": place[a, a], "bb": place[b, b]}
-        for a in columns
-        for b in columns
-    ]
-    cells = F.inline(constant(layout, "array<struct<column_a string, column_b string, ab int, aa int, bb int>>"))
-    ab, aa, bb = (F.get("scatter", name) for name in ("ab", "aa", "bb"))
-    coefficient = F.when((aa > 0) & (bb > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ab / F.sqrt(aa * bb))))
-    return sums.select("*", cells).select("column_a", "column_b", "n_rows", coefficient.alias("correlation"))
+    value = F.col("_value")
+    per_column = shifted.select("*", as_rows({"column_a": name, "_value": F.col(name)} for name in columns))
+    sums = per_column.groupBy("column_a").agg(
+        *named(n_rows=F.count("*"), _sum=F.sum(value)), *[F.sum(value * F.col(name)).alias(name) for name in columns]
+    )
+    complete = with_every_column(sums, columns, "column_a").fillna(0, ["n_rows"])
+    pairs = complete.unpivot(["column_a", "n_rows", "_sum"], list(columns), "column_b", "_products")
+
+    def of_column(side: str, measure: Column) -> Column:
+        return F.max(F.when(F.col("column_a") == F.col("column_b"), measure)).over(Window.partitionBy(side))
+
+    means_product = F.try_divide(F.col("_sum") * of_column("column_b", F.col("_sum")), "n_rows")
+    scatter = F.col("_scatter")
+    spread_a, spread_b = of_column("column_a", scatter), of_column("column_b", scatter)
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), scatter / F.sqrt(spread_a * spread_b)))
+    coefficient = F.when((spread_a > 0) & (spread_b > 0), clipped).alias("correlation")
+    centred = pairs.withColumn("_scatter", F.col("_products") - means_product)
+    return centred.select("column_a", "column_b", "n_rows", coefficient)
 
 
 def _subgroup_counts(labelled: DataFrame, fields: Sequence[Field], label: str) -> DataFrame:

@@ -179,7 +179,7 @@ def most_frequent(value: Column, count: Column) -> Column:
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value.alias("value"))))["value"]
 
 
-def with_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Complete a table of one row per ``column_name`` with nulls for the columns that had no values."""
-    names = small_table(summary.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(F.broadcast(summary), "column_name", "left")
+def with_every_column(summary: DataFrame, columns: Sequence[str], key: str = "column_name") -> DataFrame:
+    """Complete a table of at most one row per column with nulls for the columns that had no values."""
+    names = small_table(summary.sparkSession, [(name,) for name in columns], f"{key} string")
+    return names.join(F.broadcast(summary), key, "left")

@@ -13,7 +13,7 @@ from rarecast.sources.tables import read_people, table_path
 
 def load_patient_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a typed table, with malformed lines set aside."""
-    lines = deliveries.read_lines(spark, inputs.delivery_files(spark, data_dir))
+    lines = deliveries.read_lines(spark, inputs.delivery_files(spark, data_dir, keep_names=True))
     return ingest.load_deliveries(lines, new_folder(spark, "loaded"))
 
 

@@ -39,9 +39,10 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "patient_csv"))
 
 
-def delivery_files(spark: SparkSession, data_dir: str) -> str:
+def delivery_files(spark: SparkSession, data_dir: str, keep_names: bool = False) -> str:
     """A new folder that holds the archived deliveries as CSV files."""
-    return deliveries.restore_files(read_table(spark, data_dir, "patient_csv"), new_folder(spark, "deliveries"))
+    archive = read_table(spark, data_dir, "patient_csv")
+    return deliveries.restore_files(archive, new_folder(spark, "deliveries"), keep_names)
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:

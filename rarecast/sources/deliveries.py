@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import unpack_once
 from rarecast.functions.values import parse_number
+from rarecast.runtime import spread
 from rarecast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, KEY
 
 COLUMNS = (KEY, *ATTRIBUTES)
@@ -44,17 +45,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """The typed records of the CSV files at ``path``."""
-    return records(parse(read_lines(spark, path)))
+    return records(parse(spread(read_lines(spark, path))))
 
 
-def restore_files(archive: DataFrame, path: str) -> str:
-    """Write archived lines back out as CSV files in the new folder ``path``, and return it.
+def restore_files(archive: DataFrame, path: str, keep_names: bool = False) -> str:
+    """Write archived lines back out as CSV files, headers included, in the new folder ``path``. Returns it.
 
-    Each delivery gets a folder of its own, so that several tasks can share a very large one.
+    Each task writes its lines as they come, without a shuffle. With ``keep_names``, every delivery gets a folder
+    of its own instead, which several tasks share if the delivery is very large.
     """
-    lines = archive.withColumn("delivery", F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")))
-    ordered = lines.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_id")
-    ordered.select("delivery", "line").write.partitionBy("delivery").text(path)
+    if keep_names:
+        lines = archive.withColumn("delivery", F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")))
+        ordered = lines.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_id")
+        ordered.select("delivery", "line").write.partitionBy("delivery").text(path)
+    else:
+        archive.select("line").write.text(path)
     return path
 
 

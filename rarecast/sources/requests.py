@@ -68,7 +68,7 @@ def _read_members(log: DataFrame) -> DataFrame:
         body = F.regexp_replace(body, F.lit(rf":[ \t\r\n]*+{word}"), F.concat(F.lit(":"), stand_in, F.lit(" ")))
     has_word = F.col("body").contains("true") | F.col("body").contains("false") | F.col("body").contains("null")
     body = F.when(has_word, body).otherwise(F.col("body"))
-    envelope = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":'), seal, F.lit("}]}"))
+    envelope = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
 
     sealed = log.withColumn("_seal", F.concat(F.lit("["), F.xxhash64("body").cast("string"), F.lit("]")))
     opened = sealed.select("*", unpack_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)))

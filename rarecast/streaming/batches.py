@@ -39,18 +39,18 @@ def consume(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], N
         query.stop()
 
 
-def first_arrivals(requests: DataFrame, step: int, ledger: SteppedTable) -> DataFrame:
-    """The distinct ``requests`` that no earlier micro-batch held. Their ids are entered in the ``ledger``.
+def first_arrivals(requests: DataFrame, batch: DataFrame, step: int, ledger: SteppedTable) -> DataFrame:
+    """Of a ``batch``'s distinct ``requests``, enter the new ones in the ``ledger`` and return them from there.
 
     A copy may come any time later, so no watermark could ever release ``dropDuplicates`` state. The ledger
-    keeps the ids in Parquet instead. Copies share ``logged_at``, so only the part of the ledger that overlaps
-    this batch's span of time is read.
+    keeps the requests in Parquet instead. Copies share ``logged_at``, so only the ids in the part of the ledger
+    that overlaps this batch's span of time are read.
     """
-    logged = F.unix_micros("logged_at").alias("logged_micros")
+    logged = F.unix_micros("logged_at")
     earlier = [number for number in ledger.steps() if number < step]
     if earlier:
-        first, last = requests.agg(F.min(logged), F.max(logged)).first()
+        first, last = batch.agg(F.min(logged), F.max(logged)).first()
         seen = ledger.read(earlier).where(F.col("logged_micros").between(first, last))
         requests = requests.join(seen, "request_id", "left_anti")
-    ledger.write(step, requests.select("request_id", logged))
-    return requests
+    ledger.write(step, requests.withColumn("logged_micros", logged).drop("logged_at"))
+    return ledger.read([step])

@@ -4,20 +4,17 @@ Each job works through what has arrived and returns its table. Called again with
 resumes where it stopped. With ``every`` it keeps running.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.risk import highest_risk_first, risk_level
+from rarecast.functions.risk import highest_risk_first
 from rarecast.functions.shapes import named
 from rarecast.jobs.scoring import TOP_RISKS
-from rarecast.jobs.service import all_requests, valid_requests
+from rarecast.jobs.service import judged_requests, scored_requests
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators.ordering import top_rows
-from rarecast.runtime import cached, concurrently
-from rarecast.schema import INPUTS, MEASURES
-from rarecast.sources import requests
+from rarecast.runtime import concurrently
+from rarecast.schema import MEASURES
 from rarecast.sources.versioned import SteppedTable, UpsertTable
 from rarecast.streaming.batches import consume, first_arrivals
 
@@ -26,20 +23,15 @@ _SECONDS_PER_DAY = 86_400
 
 def answer_requests(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each request once to ``responses`` or, with its faults, to ``rejects``. Returns the responses."""
-    ledger, responses, rejects = (
-        SteppedTable(log.sparkSession, f"{output}/{name}") for name in ("ledger", "responses", "rejects")
-    )
-    parties = ("caller_id", "patient_id")
+    spark, parties = log.sparkSession, ("caller_id", "patient_id")
+    ledger = SteppedTable(spark, f"{output}/ledger")
+    responses, rejects = SteppedTable(spark, f"{output}/responses"), SteppedTable(spark, f"{output}/rejects")
 
     def handle(batch: DataFrame, step: int) -> None:
-        with cached(all_requests(batch, *parties, "logged_at")) as arrived:
-            new = first_arrivals(arrived, step, ledger)
-            valid, invalid = new.where(F.col("is_valid")), new.where(~F.col("is_valid"))
-            concurrently(
-                batch.sparkSession,
-                lambda: responses.write(step, model.score(valid).select("request_id", *parties, "prediction", "risk")),
-                lambda: rejects.write(step, invalid.select("request_id", *parties, "body", "faults")),
-            )
+        new = first_arrivals(judged_requests(model, batch, *parties, "logged_at"), batch, step, ledger)
+        valid = new.where(F.col("is_valid")).select("request_id", *parties, "prediction", "risk")
+        invalid = new.where(~F.col("is_valid")).select("request_id", *parties, "body", "faults")
+        concurrently(spark, lambda: responses.write(step, valid), lambda: rejects.write(step, invalid))
 
     consume(log, output, handle, every)
     return responses.read()
@@ -48,13 +40,13 @@ def answer_requests(model: BoostedModel, log: DataFrame, output: str, every: str
 def daily_risk_bands(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the count and mean risk of requests per caller, UTC day and band. A late row corrects its own day."""
     ledger = SteppedTable(log.sparkSession, f"{output}/ledger")
-    summary = UpsertTable(log.sparkSession, f"{output}/daily_risk_bands", _merge_means)
+    summary = UpsertTable(log.sparkSession, f"{output}/daily_risk_bands", _merged_means)
 
     def handle(batch: DataFrame, step: int) -> None:
-        with cached(valid_requests(batch, "caller_id", "requested_at", "logged_at")) as arrived:
-            risk = F.col("risk")
-            entry = named(request_day=_utc_day("requested_at"), risk_level=risk_level(risk), n_requests=1, mean_risk=risk)
-            summary.upsert(step, model.score(first_arrivals(arrived, step, ledger)).select("caller_id", *entry))
+        entry = named(request_day=_utc_day("requested_at"), mean_risk=F.col("risk"))
+        entries = scored_requests(model, batch).select("request_id", "logged_at", "caller_id", "risk_level", *entry)
+        new = first_arrivals(entries.distinct(), batch, step, ledger)
+        summary.upsert(step, new.select("caller_id", "request_day", "risk_level", *named(n_requests=1), "mean_risk"))
 
     consume(log, output, handle, every)
     return summary.read()
@@ -62,54 +54,42 @@ def daily_risk_bands(model: BoostedModel, log: DataFrame, output: str, every: st
 
 def top_risks_per_caller(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each caller's highest risks. A copy is in the list already or loses again, so no ledger is needed."""
+    lists = UpsertTable(log.sparkSession, f"{output}/top_risks", _highest_per_caller)
 
-    def highest(entries: DataFrame) -> DataFrame:
-        ranked = top_rows(entries.drop("risk_rank").distinct(), ["caller_id"], highest_risk_first("request_id"), TOP_RISKS, "risk_rank")
-        return ranked.select(*entries.columns)
-
-    def entries(batch: DataFrame) -> DataFrame:
-        scored = _scored_rows(model, batch).withColumn("risk_rank", F.lit(None).cast("int"))
-        return scored.select("caller_id", "risk_rank", "request_id", *MEASURES, "risk", "risk_level")
+    def handle(batch: DataFrame, step: int) -> None:
+        unranked = scored_requests(model, batch).withColumn("risk_rank", F.lit(None).cast("int"))
+        lists.upsert(step, unranked.select("caller_id", "risk_rank", "request_id", *MEASURES, "risk", "risk_level"))
 
-    return _maintain(log, output, "top_risks", entries, highest, every)
+    consume(log, output, handle, every)
+    return lists.read()
 
 
 def latest_risks(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each patient's risk from their latest valid request, by time of call and not of arrival."""
+    latest = UpsertTable(log.sparkSession, f"{output}/latest_risks", _latest_per_patient)
+    columns = ("patient_id", "request_id", "caller_id", "risk", "prediction", "risk_level", "requested_at")
 
-    def latest(entries: DataFrame) -> DataFrame:
-        return top_rows(entries, ["patient_id"], [F.desc("requested_at"), F.desc("request_id")], 1)
-
-    def entries(batch: DataFrame) -> DataFrame:
-        scored = _scored_rows(model, batch.dropna(subset="patient_id"))
-        return scored.select("patient_id", "request_id", "caller_id", "risk", "prediction", "risk_level", "requested_at")
+    def handle(batch: DataFrame, step: int) -> None:
+        latest.upsert(step, scored_requests(model, batch.dropna(subset="patient_id")).select(*columns))
 
-    return _maintain(log, output, "latest_risks", entries, latest, every)
+    consume(log, output, handle, every)
+    return latest.read()
 
 
-def _maintain(
-    log: DataFrame,
-    output: str,
-    name: str,
-    entries: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    every: str | None,
-) -> DataFrame:
-    table = UpsertTable(log.sparkSession, f"{output}/{name}", combine)
-    consume(log, output, lambda batch, step: table.upsert(step, entries(batch)), every)
-    return table.read()
+def _merged_means(entries: DataFrame) -> DataFrame:
+    count = F.sum("n_requests")
+    mean = F.sum(F.col("mean_risk") * F.col("n_requests")) / count
+    return entries.groupBy("caller_id", "request_day", "risk_level").agg(*named(n_requests=count, mean_risk=mean))
 
 
-def _scored_rows(model: BoostedModel, batch: DataFrame) -> DataFrame:
-    """The valid rows of a batch, copies included, with their scores and risk level."""
-    valid = requests.decode(batch).where("is_valid").select(*batch.columns, *INPUTS)
-    return model.score(valid).withColumn("risk_level", risk_level(F.col("risk")))
+def _highest_per_caller(entries: DataFrame) -> DataFrame:
+    distinct = entries.drop("risk_rank").distinct()
+    ranked = top_rows(distinct, ["caller_id"], highest_risk_first("request_id"), TOP_RISKS, "risk_rank")
+    return ranked.select(*entries.columns)
 
 
-def _merge_means(entries: DataFrame) -> DataFrame:
-    count = F.sum("n_requests")
-    mean = F.sum(F.col("mean_risk") * F.col("n_requests")) / count
-    return entries.groupBy("caller_id", "request_day", "risk_level").agg(*named(n_requests=count, mean_risk=mean))
+def _latest_per_patient(entries: DataFrame) -> DataFrame:
+    return top_rows(entries, ["patient_id"], [F.desc("requested_at"), F.desc("request_id")], 1)
 
 
 def _utc_day(timestamp: str) -> Column:
