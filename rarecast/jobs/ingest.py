@@ -5,22 +5,17 @@ from pyspark.sql import functions as F
 
 from rarecast.operators.cleaning import missing_as_null
 from rarecast.operators.ordering import top_rows
-from rarecast.runtime import concurrently
 from rarecast.schema import ATTRIBUTES, KEY
 from rarecast.sources import deliveries
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import write_table, write_tables
 from rarecast.sources.versioned import SteppedTable
 
 
 def load_deliveries(lines: DataFrame, output: str) -> DataFrame:
     """Write the typed ``records`` and a ``quarantine`` of malformed lines. Returns the records."""
     parsed = deliveries.parse(lines)
-    records, _ = concurrently(
-        lines.sparkSession,
-        lambda: write_table(deliveries.records(parsed), f"{output}/records"),
-        lambda: write_table(deliveries.malformed(parsed), f"{output}/quarantine"),
-    )
-    return records
+    written = write_tables(output, records=deliveries.records(parsed), quarantine=deliveries.malformed(parsed))
+    return written["records"]
 
 
 def merge_deliveries(patients: DataFrame, archive: DataFrame, output: str) -> DataFrame:

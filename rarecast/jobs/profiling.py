@@ -1,38 +1,29 @@
 """Describe patient records before and after the incomplete ones are dropped."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows
 from rarecast.operators import distributions, profiling
 from rarecast.operators.cleaning import drop_missing, keep_labelled
+from rarecast.operators.stacking import tagged_union, union_all
 from rarecast.runtime import concurrently
 from rarecast.schema import ATTRIBUTES, DISCRETE_ATTRIBUTES, LABEL, MEASURES, NUMERIC_ATTRIBUTES, TEXT_INPUTS
-from rarecast.sources.sinks import write_table
-
-# The report's name for each statistic, and the profile column that holds it.
-_PRESENCE = {"present": "n_present", "missing": "n_missing", "missing_percent": "missing_percent"}
-_TEXT = {"distinct": "n_distinct", "top_count": "top_count"}
-_NUMERIC = {"mean": "mean", "std": "std", "min": "min_value", "q1": "q1", "median": "median", "q3": "q3", "max": "max_value"}
+from rarecast.sources.sinks import write_tables
 
 
 def attribute_profile(records: DataFrame) -> DataFrame:
     """One row (``column_name``, ``statistic``, ``result``) per attribute and statistic that suits its type."""
-    profiles = (
-        (profiling.missing_profile(records, ATTRIBUTES), _PRESENCE),
-        (profiling.describe_categorical(records, TEXT_INPUTS), _TEXT),
-        (profiling.describe_numeric(records, NUMERIC_ATTRIBUTES), _NUMERIC),
+    presence = profiling.missing_profile(records, ATTRIBUTES)
+    text = profiling.describe_categorical(records, TEXT_INPUTS)
+    numeric = profiling.describe_numeric(records, NUMERIC_ATTRIBUTES)
+    return union_all(
+        [
+            _statistics(presence, "missing_percent", present="n_present", missing="n_missing"),
+            _statistics(text, "top_count", distinct="n_distinct"),
+            _statistics(numeric, "mean", "std", "q1", "median", "q3", min="min_value", max="max_value"),
+        ]
     )
-    long_forms = [
-        profile.select(
-            "column_name",
-            as_rows({"statistic": name, "result": F.col(column).cast("double")} for name, column in names.items()),
-        )
-        for profile, names in profiles
-    ]
-    return reduce(DataFrame.unionByName, long_forms)
 
 
 def profile_study(records: DataFrame, output: str) -> DataFrame:
@@ -40,25 +31,27 @@ def profile_study(records: DataFrame, output: str) -> DataFrame:
 
     Returns the profile. ``records`` is read many times, so it should be stored or cached.
     """
-    spark = records.sparkSession
     complete = drop_missing(records, ATTRIBUTES)
+    of_all, of_complete, boxes, densities = concurrently(
+        records.sparkSession,
+        lambda: attribute_profile(records),
+        lambda: attribute_profile(complete),
+        lambda: distributions.box_stats(complete, MEASURES),
+        lambda: distributions.density_by_class(keep_labelled(complete, LABEL), MEASURES, LABEL),
+    )
+    written = write_tables(
+        output,
+        profile=tagged_union("stage", {"raw": of_all, "complete": of_complete}),
+        value_counts=profiling.value_shares(complete, DISCRETE_ATTRIBUTES),
+        class_shares=profiling.class_balance(complete, LABEL),
+        box_stats=boxes,
+        densities=densities,
+    )
+    return written["profile"]
 
-    def stage_profile(stage: str, rows: DataFrame) -> DataFrame:
-        return attribute_profile(rows).select(F.lit(stage).alias("stage"), "*")
-
-    def profile() -> DataFrame:
-        stages = concurrently(spark, partial(stage_profile, "raw", records), partial(stage_profile, "complete", complete))
-        return reduce(DataFrame.unionByName, stages)
-
-    reports = {
-        "profile": profile,
-        "value_counts": partial(profiling.value_shares, complete, DISCRETE_ATTRIBUTES),
-        "class_shares": partial(profiling.class_balance, complete, LABEL),
-        "box_stats": partial(distributions.box_stats, complete, MEASURES),
-        "densities": partial(distributions.density_by_class, keep_labelled(complete, LABEL), MEASURES, LABEL),
-    }
-
-    def deliver(name: str) -> DataFrame:
-        return write_table(reports[name](), f"{output}/{name}")
 
-    return concurrently(spark, *[partial(deliver, name) for name in reports])[0]
+def _statistics(profile: DataFrame, *columns: str, **renamed: str) -> DataFrame:
+    """The given columns of a profile as rows. A keyword gives its column another name in the report."""
+    names = {column: column for column in columns} | renamed
+    results = ({"statistic": name, "result": F.col(column).cast("double")} for name, column in names.items())
+    return profile.select("column_name", as_rows(results))

@@ -9,10 +9,11 @@ from rarecast.models.boosted import BoostedModel, side_by_side
 from rarecast.operators.cleaning import column_mean, fill_missing, missing_as_null
 from rarecast.operators.distributions import histogram
 from rarecast.operators.ordering import first_rows
+from rarecast.operators.stacking import union_all
 from rarecast.operators.validation import validate
-from rarecast.runtime import checkpoint, concurrently
+from rarecast.runtime import checkpoint
 from rarecast.schema import FILLED_INPUT, INPUT_FIELDS, INPUTS, KEY, LABEL, MEASURES
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import write_table, write_tables
 
 # The dashboard's list length, and the range of rows that its preview may show.
 TOP_RISKS = 30
@@ -32,12 +33,8 @@ def refresh_dashboard(model: BoostedModel, people: DataFrame, output: str) -> Da
     filled = fill_missing(people, FILLED_INPUT, column_mean(people, FILLED_INPUT))
     level = risk_level(F.col("risk")).alias("risk_level")
     scored = checkpoint(model.score(missing_as_null(filled)).select(KEY, *MEASURES, "risk", level, "prediction", LABEL))
-    top_risks, _ = concurrently(
-        people.sparkSession,
-        lambda: write_table(first_rows(scored, highest_risk_first(KEY), TOP_RISKS, "risk_rank"), f"{output}/top_risks"),
-        lambda: write_table(histogram(scored, "risk"), f"{output}/risk_histogram"),
-    )
-    return top_risks
+    top_risks = first_rows(scored, highest_risk_first(KEY), TOP_RISKS, "risk_rank")
+    return write_tables(output, top_risks=top_risks, risk_histogram=histogram(scored, "risk"))["top_risks"]
 
 
 def preview(people: DataFrame, n_rows: int = 500) -> DataFrame:
@@ -50,12 +47,8 @@ def preview(people: DataFrame, n_rows: int = 500) -> DataFrame:
 def separate_rejects(people: DataFrame, output: str) -> DataFrame:
     """Apply the service's defaults and rules, write ``valid`` and ``rejects``, and return both together."""
     checked = validate(people.select(KEY, *INPUTS), INPUT_FIELDS)
-    valid, rejects = concurrently(
-        people.sparkSession,
-        lambda: write_table(checked.where(F.col("is_valid")), f"{output}/valid"),
-        lambda: write_table(checked.where(~F.col("is_valid")), f"{output}/rejects"),
-    )
-    return valid.unionByName(rejects)
+    written = write_tables(output, valid=checked.where("is_valid"), rejects=checked.where("NOT is_valid"))
+    return union_all(written.values())
 
 
 def band_migration(old: BoostedModel, new: BoostedModel, people: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.risk import risk_level
-from rarecast.functions.shapes import as_rows, named
+from rarecast.functions.shapes import as_rows
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators import metrics
 from rarecast.operators.cleaning import keep_labelled
@@ -68,7 +68,8 @@ def default_usage(log: DataFrame) -> DataFrame:
     """Per caller and optional input: how many valid requests left it out and were scored on its default."""
     valid = requests.decode(log).where("is_valid").select("request_id", "caller_id", "defaulted.*").distinct()
     optional = valid.columns[2:]
-    counts = valid.groupBy("caller_id").agg(F.count("*").alias("n_valid"), *[F.count_if(name).alias(name) for name in optional])
+    n_defaulted = [F.count_if(name).alias(name) for name in optional]
+    counts = valid.groupBy("caller_id").agg(F.count("*").alias("n_valid"), *n_defaulted)
     per_input = as_rows({"field": name, "n_valid": F.col("n_valid"), "n_defaulted": F.col(name)} for name in optional)
     return counts.select("caller_id", per_input).withColumn("defaulted_share", F.col("n_defaulted") / F.col("n_valid"))
 
@@ -80,5 +81,6 @@ def answers_against_outcomes(model: BoostedModel, log: DataFrame, people: DataFr
     answers = scored.groupBy("caller_id", "patient_id", "prediction").count()
     outcomes = keep_labelled(people, LABEL).select(F.col(KEY).alias("patient_id"), LABEL)
     n_unknown = F.sum(F.when(F.col(LABEL).isNull(), F.col("count")).otherwise(0)).alias("n_unknown")
-    counts = answers.join(outcomes, "patient_id", "left").groupBy("caller_id").agg(n_unknown, *metrics.cell_counts(LABEL, F.col("count")))
+    compared = answers.join(outcomes, "patient_id", "left")
+    counts = compared.groupBy("caller_id").agg(n_unknown, *metrics.cell_counts(LABEL, F.col("count")))
     return counts.withColumns(metrics.class_measures()).drop("f1")

@@ -1,7 +1,5 @@
 """From patient records to a saved, evaluated and explained boosted-tree model."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from rarecast.jobs.profiling import attribute_profile
 from rarecast.models import boosting
 from rarecast.operators import metrics
 from rarecast.operators.curves import roc_auc
-from rarecast.operators.rebalancing import oversample_minority
 from rarecast.operators.splitting import TEST, TRAIN, random_split, stratified_folds, subset
 from rarecast.runtime import checkpoint, concurrently, small_table
 from rarecast.schema import ATTRIBUTES, KEY, LABEL
@@ -75,23 +72,3 @@ def cross_validate(patients: DataFrame, output: str, **recipe: int) -> DataFrame
     scored = boosting.cross_predict(folded, **recipe)
     write_table(evaluation(scored, "fold"), f"{output}/fold_metrics")
     return scored
-
-
-def compare_split_order(patients: DataFrame, **recipe: int) -> DataFrame:
-    """Test metrics of the recipe when rows are split before the minority is resampled, and when after.
-
-    Resampling first puts copies of training patients among the test rows (``n_leaked``) and makes the classes
-    there equally common. Both flatter the model, most of all its precision.
-    """
-    used = boosting.trainable(patients)
-    resampled = oversample_minority(used, KEY, LABEL).withColumn("draw", F.struct(KEY, "copy_no"))
-    splits = {"split_first": (random_split(used, KEY), True), "resample_first": (random_split(resampled, "draw"), False)}
-
-    def tested(order: str) -> DataFrame:
-        rows, rebalance = splits[order]
-        model = boosting.fit(subset(rows, TRAIN), rebalance=rebalance, **recipe)
-        scored = checkpoint(model.predict(subset(rows, TEST)).select(KEY, LABEL, "risk", "prediction", *named(step_order=order)))
-        n_leaked = scored.join(subset(rows, TRAIN).select(KEY).distinct(), KEY, "left_semi").count()
-        return evaluation(scored, "step_order").withColumn("n_leaked", F.lit(n_leaked).cast("bigint"))
-
-    return reduce(DataFrame.unionByName, concurrently(patients.sparkSession, *[partial(tested, order) for order in splits]))

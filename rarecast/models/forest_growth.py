@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.arrays import flat_values, to_matrix
-from rarecast.runtime import cached
+from rarecast.runtime import cached, in_waves
 
 N_BINS = 32
 BLOCK_ROWS = 32_768
@@ -101,7 +101,7 @@ def _tiles(counted: DataFrame, n_trees: int) -> DataFrame:
     tiles = blocks.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(n_shares - 1))))
     trees = F.sequence("share", F.lit(n_trees - 1), F.lit(n_shares)).alias("trees")
     tile_no = (F.col("block") * n_shares + F.col("share")).cast("int")
-    n_tasks = min(n_blocks * n_shares, cores * math.ceil(n_blocks / (TILES_PER_CORE * cores)))
+    n_tasks = in_waves(counted.sparkSession, n_blocks * n_shares, 2 * TILES_PER_CORE)
     return tiles.repartitionById(n_tasks, tile_no).select("block", "rows", trees)
 
 

@@ -5,13 +5,14 @@ Spark reduces the rows to one line per tested column. Only the p-values of those
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows, named
 from rarecast.functions.tails import chi_square_tail, student_two_sided_tail
 from rarecast.operators.cleaning import out_of_domain_as_null
-from rarecast.operators.profiling import numeric_values, text_values, with_every_column
+from rarecast.operators.profiling import numeric_values, text_values
+from rarecast.operators.stacking import with_every
 from rarecast.runtime import small_table
 from rarecast.schema import Field
 
@@ -29,7 +30,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     sums = per_column.groupBy("column_a").agg(
         *named(n_rows=F.count("*"), _sum=F.sum(value)), *[F.sum(value * F.col(name)).alias(name) for name in columns]
     )
-    complete = with_every_column(sums, columns, "column_a").fillna(0, ["n_rows"])
+    complete = with_every(sums, "column_a", columns).fillna(0, ["n_rows"])
     pairs = complete.unpivot(["column_a", "n_rows", "_sum"], list(columns), "column_b", "_products")
 
     def of_column(side: str, measure: Column) -> Column:
@@ -77,7 +78,7 @@ def chi_square_tests(labelled: DataFrame, fields: Sequence[Field], label: str) -
         .groupBy("column_name")
         .agg(*named(n_rows=F.sum("n_rows"), chi_square=F.when(dof > 0, F.sum(term)), dof=dof))
     )
-    complete = with_every_column(tested, [field.name for field in fields]).fillna(0, ["n_rows", "dof"])
+    complete = with_every(tested, "column_name", [field.name for field in fields]).fillna(0, ["n_rows", "dof"])
     cramers_v = F.sqrt(F.try_divide("chi_square", "n_rows"))
     return _with_p_values(complete, "chi_square", chi_square_tail).withColumn("cramers_v", cramers_v)
 
@@ -97,7 +98,7 @@ def welch_tests(labelled: DataFrame, columns: Sequence[str], label: str) -> Data
         dof=F.when(error > 0, 1 / ((error_0 / error) ** 2 / (n_0 - 1) + (error_1 / error) ** 2 / (n_1 - 1))),
     )
     tested = numeric_values(labelled, columns, [label]).groupBy("column_name").agg(*statistics)
-    complete = with_every_column(tested, columns).fillna(0, ["n_0", "n_1"])
+    complete = with_every(tested, "column_name", columns).fillna(0, ["n_0", "n_1"])
     return _with_p_values(complete, "t_value", student_two_sided_tail)
 
 

@@ -9,7 +9,7 @@ from rarecast.functions.shapes import as_rows
 from rarecast.functions.values import is_finite
 from rarecast.operators.cleaning import missing_as_null
 from rarecast.operators.ordering import positions, running_totals
-from rarecast.runtime import small_table
+from rarecast.operators.stacking import with_every
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -87,7 +87,7 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("value").alias("max_value"),
         )
     )
-    return with_every_column(summary, columns).fillna(0, ["n_values"])
+    return with_every(summary, "column_name", columns).fillna(0, ["n_values"])
 
 
 def sketch_numeric(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -145,7 +145,7 @@ def describe_categorical(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max("n_rows").alias("top_count"),
         )
     )
-    return with_every_column(summary, columns).fillna(0, ["n_values", "n_distinct"])
+    return with_every(summary, "column_name", columns).fillna(0, ["n_values", "n_distinct"])
 
 
 def first_seen_values(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
@@ -177,9 +177,3 @@ def class_balance(rows: DataFrame, label: str) -> DataFrame:
 def most_frequent(value: Column, count: Column) -> Column:
     """An aggregate over counted values: the commonest one that is not null, the lowest on a tie."""
     return F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value.alias("value"))))["value"]
-
-
-def with_every_column(summary: DataFrame, columns: Sequence[str], key: str = "column_name") -> DataFrame:
-    """Complete a table of at most one row per column with nulls for the columns that had no values."""
-    names = small_table(summary.sparkSession, [(name,) for name in columns], f"{key} string")
-    return names.join(F.broadcast(summary), key, "left")

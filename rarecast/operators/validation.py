@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rarecast.functions.shapes import as_rows
 from rarecast.functions.values import in_domain, parse_number
 from rarecast.operators.cleaning import missing_as_null
-from rarecast.operators.profiling import most_frequent, with_every_column
+from rarecast.operators.profiling import most_frequent
+from rarecast.operators.stacking import with_every
 from rarecast.schema import Field
 
 _INTEGER_TEXT = r"^[+-]?[0-9]{1,18}\z"
@@ -70,4 +71,4 @@ def cast_failures(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
             most_frequent(F.col("failure"), count).alias("top_failure"),
         )
     )
-    return with_every_column(report, [field.name for field in numeric]).fillna(0)
+    return with_every(report, "column_name", [field.name for field in numeric]).fillna(0)

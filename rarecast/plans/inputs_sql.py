@@ -2,7 +2,16 @@
 
 from collections.abc import Callable, Iterable
 
-from rarecast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, INPUT_FIELDS, INPUTS, MEASURES, NUMERIC_INPUTS, TEXT_INPUTS, Field
+from rarecast.schema import (
+    ATTRIBUTE_FIELDS,
+    ATTRIBUTES,
+    INPUT_FIELDS,
+    INPUTS,
+    MEASURES,
+    NUMERIC_INPUTS,
+    TEXT_INPUTS,
+    Field,
+)
 from rarecast.sources.deliveries import COLUMNS, HEADER_LINE
 
 
@@ -88,10 +97,11 @@ def scored(source: str, model: str = "current_model") -> str:
 CLEAN_ATTRIBUTES = ", ".join(f"{finite(name)} AS {name}" if name in MEASURES else name for name in ATTRIBUTES)
 IS_COMPLETE = " AND ".join(f"isfinite({name})" if name in MEASURES else f"{name} IS NOT NULL" for name in ATTRIBUTES)
 CODED_INPUTS = per_field(lambda field: f"{code(field)} AS {field.name}", INPUT_FIELDS)
+_HAS_ALLOWED_INPUTS = per_field(in_domain, INPUT_FIELDS, " AND ")
 
 LABELLED = "labelled AS (SELECT * FROM patients WHERE stroke IN (0, 1))"
 COMPLETE = f"complete AS (SELECT * FROM patients WHERE {IS_COMPLETE})"
-CODED = f"coded AS (SELECT id, {CODED_INPUTS}, stroke FROM patients WHERE {per_field(in_domain, ATTRIBUTE_FIELDS, ' AND ')})"
+CODED = f"coded AS (SELECT id, {CODED_INPUTS}, stroke FROM patients WHERE {_HAS_ALLOWED_INPUTS} AND stroke IN (0, 1))"
 CURRENT_MODEL = "current_model AS (SELECT * FROM saved_models ORDER BY model_version DESC LIMIT 1)"
 CASES = f"cases AS (SELECT *, {finite('probability[2]')} AS score FROM scored_cases)"
 
@@ -103,10 +113,12 @@ extremes AS (SELECT {each('min({0}) AS low_{0}, max({0}) AS high_{0}', INPUTS)}
 matrix AS (SELECT id, {_SCALED_INPUTS}, stroke FROM coded, extremes),
 screened AS (
     SELECT id, {_SCALED_INPUTS}, stroke
-    FROM (SELECT id, {CODED_INPUTS}, stroke FROM screenings WHERE {per_field(in_domain, INPUT_FIELDS, ' AND ')}), extremes
+    FROM (SELECT id, {CODED_INPUTS}, stroke FROM screenings WHERE {_HAS_ALLOWED_INPUTS}), extremes
 )"""
 
-_FIELD_TEXTS = ", ".join(f"nullif(nullif(fields[{place}], ''), 'N/A') AS {name}" for place, name in enumerate(COLUMNS, 1))
+_FIELD_TEXTS = ", ".join(
+    f"nullif(nullif(fields[{place}], ''), 'N/A') AS {name}" for place, name in enumerate(COLUMNS, 1)
+)
 
 # Defines ``lines`` with ``is_record``, the records' field ``texts``, and the typed ``records``.
 DELIVERIES = f"""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.functions.shapes import named
 from rarecast.functions.values import finite_or_null
 from rarecast.jobs import features
 from rarecast.models import matrix
 from rarecast.operators import cleaning
 from rarecast.operators.encoding import FeatureEncoder
 from rarecast.operators.profiling import describe_numeric
+from rarecast.operators.stacking import tagged_union
 from rarecast.plans import inputs
 from rarecast.runtime import new_folder
 from rarecast.schema import FILLED_INPUT, INPUT_FIELDS, INPUTS, KEY, TEXT_INPUTS
@@ -24,7 +24,7 @@ def impute_bmi_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """BMI of patients and screenings, with gaps filled by the patients' mean."""
     patients, screenings = inputs.patients(spark, data_dir), inputs.screenings(spark, data_dir)
     mean = cleaning.column_mean(patients, FILLED_INPUT)
-    both = patients.select("*", *named(source="patients")).unionByName(screenings.select("*", *named(source="screenings")))
+    both = tagged_union("source", {"patients": patients, "screenings": screenings})
     marked = both.withColumn("was_filled", finite_or_null(F.col(FILLED_INPUT)).isNull() & F.lit(mean is not None))
     return cleaning.fill_missing(marked, FILLED_INPUT, mean).select("source", KEY, FILLED_INPUT, "was_filled")
 

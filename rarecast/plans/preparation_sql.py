@@ -32,7 +32,10 @@ vocabulary AS (
 _INDEX = """coalesce((SELECT place FROM vocabulary WHERE column_name = '{0}' AND value = {0}),
                      (SELECT count(*) FROM vocabulary WHERE column_name = '{0}'))::INTEGER AS {0}_idx"""
 
-CATEGORY_INDEXES = f"WITH fitted AS (FROM patients), {_VOCABULARY} SELECT id, {each(_INDEX, TEXT_INPUTS)} FROM screenings"
+CATEGORY_INDEXES = f"""
+WITH fitted AS (FROM patients), {_VOCABULARY}
+SELECT id, {each(_INDEX, TEXT_INPUTS)} FROM screenings
+"""
 
 
 def _slots(source: str) -> str:
@@ -52,7 +55,8 @@ SELECT * FROM {_slots('applied')}
 """
 
 _IS_USABLE = each("isfinite({0})", NEEDED_INPUTS, " AND ")
-_FILLED = f"* REPLACE (coalesce({finite('bmi')}, (SELECT avg({finite('bmi')}) FROM patients WHERE {_IS_USABLE})) AS bmi)"
+_MEAN_BMI = f"(SELECT avg({finite('bmi')}) FROM patients WHERE {_IS_USABLE})"
+_FILLED = f"* REPLACE (coalesce({finite('bmi')}, {_MEAN_BMI}) AS bmi)"
 
 SCALED_SLOTS = f"""
 WITH fitted AS (SELECT {_FILLED} FROM patients WHERE {_IS_USABLE}), {_VOCABULARY},

@@ -62,7 +62,10 @@ FROM {long_form('complete', DISCRETE_ATTRIBUTES, 'VARCHAR')} GROUP BY 1, 2
 """
 
 CLASS_SIZES = f"""
-WITH sizes AS ({each('SELECT {0} AS stroke, count(*) AS n_rows FROM patients p WHERE p.stroke = {0}', '01', ' UNION ALL ')})
+WITH sizes AS (
+    SELECT stroke, count(id) AS n_rows
+    FROM (VALUES (0), (1)) AS classes(stroke) LEFT JOIN patients USING (stroke) GROUP BY 1
+)
 SELECT stroke, n_rows, 100 * n_rows / nullif(sum(n_rows) OVER (), 0) AS class_percent,
        row_number() OVER (ORDER BY n_rows, stroke DESC) = 1 AS is_minority,
        max(n_rows) OVER () // nullif(min(n_rows) OVER (), 0) AS imbalance_ratio

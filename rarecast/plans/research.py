@@ -7,7 +7,8 @@ from rarecast.models import logistic, matrix
 from rarecast.operators import association
 from rarecast.operators.cleaning import out_of_domain_as_null, recode
 from rarecast.operators.curves import roc_auc
-from rarecast.operators.profiling import numeric_values, with_every_column
+from rarecast.operators.profiling import numeric_values
+from rarecast.operators.stacking import with_every
 from rarecast.plans import inputs
 from rarecast.schema import ATTRIBUTES, GROUPING_FIELDS, INPUT_FIELDS, LABEL, MEASURES, NUMERIC_INPUTS
 
@@ -41,7 +42,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each numeric input orders the classes on its own."""
     values = numeric_values(_allowed_values(spark, data_dir), NUMERIC_INPUTS, [LABEL])
     areas = roc_auc(values, LABEL, "value", ["column_name"])
-    return with_every_column(areas, NUMERIC_INPUTS).fillna(0, ["n_positive", "n_negative"])
+    return with_every(areas, "column_name", NUMERIC_INPUTS).fillna(0, ["n_positive", "n_negative"])
 
 
 def adjusted_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:

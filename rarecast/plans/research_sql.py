@@ -3,11 +3,8 @@
 from rarecast.plans.inputs_sql import CODED, LABELLED, in_domain, long_form, per_field
 from rarecast.schema import ATTRIBUTES, GROUPING_FIELDS, INPUT_FIELDS, NUMERIC_INPUTS
 
-_ALLOWED = f"""{LABELLED},
-allowed AS (
-    SELECT id, stroke, {per_field(lambda field: f'if({in_domain(field)}, {field.name}, NULL) AS {field.name}', INPUT_FIELDS)}
-    FROM labelled
-)"""
+_ALLOWED_VALUES = per_field(lambda field: f"if({in_domain(field)}, {field.name}, NULL) AS {field.name}", INPUT_FIELDS)
+_ALLOWED = f"{LABELLED}, allowed AS (SELECT id, stroke, {_ALLOWED_VALUES} FROM labelled)"
 
 CORRELATIONS = f"""
 WITH {CODED}, cells AS {long_form('coded', ATTRIBUTES, 'DOUBLE')}

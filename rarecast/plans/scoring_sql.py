@@ -27,6 +27,10 @@ def _after_default(field: Field) -> str:
     return f"{value if field.is_text else finite(value)} AS {field.name}"
 
 
+def _name_if_at_fault(field: Field) -> str:
+    return f"if({in_domain(field)}, NULL, '{field.name}')"
+
+
 SCORED_SCREENINGS = f"""
 WITH {CURRENT_MODEL}, {_CLEAN}, filled AS {_filled_with('SELECT bmi_fill FROM current_model')}
 SELECT id, bmi, margin, risk, prediction, {level('risk')} AS risk_level FROM {scored('filled')}
@@ -47,7 +51,7 @@ FROM clean QUALIFY row_no <= 500
 
 VALIDATED_SCREENINGS = f"""
 WITH checked AS (
-    SELECT *, concat_ws(',', {per_field(lambda field: f'if({in_domain(field)}, NULL, {field.name!r})', INPUT_FIELDS)}) AS bad
+    SELECT *, concat_ws(',', {per_field(_name_if_at_fault, INPUT_FIELDS)}) AS bad
     FROM (SELECT id, {per_field(_after_default, INPUT_FIELDS)} FROM screenings)
 )
 SELECT * EXCLUDE (bad), bad = '' AS is_valid, bad AS bad_inputs FROM checked

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.risk import positive_score
 from rarecast.functions.shapes import named
-from rarecast.jobs import study, training
+from rarecast.jobs import experiments, study, training
 from rarecast.models import boosting, forest, knn, logistic, matrix, spark_ml, svm, tree
 from rarecast.models.boosted import BoostedModel, side_by_side
 from rarecast.operators.cleaning import keep_in_domain, missing_as_null, recode
@@ -20,9 +20,6 @@ from rarecast.sources.sinks import write_table
 # The approximate search skips regions beyond this share of the distance that it has already found.
 APPROXIMATE_REACH = 0.5
 
-# Per class. A single fit can afford a finer kernel approximation than the 490 fits of a grid search.
-SINGLE_FIT_LANDMARKS = 64
-
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test, save and export the boosted trees from CSV deliveries. One scored row per used record."""
@@ -48,7 +45,8 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "model")
     fitted.save(spark, path)
     people = boosting.scorable(inputs.screenings(spark, data_dir))
-    return side_by_side(people, risk_before=fitted, risk_after=BoostedModel.load(spark, path)).select(KEY, "risk_before", "risk_after")
+    both = side_by_side(people, risk_before=fitted, risk_after=BoostedModel.load(spark, path))
+    return both.select(KEY, "risk_before", "risk_after")
 
 
 def cross_validate_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +57,7 @@ def cross_validate_boosted_trees(spark: SparkSession, data_dir: str) -> DataFram
 
 def compare_split_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better the boosted trees look if the minority is resampled before the split instead of after."""
-    return training.compare_split_order(inputs.patients(spark, data_dir))
+    return experiments.compare_split_order(inputs.patients(spark, data_dir))
 
 
 def import_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screenings' decision values under a Gaussian-kernel support vector classifier."""
     patients, screenings = inputs.study_examples(spark, data_dir)
-    return svm.fit(patients, per_class=SINGLE_FIT_LANDMARKS).predict(screenings).select(KEY, LABEL, "margin", "prediction")
+    return svm.fit(patients).predict(screenings).select(KEY, LABEL, "margin", "prediction")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +103,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     patients, screenings = inputs.study_examples(spark, data_dir)
     voted = knn.fit(patients).predict(screenings.select(KEY, "features")).where(F.size("neighbours") > 0)
     nearest, last = (F.try_element_at("neighbours", F.lit(place)) for place in (1, -1))
-    return voted.select(KEY, *named(nearest_id=nearest["id"], last_distance=last["distance"]), "positive_votes", "prediction")
+    ends = named(nearest_id=nearest["id"], last_distance=last["distance"])
+    return voted.select(KEY, *ends, "positive_votes", "prediction")
 
 
 def nearest_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +129,4 @@ def final_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gender_stratified_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each screening's risk under the pooled logistic model and under the model of its own gender."""
     patients, screenings = inputs.patients(spark, data_dir), inputs.screenings(spark, data_dir)
-    return study.stratified_models(patients, screenings, GENDER, new_folder(spark, "gender-models"))
+    return experiments.stratified_models(patients, screenings, GENDER, new_folder(spark, "gender-models"))

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Result = TypeVar("Result")
-
 MAX_CONCURRENT_STEPS = 10
 MAX_ROWS_PER_TASK = 2_000_000
 
@@ -56,7 +53,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage stays, so lost partitions are recomputed."""
+    """Cache ``rows`` until the ``with`` statement ends. Lineage stays, so lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows
@@ -70,19 +67,32 @@ def task_count(spark: SparkSession, n_rows: int, min_rows: int) -> int:
     return max(1, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
+def in_waves(spark: SparkSession, n_units: int, per_task: int) -> int:
+    """Tasks for units of work, with about ``per_task`` units each at most, in waves that fill all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(n_units, cores * math.ceil(n_units / (cores * per_task))))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a small scan ahead of costly per-row work. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+def map_concurrently[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit the Spark work for each item side by side, and return the results in the items' order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [step.result() for step in running]
 
 
+def concurrently[Result](spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps side by side and return their results in order."""
+    return map_concurrently(spark, lambda step: step(), steps)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few tuples, such as fitted parameters, that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

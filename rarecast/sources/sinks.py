@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from rarecast.runtime import map_concurrently
 from rarecast.sources import files
 
 _CSV_FORMAT = {
@@ -11,6 +12,9 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With a null mark that no text equals, only a field with nothing in it is null, and "" stays empty text.
+_EXACT_READING = {"nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
@@ -18,10 +22,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table under its name in ``output``, side by side, and return scans of them by name."""
+    spark = next(iter(tables.values())).sparkSession
+    scans = map_concurrently(spark, lambda name: write_table(tables[name], f"{output}/{name}"), tables)
+    return dict(zip(tables, scans))
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a CSV folder with a header in each file and return a scan of it. No digit or space is lost."""
     _replacing(rows, path).csv(path, **_CSV_FORMAT)
-    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", **_CSV_FORMAT)
+    return rows.sparkSession.read.csv(path, rows.schema, **_CSV_FORMAT, **_EXACT_READING)
 
 
 def write_json(rows: DataFrame, path: str) -> None:

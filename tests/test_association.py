@@ -36,7 +36,8 @@ def test_welch_tests_follow_their_formula(spark, small_dir):
     for row in research.mean_difference_tests(spark, small_dir).collect():
         allowed = patients[patients[row.column_name].between(0, 120 if row.column_name == "age" else 1e308)]
         samples = [allowed[row.column_name][allowed.stroke == label] for label in (0, 1)]
-        sizes, errors = np.array([len(sample) for sample in samples]), np.array([sample.sem() ** 2 for sample in samples])
+        sizes = np.array([len(sample) for sample in samples])
+        errors = np.array([sample.sem() ** 2 for sample in samples])
         t_value = (samples[1].mean() - samples[0].mean()) / math.sqrt(errors.sum())
         dof = errors.sum() ** 2 / (errors**2 / (sizes - 1)).sum()
         assert (row.n_0, row.n_1, row.t_value, row.dof) == pytest.approx((*sizes, t_value, dof))

@@ -22,7 +22,8 @@ from tests.support import patient, table, tuples
 @pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
 def test_values_are_numbered_by_frequency_and_unseen_ones_come_last(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
-    encoder = FeatureEncoder.fit(small_table(spark, enumerate(["b", "a", "c", "c", None]), "id int, word string"), ["word"])
+    seen = small_table(spark, enumerate(["b", "a", "c", "c", None]), "id int, word string")
+    encoder = FeatureEncoder.fit(seen, ["word"])
     rows = small_table(spark, enumerate(["c", "a", "b", "zz", None]), "id int, word string")
     assert [row.word_idx for row in encoder.index(rows).orderBy("id").collect()] == [0, 1, 2, 3, 3]
     assert tuples(encoder.encode(rows, "id", scaled=False).select("id", "slot")) == [(0, 0), (1, 1), (2, 2)]

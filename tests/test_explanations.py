@@ -45,11 +45,13 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, saved_model):
         for row in (row for row in rows if row.id == person["id"]):
             without = [known for known in coalitions if row.feature not in known]
             gains = [(worths[known | {row.feature}] - worths[known]) / math.comb(9, len(known)) for known in without]
-            assert (row.contribution, row.base_margin) == pytest.approx((sum(gains) / 10, worths[frozenset()]), abs=1e-12)
+            assert row.contribution == pytest.approx(sum(gains) / 10, abs=1e-12)
+            assert row.base_margin == pytest.approx(worths[frozenset()], abs=1e-12)
 
 
 def test_contributions_add_up_to_the_margin_and_to_the_gender_summary(spark, medium_dir, saved_model):
-    scored = saved_model.predict(inputs.screenings(spark, medium_dir)).dropna(subset="margin").toPandas().set_index("id")
+    people = inputs.screenings(spark, medium_dir)
+    scored = saved_model.predict(people).dropna(subset="margin").toPandas().set_index("id")
     rows = explanation.shapley_contributions(spark, medium_dir).toPandas()
     totals = rows.groupby("id").contribution.sum() + rows.base_margin[0]
     assert totals.to_dict() == pytest.approx(scored.margin.to_dict(), abs=1e-12)
@@ -59,7 +61,9 @@ def test_contributions_add_up_to_the_margin_and_to_the_gender_summary(spark, med
     assert {row.gender for row in summary} == {"Male", "Female", "Other"}
     for row in summary:
         own = means[row.gender]
-        assert row[2:] == pytest.approx(((scored.gender == row.gender).sum(), own[row.feature], (own >= own[row.feature]).sum()))
+        assert row.n_rows == (scored.gender == row.gender).sum()
+        assert row.mean_abs_contribution == pytest.approx(own[row.feature])
+        assert row.feature_rank == (own >= own[row.feature]).sum()
 
 
 def test_a_model_without_splits_credits_no_input(spark):
@@ -78,7 +82,8 @@ def test_the_surrogate_recovers_a_nearly_additive_model(spark):
     expected = dict.fromkeys(rows, 0.0) | {(1, "age"): 0.05, (1, "smoking_status"): -0.01}
     assert {key: row.weight for key, row in rows.items()} == pytest.approx(expected, abs=2e-4)
     assert (rows[1, "age"].feature_rank, rows[1, "smoking_status"].feature_rank) == (1, 2)
-    assert all(row.fidelity > 0.999 and row.surrogate_risk == pytest.approx(row.risk, abs=1e-4) for row in rows.values())
+    for row in rows.values():
+        assert row.fidelity > 0.999 and row.surrogate_risk == pytest.approx(row.risk, abs=1e-4)
 
 
 def test_surrogates_of_the_saved_model_are_faithful_and_agree_with_shapley_values(spark, small_dir):

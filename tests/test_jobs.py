@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarecast import cli
-from rarecast.jobs import scoring, training
+from rarecast.jobs import experiments, scoring, training
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators.splitting import random_split
 from rarecast.plans import inputs
@@ -52,7 +52,9 @@ def test_test_rows_never_shape_the_model(spark, small_dir, tmp_path):
     patients = random_split(inputs.patients(spark, small_dir), "id")
     in_test = F.col("subset") == "test"
     changes = {"bmi": 99.0, "gender": "leak", "stroke": 1}
-    tampered = patients.withColumns({name: F.when(in_test, value).otherwise(F.col(name)) for name, value in changes.items()})
+    tampered = patients.withColumns(
+        {name: F.when(in_test, value).otherwise(F.col(name)) for name, value in changes.items()}
+    )
     models = []
     for rows in (patients, tampered):
         training.train(rows, str(tmp_path), **SHORT_RECIPE)
@@ -114,7 +116,8 @@ def test_a_model_trained_from_the_command_line_serves_the_other_commands(spark,
 
 
 def test_resampling_before_the_split_leaks_and_flatters(spark, medium_dir):
-    leaky, honest = training.compare_split_order(inputs.patients(spark, medium_dir), **SHORT_RECIPE).orderBy("step_order").collect()
+    compared = experiments.compare_split_order(inputs.patients(spark, medium_dir), **SHORT_RECIPE)
+    leaky, honest = compared.orderBy("step_order").collect()
     assert (honest.step_order, honest.n_leaked) == ("split_first", 0)
     assert leaky.n_leaked == leaky.n_positive > 10 * honest.n_positive
     assert leaky.precision > 2 * honest.precision

@@ -90,11 +90,13 @@ def test_synthetic_rows_lie_between_near_minority_patients(spark, medium_dir):
     base, neighbour = minority.loc[rows.base_id], minority.loc[rows.neighbour_id]
     points, origins = np.stack(minority.features), np.stack(base.features)
     distance = np.linalg.norm(origins - np.stack(neighbour.features), axis=1)
-    n_closer = np.array([(np.linalg.norm(points - at, axis=1) < limit - 1e-9).sum() for at, limit in zip(origins, distance)])
+    to_all = np.array([np.linalg.norm(points - at, axis=1) for at in origins])
+    n_closer = (to_all < distance[:, None] - 1e-9).sum(axis=1)
     assert (rows.base_id != rows.neighbour_id).all() and n_closer.max() == 5
     assert is_plausible((n_closer == 5).sum(), len(rows), 0.2) and is_plausible((rows.gap < 0.3).sum(), len(rows), 0.3)
     for name in MEASURES:
-        np.testing.assert_allclose(rows[name], base[name].values + rows.gap * (neighbour[name].values - base[name].values))
+        start, end = base[name].values, neighbour[name].values
+        np.testing.assert_allclose(rows[name], start + rows.gap * (end - start))
     assert (rows[list(DISCRETE_ATTRIBUTES)].values == base[list(DISCRETE_ATTRIBUTES)].values).all()
 
 

@@ -42,7 +42,8 @@ def test_order_batches_copies_and_replays_do_not_matter(spark, small_dir, saved_
 
 
 def test_ingest_neither_loses_nor_doubles_lines(spark, small_dir, tmp_path):
-    report = run_with_stops(spark, ingest.ingest_deliveries, "patient_csv", read_rows(small_dir, "patient_csv"), tmp_path)
+    lines = read_rows(small_dir, "patient_csv")
+    report = run_with_stops(spark, ingest.ingest_deliveries, "patient_csv", lines, tmp_path)
     assert_same_rows(report.toArrow(), run_sql(streams_sql.LOAD_REPORT, small_dir))
     stored = [SteppedTable(spark, str(tmp_path / "out" / name)).read().count() for name in ("records", "quarantine")]
     assert stored == list(report.agg(F.sum("n_records"), F.sum("n_malformed")).first())
@@ -65,7 +66,8 @@ def test_a_failure_between_two_outputs_is_made_good(spark, saved_model, tmp_path
         serve(0, first)
     assert tuples(serve(1, [*first, request(3, body(), hour=9000)]).select("request_id")) == [(1,), (3,)]
     assert serve(2, []).count() == 2
-    assert tuples(SteppedTable(spark, str(tmp_path / "out" / "rejects")).read().select("request_id", "body")) == [(2, "{")]
+    rejects = SteppedTable(spark, str(tmp_path / "out" / "rejects")).read()
+    assert tuples(rejects.select("request_id", "body")) == [(2, "{")]
 
 
 def test_an_upsert_table_is_right_across_snapshots_and_replays(spark, tmp_path):

@@ -67,16 +67,16 @@ def test_one_deep_tree_answers_every_depth_like_the_best_trees_do(spark, medium_
     for (criterion, depth), rows in judged.groupby(["criterion", "max_depth"]):
         n_correct, impurity = 0, {"gini": gini, "entropy": entropy}[criterion]
         for held_out in (folds == fold for fold in range(3)):
-            sizes, positives = best_tree_leaves(points[~held_out], labels[~held_out], points[held_out], depth, impurity).T
+            leaves = best_tree_leaves(points[~held_out], labels[~held_out], points[held_out], depth, impurity)
+            sizes, positives = leaves.T
             n_correct += ((2 * positives > sizes) == labels[held_out]).sum()
         assert rows.n_rows.sum() == len(labels)
         assert rows.n_correct.sum() == pytest.approx(n_correct, abs=0.006 * len(labels))
 
 
 def test_the_forest_scores_like_spark_mls_and_beats_age(spark, medium_dir):
-    patients, people = (
-        rows.withColumn("features", array_to_vector(F.col("features"))) for rows in inputs.study_examples(spark, medium_dir)
-    )
+    vector = array_to_vector(F.col("features"))
+    patients, people = (rows.withColumn("features", vector) for rows in inputs.study_examples(spark, medium_dir))
     learner = RandomForestClassifier(numTrees=40, maxDepth=forest.DEPTH, featureSubsetStrategy="3", seed=0)
     theirs = {row.id: row.probability[1] for row in learner.fit(patients).transform(people).collect()}
     rows = labelled_with_age(training.train_random_forest(spark, medium_dir), medium_dir)
@@ -112,7 +112,8 @@ def test_boosting_on_counts_equals_spark_ml_on_the_rows(spark):
     ]
     rows = table(spark, "patients", people)
     vectors = rows.withColumn("features", array_to_vector(F.array("age", rows.smoking_status.isNotNull().cast("int"))))
-    theirs = GBTClassifier(labelCol="stroke", maxIter=4, maxDepth=2).fit(vectors).transform(vectors).orderBy("id").collect()
+    fitted = GBTClassifier(labelCol="stroke", maxIter=4, maxDepth=2).fit(vectors)
+    theirs = fitted.transform(vectors).orderBy("id").collect()
     ours = boosting.fit(rows, rebalance=False, n_trees=4, max_depth=2).predict(rows).orderBy("id").collect()
     assert [row.risk for row in ours] == pytest.approx([row.probability[1] for row in theirs])
 
