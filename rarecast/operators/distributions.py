@@ -119,7 +119,11 @@ def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), n_bins: int
     ranges = checkpoint(values.groupBy("group").agg(*bounds))
     low, high, bin_no = F.col("low"), F.col("high"), F.col("bin_no")
     own_bin = equal_width_bin(F.col("value"), low, high, n_bins, SCORE_TOLERANCE)
-    filled = look_up(values, ranges, ["group"]).select(*ranges.columns, *named(bin_no=own_bin, count=1))
+    if by:
+        bounded = look_up(values, ranges, ["group"])
+    else:
+        bounded = values.withColumns({name: ranges.select(name).scalar() for name in ("low", "high")})
+    filled = bounded.select(*ranges.columns, *named(bin_no=own_bin, count=1))
     every_bin = F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1))).alias("bin_no")
     empty = ranges.select("*", every_bin, F.lit(0).alias("count"))
     counts = filled.unionByName(empty).groupBy(*ranges.columns, bin_no).agg(F.sum("count").alias("n_rows"))

@@ -29,18 +29,26 @@ _CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_misfit"}
 # parsed, a line feed, which no line holds, stands in for it.
 _PARSER_LINE_END = "\uffff"
 
+# A line of more fields than this makes ``from_csv`` fail the job. Lines that are long enough for that are kept
+# from the parser if they have a thirteenth field.
+_PARSER_MAX_FIELDS = 20_480
+_SURPLUS_FIELD = rf'^(?>"(?:[^"]++|"")*+",|[^,]*+,){{{len(COLUMNS)}}}'
+
 # Keeps Spark from reading a restored delivery's name as a number, a date or null.
 _FOLDER_PREFIX = "file-"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and ``line`` of the CSV files at ``path``, which may come from ``restore_files``."""
-    text = spark.read.text(path)
+    # Lines end in LF or CR LF. A CR anywhere else is part of a field.
+    text = spark.read.text(path, lineSep="\n")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     if "delivery" in text.columns:
         file_name = F.url_decode(F.substr("delivery", F.lit(len(_FOLDER_PREFIX) + 1)))
     else:
         file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(file_name.alias("file_name"), line.alias("line"))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -57,16 +65,17 @@ def restore_files(archive: DataFrame, path: str, keep_names: bool = False) -> st
     if keep_names:
         lines = archive.withColumn("delivery", F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")))
         ordered = lines.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_id")
-        ordered.select("delivery", "line").write.partitionBy("delivery").text(path)
+        ordered.select("delivery", "line").write.partitionBy("delivery").text(path, lineSep="\r\n")
     else:
-        archive.select("line").write.text(path)
+        archive.select("line").write.text(path, lineSep="\r\n")
     return path
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` and its twelve fields as unquoted text, with missing marks as null."""
     line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
-    line = F.replace("line", line_end, stand_in)
+    is_too_wide = (F.octet_length("line") >= _PARSER_MAX_FIELDS) & F.col("line").rlike(_SURPLUS_FIELD)
+    line = F.when(is_too_wide, "").otherwise(F.replace("line", line_end, stand_in))
     fields = lines.select("*", unpack_once(F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)))
     kind = (
         F.when(F.col("_misfit").isNull() & F.col(KEY).rlike(_ID_TEXT), RECORD)

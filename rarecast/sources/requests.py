@@ -1,10 +1,15 @@
 """Scoring requests: JSON bodies decoded into typed inputs, with the reasons for which a body is refused."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import named, unpack_once
 from rarecast.functions.values import in_domain, parse_number
+from rarecast.runtime import small_table
 from rarecast.schema import INPUT_FIELDS, INPUTS, Field
 
 # Values are read as text, so that a wrong type is a fault of one field and not of the whole body.
@@ -20,6 +25,11 @@ _STRICT_JSON = {
 _OVERFLOWS = ('"Infinity"', '"-Infinity"')
 
 
+def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
+    """A few records as a log to decode, with ``request_id`` numbering them from 0."""
+    return small_table(spark, enumerate(map(json.dumps, records)), "request_id bigint, body string")
+
+
 def decode(log: DataFrame) -> DataFrame:
     """Decode the ``body`` of each row of a batch or a stream, keeping all columns.
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarecast.operators.stacking import union_all
 from rarecast.sources import files
 from rarecast.sources.sinks import write_table
 
@@ -54,35 +55,35 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame], snapshot_every: int = 16
     ):
+        self._spark, self._path = spark, path
+        self._combine, self._snapshot_every = combine, snapshot_every
         self._snapshots = SteppedTable(spark, f"{path}/snapshots")
-        self._changes = SteppedTable(spark, f"{path}/changes")
-        self._combine = combine
-        self._snapshot_every = snapshot_every
 
     def upsert(self, step: int, rows: DataFrame) -> None:
         """Apply ``rows`` as the given step. Steps must ascend; one that was applied before is ignored."""
-        snapshot, changes = self._live_steps()
-        if step <= max(snapshot + changes, default=-1):
-            return
-        if not snapshot:
+        snapshots = self._snapshots.steps()
+        if not snapshots:
             self._snapshots.write(step, self._combine(rows))
-        elif len(changes) + 1 < self._snapshot_every:
-            self._changes.write(step, self._combine(rows))
+            return
+        changes = self._changes_since(snapshots[-1])
+        applied = [snapshots[-1], *changes.steps()]
+        if step <= applied[-1]:
+            return
+        if len(applied) < self._snapshot_every:
+            changes.write(step, self._combine(rows))
         else:
-            self._snapshots.write(step, self._combine(rows.unionByName(self._stored(snapshot, changes))))
+            self._snapshots.write(step, self._combine(union_all([rows, *self._stored()])))
 
     def read(self) -> DataFrame:
         """The table after the last finished step."""
-        snapshot, changes = self._live_steps()
-        stored = self._stored(snapshot, changes)
-        return self._combine(stored) if changes else stored
-
-    def _live_steps(self) -> tuple[list[int], list[int]]:
-        """The last snapshot, if there is one, and the changes since."""
-        changes = self._changes.steps()
-        snapshot = self._snapshots.steps()[-1:]
-        return snapshot, [step for step in changes if step > snapshot[0]]
-
-    def _stored(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        rows = self._snapshots.read(snapshot)
-        return rows.unionByName(self._changes.read(changes)) if changes else rows
+        stored = self._stored()
+        return self._combine(union_all(stored)) if len(stored) > 1 else stored[0]
+
+    def _changes_since(self, snapshot: int) -> SteppedTable:
+        return SteppedTable(self._spark, f"{self._path}/changes/since-{snapshot:08d}")
+
+    def _stored(self) -> list[DataFrame]:
+        """The last snapshot and, if there are any, the changes since."""
+        last = self._snapshots.steps()[-1:]
+        snapshot, changes = self._snapshots.read(last), self._changes_since(last[0])
+        return [snapshot, changes.read()] if changes.steps() else [snapshot]

@@ -8,12 +8,10 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rarecast.runtime import spread
 from rarecast.sources import files
 from rarecast.sources.tables import SCHEMAS
-from rarecast.sources.versioned import SteppedTable
 
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -37,20 +35,3 @@ def consume(stream: DataFrame, output: str, handle: Callable[[DataFrame, int], N
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def first_arrivals(requests: DataFrame, batch: DataFrame, step: int, ledger: SteppedTable) -> DataFrame:
-    """Of a ``batch``'s distinct ``requests``, enter the new ones in the ``ledger`` and return them from there.
-
-    A copy may come any time later, so no watermark could ever release ``dropDuplicates`` state. The ledger
-    keeps the requests in Parquet instead. Copies share ``logged_at``, so only the ids in the part of the ledger
-    that overlaps this batch's span of time are read.
-    """
-    logged = F.unix_micros("logged_at")
-    earlier = [number for number in ledger.steps() if number < step]
-    if earlier:
-        first, last = batch.agg(F.min(logged), F.max(logged)).first()
-        seen = ledger.read(earlier).where(F.col("logged_micros").between(first, last))
-        requests = requests.join(seen, "request_id", "left_anti")
-    ledger.write(step, requests.withColumn("logged_micros", logged).drop("logged_at"))
-    return ledger.read([step])

@@ -16,7 +16,8 @@ from rarecast.operators.ordering import top_rows
 from rarecast.runtime import concurrently
 from rarecast.schema import MEASURES
 from rarecast.sources.versioned import SteppedTable, UpsertTable
-from rarecast.streaming.batches import consume, first_arrivals
+from rarecast.streaming.batches import consume
+from rarecast.streaming.ledger import Ledger
 
 _SECONDS_PER_DAY = 86_400
 
@@ -24,11 +25,11 @@ _SECONDS_PER_DAY = 86_400
 def answer_requests(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each request once to ``responses`` or, with its faults, to ``rejects``. Returns the responses."""
     spark, parties = log.sparkSession, ("caller_id", "patient_id")
-    ledger = SteppedTable(spark, f"{output}/ledger")
+    ledger = Ledger(spark, f"{output}/ledger")
     responses, rejects = SteppedTable(spark, f"{output}/responses"), SteppedTable(spark, f"{output}/rejects")
 
     def handle(batch: DataFrame, step: int) -> None:
-        new = first_arrivals(judged_requests(model, batch, *parties, "logged_at"), batch, step, ledger)
+        new = ledger.first_arrivals(judged_requests(model, batch, *parties, "logged_at"), batch, step)
         valid = new.where(F.col("is_valid")).select("request_id", *parties, "prediction", "risk")
         invalid = new.where(~F.col("is_valid")).select("request_id", *parties, "body", "faults")
         concurrently(spark, lambda: responses.write(step, valid), lambda: rejects.write(step, invalid))
@@ -39,13 +40,13 @@ def answer_requests(model: BoostedModel, log: DataFrame, output: str, every: str
 
 def daily_risk_bands(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the count and mean risk of requests per caller, UTC day and band. A late row corrects its own day."""
-    ledger = SteppedTable(log.sparkSession, f"{output}/ledger")
+    ledger = Ledger(log.sparkSession, f"{output}/ledger")
     summary = UpsertTable(log.sparkSession, f"{output}/daily_risk_bands", _merged_means)
 
     def handle(batch: DataFrame, step: int) -> None:
         entry = named(request_day=_utc_day("requested_at"), mean_risk=F.col("risk"))
         entries = scored_requests(model, batch).select("request_id", "logged_at", "caller_id", "risk_level", *entry)
-        new = first_arrivals(entries.distinct(), batch, step, ledger)
+        new = ledger.first_arrivals(entries.distinct(), batch, step)
         summary.upsert(step, new.select("caller_id", "request_day", "risk_level", *named(n_requests=1), "mean_risk"))
 
     consume(log, output, handle, every)

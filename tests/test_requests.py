@@ -6,7 +6,7 @@ import pytest
 from rarecast.jobs import service
 from rarecast.schema import INPUTS
 from rarecast.sources import requests
-from tests.support import body, request, table, tuples
+from tests.support import body, patient, request, table, tuples
 
 # Request bodies, many of them deliberately corrupted, made up for the test.
 MALFORMED = [
@@ -90,3 +90,10 @@ def test_the_service_answers_once_and_echoes_the_defaults(spark, saved_model, tm
     assert response["stroke_prediction"] == (response["stroke_risk_probability"] > 0.5)
     assert list(response["input"].values()) == ["Male", 60, 0, 0, "No", "Private", "Urban", 100.5, 25, "Unknown"]
     assert tuples(spark.read.parquet(str(tmp_path / "rejects"))) == [(2, body(age=121), [("age", "out_of_domain")])]
+
+
+def test_a_record_scores_like_the_same_row_of_a_table(spark, saved_model):
+    person = patient(1, age=81.0, heart_disease=1)
+    (answer,) = service.scored_requests(saved_model, requests.from_records(spark, [{"age": -1}, person])).collect()
+    assert answer.request_id == 1
+    assert answer.risk == saved_model.predict(table(spark, "patients", [person])).first().risk

@@ -9,7 +9,8 @@ from rarecast.runtime import small_table
 from rarecast.sources.versioned import SteppedTable, UpsertTable
 from rarecast.streaming import ingest, service
 from rarecast.streaming.batches import read_stream
-from tests.support import assert_same_rows, body, read_rows, request, run_sql, tuples, write_rows
+from rarecast.streaming.ledger import Ledger
+from tests.support import assert_same_rows, body, read_rows, request, run_sql, table, tuples, write_rows
 
 JOBS = {
     service.answer_requests: streams_sql.RESPONSES,
@@ -70,6 +71,19 @@ def test_a_failure_between_two_outputs_is_made_good(spark, saved_model, tmp_path
     assert tuples(rejects.select("request_id", "body")) == [(2, "{")]
 
 
+def test_a_batch_is_compared_only_with_the_steps_that_overlap_it(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+
+    def arrive(step, *keys):
+        batch = table(spark, "score_requests", [request(key, body(), hour=key) for key in keys])
+        return [row.request_id for row in ledger.first_arrivals(batch, batch, step).orderBy("request_id").collect()]
+
+    assert [arrive(0, 1, 2), arrive(1, 5, 7), arrive(2, 2, 6, 7)] == [[1, 2], [5, 7], [6]]
+    for part in (tmp_path / "step-00000000").glob("part-*"):
+        part.write_text("Made unreadable for the test.")
+    assert arrive(3, 6, 7, 8) == [8]
+
+
 def test_an_upsert_table_is_right_across_snapshots_and_replays(spark, tmp_path):
     totals = UpsertTable(spark, str(tmp_path), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), 3)
     with pytest.raises(FileNotFoundError):
