@@ -94,7 +94,7 @@ def _tiles(counted: DataFrame, n_trees: int) -> DataFrame:
 
     def pack(block: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         rows = np.column_stack([to_matrix(table["bins"]), table["label"], table["fold"], table["n"]])
-        return pa.table({"block": [block[0].as_py()], "rows": [rows[np.lexsort(rows.T)].tobytes()]})
+        return pa.table({"block": [block[0].as_py()], "rows": [rows[np.lexsort(rows.T[::-1])].tobytes()]})
 
     numbered = counted.withColumn("block", F.pmod(F.xxhash64("bins"), F.lit(n_blocks)))
     blocks = numbered.groupBy("block").applyInArrow(pack, "block bigint, rows binary")
@@ -110,8 +110,7 @@ def _best_splits(tiles: DataFrame, growth: Growth, level: int, feature: np.ndarr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in (tile for batch in batches for tile in batch.to_pylist()):
-            rows = np.frombuffer(tile["rows"], np.int64).reshape(-1, growth.n_features + 3)
-            block = _Block(tile["block"], rows[:, :-3].astype(np.uint8), *rows[:, -3:].T.copy())
+            block = _Block(tile["block"], np.frombuffer(tile["rows"], np.int64).reshape(-1, growth.n_features + 3))
             for tree in tile["trees"]:
                 counts = _count_draws(block, growth, tree, level, feature[tree], cut[tree]).ravel()
                 places = np.flatnonzero(counts > 0).astype(np.int32)
@@ -131,31 +130,48 @@ def _best_splits(tiles: DataFrame, growth: Growth, level: int, feature: np.ndarr
     return by_tree.applyInArrow(choose, "tree long, feature array<long>, threshold array<long>, share array<double>")
 
 
-class _Block(NamedTuple):
-    number: int
-    bins: np.ndarray
-    label: np.ndarray
-    fold: np.ndarray
-    n: np.ndarray
+class _Block:
+    """A block's distinct ``bins`` and ``label``, and the number of rows that each fold has behind them."""
+
+    def __init__(self, number: int, sorted_rows: np.ndarray):
+        self.number = number
+        cells, self.fold, self.n = sorted_rows[:, :-2], sorted_rows[:, -2].copy(), sorted_rows[:, -1].astype(float)
+        is_new = np.r_[True, (cells[1:] != cells[:-1]).any(axis=1)]
+        self.cell = is_new.cumsum() - 1
+        self.bins, self.label = cells[is_new, :-1].astype(np.uint8), cells[is_new, -1]
+
+    def bootstrap(self, growth: Growth, tree: int) -> tuple[np.ndarray, np.ndarray, dict[int | None, np.ndarray]]:
+        """Draw each row once on average. Returns the bins and labels drawn, and their draws outside each fold."""
+        draws = np.random.default_rng([growth.seed, 1, tree, self.number]).poisson(self.n)
+        by_fold = np.zeros((self.fold.max() + 1, len(self.label)))
+        by_fold[self.fold, self.cell] = draws
+        in_all = by_fold.sum(axis=0)
+        drawn = np.flatnonzero(in_all > 0)
+        left_out = dict(enumerate(by_fold))
+        unseen = {fold for _, fold in growth.forests}
+        weights = {fold: _pick(in_all - left_out.get(fold, 0), drawn) for fold in unseen}
+        return self.bins.take(drawn, axis=0), _pick(self.label, drawn), weights
 
 
 def _count_draws(
     block: _Block, growth: Growth, tree: int, level: int, feature: np.ndarray, cut: np.ndarray
 ) -> np.ndarray:
-    """Draw each row behind the block's counts once on average, and count the draws for one tree number."""
-    draws = np.random.default_rng([growth.seed, 1, tree, block.number]).poisson(block.n).astype(float)
-    drawn = np.flatnonzero(draws > 0)
-    bins, label, fold, draws = (column.take(drawn, axis=0) for column in (block.bins, block.label, block.fold, draws))
-    weights = {unseen: draws * (fold != unseen) for unseen in {unseen for _, unseen in growth.forests}}
+    """The block's counts for one tree number. Forests whose trees agree so far are routed together."""
+    bins, label, weights = block.bootstrap(growth, tree)
     starts, tried = np.arange(0, bins.size, growth.n_features), growth.tried_features(tree, level)
+    alike: dict[bytes, list[int]] = {}
+    for forest in range(len(growth.forests)):
+        alike.setdefault(feature[forest].tobytes() + cut[forest].tobytes(), []).append(forest)
 
     counts = np.empty((len(growth.forests), len(tried), 2**level * 2 * N_BINS))
-    for forest, (_, unseen) in enumerate(growth.forests):
-        node = descend(bins, feature[forest], cut[forest])
+    for forests in alike.values():
+        node = descend(bins, feature[forests[0]], cut[forests[0]])
         first_bin = (2 * node + label) * N_BINS
         for attempt, features in enumerate(tried):
             place = first_bin + _pick(bins, starts + _pick(features, node))
-            counts[forest, attempt] = np.bincount(place, weights[unseen], counts.shape[-1])
+            for forest in forests:
+                _, unseen = growth.forests[forest]
+                counts[forest, attempt] = np.bincount(place, weights[unseen], counts.shape[-1])
     return counts
 
 

@@ -8,10 +8,10 @@ in the quarantine. This way files, the archive and streams also share one parser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarecast.functions.shapes import unpack_once
 from rarecast.functions.values import parse_number
 from rarecast.runtime import spread
 from rarecast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, KEY
+from rarecast.sources.strict_text import csv_fields
 
 COLUMNS = (KEY, *ATTRIBUTES)
 HEADER_LINE = ",".join([KEY, *[field.external_name for field in ATTRIBUTE_FIELDS]])
@@ -22,17 +22,6 @@ MISSING_MARKS = ("", "N/A")
 HEADER, RECORD, MALFORMED = "header", "record", "malformed"
 
 _ID_TEXT = r"^[0-9]{1,18}\z"
-_FIELD_SCHEMA = ", ".join(f"{name} string" for name in (*COLUMNS, "_misfit"))
-_CSV_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "_misfit"}
-
-# ``from_csv`` takes this character for a line end and spills the rest into the next row. While a line is
-# parsed, a line feed, which no line holds, stands in for it.
-_PARSER_LINE_END = "\uffff"
-
-# A line of more fields than this makes ``from_csv`` fail the job. Lines that are long enough for that are kept
-# from the parser if they have a thirteenth field.
-_PARSER_MAX_FIELDS = 20_480
-_SURPLUS_FIELD = rf'^(?>"(?:[^"]++|"")*+",|[^,]*+,){{{len(COLUMNS)}}}'
 
 # Keeps Spark from reading a restored delivery's name as a number, a date or null.
 _FOLDER_PREFIX = "file-"
@@ -73,20 +62,9 @@ def restore_files(archive: DataFrame, path: str, keep_names: bool = False) -> st
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``kind`` and its twelve fields as unquoted text, with missing marks as null."""
-    line_end, stand_in = F.lit(_PARSER_LINE_END), F.lit("\n")
-    is_too_wide = (F.octet_length("line") >= _PARSER_MAX_FIELDS) & F.col("line").rlike(_SURPLUS_FIELD)
-    line = F.when(is_too_wide, "").otherwise(F.replace("line", line_end, stand_in))
-    fields = lines.select("*", unpack_once(F.from_csv(line, _FIELD_SCHEMA, _CSV_OPTIONS)))
-    kind = (
-        F.when(F.col("_misfit").isNull() & F.col(KEY).rlike(_ID_TEXT), RECORD)
-        .when(F.col("line") == HEADER_LINE, HEADER)
-        .otherwise(MALFORMED)
-    )
-    unmarked = {
-        name: F.when(~F.col(name).isin(*MISSING_MARKS), F.replace(name, stand_in, line_end))
-        for name in ATTRIBUTES
-    }
-    return fields.withColumns({"kind": kind, **unmarked}).drop("_misfit")
+    kind = F.when(F.col(KEY).rlike(_ID_TEXT), RECORD).when(F.col("line") == HEADER_LINE, HEADER).otherwise(MALFORMED)
+    unmarked = {name: F.when(~F.col(name).isin(*MISSING_MARKS), F.col(name)) for name in ATTRIBUTES}
+    return csv_fields(lines, "line", COLUMNS).withColumns({"kind": kind, **unmarked})
 
 
 def parse(lines: DataFrame) -> DataFrame:

@@ -11,15 +11,7 @@ from rarecast.functions.shapes import named, unpack_once
 from rarecast.functions.values import in_domain, parse_number
 from rarecast.runtime import small_table
 from rarecast.schema import INPUT_FIELDS, INPUTS, Field
-
-# Values are read as text, so that a wrong type is a fault of one field and not of the whole body.
-_MEMBERS = ", ".join(f"{field.external_name} string" for field in INPUT_FIELDS)
-_ENVELOPE_SCHEMA = f"items array<struct<{_MEMBERS}, seal string>>, broken string"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
+from rarecast.sources.strict_text import json_members
 
 # How the JSON reader renders a number that is too large for a double.
 _OVERFLOWS = ('"Infinity"', '"-Infinity"')
@@ -37,21 +29,19 @@ def decode(log: DataFrame) -> DataFrame:
     after defaults, null in an invalid request; ``faults``, a list of (field, reason); and ``defaulted``, a
     struct that tells for each optional input whether it was left out.
     """
-    members = _read_members(log)
+    # Values are read as text, so that a wrong type is a fault of one field and not of the whole body.
+    members = json_members(log, "body", [field.external_name for field in INPUT_FIELDS])
     values = members.withColumns({field.name: _value(field) for field in INPUT_FIELDS})
-    reasons = F.struct(*[_reason(field).alias(field.name) for field in INPUT_FIELDS])
-    judged = values.select(
-        *log.columns, "_sent", unpack_once(F.struct(*INPUTS, reasons.alias("_reasons")))
-    ).withColumn(
-        "is_valid", F.col("_sent").isNotNull() & F.coalesce(*[f"_reasons.{name}" for name in INPUTS]).isNull()
-    )
+    reasons = F.struct(*[_reason(field).alias(field.name) for field in INPUT_FIELDS]).alias("_reasons")
+    judged = values.select(*log.columns, "members", unpack_once(F.struct(*INPUTS, reasons)))
 
-    is_valid = F.col("is_valid")
+    is_malformed, is_valid = F.col("members").isNull(), F.col("is_valid")
+    is_faultless = F.coalesce(*[f"_reasons.{name}" for name in INPUTS]).isNull()
     optional = [field for field in INPUT_FIELDS if field.default is not None]
-    return judged.select(
+    return judged.withColumn("is_valid", ~is_malformed & is_faultless).select(
         *log.columns,
         is_valid,
-        F.col("_sent").isNull().alias("is_malformed"),
+        is_malformed.alias("is_malformed"),
         *[F.when(is_valid, F.col(field.name).try_cast(field.dtype)).alias(field.name) for field in INPUT_FIELDS],
         _faults().alias("faults"),
         F.struct(*[_sent(field).isNull().alias(field.name) for field in optional]).alias("defaulted"),
@@ -64,30 +54,8 @@ def response() -> list[Column]:
     return named(stroke_prediction=F.col("prediction"), stroke_risk_probability=F.col("risk"), input=inputs)
 
 
-def _read_members(log: DataFrame) -> DataFrame:
-    """Add ``_sent``, the body's members as text (null unless it is one strict object), and ``_seal``.
-
-    ``from_json`` ignores text after the first value and reads an explicit null like an absent key. The seal,
-    a JSON value made from the body's own hash, closes both gaps. It follows the body in an envelope, and is
-    found in second place only if the body is exactly one value. It also replaces explicit nulls.
-    """
-    seal = F.col("_seal")
-    body = F.col("body")
-    # A match inside a string is harmless: text with a colon is no known key, number or category either way.
-    for word, stand_in in (("true", F.lit("1")), ("false", F.lit("0")), ("null", seal)):
-        body = F.regexp_replace(body, F.lit(rf":[ \t\r\n]*+{word}"), F.concat(F.lit(":"), stand_in, F.lit(" ")))
-    has_word = F.col("body").contains("true") | F.col("body").contains("false") | F.col("body").contains("null")
-    body = F.when(has_word, body).otherwise(F.col("body"))
-    envelope = F.concat(F.lit('{"items":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
-
-    sealed = log.withColumn("_seal", F.concat(F.lit("["), F.xxhash64("body").cast("string"), F.lit("]")))
-    opened = sealed.select("*", unpack_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)))
-    intact = F.col("broken").isNull() & (F.get("items", 1)["seal"] == seal)
-    return opened.select(*log.columns, seal, F.when(intact, F.get("items", 0)).alias("_sent"))
-
-
 def _sent(field: Field) -> Column:
-    return F.col(f"_sent.{field.external_name}")
+    return F.col(f"members.{field.external_name}")
 
 
 def _value(field: Field) -> Column:
@@ -99,7 +67,7 @@ def _value(field: Field) -> Column:
 def _reason(field: Field) -> Column:
     """The first rule that the input breaks, or null."""
     sent, value = _sent(field), F.col(field.name)
-    reason = F.when(sent == F.col("_seal"), "null_value")
+    reason = F.when(sent == F.col("null_mark"), "null_value")
     if field.default is None:
         reason = reason.when(sent.isNull(), "absent")
     if not field.is_text:
@@ -113,4 +81,4 @@ def _faults() -> Column:
     per_input = F.array(*[F.struct(*named(field=name, reason=F.col(f"_reasons.{name}"))) for name in INPUTS])
     whole_body = F.array(F.struct(*named(field="body", reason="malformed")))
     found = F.filter(per_input, lambda fault: fault["reason"].isNotNull())
-    return F.when(F.col("is_valid"), F.array()).when(F.col("_sent").isNull(), whole_body).otherwise(found)
+    return F.when(F.col("is_valid"), F.array()).when(F.col("members").isNull(), whole_body).otherwise(found)

@@ -34,7 +34,7 @@ VALID = {
     body(age=0): {"age": 0.0},
     body(age=" 1.2e2 ", hypertension=True, heart_disease="1.0"): {"age": 120.0, "hypertension": 1, "heart_disease": 1},
     body(bmi=False, residence_type="Rural"): {"bmi": 0.0, "residence_type": "Urban"},
-    body(note='"bmi": null, "age":true', seal=1, items=[], broken=None): {"age": 60.0, "bmi": 25.0},
+    body(note='"bmi": null, "age":true', _seal=1, _items=[], _broken=None): {"age": 60.0, "bmi": 25.0},
     '\n {"age": null, "avg_glucose_level": 1, "age": 2, "note": {"a": 1, "a": 2}}\t': {"age": 2.0},
     '{"\\u0061ge": 3, "avg_glucose_level": 1, "gender": "\\u004fther"}': {"age": 3.0, "gender": "Other"},
 }
