@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rarecast.jobs import ingest, profiling, scoring, service, study, training
 from rarecast.models import shapley
 from rarecast.models.boosted import BoostedModel
+from rarecast.plans.catalogue import QUERIES
 from rarecast.runtime import checkpoint
 from rarecast.schema import KEY
 from rarecast.sources import deliveries
@@ -33,6 +34,8 @@ ARGUMENTS = {
     "model": {"help": "a model table, such as the one that 'run' writes"},
     "output": {"help": "the folder to write to"},
     "table": {"help": "the table to keep up to date", "choices": LIVE_TABLES},
+    "name": {"help": "one of the queries listed below", "choices": QUERIES, "metavar": "name"},
+    "tables": {"help": "the folder that holds the standard tables"},
     "every": {"help": "keep running and look for new files this often, such as '1 minute'"},
 }
 
@@ -96,10 +99,25 @@ def follow_deliveries(spark: SparkSession, lines: str, output: str, every: str |
     return live_ingest.ingest_deliveries(read_stream(spark, lines, "patient_csv"), output, every)
 
 
+def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
+    """Run a ready-made query, and store its result if an output folder is given."""
+    result = QUERIES[name](spark, tables)
+    return write_table(result, f"{output}/{name}") if output else result
+
+
 COMMANDS = (
-    *(run, load, merge, profile, compare),
-    *(score, dashboard, explain, answer),
-    *(follow_requests, follow_deliveries),
+    run,
+    load,
+    merge,
+    profile,
+    compare,
+    score,
+    dashboard,
+    explain,
+    answer,
+    follow_requests,
+    follow_deliveries,
+    query,
 )
 
 
@@ -114,6 +132,10 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             prefix = "" if parameter.default is parameter.empty else "--"
             subcommand.add_argument(prefix + parameter.name, **ARGUMENTS[parameter.name])
+
+    listing = subcommands.choices["query"]
+    listing.formatter_class = argparse.RawDescriptionHelpFormatter
+    listing.epilog = "queries:\n" + "\n".join(f"  {name:30}{plan.__doc__}" for name, plan in QUERIES.items())
     return parser
 
 

@@ -108,6 +108,7 @@ def test_a_model_trained_from_the_command_line_serves_the_other_commands(spark,
         ("answer", model, log): "responses",
         ("follow-requests", "top-risks", model, log): "top_risks",
         ("follow-deliveries", lines): "load_report",
+        ("query", "class_balance", small_dir, "--output"): "class_balance",
     }
     for arguments, written in commands.items():
         cli.main([*arguments, str(tmp_path / arguments[0])])
