@@ -10,7 +10,6 @@ from rarecast.jobs import ingest, profiling, scoring, service, study, training
 from rarecast.models import shapley
 from rarecast.models.boosted import BoostedModel
 from rarecast.plans.catalogue import QUERIES
-from rarecast.runtime import checkpoint
 from rarecast.schema import KEY
 from rarecast.sources import deliveries
 from rarecast.sources.sinks import write_table
@@ -57,7 +56,7 @@ def merge(spark: SparkSession, people: str, lines: str, output: str) -> DataFram
 
 def profile(spark: SparkSession, csv: str, output: str) -> DataFrame:
     """Describe CSV deliveries and write the tables behind the study's charts."""
-    return profiling.profile_study(checkpoint(deliveries.read_records(spark, csv)), output)
+    return profiling.profile_study(spark, csv, output)
 
 
 def compare(spark: SparkSession, people: str, output: str) -> DataFrame:

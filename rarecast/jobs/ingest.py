@@ -1,6 +1,6 @@
 """Bring delivered CSV lines into typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.operators.cleaning import missing_as_null
@@ -18,6 +18,11 @@ def load_deliveries(lines: DataFrame, output: str) -> DataFrame:
     return written["records"]
 
 
+def store_records(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the ``records`` of the CSV files in ``source``, for a job that reads them often. Returns them."""
+    return write_table(deliveries.read_records(spark, source), f"{output}/records")
+
+
 def merge_deliveries(patients: DataFrame, archive: DataFrame, output: str) -> DataFrame:
     """Upsert archived lines into the stored patient table, and return its new version.
 

@@ -1,9 +1,10 @@
 """Describe patient records before and after the incomplete ones are dropped."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows
+from rarecast.jobs.ingest import store_records
 from rarecast.operators import distributions, profiling
 from rarecast.operators.cleaning import drop_missing, keep_labelled
 from rarecast.operators.stacking import tagged_union, union_all
@@ -26,14 +27,15 @@ def attribute_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def profile_study(records: DataFrame, output: str) -> DataFrame:
-    """Write the ``profile`` of all records and of the complete ones, and the chart tables of the latter.
+def profile_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Profile all records of the CSV files in ``source`` and the complete ones, and return that ``profile``.
 
-    Returns the profile. ``records`` is read many times, so it should be stored or cached.
+    Also writes the typed ``records`` and, for the complete ones, the tables behind the study's charts.
     """
+    records = store_records(spark, source, output)
     complete = drop_missing(records, ATTRIBUTES)
     of_all, of_complete, boxes, densities = concurrently(
-        records.sparkSession,
+        spark,
         lambda: attribute_profile(records),
         lambda: attribute_profile(complete),
         lambda: distributions.box_stats(complete, MEASURES),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import named
 from rarecast.jobs import exports
+from rarecast.jobs.ingest import store_records
 from rarecast.jobs.profiling import attribute_profile
 from rarecast.models import boosting
 from rarecast.operators import metrics
@@ -12,7 +13,6 @@ from rarecast.operators.curves import roc_auc
 from rarecast.operators.splitting import TEST, TRAIN, random_split, stratified_folds, subset
 from rarecast.runtime import checkpoint, concurrently, small_table
 from rarecast.schema import ATTRIBUTES, KEY, LABEL
-from rarecast.sources import deliveries
 from rarecast.sources.sinks import write_table
 
 
@@ -46,6 +46,11 @@ def train(records: DataFrame, output: str, **recipe: int) -> DataFrame:
     return scored
 
 
+def train_from_files(spark: SparkSession, source: str, output: str, **recipe: int) -> DataFrame:
+    """Type the CSV deliveries in ``source`` once, as the table ``records``, and ``train`` on them."""
+    return train(store_records(spark, source, output), output, **recipe)
+
+
 def run_all(spark: SparkSession, source: str, output: str, **recipe: int) -> DataFrame:
     """Profile the CSV deliveries in ``source``, train on them and rank the inputs. Returns the ranking.
 
@@ -57,7 +62,7 @@ def run_all(spark: SparkSession, source: str, output: str, **recipe: int) -> Dat
         write_table(small_table(spark, [(status, source)], "status string, source string"), f"{output}/status")
 
     report_status("incomplete")
-    records = write_table(deliveries.read_records(spark, source), f"{output}/records")
+    records = store_records(spark, source, output)
     write_table(attribute_profile(records), f"{output}/profile")
     used = train(records, output, **recipe)
     ranking = exports.rank_importances(spark, output)

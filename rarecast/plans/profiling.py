@@ -6,15 +6,13 @@ from rarecast.jobs.profiling import profile_study
 from rarecast.operators import distributions, profiling
 from rarecast.operators.cleaning import keep_labelled
 from rarecast.plans import inputs
-from rarecast.runtime import checkpoint, new_folder
+from rarecast.runtime import new_folder
 from rarecast.schema import ATTRIBUTES, DISCRETE_ATTRIBUTES, KEY, LABEL, MEASURES, NUMERIC_ATTRIBUTES, TEXT_INPUTS
-from rarecast.sources.deliveries import read_records
 
 
 def study_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the delivered records before and after dropping incomplete ones, and write the chart tables."""
-    records = read_records(spark, inputs.delivery_files(spark, data_dir))
-    return profile_study(checkpoint(records.select(*ATTRIBUTES)), new_folder(spark, "profile"))
+    return profile_study(spark, inputs.delivery_files(spark, data_dir), new_folder(spark, "profile"))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

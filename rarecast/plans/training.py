@@ -12,9 +12,8 @@ from rarecast.models.boosted import BoostedModel, side_by_side
 from rarecast.operators.cleaning import keep_in_domain, missing_as_null, recode
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.plans import inputs
-from rarecast.runtime import checkpoint, new_folder, spread
+from rarecast.runtime import new_folder, spread
 from rarecast.schema import GENDER, INPUT_FIELDS, INPUTS, KEY, LABEL
-from rarecast.sources.deliveries import read_records
 from rarecast.sources.sinks import write_table
 
 # The approximate search skips regions beyond this share of the distance that it has already found.
@@ -23,8 +22,7 @@ APPROXIMATE_REACH = 0.5
 
 def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test, save and export the boosted trees from CSV deliveries. One scored row per used record."""
-    records = checkpoint(read_records(spark, inputs.delivery_files(spark, data_dir)).drop("file_name"))
-    scored = training.train(records, new_folder(spark, "training"))
+    scored = training.train_from_files(spark, inputs.delivery_files(spark, data_dir), new_folder(spark, "training"))
     return scored.select(KEY, "age", LABEL, "subset", "risk", "prediction")
 
 

@@ -73,6 +73,13 @@ def test_either_class_can_be_the_minority_and_one_class_is_an_error(spark):
         rebalancing.oversample_minority(labelled_range(spark, 20, 0), "id", "label")
 
 
+def test_equal_rows_are_resampled_independently(spark):
+    copies = labelled_range(spark, 3000, 1000).drop("id")
+    grown = rebalancing.oversample_minority(copies, None, "label").where("label = 1")
+    assert is_plausible(grown.where("copy_no = 1").count(), 1000, 1 - math.exp(-3))
+    assert abs(grown.count() - 3000) <= 5 * math.sqrt(3000)
+
+
 def test_very_many_copies_are_made_in_runs(spark, monkeypatch):
     rows = labelled_range(spark, 200, 2)
     at_once = tuples(rebalancing.oversample_minority(rows, "id", "label"))

@@ -1,3 +1,6 @@
+from contextlib import nullcontext
+from dataclasses import astuple
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -74,6 +77,13 @@ def test_one_deep_tree_answers_every_depth_like_the_best_trees_do(spark, medium_
         assert rows.n_correct.sum() == pytest.approx(n_correct, abs=0.006 * len(labels))
 
 
+def test_a_very_large_table_limits_the_size_of_leaves(spark, monkeypatch):
+    for name, limit in {"MAX_UNLIMITED_ROWS": 50, "MIN_LEAF_SHARE": 0.1}.items():
+        monkeypatch.setattr(tree, name, limit)
+    model = tree.fit(examples(spark, np.arange(100)[:, None], np.arange(100) % 3 == 0), max_depth=20)
+    assert model.class_counts.sum(axis=1).min() >= 10 and model.is_leaf.sum() > 1
+
+
 def test_the_forest_scores_like_spark_mls_and_beats_age(spark, medium_dir):
     vector = array_to_vector(F.col("features"))
     patients, people = (rows.withColumn("features", vector) for rows in inputs.study_examples(spark, medium_dir))
@@ -95,6 +105,15 @@ def test_a_forest_in_many_blocks_learns_a_rule_and_never_sees_its_fold(spark, mo
     assert {(row.n_rows, row.n_correct, row.auc) for row in judged} == {(1500, 0, 0)}
 
 
+def test_a_forest_is_the_same_if_its_cached_blocks_are_lost(spark, monkeypatch):
+    monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 100)
+    points = np.random.default_rng(0).random((500, 4))
+    rows = examples(spark, points, points.sum(axis=1) > 2)
+    undisturbed = forest.fit(rows, n_trees=4, depth=3)
+    monkeypatch.setattr(forest_growth, "cached", nullcontext)
+    np.testing.assert_equal(astuple(forest.fit(rows.repartition(5), n_trees=4, depth=3)), astuple(undisturbed))
+
+
 def test_the_bootstrap_draws_the_rows_behind_a_count(spark):
     model = forest.fit(examples(spark, np.zeros((2000, 1)), np.arange(2000) < 500), n_trees=200, depth=1)
     shares = model.share[:, 0]
@@ -118,11 +137,13 @@ def test_boosting_on_counts_equals_spark_ml_on_the_rows(spark):
     assert [row.risk for row in ours] == pytest.approx([row.probability[1] for row in theirs])
 
 
-def test_free_text_is_refused_before_it_reaches_the_learner(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_SLOTS", 30)
-    rows = table(spark, "patients", [patient(key, work_type=f"remark {key}", stroke=key % 2) for key in range(40)])
-    with pytest.raises(ValueError, match="work_type has 40 different values"):
-        boosting.fit(rows)
+def test_free_text_keeps_only_the_slots_that_a_leaf_could_hold(spark):
+    people = [patient(key, work_type="Miner" if key % 2 else f"remark {key}", stroke=key % 2) for key in range(4000)]
+    rows = table(spark, "patients", [{**person, "gender": None, "bmi": None} for person in people])
+    with pytest.warns(UserWarning, match="leaves must hold"):
+        model = boosting.fit(rows, n_trees=1)
+    assert [slot.category for slot in model.slots if slot.feature in ("gender", "work_type")] == ["Miner"]
+    assert model.predict(rows).where("prediction = stroke").count() == 4000
 
 
 def test_rebalanced_boosting_finds_both_classes(spark, medium_dir):
