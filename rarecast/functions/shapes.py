@@ -13,6 +13,11 @@ def named(**values: Any) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
+def group_key(columns: Iterable[str]) -> Column:
+    """The columns as one join key that is never null, and that also exists if there are no columns."""
+    return F.struct(F.lit(0).alias("_any"), *columns)
+
+
 def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     """Turn each input row into one row per record, where a record maps names to columns or constants."""
     return F.inline(F.array(*[F.struct(*named(**record)) for record in records]))

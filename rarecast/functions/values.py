@@ -51,3 +51,11 @@ def parse_number(text: Column, dtype: str = "double") -> Column:
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def squared_deviations(value: Column) -> Column:
+    """An aggregate: the sum of squared deviations from the mean.
+
+    It is exactly 0 for a constant, for which Spark's merged variances can leave a trace of rounding.
+    """
+    return F.when(F.min(value) < F.max(value), F.var_pop(value) * F.count(value)).otherwise(0.0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows, named
 from rarecast.functions.tails import chi_square_tail, student_two_sided_tail
+from rarecast.functions.values import squared_deviations
 from rarecast.operators.cleaning import out_of_domain_as_null
 from rarecast.operators.profiling import numeric_values, text_values
 from rarecast.operators.stacking import with_every
@@ -87,7 +88,8 @@ def welch_tests(labelled: DataFrame, columns: Sequence[str], label: str) -> Data
     """Per column: Welch's two-sided test of the mean of class 1 against the mean of class 0."""
     negative, positive = (F.when(F.col(label) == value, F.col("value")) for value in (0, 1))
     n_0, n_1 = F.count(negative), F.count(positive)
-    error_0, error_1 = F.try_divide(F.var_samp(negative), n_0), F.try_divide(F.var_samp(positive), n_1)
+    error_0 = F.when(n_0 > 1, squared_deviations(negative) / (n_0 - 1) / n_0)
+    error_1 = F.when(n_1 > 1, squared_deviations(positive) / (n_1 - 1) / n_1)
     error = error_0 + error_1
     statistics = named(
         n_0=n_0,

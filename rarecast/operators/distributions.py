@@ -1,4 +1,7 @@
-"""The numbers behind box plots, density curves and histograms."""
+"""The numbers behind box plots, density curves and histograms.
+
+What is broadcast here has one row per column, or per column and class. Labels must be 0 or 1.
+"""
 
 import math
 from collections.abc import Sequence
@@ -7,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.bins import equal_width_bin, equal_width_edge
-from rarecast.functions.shapes import named
-from rarecast.functions.values import is_finite
+from rarecast.functions.shapes import group_key, named
+from rarecast.functions.values import is_finite, squared_deviations
 from rarecast.operators.lookup import look_up
 from rarecast.operators.profiling import numeric_values, quartiles, ranked_values
 from rarecast.runtime import checkpoint
@@ -72,7 +75,7 @@ def _curve_settings(values: DataFrame, label: str, n_points: int) -> DataFrame:
     moments = values.groupBy("column_name", label).agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
-        (F.var_pop("value") * F.count("*")).alias("squares"),
+        squared_deviations(F.col("value")).alias("squares"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
@@ -86,7 +89,7 @@ def _curve_settings(values: DataFrame, label: str, n_points: int) -> DataFrame:
     all_squares = F.sum(F.col("squares") + n * F.pow("offset", 2)).over(column)
     margin = GRID_MARGIN_BANDWIDTHS * scott(all_squares, n_all)
     start, end = F.min("low").over(column) - margin, F.max("high").over(column) + margin
-    bandwidth = F.when(F.col("high") > F.col("low"), scott(F.col("squares"), n))
+    bandwidth = scott(F.col("squares"), n)
     settings = named(bandwidth=bandwidth, n_all=n_all, start=start, step=(end - start) / (n_points - 1))
     return centred.select("column_name", label, *settings).where(F.col("bandwidth") > 0)
 
@@ -107,8 +110,7 @@ def bins_by_class(rows: DataFrame, columns: Sequence[str], label: str, n_bins: i
 
 def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
     """Per group: counts in equal-width bins over the observed range, closed on the right, empty ones too."""
-    group = F.struct(F.lit(0).alias("_any"), *by).alias("group")
-    values = rows.where(is_finite(F.col(column))).select(group, F.col(column).alias("value"))
+    values = rows.where(is_finite(F.col(column))).select(*named(group=group_key(by), value=F.col(column)))
 
     def widened(bound: Column, direction: int) -> Column:
         """A range of one value grows by 0.1% on each side."""

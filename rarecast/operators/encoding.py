@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows, named
-from rarecast.functions.values import finite_or_null, ratio_or_zero
+from rarecast.functions.values import finite_or_null, ratio_or_zero, squared_deviations
 from rarecast.operators.cleaning import missing_as_null
 from rarecast.operators.lookup import look_up, row_bytes
 from rarecast.operators.ordering import positions
@@ -128,7 +128,7 @@ class FeatureEncoder:
 
 def _fit_numbers(rows: DataFrame, columns: Sequence[str]) -> tuple[int, tuple[NumericSlot, ...]]:
     """The number of rows and the numeric slots. A value filled with the mean adds nothing to the squares."""
-    moments = [F.struct(F.avg(name), F.var_pop(name) * F.count(name)) for name in columns]
+    moments = [F.struct(F.avg(name), squared_deviations(F.col(name))) for name in columns]
     n_rows, *found = missing_as_null(rows).agg(F.count("*"), *moments).first()
     return n_rows, tuple(
         NumericSlot(name, mean, math.sqrt(squares / (n_rows - 1)) if squares else 0.0)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarecast.functions.shapes import group_key, named
 from rarecast.operators.lookup import look_up
 from rarecast.runtime import checkpoint
 
@@ -61,8 +62,7 @@ def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 
     Range bounds come from a sample, so the result must be checkpointed before it is read twice.
     """
-    group = F.struct(F.lit(0).alias("_any"), *by)
-    piece = F.struct(group.alias("group"), F.spark_partition_id().alias("range"))
+    piece = F.struct(*named(group=group_key(by), range=F.spark_partition_id()))
     return rows.repartitionByRange(*by, *order).withColumn("_piece", piece)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import ChiSquareTest
+from pyspark.sql import functions as F
 
 from rarecast.operators import association
 from rarecast.operators.cleaning import keep_in_domain, recode
@@ -53,6 +54,12 @@ def test_welch_tests_of_known_and_undefined_cases(spark):
     assert void == ("void", 0, 0, *[None] * 5)
 
 
+def test_constant_classes_have_no_welch_statistic_across_partitions(spark):
+    constants = {f"x{number}": F.col("id") % 2 + (27 + number / 10) for number in range(10)}
+    rows = spark.range(0, 686, numPartitions=7).withColumns({"label": F.col("id") % 2, **constants})
+    assert {row.t_value for row in association.welch_tests(rows, list(constants), "label").collect()} == {None}
+
+
 def test_correlations_survive_a_large_offset_and_are_null_for_a_constant(spark):
     rows = small_table(spark, [(1e9 + step, -3.0 * step, 0.1) for step in range(50)], "a double, b double, c double")
     found = {row[:2]: row.correlation for row in association.correlation_matrix(rows, rows.columns).collect()}

@@ -35,6 +35,12 @@ def test_scaling_does_not_centre_and_drops_a_constant(spark):
     assert tuples(encoded) == [(key, 1, "x", None, pytest.approx(x / math.sqrt(2))) for key, x in ((1, 1), (2, 3))]
 
 
+def test_a_constant_stays_constant_across_partitions(spark):
+    constants = {f"x{number}": F.lit(27 + number / 10) for number in range(10)}
+    rows = spark.range(0, 343, numPartitions=7).withColumns({"word": F.lit("a"), **constants})
+    assert {number.std for number in FeatureEncoder.fit(rows, ["word"], list(constants)).numbers} == {0}
+
+
 def test_a_saved_encoder_equals_the_spark_ml_stages(spark, small_dir, tmp_path):
     patients = missing_as_null(boosting.scorable(inputs.patients(spark, small_dir)))
     people = missing_as_null(boosting.scorable(inputs.screenings(spark, small_dir)))
