@@ -15,6 +15,8 @@ from rarecast.schema import FILLED_INPUT, NUMERIC_INPUTS
 from rarecast.sources.sinks import write_table
 from rarecast.sources.tables import SCHEMAS
 
+_MAX_CHAINED_TERMS = 32
+
 
 class Slot(NamedTuple):
     """A numeric input, or the indicator of one ``category`` of a text input, divided by ``std``."""
@@ -105,7 +107,7 @@ class BoostedModel:
         # Higher-order functions keep both projections out of whole-stage code generation. It would put slots
         # and trees into one method that is too large for the JIT compiler and runs several times slower.
         present = F.transform(F.array(*NUMERIC_INPUTS), is_finite)
-        margin = F.when(F.forall("_present", lambda flag: flag), F.expr(" + ".join(trees) or "0D"))
+        margin = F.when(F.forall("_present", lambda flag: flag), F.expr(_sum_as_sql(trees)))
         return (
             people.withColumns({**slots, "_present": present})
             .withColumn("margin", margin)
@@ -137,3 +139,11 @@ def side_by_side(people: DataFrame, **models: BoostedModel) -> DataFrame:
 def newest(models: DataFrame, count: int = 1) -> DataFrame:
     """The rows of a model table with the highest versions."""
     return models.orderBy(F.desc("model_version")).limit(count)
+
+
+def _sum_as_sql(terms: list[str]) -> str:
+    """Many terms are added in halves, because one long chain would overflow the JVM's stack."""
+    if len(terms) <= _MAX_CHAINED_TERMS:
+        return " + ".join(terms) or "0D"
+    half = len(terms) // 2
+    return f"({_sum_as_sql(terms[:half])}) + ({_sum_as_sql(terms[half:])})"

@@ -73,6 +73,13 @@ def test_a_model_without_splits_credits_no_input(spark):
     assert tuples(ranking) == [(name, 0.0, rank) for rank, name in enumerate(sorted(INPUTS), 1)]
 
 
+def test_a_thousand_trees_are_scored_and_explained(spark):
+    nodes = [node for tree in range(1000) for node in stump(tree, 0, tree / 100, 0.0, 1.0)]
+    model, people = BoostedModel(1, 25.0, SLOTS, (0.5,) * 1000, tuple(nodes)), table(spark, "patients", [patient(1)])
+    assert model.predict(people).first().margin == 250
+    assert shapley.contributions(model, people).first().base_margin == 250
+
+
 def test_the_surrogate_recovers_a_nearly_additive_model(spark):
     population = table(spark, "patients", [patient(key, age=20.0 + key, bmi=20.0 + key) for key in range(30)])
     people = table(spark, "patients", [patient(1, age=80.0, smoking_status="smokes"), patient(2), patient(3, age=None)])
