@@ -20,6 +20,7 @@ def edges_below(value: Column, edges: Sequence[float]) -> Column:
 
 
 def equal_width_edge(low: Column, high: Column, edge_no: Column | int, n_bins: int) -> Column:
+    """Edge 0 is ``low`` and edge ``n_bins`` is ``high``."""
     return low + edge_no * (high - low) / n_bins
 
 

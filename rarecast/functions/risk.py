@@ -27,6 +27,7 @@ def sigmoid(log_odds: Column) -> Column:
 
 
 def decision(risk: Column) -> Column:
+    """1 for a risk strictly above the threshold, else 0; null for null."""
     return (risk > DECISION_THRESHOLD).cast("int")
 
 

@@ -50,6 +50,7 @@ def parse_number(text: Column, dtype: str = "double") -> Column:
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
+    """The quotient, or 0 if the denominator is 0 or either side is null."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

@@ -78,6 +78,7 @@ def answers_against_outcomes(model: BoostedModel, log: DataFrame, people: DataFr
     """Per caller: the service's predictions against the labels known for the same people."""
     scored = scored_requests(model, log).select("request_id", "caller_id", "patient_id", "prediction").distinct()
     # Counting first leaves a much-requested or unnamed patient at most two rows per caller in the join.
+    # Should that still be many, adaptive execution splits them.
     answers = scored.groupBy("caller_id", "patient_id", "prediction").count()
     outcomes = keep_labelled(people, LABEL).select(F.col(KEY).alias("patient_id"), LABEL)
     n_unknown = F.sum(F.when(F.col(LABEL).isNull(), F.col("count")).otherwise(0)).alias("n_unknown")

@@ -72,8 +72,8 @@ def run_all(spark: SparkSession, source: str, output: str, **recipe: int) -> Dat
 
 
 def cross_validate(patients: DataFrame, output: str, **recipe: int) -> DataFrame:
-    """Score each trainable patient with a model that never saw their fold, and write ``fold_metrics``."""
-    folded = checkpoint(stratified_folds(boosting.trainable(patients), KEY, LABEL))
+    """Score each trainable patient with a model that never saw their fold. Writes ``folds`` and ``fold_metrics``."""
+    folded = write_table(stratified_folds(boosting.trainable(patients), KEY, LABEL), f"{output}/folds")
     scored = boosting.cross_predict(folded, **recipe)
     write_table(evaluation(scored, "fold"), f"{output}/fold_metrics")
     return scored

@@ -7,10 +7,15 @@ _ALLOWED_VALUES = per_field(lambda field: f"if({in_domain(field)}, {field.name},
 _ALLOWED = f"{LABELLED}, allowed AS (SELECT id, stroke, {_ALLOWED_VALUES} FROM labelled)"
 
 CORRELATIONS = f"""
-WITH {CODED}, cells AS {long_form('coded', ATTRIBUTES, 'DOUBLE')}
-SELECT a.column_name AS column_a, b.column_name AS column_b, count(*) AS n_rows,
-       if(min(a.value) < max(a.value) AND min(b.value) < max(b.value), corr(a.value, b.value), NULL) AS correlation
-FROM cells a JOIN cells b USING (id) GROUP BY 1, 2
+WITH {CODED}, cells AS {long_form('coded', ATTRIBUTES, 'DOUBLE')},
+pairs AS (
+    SELECT x.column_name AS column_a, y.column_name AS column_b, x.value AS a, y.value AS b
+    FROM cells x JOIN cells y USING (id)
+)
+SELECT column_a, column_b, count(a) AS n_rows,
+       if(min(a) < max(a) AND min(b) < max(b), corr(a, b), NULL) AS correlation
+FROM (FROM unnest({list(ATTRIBUTES)}) AS x(column_a), unnest({list(ATTRIBUTES)}) AS y(column_b))
+LEFT JOIN pairs USING (column_a, column_b) GROUP BY 1, 2
 """
 
 SUBGROUP_RATES = f"""
@@ -35,5 +40,5 @@ ranked AS (
 )
 SELECT column_name, count(*) FILTER (stroke = 1) AS n_positive, count(*) FILTER (stroke = 0) AS n_negative,
        (sum(mid_rank * stroke) - n_positive * (n_positive + 1) / 2) / nullif(n_positive * n_negative, 0) AS auc
-FROM ranked GROUP BY 1
+FROM unnest({list(NUMERIC_INPUTS)}) AS inputs(column_name) LEFT JOIN ranked USING (column_name) GROUP BY 1
 """

@@ -23,7 +23,7 @@ def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return True
-    parts = file_system.globStatus(_locate(spark, path + "/{part-*,_SUCCESS,_temporary,.*.crc}")[1])
+    parts = file_system.globStatus(_locate(spark, path + "/{part-*,_*,.*.crc}")[1])
     return len(parts or []) == len(file_system.listStatus(location))
 
 

@@ -1,4 +1,4 @@
-"""Every query that SQL can state returns what DuckDB computes, on ordinary and on awkward tables."""
+"""Every query that SQL can state returns what DuckDB computes, on ordinary, awkward and empty tables."""
 
 import math
 import random
@@ -28,7 +28,7 @@ from rarecast.plans import (
     training_sql,
 )
 from rarecast.schema import ATTRIBUTE_FIELDS
-from rarecast.sources.tables import table_path
+from rarecast.sources.tables import SCHEMAS, table_path
 from tests.support import archived, assert_same_rows, body, read_rows, request, run_sql, write_rows
 
 STATEMENTS = {
@@ -140,6 +140,15 @@ def awkward_dir(spark, small_dir, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def empty_dir(spark, small_dir, tmp_path_factory):
+    """Tables without rows, and the saved models."""
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        write_rows(table_path(folder, name), name, read_rows(small_dir, name) if name == "saved_models" else [])
+    return folder
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_ordinary_tables(spark, small_dir, query):
     assert_same_rows(query(spark, small_dir).toArrow(), run_sql(STATEMENTS[query], small_dir))
@@ -148,3 +157,8 @@ def test_ordinary_tables(spark, small_dir, query):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_awkward_tables(spark, awkward_dir, many_partitions, query):
     assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(STATEMENTS[query], awkward_dir))
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_empty_tables(spark, empty_dir, query):
+    assert_same_rows(query(spark, empty_dir).toArrow(), run_sql(STATEMENTS[query], empty_dir))
