@@ -65,8 +65,8 @@ def find_personal_data(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 def sanitise(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All rows and columns, with the spans of ``text`` replaced. Entities become their kind, such as ``[EMAIL]``."""
     joined, found = _with_spans(spread(docs.select(F.struct("*").alias("row"), "text")), policy)
-    rewritten = F.col("row").withField("text", spans.replace(F.col("text"), found))
-    return joined.select(F.inline(F.array(rewritten)))
+    rewritten = joined.select("row", spans.replace(F.col("text"), found).alias("text"))
+    return rewritten.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
