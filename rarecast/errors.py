@@ -1,4 +1,4 @@
-"""Reasons for which data cannot be trained on."""
+"""Reasons for which training fails."""
 
 
 class NoTrainingRows(ValueError):
@@ -9,3 +9,8 @@ class NoTrainingRows(ValueError):
 class OneClassOnly(ValueError):
     def __init__(self, negative: int, positive: int) -> None:
         super().__init__(f"Both classes are needed, but the rows hold {negative} of class 0 and {positive} of class 1.")
+
+
+class NotConverged(RuntimeError):
+    def __init__(self, n_fits: int, n_scans: int) -> None:
+        super().__init__(f"{n_fits} fits had not converged after {n_scans} scans.")

@@ -1,9 +1,11 @@
-"""Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
+"""Helpers on Arrow columns and NumPy arrays, for code that runs inside tasks."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The elements of a list column, end to end."""
@@ -23,3 +25,12 @@ def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """A matrix as a column with one list per row."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one map of 64-bit integers after which every bit depends on all bits."""
+    values = values.astype(np.uint64)
+    for _ in range(2):
+        values *= ODD_MULTIPLIER
+        values ^= values >> np.uint64(32)
+    return values

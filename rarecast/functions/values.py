@@ -10,6 +10,8 @@ from rarecast.schema import Field
 # A decimal number in ASCII digits, with optional sign, fraction, exponent and surrounding spaces.
 NUMBER_TEXT = r"^ *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
+SECONDS_PER_DAY = 86_400
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
@@ -60,3 +62,8 @@ def squared_deviations(value: Column) -> Column:
     It is exactly 0 for a constant, for which Spark's merged variances can leave a trace of rounding.
     """
     return F.when(F.min(value) < F.max(value), F.var_pop(value) * F.count(value)).otherwise(0.0)
+
+
+def utc_day(timestamp: str) -> Column:
+    """The UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))

@@ -1,7 +1,9 @@
 """What jobs need from the Spark session: shared storage, lineage cuts, caching and task counts."""
 
 import atexit
+import logging
 import math
+import pickle
 import shutil
 import tempfile
 import threading
@@ -11,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +21,8 @@ from pyspark.sql.types import StructType
 MAX_CONCURRENT_STEPS = 10
 MAX_ROWS_PER_TASK = 2_000_000
 
+logger = logging.getLogger(__name__)
+
 _setup_lock = threading.Lock()
 
 
@@ -45,6 +49,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """The folder that the caller has ``chosen`` for a job's outputs, or else a new one, whose path is logged."""
+    folder = chosen or new_folder(spark, purpose)
+    logger.log(logging.INFO if chosen else logging.WARNING, "The %s outputs go to %s", purpose, folder)
+    return folder
+
+
+def send_to_workers(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its code. A worker keeps it from one task to the next."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and store them in the shared folder, where they survive lost executors."""
     shared_folder(rows.sparkSession)
