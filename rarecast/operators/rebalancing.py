@@ -70,18 +70,23 @@ def sample_with_replacement(rows: DataFrame, key: str | None, fraction: float, s
 
 
 def oversample_minority(labelled: DataFrame, key: str | None, label: str, seed: int = 42) -> DataFrame:
-    """Keep the majority and replace the minority by a resample that is about as large. Adds ``copy_no``.
+    """Keep the majority and replace the minority by a resample that is about as large. Adds ``copy_no``."""
+    sizes = ClassSizes.of(labelled, label)
+    return _repeat(with_copies(labelled, key, label, sizes, seed), F.col("copies"), sizes.ratio).drop("copies")
+
+
+def with_copies(labelled: DataFrame, key: str | None, label: str, sizes: ClassSizes, seed: int = 42) -> DataFrame:
+    """Add ``copies``, the number of times that oversampling takes each row, for a learner that accepts weights.
 
     With a unique ``key`` this is one scan without a shuffle. Without, the minority is first numbered.
     """
-    sizes = ClassSizes.of(labelled, label)
     resampled = poisson(uniform(seed, "sample", key or "position"), sizes.ratio)
     keyed = labelled
     if key is None:
         minority = positions(of_class(labelled, label, sizes.minority), [], labelled.columns)
         keyed = of_class(labelled, label, 1 - sizes.minority).unionByName(minority, allowMissingColumns=True)
     copies = F.when(F.col(label) == sizes.minority, resampled).otherwise(1)
-    return _repeat(keyed, copies, sizes.ratio).select(*labelled.columns, "copy_no")
+    return keyed.select(*labelled.columns, copies.alias("copies"))
 
 
 def synthetic_minority(

@@ -1,19 +1,34 @@
-from contextlib import nullcontext
-from dataclasses import astuple
-
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rarecast.models import boosting, forest, forest_growth, matrix, tree
+from rarecast.models import boosting, forest, growth, matrix, tree, tree_table
 from rarecast.operators.cleaning import recode
 from rarecast.plans import inputs, training
 from rarecast.schema import INPUT_FIELDS, INPUTS
 from tests.support import examples, folded_patients, labelled_with_age, pairwise_auc, patient, table, tuples
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make a small table count as one that needs many tasks, staged merges and salted subtrees."""
+
+    def limit(subtree_rows):
+        for name, value in {"SUBTREE_ROWS": subtree_rows, "MIN_ROWS_PER_TASK": 100, "MERGE_FAN_IN": 4}.items():
+            monkeypatch.setattr(growth, name, value)
+        monkeypatch.setattr(tree_table, "ROWS_PER_GROUP", 100)
+
+    return limit
+
+
+def noisy_examples(spark, n_rows):
+    random = np.random.default_rng(0)
+    points = np.column_stack([random.random((n_rows, 2)), random.integers(0, 2, (n_rows, 2))])
+    return examples(spark, points, random.random(n_rows) < points[:, :2].mean(axis=1), np.arange(n_rows) % 2)
+
+
 def gini(n_rows, n_positive):
     return 2 * n_positive * (n_rows - n_positive) / n_rows
 
@@ -59,7 +74,7 @@ def test_tree_rules_count_exactly_and_split_nearly_as_well_as_the_best(spark, me
 
 def test_one_class_gives_a_tree_of_one_leaf(spark):
     model = tree.fit(examples(spark, [[1.0], [2.0]]), "entropy")
-    assert tuples(model.rules(spark, ["x"])) == [(1, None, None, 2, 0, 0)]
+    assert tuples(model.rules(["x"])) == [(1, None, None, 2, 0, 0)]
 
 
 def test_one_deep_tree_answers_every_depth_like_the_best_trees_do(spark, medium_dir):
@@ -77,11 +92,20 @@ def test_one_deep_tree_answers_every_depth_like_the_best_trees_do(spark, medium_
         assert rows.n_correct.sum() == pytest.approx(n_correct, abs=0.006 * len(labels))
 
 
-def test_a_very_large_table_limits_the_size_of_leaves(spark, monkeypatch):
-    for name, limit in {"MAX_UNLIMITED_ROWS": 50, "MIN_LEAF_SHARE": 0.1}.items():
-        monkeypatch.setattr(tree, name, limit)
-    model = tree.fit(examples(spark, np.arange(100)[:, None], np.arange(100) % 3 == 0), max_depth=20)
-    assert model.class_counts.sum(axis=1).min() >= 10 and model.is_leaf.sum() > 1
+def test_where_subtrees_are_handed_over_changes_neither_a_tree_nor_its_counts(spark, small_tasks, tmp_path):
+    rows = noisy_examples(spark, 900)
+
+    def results():
+        tree.fit(rows, "entropy", 29).save(spark, str(tmp_path))
+        model = tree.TreeModel.load(spark, str(tmp_path))
+        return model.pieces.count(), tuples(model.predict(rows)), tuples(tree.cross_validate(rows))
+
+    n_whole, *in_one_task = results()
+    small_tasks(300)
+    n_pieces, *handed_over = results()
+    assert n_whole == 1 and n_pieces > 3 and handed_over == in_one_task
+    with pytest.raises(ValueError, match="too large"):
+        tree.TreeModel.load(spark, str(tmp_path)).rules("abcd")
 
 
 def test_the_forest_scores_like_spark_mls_and_beats_age(spark, medium_dir):
@@ -95,8 +119,8 @@ def test_the_forest_scores_like_spark_mls_and_beats_age(spark, medium_dir):
     assert pairwise_auc(rows.risk, rows.stroke) > pairwise_auc(rows.age, rows.stroke)
 
 
-def test_a_forest_in_many_blocks_learns_a_rule_and_never_sees_its_fold(spark, monkeypatch):
-    monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 200)
+def test_a_forest_on_many_tasks_learns_a_rule_and_never_sees_its_fold(spark, small_tasks):
+    small_tasks(200)
     points = np.random.default_rng(0).integers(0, 6, (3000, 4))
     rule, folds = (points[:, 0] > 2) & (points[:, 1] > 1), np.arange(3000) % 2
     # The folds follow opposite rules, so a forest that has learned one of them is always wrong on the other.
@@ -105,18 +129,39 @@ def test_a_forest_in_many_blocks_learns_a_rule_and_never_sees_its_fold(spark, mo
     assert {(row.n_rows, row.n_correct, row.auc) for row in judged} == {(1500, 0, 0)}
 
 
-def test_a_forest_is_the_same_if_its_cached_blocks_are_lost(spark, monkeypatch):
-    monkeypatch.setattr(forest_growth, "BLOCK_ROWS", 100)
-    points = np.random.default_rng(0).random((500, 4))
-    rows = examples(spark, points, points.sum(axis=1) > 2)
-    undisturbed = forest.fit(rows, n_trees=4, depth=3)
-    monkeypatch.setattr(forest_growth, "cached", nullcontext)
-    np.testing.assert_equal(astuple(forest.fit(rows.repartition(5), n_trees=4, depth=3)), astuple(undisturbed))
+@pytest.mark.parametrize("depth", [3, 15, None])
+def test_a_forest_of_any_depth_is_the_same_however_its_rows_are_divided(spark, small_tasks, depth):
+    rows = noisy_examples(spark, 900)
+    undivided = forest.fit(rows, n_trees=3, depth=depth)
+    assert max(top.depth.max() for top in undivided.tops()) in ([depth] if depth else range(16, 900))
+    small_tasks(600)
+    divided = forest.fit(rows.repartition(5), n_trees=3, depth=depth)
+    risks = [dict(model.predict(rows).select("id", "risk").collect()) for model in (undivided, divided)]
+    assert risks[1] == pytest.approx(risks[0], abs=1e-12)
+
+
+@pytest.mark.parametrize("subtree_rows", [1000, 150])
+def test_an_unlimited_forest_separates_all_but_equal_inputs(spark, small_tasks, subtree_rows):
+    small_tasks(subtree_rows)
+    close, labels = 1 + np.arange(100) * np.finfo(float).eps, np.arange(400) % 2
+    rows = forest.out_of_bag(examples(spark, np.r_[close, np.full(300, 5.0)][:, None], labels), n_trees=20).toPandas()
+    separable, equal = rows[rows.id < 100], rows[rows.id >= 100]
+    assert len(rows) == 400 and (separable.in_risk == separable.label).all()
+    assert equal.in_risk.between(0.45, 0.55).all() and rows.n_out.mean() == pytest.approx(20 / np.e, abs=0.4)
+
 
+def test_out_of_bag_risks_are_calibrated_and_rank_patients(spark, medium_dir):
+    rows = labelled_with_age(training.full_depth_forest(spark, medium_dir), medium_dir, "patients")
+    patients = matrix.trainable(inputs.patients(spark, medium_dir)).toPandas()
+    contested = patients.id[patients.groupby(list(INPUTS)).stroke.transform("nunique") > 1]
+    assert len(rows) == len(patients) and ((rows.in_risk == rows.stroke) | rows.id.isin(contested)).all()
+    assert 35 < rows.n_out.mean() < 39 and rows.out_risk.mean() == pytest.approx(rows.stroke.mean(), abs=0.02)
+    assert pairwise_auc(rows.out_risk, rows.stroke) > pairwise_auc(rows.age, rows.stroke) - 0.04
 
-def test_the_bootstrap_draws_the_rows_behind_a_count(spark):
+
+def test_the_bootstrap_draws_equal_rows_one_by_one(spark):
     model = forest.fit(examples(spark, np.zeros((2000, 1)), np.arange(2000) < 500), n_trees=200, depth=1)
-    shares = model.share[:, 0]
+    shares = np.array([top.shares()[0] for top in model.tops()])
     assert shares.mean() == pytest.approx(0.25, abs=0.004)
     assert shares.std() == pytest.approx(np.sqrt(0.25 * 0.75 / 2000), rel=0.25)
 
@@ -137,13 +182,26 @@ def test_boosting_on_counts_equals_spark_ml_on_the_rows(spark):
     assert [row.risk for row in ours] == pytest.approx([row.probability[1] for row in theirs])
 
 
-def test_free_text_keeps_only_the_slots_that_a_leaf_could_hold(spark):
-    people = [patient(key, work_type="Miner" if key % 2 else f"remark {key}", stroke=key % 2) for key in range(4000)]
-    rows = table(spark, "patients", [{**person, "gender": None, "bmi": None} for person in people])
-    with pytest.warns(UserWarning, match="leaves must hold"):
-        model = boosting.fit(rows, n_trees=1)
-    assert [slot.category for slot in model.slots if slot.feature in ("gender", "work_type")] == ["Miner"]
-    assert model.predict(rows).where("prediction = stroke").count() == 4000
+def test_a_rare_predictive_value_keeps_its_risk_beside_any_number_of_other_values(spark):
+    def risks(n_remarks):
+        works = ["Miner"] * 15 + [f"remark {key}" for key in range(n_remarks)] + ["Private"] * (19_985 - n_remarks)
+        people = [patient(key, work_type=work, stroke=int(work == "Miner")) for key, work in enumerate(works)]
+        rows = table(spark, "patients", [{**person, "gender": None, "bmi": None} for person in people])
+        model = boosting.fit(rows, rebalance=False, n_trees=2, max_depth=2)
+        assert "Miner" in [slot.category for slot in model.slots] and len(model.slots) <= 5 + 2 * 3
+        return [row.risk for row in model.predict(rows.where("id IN (0, 20, 19999)")).orderBy("id").collect()]
+
+    of_miner, *of_others = few = risks(900)
+    assert of_miner > 0.88 and max(of_others) < 0.12 and risks(1100) == pytest.approx(few)
+
+
+def test_slots_are_scaled_by_the_deviations_of_the_training_rows(spark, small_dir):
+    rows = boosting.trainable(inputs.patients(spark, small_dir))
+    model = boosting.fit(rows, n_trees=1)
+    filled = model.fill(rows).toPandas()
+    assert model.bmi_fill == pytest.approx(filled.bmi.mean()) and any(slot.category for slot in model.slots)
+    for feature, category, std in model.slots:
+        assert std == pytest.approx((filled[feature] if category is None else filled[feature] == category).std())
 
 
 def test_rebalanced_boosting_finds_both_classes(spark, medium_dir):
