@@ -1,8 +1,8 @@
 """Explain each person's risk by a linear model of perturbed copies of their row (Ribeiro et al., 2016).
 
-A *mask* says which inputs keep the person's value. The others take the values of *stand-ins*, rows built from
-the population's quantiles, and the mask's risk is the mean over those. Everyone gets the same masks, so the
-weighted least-squares fit is the same linear map for everyone, and the whole job is one grouped mean.
+A *mask* says which inputs keep the person's value. The others take the values of *stand-ins*, weighted rows built
+from the population's quantiles and category shares, and the mask's risk is the mean over those. Everyone gets the
+same masks, so the least-squares fit is the same linear map for everyone, and the whole job is one grouped sum.
 """
 
 import numpy as np
@@ -13,9 +13,9 @@ from rarecast.functions.shapes import as_rows, constant, named
 from rarecast.functions.vectors import dot, matrix_times, total
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators.cleaning import drop_missing, out_of_domain_as_null, recode
-from rarecast.schema import INPUT_FIELDS, INPUTS, KEY, NUMERIC_INPUTS
+from rarecast.schema import GROUPING_FIELDS, INPUT_FIELDS, INPUTS, KEY, MEASURES, NUMERIC_INPUTS
 
-N_STAND_INS = 8
+N_STRATA = 8
 
 # A mask's weight falls by a factor of e for this many replaced inputs.
 LOCALITY = 0.75**2 * len(INPUTS)
@@ -33,8 +33,8 @@ def explanations(model: BoostedModel, people: DataFrame, population: DataFrame,
     """
     masks = _balanced_masks()
     scorable = drop_missing(model.fill(people), NUMERIC_INPUTS)
-    scored = model.score(_copies(scorable, masks, _stand_ins(population, seed)))
-    per_mask = [f"avg(if(mask = {number}, risk, NULL))" for number in range(len(masks))]
+    scored = model.score(_copies(scorable, masks, *stand_ins(population, seed)))
+    per_mask = [f"sum(if(mask = {number}, share * risk, 0))" for number in range(len(masks))]
     risks = scored.groupBy(KEY).agg(F.expr(f"array({', '.join(per_mask)})").alias("risks"))
 
     fitted = _fit_surrogates(risks, masks)
@@ -69,29 +69,49 @@ def _balanced_masks() -> np.ndarray:
     return np.vstack([~replaced, replaced])[:, : len(INPUTS)]
 
 
-def _stand_ins(population: DataFrame, seed: int) -> dict[str, list]:
-    """Per input, evenly spaced quantiles of its allowed values in random order: a Latin hypercube."""
-    shares = [(place + 0.5) / N_STAND_INS for place in range(N_STAND_INS)]
-    coded = recode(out_of_domain_as_null(population, INPUT_FIELDS), INPUT_FIELDS)
-    quantiles = coded.agg(*[F.percentile_approx(name, shares, 1000) for name in INPUTS]).first()
-    random, columns = np.random.default_rng(seed), {}
-    for field, values in zip(INPUT_FIELDS, quantiles):
-        if values is None:
-            raise ValueError(f"The population has no usable value of {field.name}.")
-        shuffled = random.permutation(values).tolist()
-        columns[field.name] = [field.categories[code] for code in shuffled] if field.is_text else shuffled
-    return columns
-
+def stand_ins(population: DataFrame, seed: int = 42) -> tuple[dict[str, list], np.ndarray]:
+    """Values by input, and each stand-in's share. Every category that occurs has exactly its share of the population.
 
-def _copies(people: DataFrame, masks: np.ndarray, stand_ins: dict[str, list]) -> DataFrame:
-    """One perturbed row per person, ``mask`` and stand-in."""
+    This is a Latin hypercube: each input lays its distribution over the unit interval, in equal strata and in its
+    own random order. A stand-in is a stretch of that interval over which no input changes its value.
+    """
+    coded = recode(out_of_domain_as_null(population, INPUT_FIELDS), INPUT_FIELDS)
+    middles = [(stratum + 0.5) / N_STRATA for stratum in range(N_STRATA)]
+    quantiles = [F.percentile_approx(name, middles, 1000).alias(name) for name in MEASURES]
+    domains = {field.name: field.categories or (0, 1) for field in GROUPING_FIELDS}
+    counts = {name: [F.count_if(F.col(name) == code) for code in range(len(own))] for name, own in domains.items()}
+    found = coded.agg(*quantiles, *[F.array(*own).alias(name) for name, own in counts.items()]).first().asDict()
+    if unusable := [name for name in INPUTS if found[name] is None or (name in domains and not any(found[name]))]:
+        raise ValueError(f"The population has no usable value of {unusable[0]}.")
+
+    random = np.random.default_rng(seed)
+    orders = {name: random.permutation(N_STRATA) for name in INPUTS}
+    ends = {name: np.cumsum(found[name]) / sum(found[name]) for name in domains}
+    changes = [_moved(own[own < 1], np.argsort(orders[name])) for name, own in ends.items()]
+    bounds = np.unique(np.concatenate([np.linspace(0, 1, N_STRATA + 1), *changes]))
+    columns = {}
+    for name in INPUTS:
+        ranks = _moved((bounds[:-1] + bounds[1:]) / 2, orders[name])
+        places = np.searchsorted(ends[name], ranks) if name in domains else (ranks * N_STRATA).astype(int)
+        columns[name] = [domains.get(name, found[name])[place] for place in places]
+    return columns, np.diff(bounds)
+
+
+def _moved(points: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Carry points of the unit interval along with their strata, the i-th of which goes to ``order[i]``."""
+    strata, within = np.divmod(points * N_STRATA, 1)
+    return (order[strata.astype(int)] + within) / N_STRATA
+
+
+def _copies(people: DataFrame, masks: np.ndarray, values: dict[str, list], shares: np.ndarray) -> DataFrame:
+    """One perturbed row per person, ``mask`` and stand-in, with that stand-in's ``share``."""
 
     def perturbed(name: str, kept: np.ndarray) -> Column:
         is_kept = F.get(constant(kept.tolist(), "array<boolean>"), "mask")
-        return F.when(is_kept, F.col(name)).otherwise(F.get(F.lit(stand_ins[name]), "stand_in"))
+        return F.when(is_kept, F.col(name)).otherwise(F.get(F.lit(values[name]), "stand_in"))
 
     return (
         people.select(KEY, *INPUTS, F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("mask"))
-        .withColumn("stand_in", F.explode(F.sequence(F.lit(0), F.lit(N_STAND_INS - 1))))
+        .select("*", F.posexplode(constant(shares.tolist(), "array<double>")).alias("stand_in", "share"))
         .withColumns({name: perturbed(name, kept) for name, kept in zip(INPUTS, masks.T)})
     )

@@ -1,12 +1,14 @@
 import math
 from itertools import combinations
 
+import pandas as pd
 import pytest
 
 from rarecast.models import importance, shapley, surrogate
 from rarecast.models.boosted import BoostedModel, Node, Slot
+from rarecast.operators.cleaning import keep_in_domain
 from rarecast.plans import explanation, inputs
-from rarecast.schema import INPUTS
+from rarecast.schema import GROUPING_FIELDS, INPUTS
 from tests.support import patient, table, tuples
 
 SLOTS = (Slot("age", None, 10.0), Slot("smoking_status", "smokes", 0.5))
@@ -93,6 +95,14 @@ def test_the_surrogate_recovers_a_nearly_additive_model(spark):
         assert row.fidelity > 0.999 and row.surrogate_risk == pytest.approx(row.risk, abs=1e-4)
 
 
+def test_every_category_has_stand_ins_with_its_share_of_the_population(spark, medium_dir):
+    population = inputs.patients(spark, medium_dir)
+    values, shares = surrogate.stand_ins(population)
+    for field in GROUPING_FIELDS:
+        expected = keep_in_domain(population, [field]).toPandas()[field.name].value_counts(normalize=True)
+        assert pd.Series(shares).groupby(values[field.name]).sum().to_dict() == pytest.approx(expected.to_dict())
+
+
 def test_surrogates_of_the_saved_model_are_faithful_and_agree_with_shapley_values(spark, small_dir):
     explained = explanation.local_surrogate_explanations(spark, small_dir)
     rows = explained.join(explanation.shapley_contributions(spark, small_dir), ["id", "feature"], "full").toPandas()
