@@ -1,7 +1,10 @@
 """Spark's CSV and JSON parsers, held to the letter: each row is judged alone, and none can fail the job."""
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,12 @@ _JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "_broken",
 }
 
+# Spark's JSON parser refuses 1,000 levels of nesting, numbers of 1,000 digits and keys of 50,000 characters.
+_JSON_SAFE_COUNT = 990
+_JSON_SAFE_LENGTH = 16_000
+_JSON_TOKEN = re.compile(r'''(?sx) (?P<key>"(?:[^"\\]++|\\.)*+")(?=\s*+:) | "(?:[^"\\]++|\\.)*+"?
+                                 | (?P<number>[-0-9][-+.eE0-9]*+) | . ''')
+
 
 def csv_fields(rows: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
     """Add the unquoted fields of the CSV line in ``column``; all are null unless there is one per name."""
@@ -48,16 +57,51 @@ def json_members(rows: DataFrame, column: str, names: Sequence[str]) -> DataFram
     a JSON value made from the text's own hash, closes both gaps. It follows the text in an envelope, and is
     found in second place there only if the text is exactly one value.
     """
-    marked = rows.withColumn("null_mark", F.concat(F.lit("["), F.xxhash64(column).cast("string"), F.lit("]")))
-    mark = F.col("null_mark")
-    text = _replace_words(F.col(column), {"true": F.lit("1"), "false": F.lit("0"), "null": mark})
+    own_hash = F.concat(F.lit("["), F.xxhash64(column).cast("string"), F.lit("]"))
+    marked, mark = rows.withColumns({"null_mark": own_hash, "_json": _within_limits(F.col(column))}), F.col("null_mark")
+    text = _replace_words(F.col("_json"), {"true": F.lit("1"), "false": F.lit("0"), "null": mark})
     envelope = F.concat(F.lit('{"_items":['), text, F.lit(',{"_seal":"'), mark, F.lit('"}]}'))
 
     members = ", ".join(f"{name} string" for name in (*names, "_seal"))
     schema = f"_items array<struct<{members}>>, _broken string"
     opened = marked.select("*", unpack_once(F.from_json(envelope, schema, _JSON_OPTIONS)))
     is_intact = F.col("_broken").isNull() & (F.get("_items", 1)["_seal"] == mark)
-    return opened.select(*marked.columns, F.when(is_intact, F.get("_items", 0)).alias("members"))
+    return opened.select(*rows.columns, mark, F.when(is_intact, F.get("_items", 0)).alias("members"))
+
+
+def _within_limits(text: Column) -> Column:
+    """A text that means the same and that the parser can take. Only one that may be too much for it is rewritten."""
+
+    @F.arrow_udf("string")
+    def simplify(texts: pa.Array) -> pa.Array:
+        if texts.null_count == len(texts):
+            return texts
+        return pa.array([text and _simplified(text) for text in texts.to_pylist()], texts.type)
+
+    size = F.octet_length(text)
+    is_deep = F.regexp_count(text, F.lit(r"[\[{]")) >= _JSON_SAFE_COUNT
+    is_extreme = (size >= _JSON_SAFE_LENGTH) | is_deep | text.rlike(f"(?<![0-9])[0-9]{{{_JSON_SAFE_COUNT // 3}}}")
+    return F.coalesce(simplify(F.when((size >= _JSON_SAFE_COUNT) & is_extreme, text)), text)
+
+
+def _simplified(text: str) -> str:
+    """Check and empty the nested values, and shorten long keys and numbers. Where those are faulty, nothing is left."""
+    levels = [[]]
+    try:
+        for found in _JSON_TOKEN.finditer(text):
+            token = found[0]
+            if found.lastgroup and len(token) >= _JSON_SAFE_COUNT:
+                value = json.loads(token, parse_int=float)
+                token = '""' if found["key"] else repr(value).replace("inf", "1e999")
+            if token in ("[", "{"):
+                levels.append([])
+            levels[-1].append(token)
+            if token in ("]", "}") and len(levels) > 2:
+                json.loads("".join(levels.pop()), parse_int=float, parse_constant=int)
+                levels[-1].append("[]")
+    except ValueError:
+        return ""
+    return "".join(map("".join, levels))
 
 
 def _replace_words(text: Column, stand_ins: dict[str, Column]) -> Column:

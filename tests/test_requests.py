@@ -62,6 +62,25 @@ def test_valid_requests_are_typed(spark):
         assert {name: row[name] for name in VALID[row.body]} == VALID[row.body]
 
 
+def test_neither_depth_nor_length_makes_a_body_malformed(spark):
+    def with_member(key, value):
+        return f'{body()[:-1]}, "{key}": {value}}}'
+
+    deep, digits = '[{"a":' * 3000 + "[1, true]" + "}]" * 3000, "1" * 5000
+    expected = {
+        with_member("note", "[" * 998 + "]" * 998): {},
+        with_member("note", deep): {},
+        with_member("note", f"[{digits}]"): {},
+        with_member("k" * 60_000, f"-{digits}.5e{digits}"): {},
+        with_member("bmi", "27." + digits): {},
+        with_member("bmi", digits): {"bmi": "out_of_domain"},
+        with_member("bmi", deep): {"bmi": "not_number"},
+        **{with_member("note", deep.replace("1, true", x)): {"body": "malformed"} for x in ("1,", "NaN", "1]", '"')},
+        with_member("note", "0" + digits): {"body": "malformed"},
+    }
+    assert [dict(row.faults) for row in decoded(spark, expected)] == list(expected.values())
+
+
 def test_damaged_bodies_are_judged_like_pythons_json_parser_does(spark):
     chance = random.Random(3)
     intact = body(gender="Male", bmi=None, hypertension=True, heart_disease=[1, {"a": False}], note={"b": ["c"]})
