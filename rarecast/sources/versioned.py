@@ -49,7 +49,8 @@ class UpsertTable:
 
     ``combine`` reduces rows to the ones to keep, such as the latest or the sum per key. Its result must not
     depend on whether rows are combined at once or in portions. A step then only has to store its own changes,
-    and the whole table is rewritten as a snapshot once in ``snapshot_every`` steps.
+    and the whole table is rewritten as a snapshot once in ``snapshot_every`` steps. The snapshots are listed only
+    when the table is opened, so a step costs the same however many came before it.
     """
 
     def __init__(
@@ -58,32 +59,34 @@ class UpsertTable:
         self._spark, self._path = spark, path
         self._combine, self._snapshot_every = combine, snapshot_every
         self._snapshots = SteppedTable(spark, f"{path}/snapshots")
+        self._latest = max(self._snapshots.steps(), default=None)
 
     def upsert(self, step: int, rows: DataFrame) -> None:
         """Apply ``rows`` as the given step. Steps must ascend; one that was applied before is ignored."""
-        snapshots = self._snapshots.steps()
-        if not snapshots:
-            self._snapshots.write(step, self._combine(rows))
+        if self._latest is None:
+            self._write_snapshot(step, rows)
             return
-        changes = self._changes_since(snapshots[-1])
-        applied = [snapshots[-1], *changes.steps()]
+        applied = [self._latest, *self._changes().steps()]
         if step <= applied[-1]:
             return
         if len(applied) < self._snapshot_every:
-            changes.write(step, self._combine(rows))
+            self._changes().write(step, self._combine(rows))
         else:
-            self._snapshots.write(step, self._combine(union_all([rows, *self._stored()])))
+            self._write_snapshot(step, union_all([rows, *self._stored()]))
 
     def read(self) -> DataFrame:
         """The table after the last finished step."""
         stored = self._stored()
         return self._combine(union_all(stored)) if len(stored) > 1 else stored[0]
 
-    def _changes_since(self, snapshot: int) -> SteppedTable:
-        return SteppedTable(self._spark, f"{self._path}/changes/since-{snapshot:08d}")
+    def _write_snapshot(self, step: int, rows: DataFrame) -> None:
+        self._snapshots.write(step, self._combine(rows))
+        self._latest = step
+
+    def _changes(self) -> SteppedTable:
+        return SteppedTable(self._spark, f"{self._path}/changes/since-{self._latest:08d}")
 
     def _stored(self) -> list[DataFrame]:
         """The last snapshot and, if there are any, the changes since."""
-        last = self._snapshots.steps()[-1:]
-        snapshot, changes = self._snapshots.read(last), self._changes_since(last[0])
-        return [snapshot, changes.read()] if changes.steps() else [snapshot]
+        snapshot = self._snapshots.read([] if self._latest is None else [self._latest])
+        return [snapshot, self._changes().read()] if self._changes().steps() else [snapshot]

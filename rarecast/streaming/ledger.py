@@ -1,40 +1,45 @@
 """Tell a request's first arrival from its later copies.
 
 A copy may come any time later, so no watermark could ever release the state of ``dropDuplicates``. A ledger keeps
-the requests in Parquet instead. Copies share ``logged_at``, so a micro-batch is compared only with the ids in the
-part of the ledger that overlaps its own span of time.
+the ids in Parquet instead, in one folder per span of time. Copies share ``logged_at``, so a micro-batch lists and
+reads only the folders of its own rows, however long the history is and whether or not the job has just restarted.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.sources.versioned import SteppedTable
+from rarecast.functions.values import SECONDS_PER_DAY
+from rarecast.runtime import cached
+from rarecast.sources import files
 
 
+@dataclass(frozen=True)
 class Ledger:
-    """Every request that a stream has taken in, stored under the step in which it first came."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = SteppedTable(spark, path)
-        self._spans: dict[int, tuple[int, int]] = {}
-        self._n_measured = 0
-
-    def first_arrivals(self, requests: DataFrame, batch: DataFrame, step: int) -> DataFrame:
-        """Of the distinct ``requests`` made from a ``batch``, store the new ones and return them as stored."""
-        logged = F.unix_micros("logged_at")
-        if spans := self._spans_before(step):
-            first, last = batch.agg(F.min(logged), F.max(logged)).fillna(0).first()
-            if overlapping := [earlier for earlier, (start, end) in spans.items() if start <= last and end >= first]:
-                seen = self._table.read(overlapping).where(F.col("logged_micros").between(first, last))
-                requests = requests.join(seen, "request_id", "left_anti")
-        self._table.write(step, requests.withColumns({"logged_micros": logged, "step": F.lit(step)}).drop("logged_at"))
-        return self._table.read([step])
-
-    def _spans_before(self, step: int) -> dict[int, tuple[int, int]]:
-        """The first and last time in each earlier step that has rows. A run measures each step once."""
-        if step > self._n_measured:
-            unmeasured = self._table.read(range(self._n_measured, step))
-            measured = unmeasured.groupBy("step").agg(F.min("logged_micros"), F.max("logged_micros"))
-            self._spans |= {number: (first, last) for number, first, last in measured.collect()}
-            self._n_measured = step
-        return self._spans
+    """The id of every request that a stream has taken in, with the step in which it first came."""
+
+    path: str
+    bucket_seconds: int = SECONDS_PER_DAY
+
+    @contextmanager
+    def first_arrivals(self, requests: DataFrame, step: int) -> Iterator[DataFrame]:
+        """Those of the distinct ``requests`` that no earlier step had. They are entered when the block has ended.
+
+        A replayed step ignores its own entries, and entering them again does no harm.
+        """
+        bucket = F.floor(F.unix_seconds("logged_at") / self.bucket_seconds)
+        with cached(requests.withColumn("bucket", bucket)) as dated, cached(self._unseen(dated, step)) as new:
+            yield new.drop("bucket")
+            entries = new.select("request_id", F.lit(step).cast("bigint").alias("step"), "bucket")
+            entries.hint("rebalance", "bucket").write.parquet(self.path, mode="append", partitionBy="bucket")
+
+    def _unseen(self, requests: DataFrame, step: int) -> DataFrame:
+        spark = requests.sparkSession
+        folders = [f"{self.path}/bucket={row.bucket}" for row in requests.select("bucket").distinct().collect()]
+        if filled := [folder for folder in folders if files.exists(spark, folder)]:
+            seen = spark.read.schema("request_id bigint, step bigint").parquet(*filled)
+            return requests.join(seen.where(F.col("step") < step), "request_id", "left_anti")
+        return requests

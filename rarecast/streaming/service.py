@@ -4,11 +4,12 @@ Each job works through what has arrived and returns its table. Called again with
 resumes where it stopped. With ``every`` it keeps running.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.risk import highest_risk_first
 from rarecast.functions.shapes import named
+from rarecast.functions.values import utc_day
 from rarecast.jobs.scoring import TOP_RISKS
 from rarecast.jobs.service import judged_requests, scored_requests
 from rarecast.models.boosted import BoostedModel
@@ -19,20 +20,18 @@ from rarecast.sources.versioned import SteppedTable, UpsertTable
 from rarecast.streaming.batches import consume
 from rarecast.streaming.ledger import Ledger
 
-_SECONDS_PER_DAY = 86_400
-
 
 def answer_requests(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append each request once to ``responses`` or, with its faults, to ``rejects``. Returns the responses."""
     spark, parties = log.sparkSession, ("caller_id", "patient_id")
-    ledger = Ledger(spark, f"{output}/ledger")
+    ledger = Ledger(f"{output}/ledger")
     responses, rejects = SteppedTable(spark, f"{output}/responses"), SteppedTable(spark, f"{output}/rejects")
 
     def handle(batch: DataFrame, step: int) -> None:
-        new = ledger.first_arrivals(judged_requests(model, batch, *parties, "logged_at"), batch, step)
-        valid = new.where(F.col("is_valid")).select("request_id", *parties, "prediction", "risk")
-        invalid = new.where(~F.col("is_valid")).select("request_id", *parties, "body", "faults")
-        concurrently(spark, lambda: responses.write(step, valid), lambda: rejects.write(step, invalid))
+        with ledger.first_arrivals(judged_requests(model, batch, *parties, "logged_at"), step) as new:
+            valid = new.where(F.col("is_valid")).select("request_id", *parties, "prediction", "risk")
+            invalid = new.where(~F.col("is_valid")).select("request_id", *parties, "body", "faults")
+            concurrently(spark, lambda: responses.write(step, valid), lambda: rejects.write(step, invalid))
 
     consume(log, output, handle, every)
     return responses.read()
@@ -40,14 +39,14 @@ def answer_requests(model: BoostedModel, log: DataFrame, output: str, every: str
 
 def daily_risk_bands(model: BoostedModel, log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep the count and mean risk of requests per caller, UTC day and band. A late row corrects its own day."""
-    ledger = Ledger(log.sparkSession, f"{output}/ledger")
+    ledger = Ledger(f"{output}/ledger")
     summary = UpsertTable(log.sparkSession, f"{output}/daily_risk_bands", _merged_means)
 
     def handle(batch: DataFrame, step: int) -> None:
-        entry = named(request_day=_utc_day("requested_at"), mean_risk=F.col("risk"))
+        entry = named(request_day=utc_day("requested_at"), n_requests=1, mean_risk=F.col("risk"))
         entries = scored_requests(model, batch).select("request_id", "logged_at", "caller_id", "risk_level", *entry)
-        new = ledger.first_arrivals(entries.distinct(), batch, step)
-        summary.upsert(step, new.select("caller_id", "request_day", "risk_level", *named(n_requests=1), "mean_risk"))
+        with ledger.first_arrivals(entries.distinct(), step) as new:
+            summary.upsert(step, new.drop("request_id", "logged_at"))
 
     consume(log, output, handle, every)
     return summary.read()
@@ -91,8 +90,3 @@ def _highest_per_caller(entries: DataFrame) -> DataFrame:
 
 def _latest_per_patient(entries: DataFrame) -> DataFrame:
     return top_rows(entries, ["patient_id"], [F.desc("requested_at"), F.desc("request_id")], 1)
-
-
-def _utc_day(timestamp: str) -> Column:
-    """The UTC date, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

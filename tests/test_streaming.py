@@ -71,17 +71,18 @@ def test_a_failure_between_two_outputs_is_made_good(spark, saved_model, tmp_path
     assert tuples(rejects.select("request_id", "body")) == [(2, "{")]
 
 
-def test_a_batch_is_compared_only_with_the_steps_that_overlap_it(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path))
-
+def test_a_batch_reads_only_its_own_buckets_even_after_a_restart(spark, tmp_path):
     def arrive(step, *keys):
         batch = table(spark, "score_requests", [request(key, body(), hour=key) for key in keys])
-        return [row.request_id for row in ledger.first_arrivals(batch, batch, step).orderBy("request_id").collect()]
+        with Ledger(str(tmp_path)).first_arrivals(batch, step) as new:
+            return sorted(row.request_id for row in new.collect())
 
-    assert [arrive(0, 1, 2), arrive(1, 5, 7), arrive(2, 2, 6, 7)] == [[1, 2], [5, 7], [6]]
-    for part in (tmp_path / "step-00000000").glob("part-*"):
+    assert [arrive(0, 1, 2), arrive(1, 30, 50)] == [[1, 2], [30, 50]]
+    assert arrive(2, 2, 50, 75) == arrive(2, 2, 50, 75) == [75]
+    _, *between, _ = sorted(tmp_path.glob("bucket=*"))
+    for part in (part for bucket in between for part in bucket.glob("part-*")):
         part.write_text("Made unreadable for the test.")
-    assert arrive(3, 6, 7, 8) == [8]
+    assert len(between) == 2 and arrive(3, 1, 75, 76) == [76]
 
 
 def test_an_upsert_table_is_right_across_snapshots_and_replays(spark, tmp_path):
