@@ -1,26 +1,36 @@
 """Bring delivered CSV lines into typed tables."""
 
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.operators.cleaning import missing_as_null
 from rarecast.operators.ordering import top_rows
+from rarecast.runtime import cached
 from rarecast.schema import ATTRIBUTES, KEY
-from rarecast.sources import deliveries
+from rarecast.sources import deliveries, headed_csv
 from rarecast.sources.sinks import write_table, write_tables
 from rarecast.sources.versioned import SteppedTable
 
+# Reads the CSV files at a path as parsed lines: by their headers, or by the fixed layout of the deliveries.
+Parser = Callable[[SparkSession, str], DataFrame]
+BY_HEADER, AS_DELIVERIES = headed_csv.parse_files, deliveries.parse_files
+
+logger = logging.getLogger(__name__)
+
 
-def load_deliveries(lines: DataFrame, output: str) -> DataFrame:
-    """Write the typed ``records`` and a ``quarantine`` of malformed lines. Returns the records."""
-    parsed = deliveries.parse(lines)
-    written = write_tables(output, records=deliveries.records(parsed), quarantine=deliveries.malformed(parsed))
-    return written["records"]
+def load_files(spark: SparkSession, source: str, output: str, parser: Parser = BY_HEADER) -> DataFrame:
+    """``load_lines`` for the CSV files at ``source``."""
+    return load_lines(parser(spark, source), output)
 
 
-def store_records(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the ``records`` of the CSV files in ``source``, for a job that reads them often. Returns them."""
-    return write_table(deliveries.read_records(spark, source), f"{output}/records")
+def load_lines(parsed: DataFrame, output: str) -> DataFrame:
+    """Write the typed ``records`` and a ``quarantine`` of malformed lines, and report those. Returns the records."""
+    with _records_of(parsed, f"{output}/quarantine") as records:
+        return write_table(records, f"{output}/records")
 
 
 def merge_deliveries(patients: DataFrame, archive: DataFrame, output: str) -> DataFrame:
@@ -34,16 +44,26 @@ def merge_deliveries(patients: DataFrame, archive: DataFrame, output: str) -> Da
     if not store.steps():
         store.write(0, patients)
     current = store.steps()[-1]
-    parsed = deliveries.parse(archive)
-    write_table(deliveries.malformed(parsed), f"{output}/quarantine/version={current + 1}")
-    store.write(current + 1, _upserted(store.read([current]), deliveries.records(parsed)))
+    with _records_of(deliveries.parse(archive), f"{output}/quarantine/version={current + 1}") as records:
+        store.write(current + 1, upserted(store.read([current]), records))
     return store.read([current + 1])
 
 
-def _upserted(patients: DataFrame, records: DataFrame) -> DataFrame:
+def upserted(patients: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per id, from its last delivered record if it has any, with its ``merge_action``."""
     stored = missing_as_null(patients).select(KEY, F.struct(*ATTRIBUTES).alias("old"))
     delivered = top_rows(records, [KEY], [F.desc("line_id")], 1).select(KEY, F.struct(*ATTRIBUTES).alias("new"))
     old, new = F.col("old"), F.col("new")
     action = F.when(new.isNull(), "kept").when(old.isNull(), "inserted").otherwise("updated")
     merged = stored.join(delivered, KEY, "full").withColumns({"merge_action": action, "row": F.coalesce(new, old)})
     return merged.select(KEY, "merge_action", "row.*")
+
+
+@contextmanager
+def _records_of(parsed: DataFrame, quarantine: str) -> Iterator[DataFrame]:
+    """Parse once, set the malformed lines aside, and hold the records ready until the ``with`` statement ends."""
+    kept_text = F.when(F.col("kind") == deliveries.MALFORMED, F.col("line"))
+    with cached(parsed.withColumn("line", kept_text)) as lines:
+        if n_malformed := write_table(deliveries.malformed(lines), quarantine).count():
+            logger.warning("%d malformed lines were set aside in %s", n_malformed, quarantine)
+        yield deliveries.records(lines)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import as_rows
-from rarecast.jobs.ingest import store_records
+from rarecast.jobs.ingest import BY_HEADER, Parser, load_files
 from rarecast.operators import distributions, profiling
 from rarecast.operators.cleaning import drop_missing, keep_labelled
 from rarecast.operators.stacking import tagged_union, union_all
@@ -27,12 +27,12 @@ def attribute_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def profile_study(spark: SparkSession, source: str, output: str) -> DataFrame:
+def profile_study(spark: SparkSession, source: str, output: str, parser: Parser = BY_HEADER) -> DataFrame:
     """Profile all records of the CSV files in ``source`` and the complete ones, and return that ``profile``.
 
-    Also writes the typed ``records`` and, for the complete ones, the tables behind the study's charts.
+    Also writes ``records``, ``quarantine`` and, for the complete records, the tables behind the study's charts.
     """
-    records = store_records(spark, source, output)
+    records = load_files(spark, source, output, parser)
     complete = drop_missing(records, ATTRIBUTES)
     of_all, of_complete, boxes, densities = concurrently(
         spark,

@@ -25,14 +25,23 @@ def score_table(model: BoostedModel, people: DataFrame, output: str) -> DataFram
     return write_table(model.predict(people).withColumn("risk_level", risk_level(F.col("risk"))), f"{output}/scored")
 
 
-def refresh_dashboard(model: BoostedModel, people: DataFrame, output: str) -> DataFrame:
-    """Score everyone, write ``top_risks`` and ``risk_histogram``, and return the former.
+def score_with_own_mean(model: BoostedModel, people: DataFrame) -> DataFrame:
+    """Score a table for its own sake: a missing BMI counts as the table's mean, which is added as ``scored_bmi``."""
+    stored = missing_as_null(people).withColumn("stored_bmi", F.col(FILLED_INPUT))
+    scored = model.score(fill_missing(stored, FILLED_INPUT, column_mean(people, FILLED_INPUT)))
+    return scored.withColumns({"scored_bmi": F.col(FILLED_INPUT), FILLED_INPUT: F.col("stored_bmi")}).drop("stored_bmi")
+
+
+def risk_histogram(model: BoostedModel, people: DataFrame) -> DataFrame:
+    """Everyone's risk in ten bins of equal width, as the dashboard shows it."""
+    return histogram(checkpoint(score_with_own_mean(model, people).select("risk")), "risk")
 
-    The dashboard describes one table, so a missing BMI takes that table's mean and not the model's.
-    """
-    filled = fill_missing(people, FILLED_INPUT, column_mean(people, FILLED_INPUT))
-    level = risk_level(F.col("risk")).alias("risk_level")
-    scored = checkpoint(model.score(missing_as_null(filled)).select(KEY, *MEASURES, "risk", level, "prediction", LABEL))
+
+def refresh_dashboard(model: BoostedModel, people: DataFrame, output: str) -> DataFrame:
+    """Score everyone once, write ``top_risks`` and ``risk_histogram``, and return the former."""
+    shown = {FILLED_INPUT: F.col("scored_bmi"), "risk_level": risk_level(F.col("risk"))}
+    rated = score_with_own_mean(model, people).withColumns(shown)
+    scored = checkpoint(rated.select(KEY, *MEASURES, "risk", "risk_level", "prediction", LABEL))
     top_risks = first_rows(scored, highest_risk_first(KEY), TOP_RISKS, "risk_rank")
     return write_tables(output, top_risks=top_risks, risk_histogram=histogram(scored, "risk"))["top_risks"]
 

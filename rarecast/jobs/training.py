@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import named
 from rarecast.jobs import exports
-from rarecast.jobs.ingest import store_records
+from rarecast.jobs.ingest import BY_HEADER, Parser, load_files
 from rarecast.jobs.profiling import attribute_profile
 from rarecast.models import boosting
 from rarecast.operators import metrics
 from rarecast.operators.curves import roc_auc
 from rarecast.operators.splitting import TEST, TRAIN, random_split, stratified_folds, subset
 from rarecast.runtime import checkpoint, concurrently, small_table
-from rarecast.schema import ATTRIBUTES, KEY, LABEL
+from rarecast.schema import ATTRIBUTES, INPUTS, KEY, LABEL
 from rarecast.sources.sinks import write_table
 
 
@@ -28,11 +28,14 @@ def train(records: DataFrame, output: str, **recipe: int) -> DataFrame:
     """Train on about 80% of the ids and test on the rest. Returns the used records with subset and scores.
 
     The split comes first, so neither the preprocessing nor resampled copies carry test rows into training.
+    Records without an id count as one patient if their inputs are equal.
+
     Writes ``model``, ``metrics``, ``importances``, ``predictions`` and ``outcomes``. ``recipe`` overrides the
     defaults of ``boosting.fit``. ``records`` is read several times, so it should be stored or cached.
     """
     spark = records.sparkSession
-    used = random_split(boosting.trainable(records.select(KEY, *ATTRIBUTES)), KEY)
+    patient = F.coalesce(KEY, F.xxhash64(*INPUTS)).alias("patient")
+    used = random_split(boosting.trainable(records.select(KEY, *ATTRIBUTES, patient)), "patient").drop("patient")
     model = boosting.fit(subset(used, TRAIN), key=None, **recipe)
     scored = checkpoint(model.predict(used))
     tested = scored.where(F.col("subset") == TEST)
@@ -46,12 +49,14 @@ def train(records: DataFrame, output: str, **recipe: int) -> DataFrame:
     return scored
 
 
-def train_from_files(spark: SparkSession, source: str, output: str, **recipe: int) -> DataFrame:
-    """Type the CSV deliveries in ``source`` once, as the table ``records``, and ``train`` on them."""
-    return train(store_records(spark, source, output), output, **recipe)
+def train_from_files(
+    spark: SparkSession, source: str, output: str, parser: Parser = BY_HEADER, **recipe: int
+) -> DataFrame:
+    """Load the CSV files in ``source`` once, into ``records`` and a ``quarantine``, and ``train`` on them."""
+    return train(load_files(spark, source, output, parser), output, **recipe)
 
 
-def run_all(spark: SparkSession, source: str, output: str, **recipe: int) -> DataFrame:
+def run_all(spark: SparkSession, source: str, output: str, parser: Parser = BY_HEADER, **recipe: int) -> DataFrame:
     """Profile the CSV deliveries in ``source``, train on them and rank the inputs. Returns the ranking.
 
     A failed stage fails the run. The ``status`` table says ``complete`` only once every output is from this
@@ -62,7 +67,7 @@ def run_all(spark: SparkSession, source: str, output: str, **recipe: int) -> Dat
         write_table(small_table(spark, [(status, source)], "status string, source string"), f"{output}/status")
 
     report_status("incomplete")
-    records = store_records(spark, source, output)
+    records = load_files(spark, source, output, parser)
     write_table(attribute_profile(records), f"{output}/profile")
     used = train(records, output, **recipe)
     ranking = exports.rank_importances(spark, output)

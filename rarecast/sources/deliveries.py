@@ -5,7 +5,7 @@ Spark's CSV parser with a declared schema. ``spark.read.csv`` would drop blank l
 in the quarantine. This way files, the archive and streams also share one parser.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.functions.values import parse_number
@@ -23,40 +23,36 @@ HEADER, RECORD, MALFORMED = "header", "record", "malformed"
 
 _ID_TEXT = r"^[0-9]{1,18}\z"
 
-# Keeps Spark from reading a restored delivery's name as a number, a date or null.
-_FOLDER_PREFIX = "file-"
 
+def scanned_file_name() -> Column:
+    """``file_name`` in a scan of files, without the URL encoding in which Spark gives it."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``line`` of the CSV files at ``path``, which may come from ``restore_files``."""
+
+def read_lines(spark: SparkSession, path: str, named: bool = False) -> DataFrame:
+    """``file_name`` and ``line`` of the CSV files at ``path``. If ``named``, each line's first field is that name."""
     # Lines end in LF or CR LF. A CR anywhere else is part of a field.
-    text = spark.read.text(path, lineSep="\n")
-    value = F.col("value")
+    text, value = spark.read.text(path, lineSep="\n"), F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    if "delivery" in text.columns:
-        file_name = F.url_decode(F.substr("delivery", F.lit(len(_FOLDER_PREFIX) + 1)))
-    else:
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), line.alias("line"))
+    if not named:
+        return text.select(scanned_file_name(), line.alias("line"))
+    name = F.substring_index(value, ",", 1)
+    return text.select(F.url_decode(name).alias("file_name"), F.substr(line, F.length(name) + 2).alias("line"))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The typed records of the CSV files at ``path``."""
-    return records(parse(spread(read_lines(spark, path))))
+def parse_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the deliveries at ``path``, each with its ``kind`` and its typed fields."""
+    return parse(spread(read_lines(spark, path)))
 
 
-def restore_files(archive: DataFrame, path: str, keep_names: bool = False) -> str:
+def restore_files(archive: DataFrame, path: str, named: bool = False) -> str:
     """Write archived lines back out as CSV files, headers included, in the new folder ``path``. Returns it.
 
-    Each task writes its lines as they come, without a shuffle. With ``keep_names``, every delivery gets a folder
-    of its own instead, which several tasks share if the delivery is very large.
+    Each task writes its lines as they come, without a shuffle. If ``named``, every line is led by one more field,
+    the URL-encoded name of its delivery, so that no name ever becomes part of a path.
     """
-    if keep_names:
-        lines = archive.withColumn("delivery", F.concat(F.lit(_FOLDER_PREFIX), F.url_encode("file_name")))
-        ordered = lines.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_id")
-        ordered.select("delivery", "line").write.partitionBy("delivery").text(path, lineSep="\r\n")
-    else:
-        archive.select("line").write.text(path, lineSep="\r\n")
+    line = F.concat_ws(",", F.url_encode("file_name"), "line") if named else F.col("line")
+    archive.select(line).write.text(path, lineSep="\r\n")
     return path
 
 

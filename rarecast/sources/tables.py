@@ -1,11 +1,13 @@
 """The six standard tables of a data folder, and the scoring input with its CSV fallback."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarecast.operators.cleaning import conform
 from rarecast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, KEY, LABEL
-from rarecast.sources import deliveries, files
+from rarecast.sources import files
 
 PATIENT_SCHEMA = ", ".join([f"{KEY} bigint", *[f"{field.name} {field.dtype}" for field in ATTRIBUTE_FIELDS]])
 
@@ -37,14 +39,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_people(spark: SparkSession, parquet_path: str, csv_path: str | None = None) -> DataFrame:
-    """People to score, from Parquet or else from CSV deliveries, with one schema either way.
+def read_people(spark: SparkSession, parquet_path: str, from_csv: Callable[[], DataFrame] | None = None) -> DataFrame:
+    """People to score, from Parquet or else as ``from_csv`` loads them, with one schema either way.
 
     Only an absent Parquet path falls back. An unreadable one is an error, so that stale CSV data never hides
-    a broken table. The label may be absent, and ``source`` tells which format was read.
+    a broken table. The id and the label may be absent, and ``source`` tells which format was read.
     """
-    if csv_path is None or files.exists(spark, parquet_path):
+    if from_csv is None or files.exists(spark, parquet_path):
         source, people = "parquet", conform(spark.read.parquet(parquet_path), ATTRIBUTE_FIELDS, [LABEL])
     else:
-        source, people = "csv", deliveries.read_records(spark, csv_path)
-    return people.select(F.lit(source).alias("source"), F.col(KEY).cast("bigint"), *ATTRIBUTES)
+        source, people = "csv", from_csv()
+    key = F.col(KEY) if KEY in map(str.lower, people.columns) else F.lit(None)
+    return people.select(F.lit(source).alias("source"), key.cast("bigint").alias(KEY), *ATTRIBUTES)
