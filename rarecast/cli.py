@@ -3,15 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rarecast.jobs import ingest, profiling, scoring, service, study, training
+from rarecast.jobs import ingest, profiling, scoring, service, study, training, upkeep
 from rarecast.models import shapley
 from rarecast.models.boosted import BoostedModel
 from rarecast.plans.catalogue import QUERIES
 from rarecast.schema import KEY
-from rarecast.sources import deliveries
 from rarecast.sources.sinks import write_table
 from rarecast.sources.tables import read_people
 from rarecast.streaming import ingest as live_ingest
@@ -25,9 +25,13 @@ LIVE_TABLES = {
     "latest-risks": live_service.latest_risks,
 }
 
+LAYOUTS = {"header": ingest.BY_HEADER, "delivery": ingest.AS_DELIVERIES}
+
 ARGUMENTS = {
-    "csv": {"help": "a CSV delivery, or a folder of them"},
+    "csv": {"help": "a CSV file, or a folder of them"},
+    "layout": {"help": "read columns by each file's header, or as the twelve of a delivery", "choices": LAYOUTS},
     "people": {"help": "a Parquet table of people"},
+    "patients": {"help": "a Parquet table of labelled patients"},
     "lines": {"help": "a Parquet archive of delivered lines"},
     "log": {"help": "a Parquet log of scoring requests"},
     "model": {"help": "a model table, such as the one that 'run' writes"},
@@ -39,14 +43,14 @@ ARGUMENTS = {
 }
 
 
-def run(spark: SparkSession, csv: str, output: str) -> DataFrame:
+def run(spark: SparkSession, csv: str, output: str, layout: str = "header") -> DataFrame:
     """Profile CSV deliveries, train and save the boosted trees, and rank their inputs."""
-    return training.run_all(spark, csv, output)
+    return training.run_all(spark, csv, output, LAYOUTS[layout])
 
 
-def load(spark: SparkSession, csv: str, output: str) -> DataFrame:
-    """Load CSV deliveries into a typed table and a quarantine."""
-    return ingest.load_deliveries(deliveries.read_lines(spark, csv), output)
+def load(spark: SparkSession, csv: str, output: str, layout: str = "header") -> DataFrame:
+    """Load CSV files into a typed table and a quarantine."""
+    return ingest.load_files(spark, csv, output, LAYOUTS[layout])
 
 
 def merge(spark: SparkSession, people: str, lines: str, output: str) -> DataFrame:
@@ -54,9 +58,9 @@ def merge(spark: SparkSession, people: str, lines: str, output: str) -> DataFram
     return ingest.merge_deliveries(read_people(spark, people), spark.read.parquet(lines), output)
 
 
-def profile(spark: SparkSession, csv: str, output: str) -> DataFrame:
+def profile(spark: SparkSession, csv: str, output: str, layout: str = "header") -> DataFrame:
     """Describe CSV deliveries and write the tables behind the study's charts."""
-    return profiling.profile_study(spark, csv, output)
+    return profiling.profile_study(spark, csv, output, LAYOUTS[layout])
 
 
 def compare(spark: SparkSession, people: str, output: str) -> DataFrame:
@@ -64,14 +68,24 @@ def compare(spark: SparkSession, people: str, output: str) -> DataFrame:
     return study.compare_families(read_people(spark, people), output)
 
 
+def winners(spark: SparkSession, people: str, output: str) -> DataFrame:
+    """Tune five classifier families, refit each winner on all patients, and save them for 'score'."""
+    study.keep_winners(read_people(spark, people), output)
+    return spark.read.parquet(f"{output}/settings")
+
+
 def score(spark: SparkSession, model: str, people: str, output: str, csv: str | None = None) -> DataFrame:
-    """Score a table of people, or the CSV files if the table is absent."""
-    return scoring.score_table(BoostedModel.load(spark, model), read_people(spark, people, csv), output)
+    """Score a table of people, or the CSV files if it is absent, with boosted trees or a study's winners."""
+    rows = _people_or_csv(spark, people, csv, output)
+    if study.holds_winners(spark, model):
+        return write_table(study.score_with_winners(model, rows), f"{output}/scored")
+    return scoring.score_table(BoostedModel.load(spark, model), rows, output)
 
 
 def dashboard(spark: SparkSession, model: str, people: str, output: str, csv: str | None = None) -> DataFrame:
     """Write the list of highest risks and the risk histogram."""
-    return scoring.refresh_dashboard(BoostedModel.load(spark, model), read_people(spark, people, csv), output)
+    rows = _people_or_csv(spark, people, csv, output)
+    return scoring.refresh_dashboard(BoostedModel.load(spark, model), rows, output)
 
 
 def explain(spark: SparkSession, model: str, people: str, output: str) -> DataFrame:
@@ -85,6 +99,23 @@ def answer(spark: SparkSession, model: str, log: str, output: str) -> DataFrame:
     return service.answer_requests(BoostedModel.load(spark, model), spark.read.parquet(log), output)
 
 
+def drift(spark: SparkSession, log: str, patients: str, output: str) -> DataFrame:
+    """Write how far each day's requests depart from the patients, input by input."""
+    return write_table(upkeep.input_drift(spark.read.parquet(log), read_people(spark, patients)), f"{output}/drift")
+
+
+def calibrate(spark: SparkSession, model: str, patients: str, people: str, output: str) -> DataFrame:
+    """Learn from the patients what a model's risks mean, and write the calibrated risks of other people."""
+    tables = read_people(spark, patients), read_people(spark, people)
+    return write_table(upkeep.calibrate(BoostedModel.load(spark, model), *tables, output), f"{output}/calibrated")
+
+
+def retrain(spark: SparkSession, model: str, patients: str, people: str, output: str) -> DataFrame:
+    """Retrain on the patients, and publish the model in OUTPUT/models if it ranks other people better."""
+    tables = read_people(spark, patients), read_people(spark, people), spark.read.parquet(model)
+    return upkeep.retrain_and_promote(*tables, output)
+
+
 def follow_requests(
     spark: SparkSession, table: str, model: str, log: str, output: str, every: str | None = None
 ) -> DataFrame:
@@ -99,21 +130,30 @@ def follow_deliveries(spark: SparkSession, lines: str, output: str, every: str |
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> DataFrame:
-    """Run a ready-made query, and store its result if an output folder is given."""
-    result = QUERIES[name](spark, tables)
+    """Run a ready-made query. An output folder receives its result, and its models and reports."""
+    has_outputs = "output" in inspect.signature(QUERIES[name]).parameters
+    result = QUERIES[name](spark, tables, output) if has_outputs else QUERIES[name](spark, tables)
     return write_table(result, f"{output}/{name}") if output else result
 
 
+def _people_or_csv(spark: SparkSession, people: str, csv: str | None, output: str) -> DataFrame:
+    return read_people(spark, people, partial(ingest.load_files, spark, csv, f"{output}/loaded") if csv else None)
+
+
 COMMANDS = (
     run,
     load,
     merge,
     profile,
     compare,
+    winners,
     score,
     dashboard,
     explain,
     answer,
+    drift,
+    calibrate,
+    retrain,
     follow_requests,
     follow_deliveries,
     query,
@@ -130,7 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
         subcommand.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             prefix = "" if parameter.default is parameter.empty else "--"
-            subcommand.add_argument(prefix + parameter.name, **ARGUMENTS[parameter.name])
+            subcommand.add_argument(prefix + parameter.name, default=argparse.SUPPRESS, **ARGUMENTS[parameter.name])
 
     listing = subcommands.choices["query"]
     listing.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -1,6 +1,7 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the six standard tables as ``<name>.parquet``. A query that runs a job lets it write to a
-new folder under ``spark.checkpoint.dir``. Where SQL can state a query's result, the ``*_sql`` module beside
-it does so in DuckDB's dialect, and the tests compare the two.
+``data_dir`` holds the six standard tables as ``<name>.parquet``. A query that runs a job also takes the
+``output`` folder for its models and reports, and otherwise logs which new folder under ``spark.checkpoint.dir`` it
+uses. Where SQL can state a query's result, the ``*_sql`` module beside it does so in DuckDB's dialect, and the tests
+compare the two.
 """

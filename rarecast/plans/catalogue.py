@@ -16,6 +16,7 @@ from rarecast.plans import (
     streams,
     training,
     tuning,
+    upkeep,
 )
 
 # In the order of the work.
@@ -31,6 +32,7 @@ TOPICS = (
     scoring,
     explanation,
     streams,
+    upkeep,
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -6,7 +6,7 @@ from rarecast.jobs import exports
 from rarecast.operators import curves, distributions, ensembles, metrics
 from rarecast.operators.cleaning import keep_in_domain
 from rarecast.plans.inputs import scored_cases
-from rarecast.runtime import new_folder
+from rarecast.runtime import output_folder
 from rarecast.schema import GENDER, LABEL
 
 BY_MODEL = ["algorithm"]
@@ -71,6 +71,6 @@ def soft_vote_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return ensembles.soft_vote(scored_cases(spark, data_dir), "case_id", "algorithm", "risk")
 
 
-def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scored rows as analysts get them: exported to CSV and read back."""
-    return exports.export_predictions(scored_cases(spark, data_dir), new_folder(spark, "export"), lead=BY_MODEL)
+    return exports.export_predictions(scored_cases(spark, data_dir), output_folder(spark, output, "export"), BY_MODEL)

@@ -97,8 +97,8 @@ rates AS (
 SELECT *, max(recall) OVER (PARTITION BY algorithm) - recall AS recall_gap FROM rates
 """
 
-SCORE_BINS = f"""
-WITH {CASES},
+# Goes on from a table ``cases`` with ``algorithm`` and ``score``.
+BINNED_CASES = """
 ranges AS (
     SELECT algorithm, if(min(score) < max(score), 0, if(min(score) = 0, 0.001, abs(min(score)) * 0.001)) AS margin,
            min(score) - margin AS low, max(score) + margin AS high
@@ -114,6 +114,8 @@ SELECT algorithm, i::INTEGER AS bin_no,
 FROM ranges, range(10) AS bins(i)
 """
 
+SCORE_BINS = f"WITH {CASES}, {BINNED_CASES}"
+
 BAND_OUTCOMES = f"""
 WITH {CASES}
 SELECT algorithm, {level('score')} AS risk_level, count(*) AS n_rows,

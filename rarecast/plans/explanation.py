@@ -7,14 +7,14 @@ from rarecast.models import shapley, surrogate
 from rarecast.models.boosted import newest
 from rarecast.operators.cleaning import keep_in_domain
 from rarecast.plans import inputs
-from rarecast.runtime import new_folder, spread
+from rarecast.runtime import output_folder, spread
 from rarecast.schema import GENDER, KEY
 from rarecast.sources.tables import read_table
 
 
-def importance_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_report_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The inputs ranked by their importance in the current model, by way of the importance file."""
-    output = new_folder(spark, "importance")
+    output = output_folder(spark, output, "importance")
     exports.export_importances(newest(read_table(spark, data_dir, "saved_models")), output)
     return exports.rank_importances(spark, output)
 

@@ -1,20 +1,22 @@
 """Queries that load and audit CSV deliveries."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.jobs import ingest
 from rarecast.operators import validation
 from rarecast.plans import inputs
-from rarecast.runtime import new_folder
+from rarecast.runtime import output_folder, spread
 from rarecast.schema import ATTRIBUTE_FIELDS
 from rarecast.sources import deliveries
 from rarecast.sources.tables import read_people, table_path
 
 
-def load_patient_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_patient_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered files into a typed table, with malformed lines set aside."""
-    lines = deliveries.read_lines(spark, inputs.delivery_files(spark, data_dir, keep_names=True))
-    return ingest.load_deliveries(lines, new_folder(spark, "loaded"))
+    lines = deliveries.read_lines(spark, inputs.delivery_files(spark, data_dir, named=True), named=True)
+    return ingest.load_lines(deliveries.parse(spread(lines)), output_folder(spark, output, "loading"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +29,18 @@ def csv_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cast_failures(_field_texts(spark, data_dir), ATTRIBUTE_FIELDS)
 
 
-def load_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_with_fallback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scoring input as loaded when its Parquet table exists, and as loaded from CSV when it does not."""
-    csv_path = inputs.delivery_files(spark, data_dir)
-    preferred = read_people(spark, table_path(data_dir, "screenings"), csv_path)
-    return preferred.unionByName(read_people(spark, new_folder(spark, "never-written"), csv_path))
+    csv_path, output = inputs.delivery_files(spark, data_dir), output_folder(spark, output, "loading")
+    from_csv = partial(ingest.load_files, spark, csv_path, output, ingest.AS_DELIVERIES)
+    preferred = read_people(spark, table_path(data_dir, "screenings"), from_csv)
+    return preferred.unionByName(read_people(spark, f"{csv_path}.parquet", from_csv))
 
 
-def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The patient table with the deliveries upserted: one current row per patient."""
     patients, lines = inputs.patients(spark, data_dir), inputs.delivered_lines(spark, data_dir)
-    return ingest.merge_deliveries(patients, lines, new_folder(spark, "merged"))
+    return ingest.merge_deliveries(patients, lines, output_folder(spark, output, "merge"))
 
 
 def _field_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,10 +39,10 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "patient_csv"))
 
 
-def delivery_files(spark: SparkSession, data_dir: str, keep_names: bool = False) -> str:
+def delivery_files(spark: SparkSession, data_dir: str, named: bool = False) -> str:
     """A new folder that holds the archived deliveries as CSV files."""
     archive = read_table(spark, data_dir, "patient_csv")
-    return deliveries.restore_files(archive, new_folder(spark, "deliveries"), keep_names)
+    return deliveries.restore_files(archive, new_folder(spark, "deliveries"), named)
 
 
 def request_log(spark: SparkSession, data_dir: str) -> DataFrame:

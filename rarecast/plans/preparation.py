@@ -11,7 +11,7 @@ from rarecast.operators.encoding import FeatureEncoder
 from rarecast.operators.profiling import describe_numeric
 from rarecast.operators.stacking import tagged_union
 from rarecast.plans import inputs
-from rarecast.runtime import new_folder
+from rarecast.runtime import output_folder
 from rarecast.schema import FILLED_INPUT, INPUT_FIELDS, INPUTS, KEY, TEXT_INPUTS
 
 
@@ -51,13 +51,14 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoder.index(inputs.screenings(spark, data_dir).select(KEY, *TEXT_INPUTS)).drop(*TEXT_INPUTS)
 
 
-def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each screening's sparse feature vector: text indicators, then the numeric inputs as they are."""
     patients, screenings = inputs.patients(spark, data_dir), inputs.screenings(spark, data_dir)
-    return features.assemble(patients, screenings, new_folder(spark, "features"))
+    return features.assemble(patients, screenings, output_folder(spark, output, "features"))
 
 
-def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def standard_scaled_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each screening's sparse feature vector after the whole preprocessing of the boosted trees."""
     patients, screenings = inputs.patients(spark, data_dir), inputs.screenings(spark, data_dir)
-    return features.standardise(patients, screenings, new_folder(spark, "features")).select(KEY, "slot", "slot_value")
+    slots = features.standardise(patients, screenings, output_folder(spark, output, "features"))
+    return slots.select(KEY, "slot", "slot_value")

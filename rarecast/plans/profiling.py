@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rarecast.jobs.ingest import AS_DELIVERIES
 from rarecast.jobs.profiling import profile_study
 from rarecast.operators import distributions, profiling
 from rarecast.operators.cleaning import keep_labelled
 from rarecast.plans import inputs
-from rarecast.runtime import new_folder
+from rarecast.runtime import output_folder
 from rarecast.schema import ATTRIBUTES, DISCRETE_ATTRIBUTES, KEY, LABEL, MEASURES, NUMERIC_ATTRIBUTES, TEXT_INPUTS
 
 
-def study_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def study_profile_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the delivered records before and after dropping incomplete ones, and write the chart tables."""
-    return profile_study(spark, inputs.delivery_files(spark, data_dir), new_folder(spark, "profile"))
+    source = inputs.delivery_files(spark, data_dir)
+    return profile_study(spark, source, output_folder(spark, output, "profile"), AS_DELIVERIES)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:

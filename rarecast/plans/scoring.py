@@ -1,25 +1,34 @@
 """Queries that apply the saved model to screenings and to logged requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rarecast.jobs import scoring, service
+from rarecast.jobs import ingest, scoring, service
 from rarecast.models.boosted import BoostedModel
 from rarecast.plans import inputs
-from rarecast.runtime import new_folder
+from rarecast.runtime import output_folder
 from rarecast.sources.tables import read_people, table_path
 
 
-def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every screening scored with the current model, as written to the scored table."""
     model, people = inputs.current_model(spark, data_dir), inputs.screenings(spark, data_dir)
-    scored = scoring.score_table(model, people, new_folder(spark, "scoring"))
+    scored = scoring.score_table(model, people, output_folder(spark, output, "scoring"))
     return scored.select("id", "bmi", "margin", "risk", "prediction", "risk_level")
 
 
-def risk_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_dashboard_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The 30 screenings at highest risk. Without the Parquet table, ``screenings.csv`` is read."""
-    people = read_people(spark, table_path(data_dir, "screenings"), f"{data_dir}/screenings.csv")
-    return scoring.refresh_dashboard(inputs.current_model(spark, data_dir), people, new_folder(spark, "dashboard"))
+    output = output_folder(spark, output, "dashboard")
+    from_csv = partial(ingest.load_files, spark, f"{data_dir}/screenings.csv", output)
+    people = read_people(spark, table_path(data_dir, "screenings"), from_csv)
+    return scoring.refresh_dashboard(inputs.current_model(spark, data_dir), people, output)
+
+
+def screening_risk_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The screenings' risks in ten bins of equal width."""
+    return scoring.risk_histogram(inputs.current_model(spark, data_dir), inputs.screenings(spark, data_dir))
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +36,9 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.preview(inputs.screenings(spark, data_dir))
 
 
-def validate_screenings(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_screenings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each screening after the service's defaults, with the inputs that break its rules."""
-    return scoring.separate_rejects(inputs.screenings(spark, data_dir), new_folder(spark, "validation"))
+    return scoring.separate_rejects(inputs.screenings(spark, data_dir), output_folder(spark, output, "validation"))
 
 
 def rescore_after_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +47,10 @@ def rescore_after_model_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.band_migration(models[-1], models[0], inputs.screenings(spark, data_dir))
 
 
-def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every logged request, scored with its inputs echoed, or rejected."""
     model, log = inputs.current_model(spark, data_dir), inputs.request_log(spark, data_dir)
-    return service.answer_requests(model, log, new_folder(spark, "service"))
+    return service.answer_requests(model, log, output_folder(spark, output, "service"))
 
 
 def request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the scoring queries return, as DuckDB SQL."""
 
-from rarecast.plans.evaluation_sql import CELL_COUNTS, PRECISION_AND_RECALL
+from rarecast.plans.evaluation_sql import BINNED_CASES, CELL_COUNTS, PRECISION_AND_RECALL
 from rarecast.plans.inputs_sql import (
     ANSWERS,
     CLEAN_ATTRIBUTES,
@@ -43,6 +43,13 @@ SELECT (row_number() OVER (ORDER BY round(risk, 9) DESC NULLS LAST, id))::INTEGE
 FROM {scored('filled')} QUALIFY risk_rank <= 30
 """
 
+RISK_BINS = f"""
+SELECT * EXCLUDE (algorithm) FROM (
+    WITH {CURRENT_MODEL}, {_CLEAN}, filled AS {_filled_with('SELECT avg(bmi) FROM clean')},
+    cases AS MATERIALIZED (SELECT 'current' AS algorithm, risk AS score FROM {scored('filled')}), {BINNED_CASES}
+)
+"""
+
 FIRST_SCREENINGS = f"""
 WITH {_CLEAN}
 SELECT (row_number() OVER (ORDER BY id))::INTEGER AS row_no, id, age, avg_glucose_level, bmi, stroke

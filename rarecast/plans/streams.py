@@ -5,38 +5,38 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.plans.inputs import current_model
-from rarecast.runtime import new_folder
+from rarecast.runtime import output_folder
 from rarecast.sources.tables import table_path
 from rarecast.streaming import ingest, service
 from rarecast.streaming.batches import read_stream
 
 
-def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_deliveries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The load report per delivered file."""
     lines = read_stream(spark, table_path(data_dir, "patient_csv"), "patient_csv")
-    return ingest.ingest_deliveries(lines, new_folder(spark, "ingest_deliveries"))
+    return ingest.ingest_deliveries(lines, output_folder(spark, output, "ingest_deliveries"))
 
 
-def stream_score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One response per valid request."""
-    return _serve(service.answer_requests, spark, data_dir)
+    return _serve(service.answer_requests, spark, data_dir, output)
 
 
-def stream_daily_risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_risk_bands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Scored requests per caller, day and risk band."""
-    return _serve(service.daily_risk_bands, spark, data_dir)
+    return _serve(service.daily_risk_bands, spark, data_dir, output)
 
 
-def stream_top_risk_per_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_risk_per_caller(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each caller's 30 highest risks."""
-    return _serve(service.top_risks_per_caller, spark, data_dir)
+    return _serve(service.top_risks_per_caller, spark, data_dir, output)
 
 
-def stream_latest_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_risk_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each patient's most recent risk."""
-    return _serve(service.latest_risks, spark, data_dir).drop("requested_at")
+    return _serve(service.latest_risks, spark, data_dir, output).drop("requested_at")
 
 
-def _serve(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+def _serve(job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     log = read_stream(spark, table_path(data_dir, "score_requests"), "score_requests")
-    return job(current_model(spark, data_dir), log, new_folder(spark, job.__name__))
+    return job(current_model(spark, data_dir), log, output_folder(spark, output, job.__name__))

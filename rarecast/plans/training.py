@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from rarecast.functions.risk import positive_score
 from rarecast.functions.shapes import named
 from rarecast.jobs import experiments, study, training
+from rarecast.jobs.ingest import AS_DELIVERIES
 from rarecast.models import boosting, forest, knn, logistic, matrix, spark_ml, svm, tree
 from rarecast.models.boosted import BoostedModel, side_by_side
-from rarecast.operators.cleaning import keep_in_domain, missing_as_null, recode
+from rarecast.operators.cleaning import missing_as_null, recode
 from rarecast.operators.neighbours import nearest_neighbours
 from rarecast.plans import inputs
-from rarecast.runtime import new_folder, spread
+from rarecast.runtime import output_folder, spread
 from rarecast.schema import GENDER, INPUT_FIELDS, INPUTS, KEY, LABEL
 from rarecast.sources.sinks import write_table
 
@@ -20,15 +21,17 @@ from rarecast.sources.sinks import write_table
 APPROXIMATE_REACH = 0.5
 
 
-def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train, test, save and export the boosted trees from CSV deliveries. One scored row per used record."""
-    scored = training.train_from_files(spark, inputs.delivery_files(spark, data_dir), new_folder(spark, "training"))
+    source = inputs.delivery_files(spark, data_dir)
+    scored = training.train_from_files(spark, source, output_folder(spark, output, "training"), AS_DELIVERIES)
     return scored.select(KEY, "age", LABEL, "subset", "risk", "prediction")
 
 
-def full_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_run_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Profile the deliveries, train and save the model, and rank its inputs."""
-    return training.run_all(spark, inputs.delivery_files(spark, data_dir), new_folder(spark, "run"))
+    source = inputs.delivery_files(spark, data_dir)
+    return training.run_all(spark, source, output_folder(spark, output, "run"), AS_DELIVERIES)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +40,19 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(boosting.scorable(inputs.screenings(spark, data_dir))).select(KEY, LABEL, "risk", "prediction")
 
 
-def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_and_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The screenings' risks under a fitted model, and under the same model loaded from storage."""
     fitted = boosting.fit(boosting.trainable(inputs.patients(spark, data_dir)), rebalance=False)
-    path = new_folder(spark, "model")
+    path = output_folder(spark, output, "training") + "/model"
     fitted.save(spark, path)
     people = boosting.scorable(inputs.screenings(spark, data_dir))
     both = side_by_side(people, risk_before=fitted, risk_after=BoostedModel.load(spark, path))
     return both.select(KEY, "risk_before", "risk_after")
 
 
-def cross_validate_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each patient's risk under boosted trees that never saw their fold."""
-    scored = training.cross_validate(inputs.patients(spark, data_dir), new_folder(spark, "cross-validation"))
+    scored = training.cross_validate(inputs.patients(spark, data_dir), output_folder(spark, output, "cross-validation"))
     return scored.select(KEY, LABEL, "fold", "risk", "prediction")
 
 
@@ -58,29 +61,32 @@ def compare_split_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.compare_split_order(inputs.patients(spark, data_dir))
 
 
-def import_spark_ml_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def import_spark_ml_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The screenings' risks under fitted Spark ML stages, and under the model imported from their saved form."""
-    known_text = keep_in_domain(inputs.patients(spark, data_dir), [field for field in INPUT_FIELDS if field.is_text])
-    fitted = spark_ml.stages().fit(spread(missing_as_null(boosting.trainable(known_text))))
-    path = new_folder(spark, "spark-ml-model")
+    fitted = spark_ml.fit(spread(boosting.trainable(inputs.patients(spark, data_dir))))
+    path = output_folder(spark, output, "import") + "/stages"
     fitted.save(path)
-    scored = fitted.transform(missing_as_null(boosting.scorable(inputs.screenings(spark, data_dir))))
-    people = scored.select(KEY, *INPUTS, positive_score(vector_to_array(F.col("probability"))).alias("stages_risk"))
-    both = side_by_side(people, imported_risk=spark_ml.import_model(spark, path))
-    return both.select(KEY, "stages_risk", "imported_risk")
+    people = missing_as_null(boosting.scorable(inputs.screenings(spark, data_dir)))
+    both = fitted.transform(side_by_side(people, imported_risk=spark_ml.import_model(spark, path)))
+    return both.select(KEY, positive_score(vector_to_array(F.col("probability"))).alias("stages_risk"), "imported_risk")
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, data_dir: str, depth: int | None = forest.DEPTH) -> DataFrame:
     """The screenings' risks under a forest of 100 trees."""
     patients, screenings = inputs.study_examples(spark, data_dir)
-    return forest.fit(patients).predict(screenings).select(KEY, LABEL, "risk", "prediction")
+    return forest.fit(patients, depth=depth).predict(screenings).select(KEY, LABEL, "risk", "prediction")
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_depth_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's risk under the trees of an unlimited forest that never saw them, and under those that did."""
+    return forest.out_of_bag(_unscaled_examples(spark, data_dir)).withColumnRenamed("label", LABEL)
+
+
+def train_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The screenings' risks under a class-balanced logistic regression. Its coefficients are written out."""
     patients, screenings = inputs.study_examples(spark, data_dir)
     model = logistic.fit(patients)
-    write_table(model.terms(spark, INPUTS), new_folder(spark, "coefficients"))
+    write_table(model.terms(spark, INPUTS), output_folder(spark, output, "logistic") + "/coefficients")
     return model.predict(screenings).select(KEY, LABEL, "risk", "prediction")
 
 
@@ -92,8 +98,7 @@ def train_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tree of depth 4 as rules in the inputs' own units, with the patients that reach each node."""
-    coded = recode(matrix.trainable(inputs.patients(spark, data_dir)), INPUT_FIELDS)
-    return tree.fit(coded.select(*named(features=F.array(*INPUTS), label=F.col(LABEL)))).rules(spark, INPUTS)
+    return tree.fit(_unscaled_examples(spark, data_dir)).rules(INPUTS)
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +124,17 @@ def nearest_patients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def final_knn_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_knn_job(spark: SparkSession, data_dir: str, k: int = 5, p: int = 2) -> DataFrame:
     """The study's chosen classifier, fitted on all patients and applied to those same patients."""
-    return study.fit_final_knn(inputs.patients(spark, data_dir))
+    return study.fit_final_knn(inputs.patients(spark, data_dir), k, p)
 
 
-def gender_stratified_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_stratified_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each screening's risk under the pooled logistic model and under the model of its own gender."""
     patients, screenings = inputs.patients(spark, data_dir), inputs.screenings(spark, data_dir)
-    return experiments.stratified_models(patients, screenings, GENDER, new_folder(spark, "gender-models"))
+    return experiments.stratified_models(patients, screenings, GENDER, output_folder(spark, output, "gender-models"))
+
+
+def _unscaled_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    coded = recode(matrix.trainable(inputs.patients(spark, data_dir)), INPUT_FIELDS)
+    return coded.select(KEY, *named(features=F.array(*INPUTS), label=F.col(LABEL)))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rarecast import cli
-from rarecast.jobs import experiments, scoring, training
+from rarecast.jobs import experiments, ingest, scoring, training
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators.splitting import random_split
 from rarecast.plans import inputs
@@ -68,7 +68,7 @@ def test_a_failed_run_is_marked_and_a_rerun_completes_it(spark, delivery, tmp_pa
     # Records made up for the test.
     one_class.write_text("\n".join(f"{key},Male,50,0,0,Yes,Private,Urban,90,27,smokes,0" for key in range(20)))
     with pytest.raises(ValueError, match="Both classes"):
-        training.run_all(spark, str(one_class), output, **SHORT_RECIPE)
+        training.run_all(spark, str(one_class), output, ingest.AS_DELIVERIES, **SHORT_RECIPE)
     assert spark.read.parquet(f"{output}/status").first().status == "incomplete"
 
     ranking = training.run_all(spark, delivery, output, **SHORT_RECIPE).orderBy("importance_rank").collect()
@@ -99,16 +99,19 @@ def test_a_model_trained_from_the_command_line_serves_the_other_commands(spark,
     model = str(tmp_path / "run" / "model")
     commands = {
         ("run", delivery): "importance_ranking",
-        ("load", delivery): "quarantine",
+        ("load", "--layout", "delivery", delivery): "quarantine",
         ("merge", people, lines): "patients",
         ("profile", delivery): "densities",
         ("score", "--csv", delivery, model, str(tmp_path / "absent")): "scored",
         ("dashboard", model, people): "risk_histogram",
         ("explain", model, people): "shapley",
         ("answer", model, log): "responses",
+        ("drift", log, people): "drift",
+        ("calibrate", model, people, people): "calibrated",
         ("follow-requests", "top-risks", model, log): "top_risks",
         ("follow-deliveries", lines): "load_report",
         ("query", "class_balance", small_dir, "--output"): "class_balance",
+        ("query", "train_logistic", small_dir, "--output"): "coefficients",
     }
     for arguments, written in commands.items():
         cli.main([*arguments, str(tmp_path / arguments[0])])

@@ -26,6 +26,8 @@ from rarecast.plans import (
     streams_sql,
     training,
     training_sql,
+    upkeep,
+    upkeep_sql,
 )
 from rarecast.schema import ATTRIBUTE_FIELDS
 from rarecast.sources.tables import SCHEMAS, table_path
@@ -74,6 +76,7 @@ STATEMENTS = {
     evaluation.export_predictions: evaluation_sql.EXPORTED_ROWS,
     scoring.batch_score_job: scoring_sql.SCORED_SCREENINGS,
     scoring.risk_dashboard_job: scoring_sql.HIGHEST_RISKS,
+    scoring.screening_risk_histogram: scoring_sql.RISK_BINS,
     scoring.preview_rows: scoring_sql.FIRST_SCREENINGS,
     scoring.validate_screenings: scoring_sql.VALIDATED_SCREENINGS,
     scoring.rescore_after_model_change: scoring_sql.BAND_MIGRATION,
@@ -88,6 +91,7 @@ STATEMENTS = {
     streams.stream_daily_risk_bands: streams_sql.DAILY_BANDS,
     streams.stream_top_risk_per_caller: streams_sql.TOP_RISKS,
     streams.stream_latest_risk_upsert: streams_sql.LATEST_RISKS,
+    upkeep.input_drift_job: upkeep_sql.DAILY_STABILITY,
 }
 
 # Deliberately corrupted values, made up for the test.
