@@ -1,6 +1,5 @@
 """Array helpers for the texts that one task receives as Arrow batches."""
 
-import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -8,25 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+
+from rarecast.functions.arrays import ODD_MULTIPLIER
 
 SLICE_BYTES = 4 * 2**20
 MEMO_ENTRIES = 750_000
 MEMO_KEY_LENGTH = 48
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-def send_to_workers(spark: SparkSession, model: object) -> Broadcast:
-    """Broadcast an object of bounded size together with its code. A worker keeps it from one task to the next."""
-
-    class WithCode:
-        def __reduce__(self) -> tuple:
-            return pickle.loads, (cloudpickle.dumps(model),)
-
-    return spark.sparkContext.broadcast(WithCode())
-
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of whole rows with about ``SLICE_BYTES`` of ``text``, each beside its texts with null as empty."""
@@ -87,15 +74,6 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of 64-bit integers after which every bit depends on all bits."""
-    values = values.astype(np.uint64)
-    for _ in range(2):
-        values *= _ODD_MULTIPLIER
-        values ^= values >> np.uint64(32)
-    return values
-
-
 def string_hashes(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(strings.cast(pa.large_binary()))), np.uint64)
 
@@ -110,7 +88,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     count = max(len(hashes) - width + 1, 0)
     combined = hashes[:count].copy()
     for shift in range(1, width):
-        combined *= _ODD_MULTIPLIER
+        combined *= ODD_MULTIPLIER
         combined += hashes[shift : shift + count]
     return combined
 

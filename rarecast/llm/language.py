@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rarecast.llm import batches
 from rarecast.llm.tables import ids_and_texts
 from rarecast.operators.ordering import top_rows
-from rarecast.runtime import spread
+from rarecast.runtime import send_to_workers, spread
 
 PROFILE_SIZE = 400
 MAX_LANGUAGES = 500
@@ -42,7 +42,7 @@ class LanguageModel:
         is 1 less that distance as a share of the greatest possible one. A text that is null or has no letter gets
         ``UNDETERMINED`` and 0, as does every text if no language was learned. Ids may be null or repeated.
         """
-        model = batches.send_to_workers(docs.sparkSession, self)
+        model = send_to_workers(docs.sparkSession, self)
 
         def predict_rows(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, texts in batches.text_slices(rows):

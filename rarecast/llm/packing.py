@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rarecast.llm import batches, bin_search
 from rarecast.llm.tables import ids_and_texts
 from rarecast.llm.token_ids import Encoder
-from rarecast.runtime import checkpoint
+from rarecast.runtime import checkpoint, send_to_workers
 
 SEQUENCE_LENGTH = 2048
 END_ID = 0
@@ -31,7 +31,7 @@ def cut_pieces(
     its pieces but the first fill a sequence. Every row is a document, even if its id is null or repeated. Other
     columns are ignored.
     """
-    encoder = batches.send_to_workers(docs.sparkSession, Encoder(tokenizer_json))
+    encoder = send_to_workers(docs.sparkSession, Encoder(tokenizer_json))
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in batches.text_slices(rows):

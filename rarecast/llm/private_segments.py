@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.arrays import flat_values, to_lists
+from rarecast.functions.arrays import flat_values, scramble, to_lists
 from rarecast.llm import batches, shingles
 from rarecast.llm.shingles import Partitioning
 
@@ -42,7 +42,7 @@ def _into_buckets(sets: list[np.ndarray], partitioning: Partitioning, n_parts: i
     placed = partitioning.place(shingles.sizes_of(sets))
     segments = shingles.segments_of(sets, placed)
     kept, keys = _sole_owners(segments.signature, shingles.fingerprints(sets)[0][placed.owner][segments.placement])
-    placement, signatures = segments.placement[kept], batches.scramble(segments.signature[kept])
+    placement, signatures = segments.placement[kept], scramble(segments.signature[kept])
     within_segment = (signatures >> np.uint64(32)).astype(np.int64) * n_parts >> 32
     part = (segments.number[kept] * n_parts + within_segment) // placed.n_segments[placement]
     bucket = placed.band[placement] * n_parts + part

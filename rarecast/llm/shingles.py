@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from rarecast.functions.arrays import scramble
 from rarecast.llm import batches
 from rarecast.llm.batches import Words
 
@@ -22,7 +23,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     offsets = batches.offsets_of(padded_counts)
     padded = np.zeros(offsets[-1], np.uint64)
     padded[batches.ranges(offsets[:-1], words.counts)] = batches.string_hashes(words.vocabulary)[words.codes]
-    shingles = batches.scramble(batches.window_hashes(padded, width)).view(np.int64)
+    shingles = scramble(batches.window_hashes(padded, width)).view(np.int64)
     counts = np.maximum(padded_counts - width + 1, 0)
     return [batches.sorted_distinct(shingles[start : start + count]) for start, count in zip(offsets, counts)]
 
@@ -88,7 +89,7 @@ def segments_of(sets: list[np.ndarray], placed: Placements) -> Segments:
     segment_of_shingle = np.repeat(offsets[:-1], sizes) + within
     placement = batches.owners_of(offsets)
     number = np.arange(offsets[-1]) - offsets[placement]
-    signature = batches.scramble(placed.band[placement] << 32 | number).view(np.int64)
+    signature = scramble(placed.band[placement] << 32 | number).view(np.int64)
     np.add.at(signature, segment_of_shingle, shingles)
     return Segments(placement, number, signature, shingles, segment_of_shingle)
 

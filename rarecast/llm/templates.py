@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from rarecast.functions.arrays import scramble
 from rarecast.llm import batches
 from rarecast.llm.batches import Words
 
@@ -86,7 +87,7 @@ class Templates:
         codes, starts = self.tokens.codes, self.tokens.window_starts(width)
         exact, earlier = batches.window_hashes(self.values[codes], width), None
         for kinds in (self.caseless_kinds, self.kinds):
-            canonical = np.where(kinds == LITERAL, self.values, batches.scramble(kinds))
+            canonical = np.where(kinds == LITERAL, self.values, scramble(kinds))
             literals = batches.offsets_of((kinds == LITERAL)[codes])
             specific = literals[width:] - literals[:-width] >= MIN_LITERAL_SHARE * width
             signatures = np.where(specific, batches.window_hashes(canonical[codes], width), exact)[starts]

@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rarecast.functions.arrays import scramble
 from rarecast.llm import batches
 from rarecast.llm.batches import Words
 
@@ -71,7 +72,7 @@ def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeat_counts(words: Words) -> np.ndarray:
-    in_own_text = batches.scramble(batches.owners_of(words.offsets) << 32 | words.codes)
+    in_own_text = scramble(batches.owners_of(words.offsets) << 32 | words.codes)
     starts = words.window_starts(REPEAT_WINDOW)
     windows = batches.window_hashes(in_own_text, REPEAT_WINDOW)[starts]
     ordered = np.sort(windows)

@@ -19,6 +19,7 @@ from tokenizers import Tokenizer
 from rarecast.llm import batches
 from rarecast.llm.batches import Memo, Words
 from rarecast.llm.tables import ids_and_texts
+from rarecast.runtime import send_to_workers
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -30,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     No begin or end token is added, and a special token's string inside a text counts as that one token. A null
     text is empty. Repeated rows and rows without an id are counted like any other, and other columns are ignored.
     """
-    counter = batches.send_to_workers(docs.sparkSession, TokenCounter(tokenizer_json))
+    counter = send_to_workers(docs.sparkSession, TokenCounter(tokenizer_json))
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in batches.text_slices(rows):
