@@ -5,6 +5,8 @@ and ``benchmark``. All but the last return rows of ``docs`` with the columns tha
 stays empty. What becomes of null texts, null ids and repeated rows is stated by the operator that a stage calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), arguments.tables, arguments.output).show()
