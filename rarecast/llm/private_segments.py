@@ -10,7 +10,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rarecast.functions.arrays import flat_values, scramble, to_lists
 from rarecast.llm import batches, shingles
@@ -19,6 +18,7 @@ from rarecast.llm.shingles import Partitioning
 SEGMENTS_PER_BUCKET = 1_000_000
 
 _SHARED = 0
+_BUCKET_SCHEMA = "band bigint, part bigint, keys array<bigint>, numbers array<int>"
 
 
 def count_private_segments(texts: DataFrame, width: int, partitioning: Partitioning, fullest_band: int) -> DataFrame:
@@ -32,9 +32,13 @@ def count_private_segments(texts: DataFrame, width: int, partitioning: Partition
         for _, part in batches.text_slices(rows):
             yield _into_buckets(shingles.shingle_sets(part, width), partitioning, n_parts)
 
-    dealt = texts.select("text").mapInArrow(deal, "band bigint, part bigint, signatures array<int>, keys array<bigint>")
-    counted = dealt.groupBy("band", "part").applyInArrow(_count_in_bucket, "key bigint, band bigint, n_private bigint")
-    return counted.groupBy("key", "band").agg(F.sum("n_private").alias("n_private"))
+    def count(bucket: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = _private_counts(rows)
+        yield _bucket_rows(bucket[0].as_py() * n_parts + keys % n_parts, n_parts, keys, counts)
+
+    by_signature = texts.select("text").mapInArrow(deal, _BUCKET_SCHEMA)
+    by_key = by_signature.groupBy("band", "part").applyInArrow(count, _BUCKET_SCHEMA)
+    return by_key.groupBy("band", "part").applyInArrow(_add_up, "key bigint, band bigint, n_private bigint")
 
 
 def _into_buckets(sets: list[np.ndarray], partitioning: Partitioning, n_parts: int) -> pa.RecordBatch:
@@ -45,11 +49,15 @@ def _into_buckets(sets: list[np.ndarray], partitioning: Partitioning, n_parts: i
     placement, signatures = segments.placement[kept], scramble(segments.signature[kept])
     within_segment = (signatures >> np.uint64(32)).astype(np.int64) * n_parts >> 32
     part = (segments.number[kept] * n_parts + within_segment) // placed.n_segments[placement]
-    bucket = placed.band[placement] * n_parts + part
+    return _bucket_rows(placed.band[placement] * n_parts + part, n_parts, keys, signatures)
+
+
+def _bucket_rows(bucket: np.ndarray, n_parts: int, keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket, with its keys and the low 32 bits of the number that goes with each."""
     order = np.argsort(bucket, kind="stable")
     buckets, sizes = np.unique(bucket, return_counts=True)
-    arrays = [to_lists(signatures[order].astype(np.int32), sizes), to_lists(keys[order], sizes)]
-    return pa.record_batch([*np.divmod(buckets, n_parts), *arrays], ["band", "part", "signatures", "keys"])
+    arrays = [to_lists(keys[order], sizes), to_lists(numbers[order].astype(np.int32), sizes)]
+    return pa.record_batch([*np.divmod(buckets, n_parts), *arrays], ["band", "part", "keys", "numbers"])
 
 
 def _sole_owners(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,17 +71,23 @@ def _sole_owners(signatures: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray,
     return kept, owners[kept]
 
 
-def _count_in_bucket(bucket: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _private_counts(rows: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Entries are folded as they arrive, so a signature that every input batch sends takes no more room."""
     entries, n_unfolded = [], 0
     for batch in rows:
-        entries.append((flat_values(batch["signatures"]), flat_values(batch["keys"])))
+        entries.append((flat_values(batch["numbers"]), flat_values(batch["keys"])))
         n_unfolded += len(entries[-1][0])
         if n_unfolded > 2 * SEGMENTS_PER_BUCKET:
             entries, n_unfolded = [_fold(entries)], 0
     _, owners = _fold(entries)
-    keys, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-    yield pa.record_batch([keys, np.full(len(keys), bucket[0].as_py()), counts], ["key", "band", "n_private"])
+    return np.unique(owners[owners != _SHARED], return_counts=True)
+
+
+def _add_up(bucket: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+    """A key has at most one count per segment, so a bucket of keys is no larger than one of signatures."""
+    keys, which = np.unique(flat_values(rows["keys"]), return_inverse=True)
+    totals = np.bincount(which, flat_values(rows["numbers"])).astype(np.int64)
+    return pa.table({"key": keys, "band": pa.repeat(bucket[0], len(keys)), "n_private": totals})
 
 
 def _fold(entries: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
