@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from rarecast.functions.arrays import flat_values
 from rarecast.llm import batches
-from rarecast.llm.components import smallest_reachable
+from rarecast.llm.components import connected_components, smallest_reachable
 from rarecast.runtime import checkpoint
 
 CELL_WEIGHT = 250_000
 WEIGHT_PER_SET = 200
 
 _SHINGLES_PER_PRODUCT = 2048
+_LIST = ["signature", "deleted"]
 _TILE = ["probing_cell", "listed_cell"]
 
 
@@ -32,32 +33,31 @@ def verified_links(sets: DataFrame, postings: DataFrame, probes: DataFrame, min_
     def verify(tile: pa.Table) -> pa.Table:
         return _verify(tile.sort_by("doc_id"), min_percent)
 
-    members = _tile_members(postings, probes, _cells(sets, postings, probes))
+    listed = checkpoint(postings.join(checkpoint(probes.select(*_LIST).distinct()), _LIST).select(*probes.columns))
+    members = _tile_members(probes, listed, _cells(sets, probes.union(listed)))
     tiles = members.join(sets, "set_id").groupBy(*_TILE)
     return tiles.applyInArrow(verify, "set_id bigint, doc_id bigint, n_links bigint, reaches bigint")
 
 
-def _cells(sets: DataFrame, postings: DataFrame, probes: DataFrame) -> DataFrame:
-    """Group sets of like size by the first set in the lists that they probe, or else stand in. Split heavy groups."""
-    firsts = probes.select("set_id", F.col("first_set").alias("probed")).unionByName(
-        postings.select("set_id", F.col("first_set").alias("listed")), allowMissingColumns=True
-    )
-    anchors = firsts.groupBy("set_id").agg(F.coalesce(F.min("probed"), F.min("listed")).alias("anchor"))
-    weighed = anchors.join(sets.select("set_id", (F.size("shingles") + WEIGHT_PER_SET).alias("weight")), "set_id")
-    grouped = checkpoint(weighed.withColumn("anchor", F.xxhash64("anchor", F.floor(F.log2("weight")))))
-    splits = checkpoint(grouped.groupBy("anchor").agg(F.ceil(F.sum("weight") / CELL_WEIGHT).alias("n_cells")))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
-    return checkpoint(grouped.join(splits, "anchor").select("set_id", cell.alias("cell")))
+def _cells(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each set points to the first set of its lists. Sets that lead to the same one share a cell, or a few if heavy."""
+    pointers = checkpoint(entries.groupBy("set_id").agg(F.min("first_set")))
+    roots = connected_components(pointers).toDF("set_id", "root")
+    weights = sets.select("set_id", (F.size("shingles") + WEIGHT_PER_SET).alias("weight"))
+    grouped = checkpoint(weights.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
+    splits = checkpoint(grouped.groupBy("root").agg(F.ceil(F.sum("weight") / CELL_WEIGHT).alias("n_cells")))
+    cell = F.xxhash64("root", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
+    return checkpoint(grouped.join(splits, "root").select("set_id", cell.alias("cell")))
 
 
-def _tile_members(postings: DataFrame, probes: DataFrame, cells: DataFrame) -> DataFrame:
+def _tile_members(probes: DataFrame, listed: DataFrame, cells: DataFrame) -> DataFrame:
     """One row per tile and set, which tells whether the set is ``probing``, ``listed`` or both."""
 
     def by_cell(entries: DataFrame, role: str) -> DataFrame:
-        per_list = entries.join(cells, "set_id").groupBy("signature", "deleted", F.col("cell").alias(f"{role}_cell"))
+        per_list = entries.join(cells, "set_id").groupBy(*_LIST, F.col("cell").alias(f"{role}_cell"))
         return per_list.agg(F.sort_array(F.collect_list("set_id")).alias(role))
 
-    met = by_cell(probes, "probing").join(by_cell(postings, "listed"), ["signature", "deleted"])
+    met = by_cell(probes, "probing").join(by_cell(listed, "listed"), _LIST)
     roles = ("probing", "listed")
     tiles = met.groupBy(*_TILE).agg(*[F.array_distinct(F.flatten(F.collect_set(role))).alias(role) for role in roles])
     members = tiles.withColumn("set_id", F.explode(F.array_union(*roles)))
