@@ -43,8 +43,9 @@ def postings_of(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
         F.count_if(~F.col("deleted")).alias("n_whole"),
         F.count_if("deleted").alias("n_deleted"),
         F.min("set_id").alias("first_set"),
+        F.bool_or(F.col("n_spare").isNotNull()).alias("has_prober"),
     )
-    shared = checkpoint(lists.where("n_whole > 0 AND n_whole + n_deleted > 1"))
+    shared = checkpoint(lists.where("has_prober AND n_whole > 0 AND n_whole + n_deleted > 1").drop("has_prober"))
     return checkpoint(entries.join(shared, "signature"))
 
 
