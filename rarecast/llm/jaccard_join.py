@@ -34,13 +34,18 @@ _PROFILE_SCHEMA = """doc_id bigint, n_shingles bigint, key bigint, key_rest bigi
                      placements array<struct<band bigint, n_segments bigint, max_distance bigint>>"""
 
 
-def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, count_links: bool = True
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two rows link if their sets of ``width``-word shingles share at least ``min_percent`` of their union.
     ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the rows linked directly, copies
     included. A text that is null or has no word links with nothing. Rows that share an id share their component.
     A row without an id links with nothing and has a null component. Other columns are ignored.
+
+    Counting has to verify every link within a group of different near copies. Without ``count_links`` there is no
+    ``n_links``, and links between rows that are known to be connected are skipped. The components are the same.
     """
     if not 0 < min_percent <= 100 or width < 1:
         raise ValueError("The similarity must be from 1 to 100 percent, and a shingle needs a word.")
@@ -51,13 +56,15 @@ def similar_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int
     contenders = _contenders(texts.where(has_id), classes, width, partitioning)
     sets = checkpoint(_sets_of(contenders, texts, width))
     postings = segment_index.postings_of(sets, partitioning)
-    links = checkpoint(tiles.verified_links(sets, postings, segment_index.cheapest_probes(postings), min_percent))
-    return profiles.join(_class_results(classes, links), _FINGERPRINT, "left").select(
+    verify = tiles.all_links if count_links else tiles.connecting_links
+    links = verify(sets, postings, segment_index.cheapest_probes(postings), min_percent)
+    groups = profiles.join(_class_results(classes, links), _FINGERPRINT, "left").select(
         "doc_id",
         "n_shingles",
         F.when(has_id, F.coalesce("component_id", "doc_id")).alias("component_id"),
         F.coalesce(F.when(has_id, F.col("n_links")), F.lit(0)).alias("n_links"),
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -65,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, min_percen
 
     If that document is repeated, one of its rows stays. Rows without an id all stay.
     """
-    per_id = similar_groups(docs, width, min_percent).where("doc_id IS NOT NULL").groupBy("doc_id")
+    per_id = similar_groups(docs, width, min_percent, count_links=False).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = per_id.agg((F.max("component_id") == F.col("doc_id")).alias("stays"), F.count("*").alias("n_rows"))
     affected = checkpoint(verdicts.where("NOT stays OR n_rows > 1"))
     kept = docs.join(join_side(affected.select("doc_id")), "doc_id", "left_anti").select(docs["*"])

@@ -8,10 +8,11 @@ tiles, on different tasks, and each pair of sets belongs to just one.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rarecast.functions.arrays import flat_values
+from rarecast.functions.shapes import named
 from rarecast.llm import batches
 from rarecast.llm.components import connected_components, smallest_reachable
 from rarecast.runtime import checkpoint
@@ -20,48 +21,96 @@ CELL_WEIGHT = 250_000
 WEIGHT_PER_SET = 200
 
 _SHINGLES_PER_PRODUCT = 2048
+_NO_CORE = -1
+_FAMILY = ["family", "core"]
+_ROLES = ["probing", "listed"]
 _LIST = ["signature", "deleted"]
 _TILE = ["probing_cell", "listed_cell"]
 
 
-def verified_links(sets: DataFrame, postings: DataFrame, probes: DataFrame, min_percent: int) -> DataFrame:
+def all_links(sets: DataFrame, postings: DataFrame, probes: DataFrame, min_percent: int) -> DataFrame:
     """Per tile and linked set: ``set_id``, ``doc_id``, ``n_links`` and the smallest id that it ``reaches`` there.
 
     ``sets`` has ``set_id``, ``doc_id``, ``n_copies`` and ``shingles``. A link counts once per copy of the partner.
     """
+    listed = _probed(postings, probes)
+    cells = _cells(_families(sets, probes.union(listed)))
+    met = _by_cell(probes, cells, "probing").join(_by_cell(listed, cells, "listed"), _LIST)
+    return _verify_tiles(_members(met), sets, min_percent)
 
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile.sort_by("doc_id"), min_percent)
 
-    listed = checkpoint(postings.join(checkpoint(probes.select(*_LIST).distinct()), _LIST).select(*probes.columns))
-    members = _tile_members(probes, listed, _cells(sets, probes.union(listed)))
-    tiles = members.join(sets, "set_id").groupBy(*_TILE)
-    return tiles.applyInArrow(verify, "set_id bigint, doc_id bigint, n_links bigint, reaches bigint")
+def connecting_links(sets: DataFrame, postings: DataFrame, probes: DataFrame, min_percent: int) -> DataFrame:
+    """Enough of ``all_links`` to give the same components, with work that is linear in a tight group of any size.
+
+    A family of several cells is dealt into cells twice, and linked within them. That joins most of a tight group
+    into one *core*, whose sets need not be compared with each other any more. All other candidates still are.
+    """
+    listed = _probed(postings, probes)
+    cells = _cells(_families(sets, probes.union(listed)))
+    dealt_twice = cells.where("n_cells > 1").select("set_id", F.explode(F.array(_cell(0), _cell(1))).alias("cell"))
+    both_roles = dict.fromkeys(_TILE, F.col("cell")) | dict.fromkeys(_ROLES, F.lit(True))
+    early_links = _verify_tiles(dealt_twice.withColumns(both_roles), sets, min_percent)
+    if not early_links.isEmpty():
+        cells = _cells(_with_cores(cells.drop("n_cells", "cell"), early_links))
+    probing, listing = checkpoint(_by_cell(probes, cells, "probing")), checkpoint(_by_cell(listed, cells, "listed"))
+    with_cores = probing.join(listing.select(*_LIST, "listed_core").distinct(), _LIST)
+    apart = with_cores.where((F.col("probing_core") != F.col("listed_core")) | (F.col("listed_core") == _NO_CORE))
+    return early_links.union(_verify_tiles(_members(apart.join(listing, [*_LIST, "listed_core"])), sets, min_percent))
+
+
+def _probed(postings: DataFrame, probes: DataFrame) -> DataFrame:
+    return checkpoint(postings.join(checkpoint(probes.select(*_LIST).distinct()), _LIST).select(*probes.columns))
+
+
+def _families(sets: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each set points to the first set of its lists. Those that lead to the same one are a ``family``."""
+    roots = connected_components(entries.groupBy("set_id").agg(F.min("first_set"))).toDF("set_id", "root")
+    weighed = sets.select("set_id", "doc_id", (F.size("shingles") + WEIGHT_PER_SET).alias("weight"))
+    family = named(family=F.coalesce("root", "set_id"), core=_NO_CORE)
+    return weighed.join(roots, "set_id", "left").select(*weighed.columns, *family)
+
 
+def _with_cores(families: DataFrame, links: DataFrame) -> DataFrame:
+    """Make each component that is heavier than a cell a family of its own, named as its ``core``."""
+    components = connected_components(links.select("doc_id", "reaches")).toDF("doc_id", "component")
+    labelled = families.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    stored = checkpoint(labelled)
+    core = F.when(F.sum("weight") > CELL_WEIGHT, F.min("set_id")).alias("found")
+    cores = checkpoint(stored.groupBy("component").agg(core).dropna())
+    renamed = {name: F.coalesce("found", name) for name in _FAMILY}
+    return stored.join(cores, "component", "left").withColumns(renamed).select(*families.columns)
 
-def _cells(sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each set points to the first set of its lists. Sets that lead to the same one share a cell, or a few if heavy."""
-    pointers = checkpoint(entries.groupBy("set_id").agg(F.min("first_set")))
-    roots = connected_components(pointers).toDF("set_id", "root")
-    weights = sets.select("set_id", (F.size("shingles") + WEIGHT_PER_SET).alias("weight"))
-    grouped = checkpoint(weights.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")))
-    splits = checkpoint(grouped.groupBy("root").agg(F.ceil(F.sum("weight") / CELL_WEIGHT).alias("n_cells")))
-    cell = F.xxhash64("root", F.pmod(F.xxhash64("set_id"), F.col("n_cells")))
-    return checkpoint(grouped.join(splits, "root").select("set_id", cell.alias("cell")))
 
+def _cells(families: DataFrame) -> DataFrame:
+    """Add the family's ``n_cells``, which follows its weight, and the set's ``cell``."""
+    stored = checkpoint(families)
+    splits = checkpoint(stored.groupBy(_FAMILY).agg(F.ceil(F.sum("weight") / CELL_WEIGHT).alias("n_cells")))
+    return checkpoint(stored.join(splits, _FAMILY).withColumn("cell", _cell(0)))
 
-def _tile_members(probes: DataFrame, listed: DataFrame, cells: DataFrame) -> DataFrame:
-    """One row per tile and set, which tells whether the set is ``probing``, ``listed`` or both."""
 
-    def by_cell(entries: DataFrame, role: str) -> DataFrame:
-        per_list = entries.join(cells, "set_id").groupBy(*_LIST, F.col("cell").alias(f"{role}_cell"))
-        return per_list.agg(F.sort_array(F.collect_list("set_id")).alias(role))
+def _cell(deal: int) -> Column:
+    return F.xxhash64(*_FAMILY, F.lit(deal), F.pmod(F.xxhash64("set_id", F.lit(deal)), F.col("n_cells")))
 
-    met = by_cell(probes, "probing").join(by_cell(listed, "listed"), _LIST)
-    roles = ("probing", "listed")
-    tiles = met.groupBy(*_TILE).agg(*[F.array_distinct(F.flatten(F.collect_set(role))).alias(role) for role in roles])
-    members = tiles.withColumn("set_id", F.explode(F.array_union(*roles)))
-    return members.withColumns({role: F.array_contains(role, F.col("set_id")) for role in roles})
+
+def _by_cell(entries: DataFrame, cells: DataFrame, role: str) -> DataFrame:
+    """Per list and cell, the sets that have the ``role`` there."""
+    place = [F.col(name).alias(f"{role}_{name}") for name in ("core", "cell")]
+    return entries.join(cells, "set_id").groupBy(*_LIST, *place).agg(F.sort_array(F.collect_list("set_id")).alias(role))
+
+
+def _members(met: DataFrame) -> DataFrame:
+    """From cells that meet in a list, one row per tile and set, which tells whether it is ``probing`` or ``listed``."""
+    tiles = met.groupBy(*_TILE).agg(*[F.array_distinct(F.flatten(F.collect_set(role))).alias(role) for role in _ROLES])
+    members = tiles.withColumn("set_id", F.explode(F.array_union(*_ROLES)))
+    return members.withColumns({role: F.array_contains(role, F.col("set_id")) for role in _ROLES})
+
+
+def _verify_tiles(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    def verify(tile: pa.Table) -> pa.Table:
+        return _verify(tile.sort_by("doc_id"), min_percent)
+
+    tiles = members.join(sets, "set_id").groupBy(*_TILE)
+    return checkpoint(tiles.applyInArrow(verify, "set_id bigint, doc_id bigint, n_links bigint, reaches bigint"))
 
 
 def _verify(tile: pa.Table, min_percent: int) -> pa.Table:
