@@ -103,14 +103,17 @@ def _without_covered_terms(found: Column) -> Column:
 def _replacements_by_text(texts: DataFrame, policy: Policy) -> DataFrame:
     """``text_hash`` and a map of ``replacements``. Removal wins if a text's entities disagree about a term."""
     mentions = _mentions(texts, policy)
-    revealing = _revealing_terms(texts, mentions, policy)
+    revealing = checkpoint(_revealing_terms(texts, mentions, policy))
+    named_entities = mentions.where(F.col("term") == _ENTITY_ITSELF).select("text_hash", "entity")
+    searched = texts.withColumn("text_hash", F.xxhash64("text"))
+    if not policy.everywhere:
+        exposed = checkpoint(named_entities.join(checkpoint(revealing.select("entity").distinct()), "entity"))
+        searched = searched.join(join_side(exposed.select("text_hash").distinct()), "text_hash", "left_semi")
+    uses = searched.select("text_hash", F.explode(_terms(F.col("text"))).alias("term"))
+    treated = uses.join(join_side(revealing), "term").distinct()
+    if not policy.everywhere:
+        treated = treated.join(named_entities, ["text_hash", "entity"], "left_semi")
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED).alias("replacement")
-    if policy.everywhere:
-        uses = texts.select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
-        treated = uses.join(join_side(revealing.groupBy("term").agg(strictest)), "term")
-    else:
-        named_entities = mentions.where(F.col("term") == _ENTITY_ITSELF).select("text_hash", "entity")
-        treated = named_entities.join(checkpoint(revealing), "entity")
     per_term = treated.groupBy("text_hash", "term").agg(strictest)
     entries = F.collect_list(F.struct("term", "replacement"))
     return per_term.groupBy("text_hash").agg(F.map_from_entries(entries).alias("replacements"))
