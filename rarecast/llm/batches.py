@@ -14,6 +14,9 @@ SLICE_BYTES = 4 * 2**20
 MEMO_ENTRIES = 750_000
 MEMO_KEY_LENGTH = 48
 
+# Whether a byte can be the last one of a white-space character in UTF-8. U+3000 is the highest such character.
+_ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of whole rows with about ``SLICE_BYTES`` of ``text``, each beside its texts with null as empty."""
@@ -41,6 +44,12 @@ def utf8_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The texts' offsets, and each space or line end after a visible character. No byte-pair token spans one."""
+    gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
+    return sorted_distinct(np.concatenate([gaps[~_ENDS_WHITE_SPACE[data[gaps - 1]]], offsets]))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by their total length."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

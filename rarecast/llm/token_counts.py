@@ -112,13 +112,7 @@ class TokenCounter:
 
 
 def _chunks(texts: pa.LargeStringArray) -> Words:
-    """Cut before each space or line end that follows a visible character. No token reaches across such a place."""
     data, offsets = batches.utf8_bytes(texts)
-    gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) + 1
-    bounds = batches.sorted_distinct(np.concatenate([gaps[~_ENDS_WHITE_SPACE[data[gaps - 1]]], offsets]))
+    bounds = batches.chunk_bounds(data, offsets)
     chunks = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
     return Words.from_lists(pa.LargeListArray.from_arrays(np.searchsorted(bounds, offsets), chunks))
-
-
-# Whether a byte can be the last one of a white-space character in UTF-8. U+3000 is the highest such character.
-_ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])

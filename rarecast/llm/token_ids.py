@@ -23,7 +23,7 @@ _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 _UNKNOWN_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
-_LONG_RUN = r"[^ ]{1000}|[\s\v\x{85}\pZ]{1000}"
+_LONG_RUN_BYTES = 1000
 
 
 class Encoder:
@@ -34,11 +34,12 @@ class Encoder:
         spec = json.loads(tokenizer_json)
         self._ranks = _equivalent_ranks(spec, Tokenizer.from_str(tokenizer_json))
         specials = [re.escape(token["content"]) for token in spec["added_tokens"]]
-        self._unusual = ["|".join([_UNKNOWN_CHARACTER, *specials]), _LONG_RUN]
+        self._unusual = "|".join([_UNKNOWN_CHARACTER, *specials])
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def encode(self, texts: pa.LargeStringArray) -> Iterator[np.ndarray]:
         """Each text's ids as unsigned 32-bit integers, with nothing added, cut off or padded."""
-        unusual = np.any([pc.match_substring_regex(texts, pattern) for pattern in self._unusual], axis=0)
+        unusual = np.array(pc.match_substring_regex(texts, self._unusual))
+        unusual[_with_long_runs(texts)] = True
         for text, needs_library in zip(batches.python_values(texts), unusual):
             if needs_library or not self._ranks:
                 yield np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)
@@ -57,6 +58,12 @@ class Encoder:
         return tiktoken.Encoding("bytes", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={})
 
 
+def _with_long_runs(texts: pa.LargeStringArray) -> np.ndarray:
+    data, offsets = batches.utf8_bytes(texts)
+    bounds = batches.chunk_bounds(data, offsets)
+    return np.searchsorted(offsets, bounds[:-1][np.diff(bounds) > _LONG_RUN_BYTES], side="right") - 1
+
+
 def _equivalent_ranks(spec: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
     """The vocabulary as ``tiktoken`` takes it, if that gives the same ids."""
     model, split = spec["model"], spec["pre_tokenizer"] or {}

@@ -50,7 +50,7 @@ def assert_gapless(rows, capacity):
 @given(TEXTS)
 def test_ids_equal_the_librarys(encoder_and_library, texts):
     encoder, library = encoder_and_library
-    found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+    found = [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.large_string()))]
     assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
