@@ -5,6 +5,8 @@ that share a header are read together by Spark's CSV source, so a quoted field m
 """
 
 import csv
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from rarecast.operators.cleaning import conform
 from rarecast.operators.stacking import union_all
 from rarecast.schema import ATTRIBUTE_FIELDS, INPUTS, KEY
-from rarecast.sources.deliveries import COLUMNS, HEADER_LINE, MALFORMED, MISSING_MARKS, RECORD, scanned_file_name
+from rarecast.sources import deliveries
+from rarecast.sources.deliveries import COLUMNS, HEADER, MALFORMED, MISSING_MARKS, RECORD
 
 _FORMAT = {"header": True, "escape": '"', "multiLine": True, "columnNameOfCorruptRecord": "line"}
 
@@ -20,11 +23,11 @@ _FORMAT = {"header": True, "escape": '"', "multiLine": True, "columnNameOfCorrup
 def parse_files(spark: SparkSession, path: str) -> DataFrame:
     """Per line of the files at or below ``path``: ``file_name``, ``line``, ``kind``, the id and the attributes.
 
-    A line is malformed, and keeps its text, if it has another number of fields than its header. Blank lines are
-    skipped. An absent column, an empty field, ``N/A`` and a number that does not fit are null. A header that lacks
-    one of the ten inputs, or names a column twice, is an error.
+    A line is malformed, and keeps its text, if it has another number of fields than its header. Blank lines and
+    repeats of the header are no records. An absent column, an empty field, ``N/A`` and a number that does not fit
+    are null. A header that lacks one of the ten inputs, or names a column twice, is an error.
     """
-    layouts = _files_by_header(spark, path) or {HEADER_LINE: []}
+    layouts = _files_by_header(spark, path) or {deliveries.HEADER_LINE: []}
     return union_all(_parse_layout(spark, path, header, files) for header, files in layouts.items())
 
 
@@ -47,10 +50,11 @@ def _parse_layout(spark: SparkSession, path: str, header: str, files: list[str])
     schema = ", ".join([*[f"field_{place} string" for place in range(len(names))], "line string"])
     scan = spark.read.csv(path, schema, recursiveFileLookup=True, **_FORMAT)
     fields = {name: F.col(f"field_{names.index(name)}") if name in names else F.lit("") for name in COLUMNS}
+    is_header = reduce(and_, [F.lower(F.trim(fields[name])) == name for name in INPUTS])
     texts = scan.where(F.col("_metadata.file_path").isin(files)).select(
-        scanned_file_name(),
+        deliveries.scanned_file_name(),
         "line",
-        F.when(F.col("line").isNull(), RECORD).otherwise(MALFORMED).alias("kind"),
+        F.when(F.col("line").isNotNull(), MALFORMED).when(is_header, HEADER).otherwise(RECORD).alias("kind"),
         *[F.when(~field.isin(*MISSING_MARKS), field).alias(name) for name, field in fields.items()],
     )
     return conform(texts, ATTRIBUTE_FIELDS).withColumn(KEY, F.col(KEY).try_cast("bigint"))

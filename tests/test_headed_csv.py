@@ -26,7 +26,7 @@ def loaded(spark, folder):
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     person = patient(-7, avg_glucose_level=190.0, work_type=" Miner ")
     write_csv(tmp_path / "in" / "a b+[c].csv", [name.title() for name in COLUMNS], [person], encoding="utf-8-sig")
-    write_csv(tmp_path / "in" / "deeper" / "reversed.csv", COLUMNS[::-1], [person])
+    write_csv(tmp_path / "in" / "deeper" / "reversed.csv", COLUMNS[::-1], [person], ",".join(COLUMNS[::-1]))
     write_csv(tmp_path / "in" / "extra.csv", ["note", *COLUMNS[:-1], "note", "line"], [person])
     write_csv(tmp_path / "in" / "bare.csv", sorted(INPUTS), [person, {**person, "bmi": "N/A", "gender": ""}])
     write_csv(tmp_path / "in" / "header_only.csv", COLUMNS, [])
