@@ -5,14 +5,18 @@ Judging needs no shuffle. Each row is judged by its text alone, so repeated rows
 verdict like any other. Null and empty texts fail the fixed rules.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.arrays import to_matrix
+from rarecast.functions.arrays import from_matrix, to_matrix
+from rarecast.functions.draws import uniform
+from rarecast.llm import batches
 from rarecast.llm.isolation import IsolationForest
 from rarecast.llm.tables import ids_and_texts, join_side
 from rarecast.llm.text_rules import rule_statistics
@@ -30,6 +34,8 @@ SCORE_STEPS = 1000
 
 REPORTED_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+Statistics = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -40,21 +46,22 @@ class QualityModel:
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, the ``REPORTED_STATISTICS``, ``base_failed``, ``kept`` and ``anomaly_score``."""
-        counts = F.col("counts")
-        return _measured(ids_and_texts(docs)).select(
-            "doc_id",
-            *[counts[name].alias(name) for name in REPORTED_STATISTICS],
-            fails_base_rules(counts).alias("base_failed"),
-            self._keeps(counts).alias("kept"),
-            _anomaly_score(self.forest, _features(counts)).alias("anomaly_score"),
-        )
+        return ids_and_texts(docs).select("doc_id", self._verdict().alias("verdict")).select("doc_id", "verdict.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that pass, with all their columns."""
-        return docs.where(self._keeps(rule_statistics(F.col("text"))))
+        return docs.where(self._verdict()["kept"])
+
+    def _verdict(self) -> Column:
+        forest, threshold = self.forest, self.threshold
 
-    def _keeps(self, counts: Column) -> Column:
-        return ~fails_base_rules(counts) & (_anomaly_score(self.forest, _features(counts)) <= self.threshold)
+        def decide(counts: Statistics) -> pa.Array:
+            failed, scores = fails_base_rules(counts), forest.scores(_features(counts))
+            verdict = {"base_failed": failed, "kept": ~failed & (scores <= threshold), "anomaly_score": scores}
+            return pa.record_batch({name: counts[name] for name in REPORTED_STATISTICS} | verdict).to_struct_array()
+
+        reported = "".join(f"{name} bigint, " for name in REPORTED_STATISTICS)
+        return _from_statistics(decide, reported + "base_failed boolean, kept boolean, anomaly_score double")
 
 
 def fit(
@@ -70,7 +77,7 @@ def fit(
     texts = ids_and_texts(docs)
     quality = F.col("quality")
     verdicts = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg((F.min(quality) == 1).alias("good"))
-    examples = checkpoint(_passing_features(texts.join(join_side(verdicts), "doc_id")))
+    examples = _passing_features(texts.join(join_side(verdicts), "doc_id"))
     sample = _sample(examples.where("good"), n_trees * rows_per_tree, seed)
     calibrated = len(sample) >= MIN_GOOD_EXAMPLES
     if not calibrated:
@@ -79,47 +86,55 @@ def fit(
     return QualityModel(forest, _best_threshold(forest, examples) if calibrated else DEFAULT_THRESHOLD)
 
 
-def fails_base_rules(counts: Column) -> Column:
+def fails_base_rules(counts: Statistics) -> np.ndarray:
     """Too short, or too much of it stands in repeated passages."""
     return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
 
 
-def _features(counts: Column) -> Column:
+def _features(counts: Statistics) -> np.ndarray:
     """Rates of comparable scale. The divisors are padded, so that one odd word or line weighs little."""
     words, lines = counts["n_words"] + MIN_WORDS, counts["n_lines"] + MIN_WORDS
     per_word = ("n_symbols", "n_repeat_words", "n_upper_words", "n_letterless_words", "n_echo_words")
-    word_length = F.log1p(counts["word_chars"] / F.greatest(counts["n_words"], F.lit(1))) / 4
-    return F.array(*[counts[name] / words for name in per_word], counts["n_dup_lines"] / lines, word_length)
+    word_length = np.log1p(counts["word_chars"] / np.maximum(counts["n_words"], 1)) / 4
+    return np.column_stack([*[counts[name] / words for name in per_word], counts["n_dup_lines"] / lines, word_length])
+
 
+def _from_statistics(derive: Callable[[Statistics], pa.Array], dtype: str) -> Column:
+    """What ``derive`` makes of the statistics of each ``text``."""
 
-def _measured(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("counts", rule_statistics(F.col("text"))).drop("text")
+    @F.arrow_udf(dtype)
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([derive(rule_statistics(part)) for _, part in batches.slices(texts)])
+
+    return measured("text")
 
 
 def _passing_features(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by ``features``, for rows that pass the fixed rules. A filter would measure them twice."""
-    counts = F.col("counts")
-    if_passing = F.when(~fails_base_rules(counts), F.array(_features(counts)))
-    return _measured(texts).withColumn("features", F.explode(if_passing)).drop("counts")
+    """The rows that pass the fixed rules, stored with ``features`` in place of their ``text``."""
+
+    def unless_failed(counts: Statistics) -> pa.Array:
+        return pc.if_else(fails_base_rules(counts), None, from_matrix(_features(counts)))
+
+    measured = texts.withColumn("features", _from_statistics(unless_failed, "array<double>"))
+    return checkpoint(measured.drop("text")).where("features IS NOT NULL")
 
 
 def _sample(examples: DataFrame, size: int, seed: int) -> np.ndarray:
-    drawn = examples.orderBy(F.xxhash64("doc_id", "features", F.lit(seed))).limit(size)
+    """The rows with the lowest draws. All tasks together pass on only about twice that many."""
+    draw = uniform(seed, "forest", "doc_id", "features")
+    drawn = examples.where(draw * examples.count() < 2 * size + MIN_GOOD_EXAMPLES).orderBy(draw).limit(size)
     points = np.array([row.features for row in drawn.select("features").collect()])
     return points + np.random.default_rng(seed).uniform(-TOLERANCE, TOLERANCE, points.shape)
 
 
-def _anomaly_score(forest: IsolationForest, features: Column) -> Column:
-    @F.arrow_udf("double")
-    def anomaly_score(rows: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(to_matrix(rows)))
-
-    return anomaly_score(features)
-
-
 def _best_threshold(forest: IsolationForest, examples: DataFrame) -> float:
     """The middle one of the thresholds with the fewest errors, from a histogram of all examples' scores."""
-    step = F.ceil(_anomaly_score(forest, F.col("features")) * SCORE_STEPS).alias("step")
+
+    @F.arrow_udf("double")
+    def anomaly_score(features: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(to_matrix(features)))
+
+    step = F.ceil(anomaly_score("features") * SCORE_STEPS).alias("step")
     histogram = np.zeros((2, SCORE_STEPS + 1), int)
     for good, score_step, n_docs in examples.select("good", step).groupBy("good", "step").count().collect():
         histogram[int(good), score_step] = n_docs

@@ -6,8 +6,6 @@ A word is a run of characters other than ASCII white space, and a null text has
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from rarecast.functions.arrays import scramble
 from rarecast.llm import batches
@@ -29,21 +27,12 @@ STATISTICS = {
 }
 
 
-def rule_statistics(text: Column) -> Column:
-    """A struct of the ``STATISTICS``."""
-
-    @F.arrow_udf(", ".join(f"{name} bigint" for name in STATISTICS))
-    def measure(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(part) for _, part in batches.slices(texts)])
-
-    return measure(text)
-
-
-def _measure(texts: pa.Array) -> pa.StructArray:
+def rule_statistics(texts: pa.LargeStringArray) -> dict[str, np.ndarray]:
+    """Each of the ``STATISTICS`` for each text."""
     words = Words.of(texts)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
     n_lines, n_distinct_lines = _line_counts(texts)
-    counts = {
+    return {
         "n_words": words.counts,
         "word_chars": words.total(lengths),
         "n_symbols": _symbol_counts(texts),
@@ -54,7 +43,6 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_letterless_words": words.counts - words.total(pc.match_substring_regex(words.vocabulary, r"\pL")),
         "n_echo_words": _echo_counts(words),
     }
-    return pa.StructArray.from_arrays([counts[name] for name in STATISTICS], list(STATISTICS))
 
 
 def _symbol_counts(texts: pa.Array) -> np.ndarray:

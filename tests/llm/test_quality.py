@@ -37,9 +37,8 @@ def junk(seed):
 @settings(deadline=None)
 @given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
 def test_statistics_equal_plain_counting(texts):
-    measured = text_rules._measure(pa.array(["unused", *texts], pa.large_string())[1:]).to_pylist()
-    reported = [tuple(row[name] for name in quality.REPORTED_STATISTICS) for row in measured]
-    assert reported == [*map(plain_statistics, texts)]
+    measured = text_rules.rule_statistics(pa.array(["unused", *texts], pa.large_string())[1:])
+    assert list(zip(*map(measured.get, quality.REPORTED_STATISTICS))) == [*map(plain_statistics, texts)]
 
 
 def test_odd_texts_are_counted_and_judged_by_the_fixed_rules(spark):
