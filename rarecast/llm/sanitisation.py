@@ -72,7 +72,7 @@ def sanitise(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``entity``, ``term``, the share of the entity's information that it ``discloses``, and its ``replacement``."""
     texts = ids_and_texts(docs)
-    return _revealing_terms(texts, _mentions(texts, policy), policy)
+    return _revealing_terms(texts, _mentions(_naming_an_entity(texts, policy), policy), policy)
 
 
 def _with_spans(rows: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
@@ -102,16 +102,12 @@ def _without_covered_terms(found: Column) -> Column:
 
 def _replacements_by_text(texts: DataFrame, policy: Policy) -> DataFrame:
     """``text_hash`` and a map of ``replacements``. Removal wins if a text's entities disagree about a term."""
-    mentions = _mentions(texts, policy)
-    revealing = checkpoint(_revealing_terms(texts, mentions, policy))
-    named_entities = mentions.where(F.col("term") == _ENTITY_ITSELF).select("text_hash", "entity")
-    searched = texts.withColumn("text_hash", F.xxhash64("text"))
-    if not policy.everywhere:
-        exposed = checkpoint(named_entities.join(checkpoint(revealing.select("entity").distinct()), "entity"))
-        searched = searched.join(join_side(exposed.select("text_hash").distinct()), "text_hash", "left_semi")
-    uses = searched.select("text_hash", F.explode(_terms(F.col("text"))).alias("term"))
-    treated = uses.join(join_side(revealing), "term").distinct()
+    naming = _naming_an_entity(texts, policy)
+    mentions, searched = _mentions(naming, policy), texts if policy.everywhere else naming
+    uses = searched.select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
+    treated = uses.join(join_side(_revealing_terms(texts, mentions, policy)), "term").distinct()
     if not policy.everywhere:
+        named_entities = mentions.where(F.col("term") == _ENTITY_ITSELF)
         treated = treated.join(named_entities, ["text_hash", "entity"], "left_semi")
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED).alias("replacement")
     per_term = treated.groupBy("text_hash", "term").agg(strictest)
@@ -119,6 +115,10 @@ def _replacements_by_text(texts: DataFrame, policy: Policy) -> DataFrame:
     return per_term.groupBy("text_hash").agg(F.map_from_entries(entries).alias("replacements"))
 
 
+def _naming_an_entity(texts: DataFrame, policy: Policy) -> DataFrame:
+    return checkpoint(texts.where(F.size(identifiers.find(F.col("text"), policy.kinds)) > 0))
+
+
 def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
@@ -145,7 +145,7 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
 
             return F.array_distinct(F.flatten(F.transform(entities, around)))
 
-        return F.when(F.size(entities) > 0, spans.with_cutter(text, around_each))
+        return spans.with_cutter(text, around_each)
 
     found = spans.let(identifiers.find(text, policy.kinds), pairs)
     exploded = texts.select(F.xxhash64(text).alias("text_hash"), F.explode(found).alias("pair"))
@@ -159,8 +159,7 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> D
     supported = checkpoint(counted.where(F.col("n_texts") >= policy.min_texts))
     entities = supported.where(F.col("term") == _ENTITY_ITSELF).select("entity", F.col("n_both").alias("n_entity"))
     uses = texts.select(F.explode(_terms_and_general_forms(F.col("text"), policy)).alias("term"))
-    wanted = uses.join(join_side(supported.select("term").distinct()), "term", "left_semi")
-    frequencies = checkpoint(wanted.groupBy("term").agg(F.count("*").alias("n_term")))
+    frequencies = checkpoint(uses.groupBy("term").agg(F.count("*").alias("n_term")))
 
     information = F.log(F.lit(texts.count()) / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
