@@ -106,7 +106,7 @@ def _from_statistics(derive: Callable[[Statistics], pa.Array], dtype: str) -> Co
     def measured(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([derive(rule_statistics(part)) for _, part in batches.slices(texts)])
 
-    return measured("text")
+    return measured(F.col("text").cast("string"))
 
 
 def _passing_features(texts: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "a b c\x1cd\x85e f",
-    "ÀÉÎ İstanbul ΟΔΥΣΣΕΥΣ straße ǅ é",
-    "😀 𝒳 \U000e0041\U0003fffd 漢字かな \x00 � ￿",
+    "a\u00a0b\u2003c\x1cd\x85e f",
+    "ÀÉÎ İstanbul ΟΔΥΣΣΕΥΣ straße ǅ e\u0301",
+    "😀 𝒳 \U000e0041\U0003fffd 漢字かな \x00 \ufffd \uffff",
     "x" * 30_000,
     "7" * 30_000,
     " " * 30_000 + "end",

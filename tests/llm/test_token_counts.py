@@ -11,7 +11,7 @@ from rarecast.llm.tables import read_corpus_table
 from rarecast.llm.vocabularies import read_tokenizer
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0 ́'sΣİà9!", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'LL", "ing"]
+AWKWARD = [*" \n\t\r\x1c\x85\xa0\u2003\u0301'sΣİà9!", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'LL", "ing"]
 TEXTS = st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=5)).map("".join), min_size=1)
 
 
