@@ -23,7 +23,7 @@ from rarecast.llm import batches, segment_index, shingles, tiles
 from rarecast.llm.components import connected_components
 from rarecast.llm.private_segments import count_private_segments
 from rarecast.llm.shingles import Partitioning
-from rarecast.llm.tables import ids_and_texts, join_side
+from rarecast.llm.tables import ids_and_texts, join_side, releasing_shuffles
 from rarecast.runtime import checkpoint
 
 SHINGLE_WORDS = 5
@@ -51,14 +51,15 @@ def similar_groups(
         raise ValueError("The similarity must be from 1 to 100 percent, and a shingle needs a word.")
     partitioning, texts = Partitioning(min_percent), ids_and_texts(docs)
     has_id = F.col("doc_id").isNotNull()
-    profiles = checkpoint(_profiles(texts, width, partitioning))
-    classes = _classes(profiles.where(has_id & (F.col("n_shingles") > 0)))
-    contenders = _contenders(texts.where(has_id), classes, width, partitioning)
-    sets = checkpoint(_sets_of(contenders, texts, width))
-    postings = segment_index.postings_of(sets, partitioning)
-    verify = tiles.all_links if count_links else tiles.connecting_links
-    links = verify(sets, postings, segment_index.cheapest_probes(postings), min_percent)
-    groups = profiles.join(_class_results(classes, links), _FINGERPRINT, "left").select(
+    with releasing_shuffles(docs.sparkSession):
+        profiles = checkpoint(_profiles(texts, width, partitioning))
+        classes = _classes(profiles.where(has_id & (F.col("n_shingles") > 0)))
+        contenders = _contenders(texts.where(has_id), classes, width, partitioning)
+        sets = checkpoint(_sets_of(contenders, texts, width))
+        postings = segment_index.postings_of(sets, partitioning)
+        verify = tiles.all_links if count_links else tiles.connecting_links
+        results = _class_results(classes, verify(sets, postings, segment_index.cheapest_probes(postings), min_percent))
+    groups = profiles.join(results, _FINGERPRINT, "left").select(
         "doc_id",
         "n_shingles",
         F.when(has_id, F.coalesce("component_id", "doc_id")).alias("component_id"),

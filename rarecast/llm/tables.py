@@ -1,4 +1,7 @@
-"""The corpus tables of a data folder, and the row selections that the operators share."""
+"""The corpus tables of a data folder, and the ways of reading and storing rows that the operators share."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,8 @@ from rarecast.operators.lookup import BROADCAST_BYTES, row_bytes
 from rarecast.runtime import checkpoint, spread
 from rarecast.sources.tables import table_path
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``pages``, ``labels`` or ``benchmark`` with all columns that it has."""
@@ -23,3 +28,17 @@ def join_side(rows: DataFrame) -> DataFrame:
     stored = checkpoint(rows)
     n_bytes = stored.agg(F.sum(row_bytes(stored))).first()[0] or 0
     return F.broadcast(stored) if n_bytes <= BROADCAST_BYTES else stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle files as it ends, and not only at some later garbage collection.
+
+    This suits a chain of checkpoints, none of which goes back to the shuffles that made it.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
