@@ -4,6 +4,8 @@ A set is listed under each of its segments, and under each segment less one shin
 own size in up to two steps per segment: the first finds the sets with the same segment, and the second those whose
 segment differs by one shingle. A set that all ``n`` steps miss differs in at least ``n`` shingles, so one step more
 than the allowed distance finds every partner. The steps that can be spared are those with the longest lists.
+
+A segment of one shingle or none has no second step. That would lead to the empty segment, which too many sets have.
 """
 
 from collections.abc import Iterator
@@ -21,15 +23,15 @@ from rarecast.runtime import checkpoint
 
 SHINGLES_PER_BATCH = 200_000
 
-_ENTRY_SCHEMA = "set_id bigint, signature bigint, deleted boolean, segment bigint, n_spare bigint"
+_ENTRY_SCHEMA = "set_id bigint, signature bigint, deleted boolean, segment bigint, n_steps bigint, n_spare bigint"
 
 
 def postings_of(sets: DataFrame, partitioning: Partitioning) -> DataFrame:
     """The entries of ``sets`` (``set_id``, ``shingles``) under signatures by which one set can find another.
 
-    An entry has ``set_id``, ``signature``, ``deleted`` (whether a shingle was left out) and ``segment``. In the
-    set's own band, ``n_spare`` is the number of steps that the set may skip. ``n_whole`` and ``n_deleted`` are the
-    lengths of the signature's two lists, and ``first_set`` is their smallest member.
+    An entry has ``set_id``, ``signature``, ``deleted`` (whether a shingle was left out) and ``segment``, with
+    that segment's ``n_steps``. In the set's own band, ``n_spare`` is the number of steps that the set may skip.
+    ``n_whole`` and ``n_deleted`` are the lengths of the signature's two lists, and ``first_set`` is their first set.
     """
 
     def list_entries(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +61,7 @@ def cheapest_probes(postings: DataFrame) -> DataFrame:
     same = {"step": 1, "in_deleted": False, "cost": F.when(deleted, 0).otherwise(n_whole - 1)}
     near = {"step": 2, "in_deleted": ~deleted, "cost": F.when(deleted, n_whole).otherwise(F.col("n_deleted"))}
     own_band = postings.where("n_spare IS NOT NULL").repartition("set_id")
-    lookups = own_band.select("*", as_rows([same, near])).where("step = 2 OR cost > 0")
+    lookups = own_band.select("*", as_rows([same, near])).where("step <= n_steps AND (step = 2 OR cost > 0)")
     price = F.sum("cost").over(Window.partitionBy("set_id", "segment").orderBy("step"))
     dearest_first = Window.partitionBy("set_id").orderBy(F.desc("price"), F.desc("step"), "segment")
     ranked = lookups.withColumn("price", price).withColumn("rank", F.dense_rank().over(dearest_first))
@@ -72,10 +74,13 @@ def _entries(batch: pa.RecordBatch, partitioning: Partitioning) -> pa.RecordBatc
     sizes = shingles.sizes_of(sets)
     placed = partitioning.place(sizes)
     segments = shingles.segments_of(sets, placed)
-    n_spare = 2 * placed.n_segments - partitioning.max_distance(sizes, sizes)[placed.owner] - 1
+    n_steps = np.bincount(segments.segment_of_shingle, minlength=len(segments.number)).clip(1, 2)
+    n_needed = partitioning.max_distance(sizes, sizes)[placed.owner] + 1
+    n_spare = batches.run_sums(n_steps, batches.offsets_of(placed.n_segments)) - n_needed
     visiting = placed.band != partitioning.band(sizes)[placed.owner]
-    segment = np.concatenate([np.arange(len(segments.number)), segments.segment_of_shingle])
-    left_out = np.concatenate([np.zeros_like(segments.signature), segments.shingles])
+    deletable = n_steps[segments.segment_of_shingle] == 2
+    segment = np.concatenate([np.arange(len(segments.number)), segments.segment_of_shingle[deletable]])
+    left_out = np.concatenate([np.zeros_like(segments.signature), segments.shingles[deletable]])
     placement = segments.placement[segment]
     return pa.record_batch(
         {
@@ -83,6 +88,7 @@ def _entries(batch: pa.RecordBatch, partitioning: Partitioning) -> pa.RecordBatc
             "signature": segments.signature[segment] - left_out,
             "deleted": np.arange(len(segment)) >= len(segments.number),
             "segment": segments.number[segment],
+            "n_steps": n_steps[segment],
             "n_spare": pa.array(n_spare[placement], mask=visiting[placement]),
         }
     )
