@@ -63,11 +63,18 @@ def _probed(postings: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def _families(sets: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each set points to the first set of its lists. Those that lead to the same one are a ``family``."""
-    roots = connected_components(entries.groupBy("set_id").agg(F.min("first_set"))).toDF("set_id", "root")
+    """Each set points to the first set of its lists. Those that three steps lead to the same set are a ``family``.
+
+    Families only keep near copies together. Which links are found does not depend on them.
+    """
     weighed = sets.select("set_id", "doc_id", (F.size("shingles") + WEIGHT_PER_SET).alias("weight"))
-    family = named(family=F.coalesce("root", "set_id"), core=_NO_CORE)
-    return weighed.join(roots, "set_id", "left").select(*weighed.columns, *family)
+    first = entries.groupBy("set_id").agg(F.min("first_set").alias("family"))
+    families = pointers = checkpoint(first.join(weighed, "set_id"))
+    for _ in range(2):
+        onward = pointers.select(*named(family=F.col("set_id"), onward=F.col("family")))
+        families = families.join(onward, "family", "left").withColumn("family", F.coalesce("onward", "family"))
+        families = families.drop("onward")
+    return families.withColumn("core", F.lit(_NO_CORE))
 
 
 def _with_cores(families: DataFrame, links: DataFrame) -> DataFrame:
