@@ -1,5 +1,7 @@
 """Connected components, named after their smallest node."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     oriented = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
     edges = checkpoint(oriented.where("high > low").distinct())
-    while not _only_stars(edges):
-        edges = _large_star(edges)
-        if _only_stars(edges):
-            break
-        edges = _small_star(edges)
-    return edges.toDF("node", "component")
+    for step in cycle((_large_star, _small_star)):
+        nodes = _nodes_with_smaller_neighbours(edges)
+        if not nodes.where("degree > 1").count():
+            return nodes.select("node", F.col("lowest").alias("component"))
+        edges = checkpoint(step(edges, nodes))
 
 
 def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -35,25 +36,22 @@ def smallest_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.
     return label
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node with a smaller neighbour has no other neighbour."""
-    ends = edges.select(as_rows([{"node": F.col("high"), "is_high": True}, {"node": F.col("low"), "is_high": False}]))
-    nodes = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return nodes.where("is_high AND degree > 1").isEmpty()
-
-
-def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return checkpoint(edges.groupBy("high").agg(F.min("low")).toDF(node, "lowest"))
+def _nodes_with_smaller_neighbours(edges: DataFrame) -> DataFrame:
+    """Their ``lowest`` neighbour and their ``degree``, which in a star is 1."""
+    high, low = F.col("high"), F.col("low")
+    ends = edges.select(as_rows([{"node": high, "other": low}, {"node": low, "other": high}]))
+    nodes = ends.groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+    return checkpoint(nodes.where("lowest < node"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node hands its larger neighbours to its lowest one."""
-    moved = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
-    return checkpoint(moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct())
+    moved = edges.join(nodes, F.col("low") == F.col("node"), "left")
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each node keeps its lowest neighbour and hands it the other smaller ones."""
-    moved = edges.join(_lowest_neighbours(edges, "high"), "high")
+    moved = edges.join(nodes, F.col("high") == F.col("node"))
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return checkpoint(moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct())
+    return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
