@@ -140,6 +140,16 @@ def test_a_forest_of_any_depth_is_the_same_however_its_rows_are_divided(spark, s
     assert risks[1] == pytest.approx(risks[0], abs=1e-12)
 
 
+def test_a_root_whose_first_features_are_constant_tries_the_others(spark, small_tasks):
+    small_tasks(399)
+    labels = np.arange(400) % 2
+    rows = examples(spark, np.column_stack([np.zeros((400, 8)), labels]), labels)
+    assert tuples(forest.fit(rows, n_trees=10, depth=9).predict(rows).select("label", "risk").distinct()) == [
+        (0, 0.0),
+        (1, 1.0),
+    ]
+
+
 @pytest.mark.parametrize("subtree_rows", [1000, 150])
 def test_an_unlimited_forest_separates_all_but_equal_inputs(spark, small_tasks, subtree_rows):
     small_tasks(subtree_rows)
