@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from rarecast.llm import batches, guess_cost
 from rarecast.llm.batches import Words
 from rarecast.llm.tables import ids_and_texts
+from rarecast.operators.ordering import positions
 
 DICTIONARY_WORDS = 30_000
 STRONG_COST = 8.0
@@ -121,8 +122,8 @@ def frequent_words(texts: DataFrame, limit: int) -> list[str]:
 
     counts = texts.select("text").mapInArrow(count, "word string, n bigint")
     usable = counts.where(F.length("word").between(guess_cost.MIN_PATTERN_LENGTH, guess_cost.MAX_PATTERN_LENGTH))
-    ranked = usable.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word")
-    return [row.word for row in ranked.limit(limit).collect()]
+    ranked = positions(usable.groupBy("word").agg(F.sum("n").alias("n")), [], [F.desc("n"), "word"])
+    return [word for _, word in sorted(ranked.where(F.col("position") < limit).select("position", "word").collect())]
 
 
 def _context_values(text: str) -> dict[tuple[int, int], bool]:
