@@ -32,7 +32,7 @@ def stability_index(rows: DataFrame, baseline: DataFrame, fields: Sequence[Field
 def _deciles(rows: DataFrame, measures: Sequence[str]) -> dict[str, list[float]]:
     """Cut j of a measure is the first value at which a j-th tenth of the rows is reached."""
     values = rows.select(as_rows({"feature": name, "value": F.col(name)} for name in measures))
-    ranked = running_totals(values.groupBy("feature", "value").count(), ["feature"], ["value"], ["count"])
+    ranked = running_totals(values.groupBy("feature", "value").count(), ["feature"], "value", ["count"])
     reached, tenth = F.col("running_count") * N_MEASURE_BINS, F.col("tenth") * F.col("total_count")
     tried = ranked.withColumn("tenth", F.explode(F.sequence(F.lit(1), F.lit(N_MEASURE_BINS - 1))))
     found = tried.where((reached - F.col("count") * N_MEASURE_BINS < tenth) & (tenth <= reached)).collect()

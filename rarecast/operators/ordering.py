@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rarecast.functions.bins import edges_below
 from rarecast.functions.shapes import group_key, named
 from rarecast.operators.lookup import look_up
 from rarecast.runtime import checkpoint
@@ -27,11 +28,21 @@ def positions(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     return look_up(numbered, checkpoint(offsets), ["_piece"]).select(*rows.columns, position, "group_size")
 
 
-def running_totals(rows: DataFrame, by: Sequence[str], order: Order, amounts: Sequence[str]) -> DataFrame:
-    """For each amount add ``running_<amount>``, up to and including the row, and ``total_<amount>``."""
-    ranged = checkpoint(_in_ranges(rows, by, order))
+def running_totals(
+    rows: DataFrame, by: Sequence[str], value: str, amounts: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """For each amount add ``running_<amount>``, up to and including the row, and ``total_<amount>``.
+
+    Rows are ordered by the number ``value``, which a group holds once, and null is the lowest. The ranges are cut
+    at quantiles from a sketch, so a row knows its range where it is, and is shuffled once.
+    """
+    stored, n_ranges = checkpoint(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = stored.approxQuantile(value, [cut / n_ranges for cut in range(1, n_ranges + 1)], 0.25 / n_ranges)
+    range_no = edges_below(F.col(value), edges)
+    ranged = stored.withColumn("_piece", _piece(by, -range_no if descending else range_no))
     pieces = ranged.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in amounts])
-    within_piece = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    order = F.desc(value) if descending else F.asc(value)
+    within_piece = Window.partitionBy("_piece").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     offsets, results = [], []
     for name in amounts:
         before, total = _across_pieces(name)
@@ -58,12 +69,13 @@ def first_rows(rows: DataFrame, order: Order, count: int, rank: str) -> DataFram
 
 
 def _in_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``_piece``: the part of a group that lies in one range.
+    """Add ``_piece``. Range bounds come from a sample, so the result must be checkpointed before it is read twice."""
+    return rows.repartitionByRange(*by, *order).withColumn("_piece", _piece(by, F.spark_partition_id()))
 
-    Range bounds come from a sample, so the result must be checkpointed before it is read twice.
-    """
-    piece = F.struct(*named(group=group_key(by), range=F.spark_partition_id()))
-    return rows.repartitionByRange(*by, *order).withColumn("_piece", piece)
+
+def _piece(by: Sequence[str], range_no: Column) -> Column:
+    """Names the part of a group that lies in one range."""
+    return F.struct(*named(group=group_key(by), range=range_no))
 
 
 def _across_pieces(amount: str) -> tuple[Column, Column]:

@@ -53,7 +53,7 @@ def ranked_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     counts = numeric_values(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("n"))
     weighed = counts.withColumn("mass", F.col("value") * F.col("n"))
-    return running_totals(weighed, ["column_name"], ["value"], ["n", "mass"])
+    return running_totals(weighed, ["column_name"], "value", ["n", "mass"])
 
 
 def quartiles() -> list[Column]:

@@ -22,10 +22,15 @@ def test_positions_equal_a_plain_window(rows, by):
 
 
 @pytest.mark.parametrize("by", [["group"], []])
-def test_running_totals_equal_a_plain_window(rows, by):
-    whole = Window.partitionBy(*by)
-    expected = rows.select("*", F.sum("amount").over(whole.orderBy(F.desc("id"))), F.sum("amount").over(whole))
-    assert tuples(running_totals(rows, by, [F.desc("id")], ["amount"]), "id") == tuples(expected, "id")
+@pytest.mark.parametrize("order", [F.asc, F.desc])
+def test_running_totals_equal_a_plain_window(rows, by, order):
+    rows, whole = rows.withColumn("id", F.nullif("id", F.lit(500))), Window.partitionBy(*by)
+    expected = rows.select("*", F.sum("amount").over(whole.orderBy(order("id"))), F.sum("amount").over(whole))
+    assert tuples(running_totals(rows, by, "id", ["amount"], order is F.desc), "id") == tuples(expected, "id")
+
+
+def test_no_rows_give_no_running_totals(rows):
+    assert running_totals(rows.where("id < 0"), ["group"], "id", ["amount"]).isEmpty()
 
 
 def test_no_rows_give_no_positions(rows):
