@@ -1,8 +1,8 @@
 """Find benchmark items in documents, also where their numbers, names or units were changed.
 
-Both sides become windows of template tokens, which are hash-joined. Windows that agree on where the item starts in
-the document form an alignment. It counts only if its slots are filled consistently: a value that recurs in the
-item must recur in the document, and different names must stay different.
+Both sides become windows of template tokens, which are hash-joined. Windows that nearly agree on where the item
+starts in the document form an occurrence. It counts only if its slots are filled consistently: a value that recurs in
+the item must recur in the document, and different names must stay different. Verbatim windows always count.
 
 Documents are not shuffled. A bitmap of bounded size lets through the windows that may be in the benchmark, and the
 join behind it is exact, so the benchmark may have any size.
@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.arrays import from_matrix
+from rarecast.functions.shapes import named
 from rarecast.llm import batches, templates
 from rarecast.llm.tables import ids_and_texts, join_side
-from rarecast.llm.templates import Templates
+from rarecast.llm.templates import Reading, Templates
 from rarecast.runtime import checkpoint
 
 BITMAP_BITS_PER_WINDOW = 4096
@@ -27,7 +28,8 @@ MAX_BITMAP_BITS = 2**28
 
 _DOC = ["doc_id", "text_hash"]
 _ITEM = ["item_id", "item_hash", "n_tokens"]
-_WINDOW_SCHEMA = "n_tokens bigint, start bigint, signature bigint, values array<bigint>, kinds array<tinyint>"
+_WINDOW_SCHEMA = """doc_id bigint, text_hash bigint, n_tokens bigint, signature bigint, values array<bigint>,
+                    kinds array<tinyint>, bounds array<bigint>, phrases array<bigint>"""
 
 
 @dataclass(frozen=True)
@@ -36,7 +38,8 @@ class Criteria:
 
     Consistent windows of ``window`` tokens must cover ``min_tokens`` of the item's tokens, or else ``min_coverage``
     of them. An item shorter than a window must occur whole, and one below ``min_item_tokens`` cannot be told from
-    ordinary text and never matches. ``min_consistency`` is the share of an alignment's slots that must not conflict.
+    ordinary text and never matches. ``min_consistency`` is the share of an occurrence's slots that must not conflict.
+    Within an occurrence, the text may grow or shrink by ``max_drift`` tokens at a time.
     """
 
     window: int = 8
@@ -44,6 +47,7 @@ class Criteria:
     min_coverage: float = 0.8
     min_item_tokens: int = 5
     min_consistency: float = 0.8
+    max_drift: int = 4
 
 
 DEFAULT_CRITERIA = Criteria()
@@ -53,19 +57,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = DEFAU
     """One row per document and item of ``benchmark`` (``item_id``, ``text``) that it holds, anywhere in its text.
 
     ``doc_id`` and ``text_hash`` name the document. ``coverage`` is the share of the item's tokens that were found,
-    and ``reparameterised`` tells whether a slot holds another value. Case and punctuation do not matter. Null
-    texts match nothing, ids may be null, repeated rows of either table count once, and other columns are ignored.
+    and ``reparameterised`` tells whether some were found only with other values in slots. Case and punctuation do
+    not matter. Null texts match nothing, ids may be null, repeated rows of either table count once, and other columns
+    are ignored.
     """
     items = checkpoint(_item_windows(benchmark, criteria))
     seen = _document_windows(_hashed_texts(docs), items)
-    shared = seen.select(*_DOC, "signature", F.col("start").alias("at"), F.col("values").alias("found")).join(
+    shared = seen.select(*_DOC, "signature", *named(found=F.col("values"), found_bounds=F.col("bounds"))).join(
         items.withColumnsRenamed({"doc_id": "item_id", "text_hash": "item_hash"}), "signature"
     )
-    consistent = _alignments(shared).where(F.col("consistency") >= criteria.min_consistency)
-    matched = consistent.groupBy(*_DOC, *_ITEM).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("n_matched"),
-        F.bool_or("reparameterised").alias("reparameterised"),
-    )
+    occurrences = _judged(_with_occurrences(shared.distinct(), criteria.max_drift))
+    counted = F.when(F.col("consistency") >= criteria.min_consistency, F.col("covered")).otherwise(F.col("quoted"))
+    n_matched, n_quoted = F.size(_union(counted)), F.size(_union(F.col("quoted")))
+    matched = occurrences.groupBy(*_DOC, *_ITEM).agg(*named(n_matched=n_matched, reparameterised=n_matched > n_quoted))
     coverage = F.col("n_matched") / F.col("n_tokens")
     leaks = matched.where((F.col("n_matched") >= criteria.min_tokens) | (coverage >= criteria.min_coverage))
     return leaks.select(*_DOC, "item_id", coverage.alias("coverage"), "reparameterised")
@@ -108,15 +112,14 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in batches.text_slices(rows):
             items = Templates.of(texts)
-            widths = np.minimum(items.tokens.counts, criteria.window)
-            width_at = np.repeat(widths, items.tokens.counts)
-            for width in np.unique(widths[items.tokens.counts >= max(criteria.min_item_tokens, 1)]):
-                for starts, signatures in items.windows(width):
-                    own = width_at[starts] == width
-                    yield _window_rows(part, items, width, starts[own], signatures[own])
+            for width in range(np.clip(criteria.min_item_tokens, 1, criteria.window), criteria.window + 1):
+                for reading, starts, signatures in items.windows(width):
+                    sizes = np.diff(reading.offsets)[reading.owners(starts)]
+                    own = (np.minimum(sizes, criteria.window) == width) & (sizes >= criteria.min_item_tokens)
+                    yield _window_rows(part, items, reading, width, starts[own], signatures[own])
 
     texts = _hashed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
-    return texts.mapInArrow(cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
+    return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
 
 def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -129,12 +132,12 @@ def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
         for part, part_texts in batches.text_slices(rows):
             docs = Templates.of(part_texts)
             for width in widths:
-                for starts, signatures in docs.windows(width):
+                for reading, starts, signatures in docs.windows(width):
                     bits = signatures & (n_bits - 1)
                     marked = np.flatnonzero(bitmap.value[bits >> 6] >> (bits & 63) & 1)
-                    yield _window_rows(part, docs, width, starts[marked], signatures[marked])
+                    yield _window_rows(part, docs, reading, width, starts[marked], signatures[marked])
 
-    return texts.mapInArrow(cut, f"doc_id bigint, text_hash bigint, {_WINDOW_SCHEMA}")
+    return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
 
 def _bitmap(windows: DataFrame, n_bits: int) -> np.ndarray:
@@ -147,31 +150,59 @@ def _bitmap(windows: DataFrame, n_bits: int) -> np.ndarray:
 
 
 def _window_rows(
-    rows: pa.RecordBatch, texts: Templates, width: int, starts: np.ndarray, signatures: np.ndarray
+    rows: pa.RecordBatch, texts: Templates, reading: Reading, width: int, starts: np.ndarray, signatures: np.ndarray
 ) -> pa.RecordBatch:
-    owners = np.searchsorted(texts.tokens.offsets, starts, side="right") - 1
-    codes = texts.tokens.codes[starts[:, None] + np.arange(width)]
+    """``bounds`` are the token positions around a window's elements, and ``phrases`` tell which phrase holds each."""
+    owners, elements = reading.owners(starts), starts[:, None] + np.arange(width)
+    bounds = reading.bounds[starts[:, None] + np.arange(width + 1)]
+    phrases = np.searchsorted(texts.by_phrase.bounds, bounds[:, :-1], side="right") - 1
     return pa.record_batch(
         {
             **{name: rows[name].take(owners) for name in _DOC},
-            "n_tokens": texts.tokens.counts[owners],
-            "start": starts - texts.tokens.offsets[owners],
+            "n_tokens": np.diff(texts.by_token.offsets)[owners],
             "signature": signatures,
-            "values": from_matrix(texts.values[codes].view(np.int64)),
-            "kinds": from_matrix(texts.kinds[codes]),
+            "values": from_matrix(reading.values[elements].view(np.int64)),
+            "kinds": from_matrix(reading.kinds[elements]),
+            "bounds": from_matrix(bounds - texts.by_token.offsets[owners, None]),
+            "phrases": from_matrix(phrases - texts.by_phrase.offsets[owners, None]),
         }
     )
 
 
-def _alignments(shared: DataFrame) -> DataFrame:
-    """Per document, item and shift between them: the item's ``positions`` that match, and how its slots are filled.
+def _with_occurrences(shared: DataFrame, max_drift: int) -> DataFrame:
+    """Add each window's ``shift`` from item to document, the ``support`` for that shift, and its ``occurrence``."""
+    by_shift = Window.partitionBy(*_DOC, *_ITEM).orderBy("shift")
+    shifted = shared.withColumn("shift", F.col("found_bounds")[0] - F.col("bounds")[0])
+    stepped = shifted.withColumn("drift", F.col("shift") - F.lag("shift").over(by_shift))
+    occurrence = F.count_if(F.col("drift") > max_drift).over(by_shift)
+    return stepped.select("*", *named(occurrence=occurrence, support=F.count("*").over(by_shift.rangeBetween(0, 0))))
+
+
+def _fillers(windows: DataFrame) -> DataFrame:
+    """Per occurrence and phrase of the item: its ``filler``, and its tokens that are ``covered`` and ``quoted``.
+
+    Windows can disagree, since one may end within a slot. Whole phrases go first, and then unchanged ones.
+    """
+    step = F.col("step")
+    first, end = F.col("bounds")[step], F.col("bounds")[step + 1]
+    n_found = F.col("found_bounds")[step + 1] - F.col("found_bounds")[step]
+    filler = F.struct(*named(kind=F.col("kinds")[step], value=F.col("values")[step], found=F.col("found")[step]))
+    preference = F.struct(end - first, filler["value"] == filler["found"], n_found, "support", "shift", filler)
+    elements = windows.select("*", F.posexplode("phrases").alias("step", "phrase"))
+    tokens = elements.withColumn("token", F.explode(F.sequence(first, end - 1)))
+    return tokens.groupBy(*_DOC, *_ITEM, "occurrence", "phrase").agg(
+        F.max_by(filler, preference).alias("filler"),
+        F.collect_set("token").alias("covered"),
+        F.collect_set(F.when(F.col("values") == F.col("found"), F.col("token"))).alias("quoted"),
+    )
+
+
+def _judged(windows: DataFrame) -> DataFrame:
+    """Per occurrence: the item's tokens that are ``covered`` and ``quoted``, and the ``consistency`` of its slots.
 
     A slot conflicts if it gives a value of the item a second replacement, or two names the same one.
     """
-    zipped = F.posexplode(F.arrays_zip("kinds", "values", "found")).alias("step", "token")
-    tokens = shared.select(*_DOC, *_ITEM, (F.col("at") - F.col("start")).alias("shift"), "start", zipped)
-    position, kind = F.col("start") + F.col("step"), F.col("token.kinds")
-    value, found = F.col("token.values"), F.col("token.found")
+    kind, value, found = (F.col("filler")[name] for name in ("kind", "value", "found"))
     is_slot, is_name = kind.isin(templates.NUMBER, templates.UNIT, templates.NAME), kind == templates.NAME
 
     def n_distinct(where: Column, *of: Column) -> Column:
@@ -179,8 +210,10 @@ def _alignments(shared: DataFrame) -> DataFrame:
 
     split = n_distinct(is_slot, value, found) - n_distinct(is_slot, value)
     merged = n_distinct(is_name, value, found) - n_distinct(is_name, found)
-    return tokens.groupBy(*_DOC, *_ITEM, "shift").agg(
-        F.sort_array(F.collect_set(position)).alias("positions"),
-        (1 - (split + merged) / F.greatest(n_distinct(is_slot, position), F.lit(1))).alias("consistency"),
-        F.bool_or(value != found).alias("reparameterised"),
-    )
+    consistency = 1 - (split + merged) / F.greatest(F.count_if(is_slot), F.lit(1))
+    measures = named(covered=_union(F.col("covered")), quoted=_union(F.col("quoted")), consistency=consistency)
+    return _fillers(windows).groupBy(*_DOC, *_ITEM, "occurrence").agg(*measures)
+
+
+def _union(tokens: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(tokens))))

@@ -17,17 +17,20 @@ LITERAL, NUMBER, UNIT, NAME, PRONOUN = range(5)
 MIN_LITERAL_SHARE = 0.375
 
 # Words that fill a slot in any case. Pronouns are slots because they change along with names.
-NUMBER_WORDS = """
+SMALL_NUMBERS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+    eighteen nineteen
 """.split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+SCALES = "hundred thousand million billion dozen".split()
 UNIT_NOUNS = """
     millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile acre hectare milligram gram
     kilogram ounce pound ton tonne milliliter liter millilitre litre cup pint quart gallon second minute hour day
     week month year cent dollar euro rupee peso degree watt volt joule
 """.split()
 OTHER_UNITS = """
-    inch inches foot feet yen percent mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min hr mph usd eur
+    inch inches foot feet yen percent mm cm m km ft yd mi mg g kg oz lb lbs ml l sec min h hr mph usd eur
+    square cubic celsius fahrenheit
 """.split()
 GIVEN_NAMES = """
     adam ahmed alex ali alice amy ana ann anna ben betty bob carlos carol charles chen chris dan daniel david
@@ -46,54 +49,120 @@ OPENERS = """
 
 _SLOT_WORDS = {
     **dict.fromkeys(OPENERS, LITERAL),
-    **dict.fromkeys(NUMBER_WORDS, NUMBER),
+    **dict.fromkeys([*SMALL_NUMBERS, *TENS, *SCALES], NUMBER),
     **dict.fromkeys([*UNIT_NOUNS, *[f"{noun}s" for noun in UNIT_NOUNS], *OTHER_UNITS], UNIT),
     **dict.fromkeys(GIVEN_NAMES, NAME),
     **dict.fromkeys(PRONOUNS, PRONOUN),
 }
 
+# The parts that tokens play in a slot of several tokens. Any other token plays the part of its kind.
+_SMALL, _TEN, _SCALE, _AND, _PER = range(PRONOUN + 1, PRONOUN + 6)
+_PARTS = {
+    **dict.fromkeys(SMALL_NUMBERS, _SMALL),
+    **dict.fromkeys(TENS, _TEN),
+    **dict.fromkeys(SCALES, _SCALE),
+    "and": _AND,
+    "per": _PER,
+}
+
+# Runs of parts that belong to one slot. Runs that overlap make a longer one.
+_PHRASES = [
+    (NAME, NAME),
+    (UNIT, UNIT),
+    (UNIT, _PER, UNIT),
+    (_TEN, _SMALL),
+    *[(factor, _SCALE) for factor in (NUMBER, _SMALL, _TEN, _SCALE)],
+    *[(_SCALE, *link, rest) for link in ((), (_AND,)) for rest in (_SMALL, _TEN)],
+]
+
 # A number, a character of a script that is written without spaces, or a run of letters. All else separates tokens.
 _TOKEN_OR_OTHER = r"(?s)(\pN+(?:[.,/:]\pN+)*|[\p{Han}\p{Hiragana}\p{Katakana}]|[\pL\pM]+)|."
 
 
 @dataclass(frozen=True)
-class Templates:
-    """The tokens of several texts, with three arrays over their vocabulary.
+class Reading:
+    """Several texts as one sequence of literals and slots, in which ``offsets`` delimit the texts.
 
-    ``values`` are hashes of the case-folded tokens. ``caseless_kinds`` knows names only from the list, and so
-    survives a change of case. ``kinds`` also takes every other capitalised word for a name.
+    Element ``i`` spans the tokens from ``bounds[i]`` to ``bounds[i + 1]``, and ``values[i]`` is their caseless hash.
     """
 
-    tokens: Words
+    offsets: np.ndarray
+    bounds: np.ndarray
     values: np.ndarray
-    caseless_kinds: np.ndarray
     kinds: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> "Templates":
-        tokens = _tokens(texts)
-        folded = pc.replace_substring(pc.utf8_lower(tokens.vocabulary), "ß", "ss")
-        listed = pc.index_in(folded, pa.array(list(_SLOT_WORDS), folded.type)).fill_null(-1).to_numpy()
-        caseless = np.array([*_SLOT_WORDS.values(), LITERAL], np.int8)[listed]
-        caseless[np.asarray(pc.utf8_is_numeric(pc.utf8_slice_codeunits(folded, 0, 1)))] = NUMBER
-        capitalised = np.asarray(pc.utf8_is_title(tokens.vocabulary)) & (listed < 0)
-        return cls(tokens, batches.string_hashes(folded), caseless, np.where(capitalised, np.int8(NAME), caseless))
+    def owners(self, elements: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, elements, side="right") - 1
+
+    def window_starts(self, width: int) -> np.ndarray:
+        return batches.ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - width + 1, 0))
 
-    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Start positions and signatures of all windows of ``width`` tokens, under both readings of names.
+    def signatures(self, width: int) -> np.ndarray:
+        """A hash of every ``width`` consecutive elements, with slots as their kinds.
 
         A window that is nearly all slots would match any list of numbers, so it stands for its exact tokens.
         """
-        codes, starts = self.tokens.codes, self.tokens.window_starts(width)
-        exact, earlier = batches.window_hashes(self.values[codes], width), None
-        for kinds in (self.caseless_kinds, self.kinds):
-            canonical = np.where(kinds == LITERAL, self.values, scramble(kinds))
-            literals = batches.offsets_of((kinds == LITERAL)[codes])
-            specific = literals[width:] - literals[:-width] >= MIN_LITERAL_SHARE * width
-            signatures = np.where(specific, batches.window_hashes(canonical[codes], width), exact)[starts]
-            new = slice(None) if earlier is None else signatures != earlier
-            yield starts[new], signatures[new].view(np.int64)
-            earlier = signatures
+        is_literal = self.kinds == LITERAL
+        canonical = np.where(is_literal, self.values, scramble(np.arange(PRONOUN + 1))[self.kinds])
+        signatures, literals = batches.window_hashes(canonical, width), batches.offsets_of(is_literal)
+        vague = np.flatnonzero(literals[width:] - literals[:-width] < MIN_LITERAL_SHARE * width)
+        exact = self.values[vague[:, None] + np.arange(width)].ravel()
+        signatures[vague] = batches.window_hashes(exact, width)[::width]
+        return signatures.view(np.int64)
+
+
+@dataclass(frozen=True)
+class Templates:
+    """Two readings of the same texts.
+
+    ``by_token`` knows names only from the list, and so survives a change of case. ``by_phrase`` takes every other
+    capitalised word for a name too, and reads *Mary Jane*, *two hundred and five* or *miles per hour* as one slot.
+    """
+
+    by_token: Reading
+    by_phrase: Reading
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> "Templates":
+        tokens = _tokens(texts)
+        folded = pc.replace_substring(pc.utf8_lower(tokens.vocabulary), "ß", "ss")
+        is_numeral = np.asarray(pc.utf8_is_numeric(pc.utf8_slice_codeunits(folded, 0, 1)))
+        unlisted = np.where(is_numeral, NUMBER, LITERAL)
+        caseless = _look_up(folded, _SLOT_WORDS, unlisted)
+        cased = _look_up(folded, _SLOT_WORDS, np.where(pc.utf8_is_title(tokens.vocabulary), NAME, unlisted))
+        codes, positions = tokens.codes, np.arange(len(tokens.codes) + 1)
+        by_token = Reading(tokens.offsets, positions, batches.string_hashes(folded)[codes], caseless[codes])
+        return cls(by_token, _in_phrases(by_token, cased[codes], _look_up(folded, _PARTS, cased)[codes]))
+
+    def windows(self, width: int) -> Iterator[tuple[Reading, np.ndarray, np.ndarray]]:
+        """Each reading, with the starts and signatures of its windows. A window that both share comes once."""
+        starts, plain = self.by_token.window_starts(width), self.by_token.signatures(width)
+        yield self.by_token, starts, plain[starts]
+        starts, bounds = self.by_phrase.window_starts(width), self.by_phrase.bounds
+        signatures, first_tokens = self.by_phrase.signatures(width)[starts], bounds[starts]
+        new = (signatures != plain[first_tokens]) | (bounds[starts + width] - first_tokens > width)
+        yield self.by_phrase, starts[new], signatures[new]
+
+
+def _look_up(words: pa.Array, table: dict[str, int], otherwise: np.ndarray) -> np.ndarray:
+    listed = pc.index_in(words, pa.array(list(table), words.type)).fill_null(-1).to_numpy()
+    return np.where(listed < 0, otherwise, np.array(list(table.values()))[listed]).astype(np.int8)
+
+
+def _in_phrases(tokens: Reading, kinds: np.ndarray, parts: np.ndarray) -> Reading:
+    """Join the tokens of each of the ``_PHRASES``, but never those of two texts."""
+    continues = np.zeros(len(parts) + 1, bool)
+    slots, padded = np.flatnonzero(parts != LITERAL), np.pad(parts, (0, 2), constant_values=LITERAL)
+    text_ends = tokens.offsets[tokens.owners(slots) + 1]
+    for phrase in _PHRASES:
+        starts = slots[slots + len(phrase) <= text_ends]
+        for step, part in enumerate(phrase):
+            starts = starts[padded[starts + step] == part]
+        continues[starts[:, None] + np.arange(1, len(phrase))] = True
+    bounds, joined = np.flatnonzero(~continues), np.flatnonzero(continues)
+    values = tokens.values[bounds[:-1]]
+    np.add.at(values, np.searchsorted(bounds, joined) - 1, tokens.values[joined])
+    return Reading(np.searchsorted(bounds, tokens.offsets), bounds, values, kinds[bounds[:-1]])
 
 
 def _tokens(texts: pa.Array) -> Words:

@@ -53,6 +53,37 @@ def test_items_are_found_through_consistent_changes_only(spark, monkeypatch, bit
     assert [row.coverage for row in found[:7]] == [1, 1, 1, 1, 0, 0, pytest.approx(13 / 60)]
 
 
+def verdicts(spark, item, passages):
+    docs = documents(spark, [inside(passage) for passage in passages])
+    report = decontamination.contamination_report(docs, benchmark(spark, [(1, item)])).orderBy("doc_id").collect()
+    return [(row.coverage, row.reparameterised) if row.contaminated else None for row in report]
+
+
+def test_a_slot_may_hold_several_tokens_on_either_side(spark):
+    wording = "{0} drives at {1} {2} and {3} at {4} {2}. Who arrives first, {0} or {3}?"
+    short = wording.format("Ann", "30", "mph", "Bob", "45")
+    long = wording.format("Mary Jane Quix", "twenty-five", "miles per hour", "Dr. Zorblat", "one hundred and ten")
+    metric = wording.format("Ylva", "2 thousand", "km/h", "Tom Xandor", "7")
+    assert verdicts(spark, short, [short, long, metric]) == [(1, False), (1, True), (1, True)]
+    assert verdicts(spark, long, [short, long, metric]) == [(1, True), (1, False), (1, True)]
+    assert verdicts(spark, long, [f"Exercise {long} Answer", long.lower(), long.title()]) == [(1, False)] * 3
+
+
+def test_slots_are_checked_across_a_change_of_length(spark):
+    wording = "{} sells {} a lamp and {} pays {} in cash {} but {} asks {} for change and {} thanks {} warmly"
+    item = wording.format("Ann", "Bob", "Bob", "Ann", "", "Bob", "Ann", "Ann", "Bob")
+    same_people = wording.format("Tom", "Eve", "Eve", "Tom", "at once", "Eve", "Tom", "Tom", "Eve")
+    other_people = wording.format("Tom", "Eve", "Eve", "Tom", "at once", "Jim", "Amy", "Amy", "Jim")
+    twice = f"{same_people} {same_people.replace('Tom', 'Jim')}"
+    assert verdicts(spark, item, [same_people, other_people, twice]) == [(1, True), None, (1, True)]
+
+
+def test_a_verbatim_passage_counts_beside_inconsistent_slots(spark):
+    opening = prose("opening", 20)
+    (verdict,) = verdicts(spark, f"{opening} {question()}", [f"{opening} {question('Tom Sara Jim Kate Omar Lucy')}"])
+    assert verdict == (pytest.approx(29 / 50), False)
+
+
 def test_a_script_without_spaces_is_matched_by_characters(spark):
     items = benchmark(spark, [(1, "小明有3个苹果，他又买了5个，现在一共有多少个苹果？")])
     changed = "练习题小明有12个苹果，他又买了7个，现在一共有多少个苹果？答案如下"
