@@ -20,6 +20,7 @@ ARCHIVE_BYTES = 64 * 2**20
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _HEADER_BYTES = 512
+_REFERENCES = ["profile", "refers_to", "refers_to_url", "refers_to_date"]
 _HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 
 
@@ -28,11 +29,14 @@ def page_captures(pages: DataFrame, captured_at: datetime) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     return spread(pages.select("page_id", "url", "html")).select(
         *named(
+            record_type="response",
             capture_id=F.col("page_id").cast("bigint"),
             url=F.coalesce("url", F.lit("about:blank")),
             date=f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}",
             http_head=F.format_string(_HTML_HEAD, F.octet_length(payload)).cast("binary"),
             payload=payload,
+            content_type=warc.HTTP_RESPONSE,
+            **dict.fromkeys(["payload_digest", *_REFERENCES], F.lit(None).cast("string")),
         )
     )
 
@@ -42,21 +46,28 @@ def write_deduplicated(
 ) -> None:
     """Write one record with fresh headers per capture, into archives of about ``ARCHIVE_BYTES`` in a new folder.
 
-    Captures have ``capture_id``, ``url``, ``date``, ``http_head`` and ``payload``, as the responses of an archive
-    do. Among equal payloads of at least ``min_bytes``, the capture with the largest id stays a response and the
-    others revisit it. A null id is the smallest, and date and url break ties. A capture that is given twice is
-    written twice, as the same record. Other columns are ignored.
+    Captures are the responses and revisits that ``page_captures`` or ``warc.read_records`` give. Records of other
+    types, and other columns, are left out. Among responses with equal payloads of at least ``min_bytes``, that with
+    the largest ``capture_id`` stays and the others revisit it. A null id is the smallest, and date and url break
+    ties. A capture that is given twice is written twice, as the same record.
+
+    A revisit stays one, and is pointed at the response that now holds its payload. If no response here does, it
+    keeps its old references.
     """
-    identity = F.struct("capture_id", "date", "url")
-    digested = captures.select(
-        identity.alias("capture"), "http_head", "payload", warc.labelled_digest(F.col("payload")).alias("digest")
+    digested = _digested(captures).select(
+        F.struct("capture_id", "date", "url").alias("capture"),
+        F.col("payload_digest").alias("digest"),
+        *["record_type", "content_type", "http_head", "payload", *_REFERENCES],
     )
-    headers = checkpoint(digested.select("capture", "digest", F.octet_length("payload").alias("n_bytes")))
-    large = headers.where(F.col("n_bytes") >= min_bytes)
-    groups = large.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("n_copies"))
-    originals = checkpoint(groups.where("n_copies > 1"))
-    revisits = large.join(originals, "digest").where("capture != original").select("capture", "digest", "original")
-    decided = digested.join(join_side(checkpoint(revisits).distinct()), ["capture", "digest"], "left")
+    key, is_response = ["capture", "digest", "record_type"], F.col("record_type") == "response"
+    headers = checkpoint(digested.select(*key, F.octet_length("payload").alias("n_bytes")))
+    may_revisit = ~is_response | (F.col("n_bytes") >= min_bytes)
+    original, shared = F.max(F.when(is_response, F.col("capture"))), F.bool_or(may_revisit) & (F.count("*") > 1)
+    groups = headers.groupBy("digest").agg(*named(original=original, shared=shared))
+    originals = checkpoint(groups.where("shared AND original IS NOT NULL"))
+    copies = headers.where(may_revisit).join(originals, "digest")
+    revisits = copies.where(~is_response | (F.col("capture") != F.col("original"))).select(*key, "original")
+    decided = digested.join(join_side(checkpoint(revisits).distinct()), key, "left")
     mean_bytes = _HEADER_BYTES + int(headers.agg(F.avg("n_bytes")).first()[0] or 0)
     warc.write_records(_as_records(decided, path), path, max(1, ARCHIVE_BYTES // mean_bytes), compression)
 
@@ -70,11 +81,9 @@ def resolve(records: DataFrame) -> DataFrame:
     original are null.
     """
     is_response = F.col("record_type") == "response"
-    digest = F.when(is_response, warc.labelled_digest(F.col("payload"))).otherwise(F.col("payload_digest"))
     size = F.octet_length("payload").cast("bigint")
     described = ["capture_id", "url", "record_id", "record_type", "payload_digest"]
-    relevant = records.where(F.col("record_type").isin("response", "revisit")).withColumn("payload_digest", digest)
-    headers = checkpoint(relevant.select(*described, size.alias("payload_bytes")))
+    headers = checkpoint(_digested(records).select(*described, size.alias("payload_bytes")))
     responses = headers.where(is_response)
     best = F.max(F.struct("capture_id", "record_id", "payload_bytes")).alias("original")
     originals = checkpoint(responses.groupBy("payload_digest").agg(best))
@@ -84,27 +93,34 @@ def resolve(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
+def _digested(records: DataFrame) -> DataFrame:
+    """The responses and revisits, with the ``payload_digest`` of what they hold or stand for in one spelling."""
+    kind, stated = F.col("record_type"), warc.canonical_digest(F.col("payload_digest"))
+    digest = F.when(kind == "response", warc.labelled_digest(F.col("payload"))).otherwise(stated)
+    return records.where(kind.isin("response", "revisit")).withColumn("payload_digest", digest)
+
+
 def _as_records(decided: DataFrame, namespace: str) -> DataFrame:
     original = F.col("original")
     revisits = original.isNotNull()
+    original_id = _record_id(namespace, original, F.lit("response"))
+    references = [IDENTICAL_PAYLOAD, original_id, original["url"], original["date"]]
+    record_type = F.when(revisits, "revisit").otherwise(F.col("record_type"))
     return decided.select(
         "capture.*",
         "http_head",
+        "content_type",
+        *[F.when(revisits, new).otherwise(F.col(name)).alias(name) for name, new in zip(_REFERENCES, references)],
         *named(
-            record_type=F.when(revisits, "revisit").otherwise("response"),
-            record_id=_record_id(namespace, F.col("capture")),
-            content_type=warc.HTTP_RESPONSE,
+            record_type=record_type,
+            record_id=_record_id(namespace, F.col("capture"), record_type),
             payload_digest=F.col("digest"),
-            profile=F.when(revisits, IDENTICAL_PAYLOAD),
-            refers_to=F.when(revisits, _record_id(namespace, original)),
-            refers_to_url=original["url"],
-            refers_to_date=original["date"],
             payload=F.when(revisits, F.lit(b"")).otherwise(F.col("payload")),
         ),
     )
 
 
-def _record_id(namespace: str, capture: Column) -> Column:
+def _record_id(namespace: str, capture: Column, record_type: Column) -> Column:
     """A name-based UUID, so that a revisit and a repeated task both arrive at the id of the original."""
-    name = F.md5(F.concat(F.lit(namespace), F.to_json(capture), F.col("digest")))
+    name = F.md5(F.concat_ws(" ", F.lit(namespace), F.to_json(capture), record_type, "digest"))
     return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -6,6 +6,7 @@ blank line) and ``payload``. Both are binary, and together they are the record's
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rarecast.sources import files
+
 # Column names, and the header fields that hold them. The last one is an extension field.
 HEADERS = {
     "record_type": "WARC-Type",
@@ -34,6 +37,12 @@ BATCH_BYTES = 8 * 2**20
 
 _LINE_END = "\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
+
+# The base-32 alphabet of RFC 4648, and the digits with the same values.
+_BASE32_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+
 _PARSED = pa.schema([*[(name, pa.string()) for name in HEADERS], ("http_head", pa.binary()), ("payload", pa.binary())])
 
 
@@ -41,18 +50,34 @@ def labelled_digest(content: Column) -> Column:
     return F.concat(F.lit("sha1:"), F.sha1(content))
 
 
+def canonical_digest(digest: Column) -> Column:
+    """A digest header as ``labelled_digest`` spells it. Most crawlers write their SHA-1 in base 32."""
+    digits = F.translate(F.upper(F.substring_index(digest, ":", -1)), _BASE32_LETTERS, _BASE32_DIGITS)
+    quarters = [F.lpad(F.conv(F.substring(digits, start, 8), 32, 16), 10, "0") for start in range(1, 33, 8)]
+    is_base32 = digest.rlike("(?i)^sha1:[A-Z2-7]{32}$")
+    return F.lower(F.when(is_base32, F.concat(F.lit("sha1:"), *quarters)).otherwise(digest))
+
+
 def write_records(records: DataFrame, path: str, records_per_file: int, compression: str = "gzip") -> None:
     """Write archives into the new folder ``path``, with ``gzip`` or ``none`` as compression.
 
-    Null headers are left out, and line breaks in a header are percent-encoded. The files keep Spark's part names.
+    Null headers are left out, and line breaks in a header are percent-encoded. Each record is gzipped on its own,
+    as the standard recommends, so that replay tools can index the archives and seek to a record.
     """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"Archives cannot be compressed with {compression}.")
     block = F.concat("http_head", "payload")
     fields = {header: _one_line(F.col(name).cast("string")) for name, header in HEADERS.items()}
     fields |= {"WARC-Block-Digest": labelled_digest(block), "Content-Length": F.octet_length(block).cast("string")}
     lines = [F.concat(F.lit(f"{header}: "), value) for header, value in fields.items()]
     head = F.concat_ws(_LINE_END, F.lit("WARC/1.1"), *lines, F.lit(_LINE_END))
-    whole = records.select(F.concat(head.cast("binary"), block).cast("string"))
-    whole.write.option("maxRecordsPerFile", records_per_file).text(path, compression, lineSep=2 * _LINE_END)
+    record, separator, suffix = F.concat(head.cast("binary"), block), 2 * _LINE_END, ".warc"
+    if compression == "gzip":
+        record = F.arrow_udf(_gzip_members, "binary")(F.concat(record, F.lit(separator.encode())))
+        separator, suffix = "\0", ".warc.gz"
+    writer = records.select(record.cast("string")).write.option("maxRecordsPerFile", records_per_file)
+    writer.text(path, "none", lineSep=separator)
+    files.rename_parts(records.sparkSession, path, suffix)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -80,6 +105,16 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
         yield headers | {"http_head": head + blank_line, "payload": payload}
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record gzipped, less a closing zero byte, which the text writer adds as its separator.
+
+    A member closes with the highest byte of its size. From 16 MiB on that is not zero, so an empty member follows.
+    """
+    empty = zlib.compress(b"", wbits=_GZIP_FRAMING)
+    members = (zlib.compress(record.as_buffer(), wbits=_GZIP_FRAMING) for record in records)
+    return pa.array([(member + empty if member[-1] else member)[:-1] for member in members], pa.binary())
+
+
 def _parse_fields(stream: BinaryIO) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
@@ -97,7 +132,7 @@ def _parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 yield from _parse_archive(content.as_py())
-            except (ValueError, EOFError, gzip.BadGzipFile) as error:
+            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
                 raise ValueError(f"{path} is not a whole WARC archive: {error}") from error
 
 
