@@ -12,7 +12,7 @@ from rarecast.models import shapley
 from rarecast.models.boosted import BoostedModel
 from rarecast.plans.catalogue import QUERIES
 from rarecast.schema import KEY
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import read_output, write_table
 from rarecast.sources.tables import read_people
 from rarecast.streaming import ingest as live_ingest
 from rarecast.streaming import service as live_service
@@ -55,7 +55,7 @@ def load(spark: SparkSession, csv: str, output: str, layout: str = "header") ->
 
 def merge(spark: SparkSession, people: str, lines: str, output: str) -> DataFrame:
     """Upsert archived deliveries into a versioned copy of the patient table."""
-    return ingest.merge_deliveries(read_people(spark, people), spark.read.parquet(lines), output)
+    return ingest.merge_deliveries(read_people(spark, people), read_output(spark, lines), output)
 
 
 def profile(spark: SparkSession, csv: str, output: str, layout: str = "header") -> DataFrame:
@@ -71,7 +71,7 @@ def compare(spark: SparkSession, people: str, output: str) -> DataFrame:
 def winners(spark: SparkSession, people: str, output: str) -> DataFrame:
     """Tune five classifier families, refit each winner on all patients, and save them for 'score'."""
     study.keep_winners(read_people(spark, people), output)
-    return spark.read.parquet(f"{output}/settings")
+    return read_output(spark, f"{output}/settings")
 
 
 def score(spark: SparkSession, model: str, people: str, output: str, csv: str | None = None) -> DataFrame:
@@ -96,12 +96,12 @@ def explain(spark: SparkSession, model: str, people: str, output: str) -> DataFr
 
 def answer(spark: SparkSession, model: str, log: str, output: str) -> DataFrame:
     """Validate and score logged JSON requests."""
-    return service.answer_requests(BoostedModel.load(spark, model), spark.read.parquet(log), output)
+    return service.answer_requests(BoostedModel.load(spark, model), read_output(spark, log), output)
 
 
 def drift(spark: SparkSession, log: str, patients: str, output: str) -> DataFrame:
     """Write how far each day's requests depart from the patients, input by input."""
-    return write_table(upkeep.input_drift(spark.read.parquet(log), read_people(spark, patients)), f"{output}/drift")
+    return write_table(upkeep.input_drift(read_output(spark, log), read_people(spark, patients)), f"{output}/drift")
 
 
 def calibrate(spark: SparkSession, model: str, patients: str, people: str, output: str) -> DataFrame:
@@ -112,7 +112,7 @@ def calibrate(spark: SparkSession, model: str, patients: str, people: str, outpu
 
 def retrain(spark: SparkSession, model: str, patients: str, people: str, output: str) -> DataFrame:
     """Retrain on the patients, and publish the model in OUTPUT/models if it ranks other people better."""
-    tables = read_people(spark, patients), read_people(spark, people), spark.read.parquet(model)
+    tables = read_people(spark, patients), read_people(spark, people), read_output(spark, model)
     return upkeep.retrain_and_promote(*tables, output)
 
 

@@ -8,7 +8,7 @@ from rarecast.models import importance
 from rarecast.operators.cleaning import missing_as_null
 from rarecast.runtime import concurrently
 from rarecast.schema import LABEL, NUMERIC_INPUTS
-from rarecast.sources.sinks import write_csv
+from rarecast.sources.sinks import current, write_csv
 
 
 def export_predictions(scored: DataFrame, output: str, lead: Sequence[str] = ()) -> DataFrame:
@@ -34,5 +34,6 @@ def export_importances(model: DataFrame, output: str) -> None:
 
 def rank_importances(spark: SparkSession, output: str) -> DataFrame:
     """Read the importance file in ``output``, write ``importance_ranking`` beside it and return that."""
-    found = spark.read.csv(f"{output}/importances", "feature string, importance double", header=True, mode="FAILFAST")
+    folder = current(spark, f"{output}/importances")
+    found = spark.read.csv(folder, "feature string, importance double", header=True, mode="FAILFAST")
     return write_csv(importance.ranked(found), f"{output}/importance_ranking")

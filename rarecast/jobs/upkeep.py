@@ -12,8 +12,8 @@ from rarecast.operators.curves import roc_auc
 from rarecast.operators.drift import stability_index
 from rarecast.runtime import checkpoint
 from rarecast.schema import INPUT_FIELDS, INPUTS, KEY, LABEL
-from rarecast.sources import files, requests
-from rarecast.sources.sinks import write_table
+from rarecast.sources import requests
+from rarecast.sources.sinks import current, read_output, write_table
 
 
 def input_drift(log: DataFrame, patients: DataFrame) -> DataFrame:
@@ -39,11 +39,11 @@ def retrain_and_promote(
 ) -> DataFrame:
     """Train on ``patients``, and publish the model if it ranks ``people`` better than the current one does.
 
-    The table ``models`` starts as a copy of ``saved_models``. A winner is added to it as one file, in the job's
+    The table ``models`` starts as a copy of ``saved_models``. A winner is added to it all at once, in the job's
     last step, so a loss or a stop changes no stored version. Returns both models' risks for the scorable people.
     """
     spark, store = patients.sparkSession, f"{output}/models"
-    if not files.exists(spark, f"{store}/_SUCCESS"):
+    if current(spark, store) == store:
         write_table(saved_models, store)
     old, training = BoostedModel.load(spark, store), checkpoint(boosting.trainable(patients))
     new = boosting.fit(training, version=old.version + 1, **recipe)
@@ -53,7 +53,7 @@ def retrain_and_promote(
     areas = {row.model: row.auc for row in roc_auc(per_model, LABEL, "risk", ["model"]).collect()}
     n_train, wins = training.count(), areas.get("new") is not None and areas["new"] > areas["old"]
     if wins:
-        new.to_table(spark).coalesce(1).write.parquet(store, mode="append")
+        write_table(read_output(spark, store).unionByName(new.to_table(spark), allowMissingColumns=True), store)
     measures = {f"{age}_auc": F.lit(areas.get(age)).cast("double") for age in ("old", "new")}
     counts = {"n_train": n_train, "serving_version": (new if wins else old).version}
     return scored.select("*", *named(**measures, **{name: F.lit(n).cast("bigint") for name, n in counts.items()}))

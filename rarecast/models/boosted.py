@@ -12,7 +12,7 @@ from rarecast.functions.values import is_finite
 from rarecast.operators.cleaning import fill_missing
 from rarecast.runtime import small_table
 from rarecast.schema import FILLED_INPUT, NUMERIC_INPUTS
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import read_output, write_table
 from rarecast.sources.tables import SCHEMAS
 
 _MAX_CHAINED_TERMS = 32
@@ -64,7 +64,7 @@ class BoostedModel:
     @classmethod
     def load_newest(cls, spark: SparkSession, path: str, count: int) -> list["BoostedModel"]:
         """Up to ``count`` models of the table at ``path``, from the highest version down."""
-        rows = newest(spark.read.schema(SCHEMAS["saved_models"]).parquet(path), count).collect()
+        rows = newest(read_output(spark, path, SCHEMAS["saved_models"]), count).collect()
         if not rows:
             raise ValueError(f"There is no model in {path}.")
         return [cls.from_row(row) for row in rows]

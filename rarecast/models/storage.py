@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from rarecast.runtime import small_table
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import read_output, write_table
 
 _SCHEMA = "model string, name string, dtype string, shape array<int>, values array<double>"
 
@@ -26,7 +26,7 @@ class Stored:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        rows = spark.read.schema(_SCHEMA).parquet(path).collect()
+        rows = read_output(spark, path, _SCHEMA).collect()
         if {row.model for row in rows} != {cls.__name__}:
             raise ValueError(f"{path} does not hold a {cls.__name__}.")
         return cls(**{row.name: np.array(row.values).astype(row.dtype).reshape(row.shape)[()] for row in rows})

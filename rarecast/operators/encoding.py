@@ -18,7 +18,7 @@ from rarecast.operators.lookup import look_up, row_bytes
 from rarecast.operators.ordering import positions
 from rarecast.operators.profiling import value_counts
 from rarecast.runtime import checkpoint, concurrently, small_table
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import read_output, write_table
 
 
 class TextBlock(NamedTuple):
@@ -112,9 +112,9 @@ class FeatureEncoder:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FeatureEncoder":
-        layout = spark.read.parquet(f"{path}/layout").first()
+        layout = read_output(spark, f"{path}/layout").first()
         return cls(
-            spark.read.parquet(f"{path}/vocabulary"),
+            read_output(spark, f"{path}/vocabulary"),
             tuple(TextBlock(*block) for block in layout.blocks),
             tuple(NumericSlot(*number) for number in layout.numbers),
         )

@@ -1,4 +1,4 @@
-"""Path checks through Hadoop's file system API, so that they work on every store that Spark can read."""
+"""Path operations through Hadoop's file system API, so that they work on every store that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -18,16 +18,23 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def holds_only_spark_output(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is absent, or a folder with nothing but the parts and markers of a Spark write."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, none if it is absent, or the name of a file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return True
-    parts = file_system.globStatus(_locate(spark, path + "/{part-*,_*,.*.crc}")[1])
-    return len(parts or []) == len(file_system.listStatus(location))
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` that a Spark write has completed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return [marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or []]
+def rename_parts(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Give the parts that Spark has just written to ``folder`` the ``suffix`` of their real format."""
+    file_system, parts = _locate(spark, f"{folder}/part-*")
+    for part in (status.getPath() for status in file_system.globStatus(parts)):
+        renamed = spark._jvm.org.apache.hadoop.fs.Path(part.getParent(), part.getName().partition(".")[0] + suffix)
+        if not file_system.rename(part, renamed):
+            raise OSError(f"{part.toString()} could not be renamed.")
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of the folders that match ``pattern`` and that a Spark write has completed, in ascending order."""
+    file_system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers) or [])

@@ -1,10 +1,20 @@
-"""Writers for job outputs. Every task writes its own part, and a rerun replaces the earlier output."""
+"""Writers for job outputs. Every task writes its own part, and nothing is ever deleted.
 
-from pyspark.sql import DataFrame, DataFrameWriter
+An output is a folder of numbered versions. A rerun replaces it by adding the next one, which comes into force when
+Spark marks it with ``_SUCCESS``. A failed write thus leaves the output as it was, and no reader is disturbed.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.runtime import map_concurrently
 from rarecast.sources import files
 
+ANY_VERSION = "version-*"
+
+_VERSION = re.compile("version-([0-9]{8})")
+
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
@@ -16,10 +26,21 @@ _CSV_FORMAT = {
 _EXACT_READING = {"nullValue": "\0", "multiLine": True, "mode": "FAILFAST"}
 
 
+def current(spark: SparkSession, path: str) -> str:
+    """The folder of an output's version in force. A path without versions stands for itself."""
+    return max(files.finished_folders(spark, f"{path}/{ANY_VERSION}"), default=path)
+
+
+def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Scan the version in force of a table that a job wrote, or a plain Parquet table."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(current(spark, path))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return a scan of it."""
-    _replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = _next_version(rows.sparkSession, path)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
@@ -31,17 +52,19 @@ def write_tables(output: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write a CSV folder with a header in each file and return a scan of it. No digit or space is lost."""
-    _replacing(rows, path).csv(path, **_CSV_FORMAT)
-    return rows.sparkSession.read.csv(path, rows.schema, **_CSV_FORMAT, **_EXACT_READING)
+    folder = _next_version(rows.sparkSession, path)
+    rows.write.csv(folder, **_CSV_FORMAT)
+    return rows.sparkSession.read.csv(folder, rows.schema, **_CSV_FORMAT, **_EXACT_READING)
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per line, with nulls spelled out."""
-    _replacing(rows, path).json(path, ignoreNullFields=False)
+    rows.write.json(_next_version(rows.sparkSession, path), ignoreNullFields=False)
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output, but never a file or folder that holds anything else."""
-    if not files.holds_only_spark_output(rows.sparkSession, path):
+def _next_version(spark: SparkSession, path: str) -> str:
+    """A new folder after all versions, finished or not. A path that holds anything else is refused."""
+    versions = [_VERSION.fullmatch(name) for name in files.names_in(spark, path)]
+    if not all(versions):
         raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced.")
-    return rows.write.mode("overwrite")
+    return f"{path}/version-{max((int(version[1]) for version in versions), default=0) + 1:08d}"

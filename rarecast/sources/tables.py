@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rarecast.operators.cleaning import conform
 from rarecast.schema import ATTRIBUTE_FIELDS, ATTRIBUTES, KEY, LABEL
 from rarecast.sources import files
+from rarecast.sources.sinks import read_output
 
 PATIENT_SCHEMA = ", ".join([f"{KEY} bigint", *[f"{field.name} {field.dtype}" for field in ATTRIBUTE_FIELDS]])
 
@@ -46,7 +47,7 @@ def read_people(spark: SparkSession, parquet_path: str, from_csv: Callable[[], D
     a broken table. The id and the label may be absent, and ``source`` tells which format was read.
     """
     if from_csv is None or files.exists(spark, parquet_path):
-        source, people = "parquet", conform(spark.read.parquet(parquet_path), ATTRIBUTE_FIELDS, [LABEL])
+        source, people = "parquet", conform(read_output(spark, parquet_path), ATTRIBUTE_FIELDS, [LABEL])
     else:
         source, people = "csv", from_csv()
     key = F.col(KEY) if KEY in map(str.lower, people.columns) else F.lit(None)

@@ -1,6 +1,6 @@
 """Parquet tables that change in numbered, all-or-nothing steps.
 
-Each step is written to a folder of its own and counts once Spark has marked that folder with ``_SUCCESS``.
+Each step is an output of its own, and counts once Spark has marked an attempt at it with ``_SUCCESS``.
 Readers therefore never see half a step, and writing a finished step again changes nothing.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rarecast.operators.stacking import union_all
 from rarecast.sources import files
-from rarecast.sources.sinks import write_table
+from rarecast.sources.sinks import ANY_VERSION, current, write_table
 
 _STEP_PREFIX = "step-"
 
@@ -25,12 +25,12 @@ class SteppedTable:
 
     def steps(self) -> list[int]:
         """The finished steps, in ascending order."""
-        names = files.finished_folders(self.spark, self.path)
-        return sorted(int(name.removeprefix(_STEP_PREFIX)) for name in names if name.startswith(_STEP_PREFIX))
+        attempts = files.finished_folders(self.spark, f"{self.path}/{_STEP_PREFIX}*/{ANY_VERSION}")
+        return sorted({int(attempt.split("/")[-2].removeprefix(_STEP_PREFIX)) for attempt in attempts})
 
     def write(self, step: int, rows: DataFrame) -> None:
         """Write a step, unless it is finished already."""
-        if not files.exists(self.spark, f"{self._folder(step)}/_SUCCESS"):
+        if not files.finished_folders(self.spark, f"{self._folder(step)}/{ANY_VERSION}"):
             write_table(rows, self._folder(step))
 
     def read(self, steps: Sequence[int] | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ class SteppedTable:
         steps = self.steps() if steps is None else steps
         if not steps:
             raise FileNotFoundError(f"Nothing has been written to {self.path} yet.")
-        return self.spark.read.parquet(*map(self._folder, steps))
+        return self.spark.read.parquet(*[current(self.spark, self._folder(step)) for step in steps])
 
     def _folder(self, step: int) -> str:
         return f"{self.path}/{_STEP_PREFIX}{step:08d}"

@@ -16,6 +16,7 @@ from rarecast.operators.encoding import FeatureEncoder
 from rarecast.plans import inputs
 from rarecast.runtime import small_table
 from rarecast.schema import GENDER, NUMERIC_INPUTS, TEXT_INPUTS
+from rarecast.sources.sinks import read_output
 from tests.support import patient, table, tuples
 
 
@@ -69,7 +70,7 @@ def test_a_saved_encoder_equals_the_spark_ml_stages(spark, small_dir, tmp_path):
 def test_rows_with_a_missing_number_are_set_aside_and_counted(spark, tmp_path, caplog):
     people = table(spark, "patients", [patient(1), patient(2, bmi=None), patient(3, age=math.inf)])
     assert tuples(features.assemble(people, people, str(tmp_path)).select("id").distinct()) == [(1,)]
-    assert tuples(spark.read.parquet(str(tmp_path / "set_aside")).select("id")) == [(2,), (3,)]
+    assert tuples(read_output(spark, str(tmp_path / "set_aside")).select("id")) == [(2,), (3,)]
     assert "2 rows lack a numeric input" in caplog.text
 
 

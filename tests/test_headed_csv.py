@@ -7,6 +7,7 @@ from rarecast.jobs import ingest, training
 from rarecast.plans import scoring
 from rarecast.schema import INPUTS, TEXT_INPUTS
 from rarecast.sources.deliveries import COLUMNS
+from rarecast.sources.sinks import read_output
 from tests.support import patient, read_rows, tuples, write_rows
 
 
@@ -52,7 +53,7 @@ def test_lines_of_another_width_are_reported_and_set_aside(spark, tmp_path, capl
     misfits = ["," * len(INPUTS), "Male,67"]
     write_csv(tmp_path / "in" / "a.csv", INPUTS, [patient(1)], "\r\n".join(misfits) + "\r\n")
     assert loaded(spark, tmp_path).count() == 1 and "2 malformed lines were set aside" in caplog.text
-    assert tuples(spark.read.parquet(str(tmp_path / "out" / "quarantine"))) == [("a.csv", line) for line in misfits]
+    assert tuples(read_output(spark, str(tmp_path / "out" / "quarantine"))) == [("a.csv", line) for line in misfits]
 
 
 @pytest.mark.parametrize(("columns", "fault"), [(INPUTS[2:], "lacks.*gender, age"), ((*INPUTS, "BMI"), "repeats.*bmi")])
@@ -69,7 +70,7 @@ def test_the_dashboard_reads_a_csv_without_id_or_label(spark, small_dir, tmp_pat
     from_csv = scoring.risk_dashboard_job(spark, str(tmp_path), str(tmp_path / "out"))
     from_parquet = scoring.risk_dashboard_job(spark, small_dir)
     assert tuples(from_csv.select("risk_rank", "risk")) == tuples(from_parquet.select("risk_rank", "risk"))
-    assert spark.read.parquet(str(tmp_path / "out" / "risk_histogram")).count() == 10
+    assert read_output(spark, str(tmp_path / "out" / "risk_histogram")).count() == 10
 
 
 def test_records_without_ids_are_split_and_trained_on(spark, small_dir, tmp_path):

@@ -11,6 +11,7 @@ from rarecast.operators.splitting import random_split
 from rarecast.plans import inputs
 from rarecast.plans import training as queries
 from rarecast.schema import INPUTS, NUMERIC_INPUTS
+from rarecast.sources.sinks import read_output
 from rarecast.sources.tables import table_path
 from tests.support import pairwise_auc, patient, read_rows, table, tuples
 
@@ -18,7 +19,7 @@ SHORT_RECIPE = {"n_trees": 2, "max_depth": 2}
 
 
 def read_csv_folder(folder):
-    return pd.concat(pd.read_csv(path) for path in sorted(folder.glob("*.csv")))
+    return pd.concat(pd.read_csv(path) for path in sorted(max(folder.iterdir()).glob("*.csv")))
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def test_training_writes_what_it_measured(spark, small_dir, tmp_path):
     assert list(read_csv_folder(tmp_path / "outcomes")) == ["stroke", "prediction", "probability"]
     assert set(importances.Feature) == set(INPUTS) and importances.Importance.is_monotonic_decreasing
     assert importances.Importance.sum() == pytest.approx(1)
-    (measured,) = spark.read.parquet(str(tmp_path / "metrics")).collect()
+    (measured,) = read_output(spark, str(tmp_path / "metrics")).collect()
     assert measured.auc == pytest.approx(pairwise_auc(predictions.probability, predictions.stroke))
     assert measured.recall == pytest.approx(predictions.prediction[predictions.stroke == 1].mean())
 
@@ -69,14 +70,14 @@ def test_a_failed_run_is_marked_and_a_rerun_completes_it(spark, delivery, tmp_pa
     one_class.write_text("\n".join(f"{key},Male,50,0,0,Yes,Private,Urban,90,27,smokes,0" for key in range(20)))
     with pytest.raises(ValueError, match="Both classes"):
         training.run_all(spark, str(one_class), output, ingest.AS_DELIVERIES, **SHORT_RECIPE)
-    assert spark.read.parquet(f"{output}/status").first().status == "incomplete"
+    assert read_output(spark, f"{output}/status").first().status == "incomplete"
 
     ranking = training.run_all(spark, delivery, output, **SHORT_RECIPE).orderBy("importance_rank").collect()
-    assert spark.read.parquet(f"{output}/status").first().status == "complete"
+    assert read_output(spark, f"{output}/status").first().status == "complete"
     assert [row.importance_rank for row in ranking] == list(range(1, 11))
     exported = read_csv_folder(Path(output) / "importances")
     assert [row.feature for row in ranking] == list(exported.Feature)
-    assert ranking[0].n_records == spark.read.parquet(f"{output}/records").count() > ranking[0].n_used > 700
+    assert ranking[0].n_records == read_output(spark, f"{output}/records").count() > ranking[0].n_used > 700
 
 
 def test_a_full_run_ranks_age_among_the_strongest_inputs(spark, medium_dir):
@@ -88,7 +89,7 @@ def test_the_dashboard_lists_unscorable_people_last(spark, saved_model, tmp_path
     people = table(spark, "patients", [patient(1, age=None), patient(2, age=85.0, bmi=None), patient(3, age=5.0)])
     top = scoring.refresh_dashboard(saved_model, people, str(tmp_path))
     assert tuples(top.select("risk_rank", "id", "bmi")) == [(1, 2, 27.0), (2, 3, 27.0), (3, 1, 27.0)]
-    bins = spark.read.parquet(str(tmp_path / "risk_histogram")).orderBy("bin_no").collect()
+    bins = read_output(spark, str(tmp_path / "risk_histogram")).orderBy("bin_no").collect()
     assert [row.n_rows for row in bins] == [1, *[0] * 8, 1]
     with pytest.raises(ValueError, match="50 to 5000"):
         scoring.preview(people, 49)

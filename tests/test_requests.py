@@ -6,6 +6,7 @@ import pytest
 from rarecast.jobs import service
 from rarecast.schema import INPUTS
 from rarecast.sources import requests
+from rarecast.sources.sinks import current, read_output
 from tests.support import body, patient, request, table, tuples
 
 # Request bodies, many of them deliberately corrupted, made up for the test.
@@ -104,11 +105,12 @@ def test_the_service_answers_once_and_echoes_the_defaults(spark, saved_model, tm
     answered = service.answer_requests(saved_model, log, str(tmp_path))
     assert tuples(answered.select("request_id", "status")) == [(1, "scored"), (2, "rejected")]
 
-    (response,) = [json.loads(row.value) for row in spark.read.text(str(tmp_path / "responses")).collect()]
+    lines = spark.read.text(current(spark, str(tmp_path / "responses")))
+    (response,) = [json.loads(row.value) for row in lines.collect()]
     assert response["stroke_risk_probability"] == pytest.approx(answered.where("request_id = 1").first().risk)
     assert response["stroke_prediction"] == (response["stroke_risk_probability"] > 0.5)
     assert list(response["input"].values()) == ["Male", 60, 0, 0, "No", "Private", "Urban", 100.5, 25, "Unknown"]
-    assert tuples(spark.read.parquet(str(tmp_path / "rejects"))) == [(2, body(age=121), [("age", "out_of_domain")])]
+    assert tuples(read_output(spark, str(tmp_path / "rejects"))) == [(2, body(age=121), [("age", "out_of_domain")])]
 
 
 def test_a_record_scores_like_the_same_row_of_a_table(spark, saved_model):

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from rarecast.runtime import small_table
-from rarecast.sources.sinks import write_csv, write_table
+from rarecast.sources.sinks import read_output, write_csv, write_table
 from tests.support import tuples
 
 
@@ -10,16 +11,29 @@ def test_csv_keeps_every_digit_and_character(spark, tmp_path):
     numbers = [0.1 + 0.2, 5e-324, None, 1.7976931348623157e308, -1e23, 1 / 3, 0.0]
     rows = small_table(spark, zip(texts, numbers), "text string, number double")
     assert tuples(write_csv(rows.repartition(3), str(tmp_path))) == tuples(rows)
-    assert {path.read_text().splitlines()[0] for path in tmp_path.glob("*.csv")} == {"text,number"}
+    assert {path.read_text().splitlines()[0] for path in tmp_path.rglob("*.csv")} == {"text,number"}
 
 
-def test_an_earlier_output_is_replaced_and_anything_else_is_left_alone(spark, tmp_path):
+def test_an_earlier_output_is_replaced_without_being_deleted(spark, tmp_path):
+    earlier = write_table(spark.range(5), str(tmp_path))
+    assert write_table(earlier.where("id < 2"), str(tmp_path)).count() == 2
+    assert read_output(spark, str(tmp_path)).count() == 2 and earlier.count() == 5
+
+
+def test_a_failed_write_leaves_the_earlier_output_in_force(spark, tmp_path):
     write_table(spark.range(5), str(tmp_path))
-    assert write_table(spark.range(2), str(tmp_path)).count() == 2
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(1).select(F.raise_error("made to fail").cast("bigint").alias("id")), str(tmp_path))
+    assert read_output(spark, str(tmp_path)).count() == 5
+    write_table(spark.range(3), str(tmp_path))
+    assert read_output(spark, str(tmp_path)).count() == 3
+
 
-    notes = tmp_path / "notes.txt"
+def test_anything_but_an_output_is_left_alone(spark, tmp_path):
+    notes, table = tmp_path / "notes.txt", tmp_path / "table"
     notes.write_text("Keep this.")
-    for path in (tmp_path, notes):
+    spark.range(7).write.parquet(str(table))
+    for path in (tmp_path, notes, table):
         with pytest.raises(FileExistsError):
             write_table(spark.range(3), str(path))
-    assert notes.read_text() == "Keep this."
+    assert notes.read_text() == "Keep this." and read_output(spark, str(table)).count() == 7
