@@ -1,5 +1,7 @@
 """Array helpers for the texts that one task receives as Arrow batches."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -18,19 +20,29 @@ MEMO_KEY_LENGTH = 48
 _ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Runs of whole rows with about ``SLICE_BYTES`` of ``text``, each beside its texts with null as empty."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], n_bytes: int | None = None
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Runs of whole rows as ``slices`` cuts their ``text``, each beside its texts with null as empty."""
     for batch in batches:
-        yield from ((batch.slice(start, len(texts)), texts) for start, texts in slices(batch["text"]))
+        yield from ((batch.slice(start, len(texts)), texts) for start, texts in slices(batch["text"], n_bytes))
+    _release_memory()
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Cut an array into runs of about ``SLICE_BYTES``, which bounds working memory. No text is cut."""
+def slices(texts: pa.Array, n_bytes: int | None = None) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of about ``n_bytes``, or else ``SLICE_BYTES``, which bounds working memory. No text is cut."""
     texts = texts.fill_null("").cast(pa.large_string())
-    for start, end in cuts(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    for start, end in cuts(pc.binary_length(texts).to_numpy(), n_bytes or SLICE_BYTES):
         yield start, texts[start:end]
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold it through later stages."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def cuts(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Start and end of consecutive runs of rows that weigh at most ``limit``, but for their last row."""
     starts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // limit)).tolist()

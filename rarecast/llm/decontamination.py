@@ -26,6 +26,9 @@ from rarecast.runtime import checkpoint
 BITMAP_BITS_PER_WINDOW = 4096
 MAX_BITMAP_BITS = 2**28
 
+# Templates take many times the memory of their text.
+SLICE_BYTES = 2**20
+
 _DOC = ["doc_id", "text_hash"]
 _ITEM = ["item_id", "item_hash", "n_tokens"]
 _WINDOW_SCHEMA = """doc_id bigint, text_hash bigint, n_tokens bigint, signature bigint, values array<bigint>,
@@ -110,7 +113,7 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
 
 def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in batches.text_slices(rows):
+        for part, texts in batches.text_slices(rows, SLICE_BYTES):
             items = Templates.of(texts)
             for width in range(np.clip(criteria.min_item_tokens, 1, criteria.window), criteria.window + 1):
                 for reading, starts, signatures in items.windows(width):
@@ -129,7 +132,7 @@ def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
     bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(items, n_bits))
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, part_texts in batches.text_slices(rows):
+        for part, part_texts in batches.text_slices(rows, SLICE_BYTES):
             docs = Templates.of(part_texts)
             for width in widths:
                 for reading, starts, signatures in docs.windows(width):
