@@ -1,7 +1,7 @@
-"""Remove personal data, and the terms around it that would still give it away (Sánchez and Batet, 2016).
+"""Remove personal data, and the terms that would still give it away (Sánchez and Batet, 2016).
 
 An entity that occurs in a share ``p`` of the documents carries ``-log p`` of information. A term discloses as much
-of that as their pointwise mutual information, which is estimated from counts over the whole corpus. A term that
+of that as their pointwise mutual information, which is estimated from counts of whole documents. A term that
 discloses too much is replaced by a more general one if that is safe by the same measure, and else removed.
 
 Only built-in functions are used. Counts are added up on the map side, and lookups by entity, term or text join two
@@ -27,7 +27,7 @@ TERM_KIND = "term"
 REMOVED = "[REDACTED]"
 
 _TERM = r"[\p{L}\p{N}]++"
-_ENTITY_ITSELF = ""
+_ROUNDING_MARGIN = 1e-9
 
 
 def leading_characters(term: Column) -> Column:
@@ -40,14 +40,13 @@ class Policy:
     """What to protect, and how strictly.
 
     A term may disclose less than ``1 / strictness`` of an entity's information. It co-occurs with the entity if it
-    stands within ``context_length`` characters of it, and that must happen in ``min_texts`` different texts to
-    count as more than chance. ``generalise`` gives a term's broader form, or null. Revealing terms are treated in
-    the documents that mention their entity, and with ``everywhere`` in all others too.
+    stands anywhere in the same text, and that must happen in ``min_texts`` different texts to count.
+    ``generalise`` gives a term's broader form, or null. Revealing terms are treated in the documents that mention
+    their entity, and with ``everywhere`` in all others too.
     """
 
     kinds: Sequence[Kind] = identifiers.KINDS
     strictness: float = 1.25
-    context_length: int = 100
     min_texts: int = 3
     generalise: Callable[[Column], Column] = leading_characters
     everywhere: bool = False
@@ -72,7 +71,8 @@ def sanitise(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``entity``, ``term``, the share of the entity's information that it ``discloses``, and its ``replacement``."""
     texts = ids_and_texts(docs)
-    return _revealing_terms(texts, _mentions(_naming_an_entity(texts, policy), policy), policy)
+    entities, _, revealing = _measure(texts, policy)
+    return entities.join(revealing, "circle").select("entity", "term", "discloses", "replacement")
 
 
 def _with_spans(rows: DataFrame, policy: Policy) -> tuple[DataFrame, Column]:
@@ -102,21 +102,38 @@ def _without_covered_terms(found: Column) -> Column:
 
 def _replacements_by_text(texts: DataFrame, policy: Policy) -> DataFrame:
     """``text_hash`` and a map of ``replacements``. Removal wins if a text's entities disagree about a term."""
-    naming = _naming_an_entity(texts, policy)
-    mentions, searched = _mentions(naming, policy), texts if policy.everywhere else naming
-    uses = searched.select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
-    treated = uses.join(join_side(_revealing_terms(texts, mentions, policy)), "term").distinct()
-    if not policy.everywhere:
-        named_entities = mentions.where(F.col("term") == _ENTITY_ITSELF)
-        treated = treated.join(named_entities, ["text_hash", "entity"], "left_semi")
+    _, pairs, revealing = _measure(texts, policy)
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED).alias("replacement")
+    if policy.everywhere:
+        uses = texts.select(F.xxhash64("text").alias("text_hash"), F.explode(_terms(F.col("text"))).alias("term"))
+        treated = uses.join(join_side(revealing.groupBy("term").agg(strictest)), "term")
+    else:
+        treated = pairs.join(revealing, ["circle", "term"])
     per_term = treated.groupBy("text_hash", "term").agg(strictest)
     entries = F.collect_list(F.struct("term", "replacement"))
     return per_term.groupBy("text_hash").agg(F.map_from_entries(entries).alias("replacements"))
 
 
-def _naming_an_entity(texts: DataFrame, policy: Policy) -> DataFrame:
-    return checkpoint(texts.where(F.size(identifiers.find(F.col("text"), policy.kinds)) > 0))
+def _measure(texts: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each entity's ``circle``, the pairs of circle and term in each text, and the terms that reveal each circle.
+
+    Entities that stand in exactly the same texts have the same counts, and are scored once, as one circle. So a long
+    list of names and addresses does not pair every name with every address.
+    """
+    n_rows, text_hash = texts.count(), F.xxhash64("text").alias("text_hash")
+    found = identifiers.find(F.col("text"), policy.kinds)
+    naming = checkpoint(texts.where(F.size(found) > 0))
+    listed = naming.select(text_hash, F.explode(F.array_distinct(found["entity"])).alias("entity"))
+    mentions = checkpoint(listed.groupBy("text_hash", "entity").agg(F.count("*").alias("n_docs")))
+    totals = named(circle=F.bit_xor("text_hash"), n_entity=F.sum("n_docs"))
+    entities = checkpoint(mentions.groupBy("entity").agg(*totals))
+    circles = checkpoint(mentions.join(entities, "entity").drop("entity").distinct())
+
+    term = F.explode(_terms_and_general_forms(F.col("text"), policy)).alias("term")
+    frequencies = checkpoint(texts.select(term).groupBy("term").agg(F.count("*").alias("n_term")))
+    uses = naming.select(text_hash, "text").dropDuplicates(["text_hash"]).select("text_hash", term)
+    pairs = checkpoint(_pairs(circles, uses.join(frequencies, "term"), n_rows, policy))
+    return entities, pairs, _revealing_terms(pairs, n_rows, policy)
 
 
 def _terms(text: Column) -> Column:
@@ -130,45 +147,31 @@ def _terms_and_general_forms(text: Column, policy: Policy) -> Column:
     return spans.let(_terms(text), widen)
 
 
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Per ``text_hash``, ``entity`` and ``term`` near it: the number of rows, ``n_docs``, with that text."""
-    text, reach = F.col("text"), policy.context_length + 1
-
-    def pairs(entities: Column) -> Column:
-        def around_each(cut: Callable[[Column, Column], Column]) -> Column:
-            def around(span: Column) -> Column:
-                before = F.lpad(cut(F.greatest(span["start"] - reach, F.lit(0)), span["start"]), reach, " ")
-                after = F.rpad(cut(span["end"], span["end"] + reach), reach, " ")
-                whole_terms = F.regexp_replace(F.concat_ws(" ", before, after), rf"\A{_TERM}|{_TERM}\z", "")
-                terms = F.array_append(_terms_and_general_forms(whole_terms, policy), _ENTITY_ITSELF)
-                return F.transform(terms, lambda term: F.concat(term, F.lit("\n"), span["entity"]))
+def _pairs(circles: DataFrame, uses: DataFrame, n_rows: int, policy: Policy) -> DataFrame:
+    """Each text's circles, beside those of its terms that are rare enough to reveal them.
 
-            return F.array_distinct(F.flatten(F.transform(entities, around)))
-
-        return spans.with_cutter(text, around_each)
-
-    found = spans.let(identifiers.find(text, policy.kinds), pairs)
-    exploded = texts.select(F.xxhash64(text).alias("text_hash"), F.explode(found).alias("pair"))
-    counted = exploded.groupBy("text_hash", "pair").count()
-    parts = F.split("pair", "\n", 2)
-    return checkpoint(counted.select("text_hash", *named(term=parts[0], entity=parts[1], n_docs=F.col("count"))))
+    A term shares at most ``n_entity`` documents with an entity, so above ``max_n_term`` it cannot disclose too much.
+    """
+    limit = F.col("n_entity") * (n_rows / F.col("n_entity")) ** (1 - 1 / policy.strictness)
+    bounded = circles.withColumn("max_n_term", limit * (1 + _ROUNDING_MARGIN))
+    loosest = bounded.groupBy("text_hash").agg(F.max("max_n_term").alias("max_n_term"))
+    rare = uses.join(loosest, "text_hash").where("n_term <= max_n_term").drop("max_n_term")
+    return rare.join(bounded, "text_hash").where("n_term <= max_n_term").drop("max_n_term")
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
-    counted = mentions.groupBy("entity", "term").agg(F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts"))
-    supported = checkpoint(counted.where(F.col("n_texts") >= policy.min_texts))
-    entities = supported.where(F.col("term") == _ENTITY_ITSELF).select("entity", F.col("n_both").alias("n_entity"))
-    uses = texts.select(F.explode(_terms_and_general_forms(F.col("text"), policy)).alias("term"))
-    frequencies = checkpoint(uses.groupBy("term").agg(F.count("*").alias("n_term")))
+def _revealing_terms(pairs: DataFrame, n_rows: int, policy: Policy) -> DataFrame:
+    counted = pairs.groupBy("circle", "term", "n_entity", "n_term").agg(
+        F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts")
+    )
+    supported = counted.where(F.col("n_texts") >= policy.min_texts)
 
-    information = F.log(F.lit(texts.count()) / F.col("n_entity"))
+    information = F.log(n_rows / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
-    measured = supported.join(entities, "entity").join(frequencies, "term")
-    shares = measured.select("entity", "term", F.try_divide(mutual_information, information).alias("discloses"))
+    shares = supported.select("circle", "term", F.try_divide(mutual_information, information).alias("discloses"))
     revealing = checkpoint(shares.where(F.col("discloses") >= 1 / policy.strictness))
 
-    unsafe = revealing.select("entity", F.col("term").alias("general"), F.lit(True).alias("unsafe"))
+    unsafe = revealing.select("circle", F.col("term").alias("general"), F.lit(True).alias("unsafe"))
     generalised = revealing.withColumn("general", policy.generalise(F.col("term")))
-    checked = generalised.join(unsafe, ["entity", "general"], "left")
+    checked = generalised.join(unsafe, ["circle", "general"], "left")
     replacement = F.coalesce(F.when(F.col("unsafe").isNull(), F.col("general")), F.lit(REMOVED))
-    return checked.select("entity", "term", "discloses", replacement.alias("replacement"))
+    return checked.select("circle", "term", "discloses", replacement.alias("replacement"))

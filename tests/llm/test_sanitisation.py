@@ -104,3 +104,12 @@ def test_further_kinds_of_entity_can_be_protected(spark):
     kinds = [*identifiers.KINDS, identifiers.Kind("illness", r"(?i)\bdragon pox\b")]
     found = documents(spark, ["Has Dragon pox"]).select(F.inline(identifiers.find(F.col("text"), kinds))).first()
     assert (found.kind, found.start, found.end, found.entity) == ("illness", 4, 14, "illness:dragon pox")
+
+
+def test_a_term_is_measured_however_far_it_stands_from_the_entity(spark):
+    # A made-up name and address.
+    body = "thanks for the letter " * 200
+    letters = [f"Dear Zorblat {body} {key} post@mail.example" for key in range(5)]
+    others = [f"Dear zoologist {body} {key % 5} post by mail for example" for key in range(60)]
+    clean = by_id(sanitisation.sanitise(documents(spark, letters + others)))
+    assert [clean[key].text for key in range(65)] == [f"Dear zo* {body} {key} [EMAIL]" for key in range(5)] + others
