@@ -13,6 +13,7 @@ has no spans and stays null.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,14 +41,15 @@ class Policy:
     """What to protect, and how strictly.
 
     A term may disclose less than ``1 / strictness`` of an entity's information. It co-occurs with the entity if it
-    stands anywhere in the same text, and that must happen in ``min_texts`` different texts to count.
+    stands anywhere in the same text. Every entity is scored, however rare, and every copy of a text counts. A pair is
+    put down to chance unless a likelihood-ratio test finds it at the level ``significance``; 1 turns the test off.
     ``generalise`` gives a term's broader form, or null. Revealing terms are treated in the documents that mention
     their entity, and with ``everywhere`` in all others too.
     """
 
     kinds: Sequence[Kind] = identifiers.KINDS
     strictness: float = 1.25
-    min_texts: int = 3
+    significance: float = 0.001
     generalise: Callable[[Column], Column] = leading_characters
     everywhere: bool = False
 
@@ -160,10 +162,8 @@ def _pairs(circles: DataFrame, uses: DataFrame, n_rows: int, policy: Policy) ->
 
 
 def _revealing_terms(pairs: DataFrame, n_rows: int, policy: Policy) -> DataFrame:
-    counted = pairs.groupBy("circle", "term", "n_entity", "n_term").agg(
-        F.sum("n_docs").alias("n_both"), F.count("*").alias("n_texts")
-    )
-    supported = counted.where(F.col("n_texts") >= policy.min_texts)
+    counted = pairs.groupBy("circle", "term", "n_entity", "n_term").agg(F.sum("n_docs").alias("n_both"))
+    supported = counted.where(_likelihood_ratio(n_rows) >= NormalDist().inv_cdf(policy.significance / 2) ** 2)
 
     information = F.log(n_rows / F.col("n_entity"))
     mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
@@ -175,3 +175,16 @@ def _revealing_terms(pairs: DataFrame, n_rows: int, policy: Policy) -> DataFrame
     checked = generalised.join(unsafe, ["circle", "general"], "left")
     replacement = F.coalesce(F.when(F.col("unsafe").isNull(), F.col("general")), F.lit(REMOVED))
     return checked.select("circle", "term", "discloses", replacement.alias("replacement"))
+
+
+def _likelihood_ratio(n_rows: int) -> Column:
+    """The G statistic (Dunning, 1993), which is roughly a squared standard normal if entity and term are unrelated."""
+    both, entity, term = (F.col(name).cast("double") for name in ("n_both", "n_entity", "n_term"))
+    cells = [
+        (both, entity * term),
+        (entity - both, entity * (n_rows - term)),
+        (term - both, (n_rows - entity) * term),
+        (n_rows - entity - term + both, (n_rows - entity) * (n_rows - term)),
+    ]
+    parts = (F.when(seen > 0, seen * F.log(seen * n_rows / margins)).otherwise(0.0) for seen, margins in cells)
+    return F.greatest(2 * sum(parts), F.lit(0.0))

@@ -113,3 +113,35 @@ def test_a_term_is_measured_however_far_it_stands_from_the_entity(spark):
     others = [f"Dear zoologist {body} {key % 5} post by mail for example" for key in range(60)]
     clean = by_id(sanitisation.sanitise(documents(spark, letters + others)))
     assert [clean[key].text for key in range(65)] == [f"Dear zo* {body} {key} [EMAIL]" for key in range(5)] + others
+
+
+@pytest.mark.parametrize("endings", [["today"], ["today", "again"], ["today"] * 5])
+def test_a_person_in_one_or_two_texts_or_in_copies_is_protected(spark, endings):
+    # A made-up name and address.
+    about = [f"Zorblat wrote from post@mail.example {ending}" for ending in endings]
+    others = [f"zoologist {key} wrote from home today and again by post or mail for example" for key in range(200)]
+    clean = [row.text for row in sanitisation.sanitise(documents(spark, about + others)).orderBy("doc_id").collect()]
+    assert clean == [f"zo* wrote from [EMAIL] {ending}" for ending in endings] + others
+
+
+def test_revealing_terms_equal_a_count_of_all_pairs(spark):
+    # Made-up addresses. Words are too short to have a general form.
+    draw = random.Random(0)
+    texts = [
+        " ".join([f"w{int(draw.paretovariate(0.4)) % 999}" for _ in range(8)] + [f"u{n}@m.ex" for n in people])
+        for people in (draw.sample(range(60), draw.choice([0, 0, 1, 3])) for _ in range(150))
+    ]
+    texts += [*texts[:20], "solo a@m.ex b@m.ex"]
+    terms, entities, expected = {}, {}, {}
+    for key, text in enumerate(texts):
+        for holders, pattern in ((terms, r"\w+"), (entities, r"\S+@\S+")):
+            for value in re.findall(pattern, text):
+                holders.setdefault(value, set()).add(key)
+    for entity, naming in entities.items():
+        for term, using in terms.items():
+            if both := len(naming & using):
+                expected[f"email:{entity}", term] = 1 + math.log(both / len(using), len(texts) / len(naming))
+    found = sanitisation.revealing_terms(documents(spark, texts), Policy(significance=1)).collect()
+    assert found and {(row.entity, row.term): row.discloses for row in found} == pytest.approx(
+        {pair: share for pair, share in expected.items() if share >= 0.8}
+    )
