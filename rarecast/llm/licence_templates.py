@@ -46,6 +46,8 @@ _BSD_DISCLAIMER = """This software is provided by the copyright holders and cont
     caused and on any theory of liability, whether in contract, strict liability, or tort (including negligence or
     otherwise) arising in any way out of the use of this software, even if advised of the possibility of such
     damage."""
+_CC_ACCEPTANCE = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+    conditions of this {} Public License ("Public License")."""
 PASSAGES = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
@@ -65,12 +67,19 @@ PASSAGES = {
     "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at""",
+    "EPL-2.0": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+        License 2.0 which is available at""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "CC0-1.0": """To the extent possible under law, the author(s) have dedicated all copyright and related and
+        neighboring rights to this software to the public domain worldwide. This software is distributed without any
+        warranty.""",
+    **{licence: _CC_ACCEPTANCE.format(NAMES[licence][0]) for licence in NAMES if licence.startswith("CC-BY")},
     RIGHTS_RESERVED: "All rights reserved.",
 }
 
 TEMPLATES = (
     *PASSAGES.items(),
+    ("CC0-1.0", "To the extent possible under law, has waived all copyright and related or neighboring rights to"),
     *[(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES],
     *[(licence, notice.format(name)) for licence in NAMES for name in [licence, *NAMES[licence]] for notice in NOTICES],
 )

@@ -2,6 +2,7 @@
 
 Notices are compared with templates by the cosine of sparse TF-IDF vectors, as a join on their terms. A term is
 weighted by how few licences use it, so a file's result does not depend on which other files are scanned with it.
+A notice that shares its line or sentence with other words is found in a window of its template's length.
 Only built-in functions are used, and only the fixed templates are broadcast.
 """
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarecast.functions.shapes import named
+from rarecast.llm import spans
 from rarecast.llm.licence_templates import RIGHTS_RESERVED, TEMPLATES
 from rarecast.runtime import checkpoint, small_table, spread
 
@@ -18,10 +20,15 @@ MIN_SIMILARITY = 0.7
 UNRECOGNISED = "NOASSERTION"
 
 _LICENCE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:-[a-z0-9.-]*)?(?:\.(?:txt|md|rst|lesser))?$"
-_CUE = "(?i)licen[sc]|r(?:ights reserved|eleased under|edistribut)|p(?:ublic domain|ermission)|creative commons"
+_CUE = (
+    r"(?i)licen[sc]|r(?:ights\W++reserved|eleased\W++under|edistribut)|p(?:ublic\W++domain|ermission)"
+    r"|creative\W++commons|neighbou?ring\W++rights"
+)
+_SENTENCE_BREAK = r"[.!?]\s++(?![0-9])"
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*+\n"
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/?\*|--|;).*+\n?)++"
 _TERM = r"\p{L}[\p{L}0-9]*+|[0-9]++(?:\.[0-9]++)?"
+_ANY_WIDTH = 0
 
 
 def scan_licences(
@@ -34,6 +41,7 @@ def scan_licences(
 
     - ``own``: a passage anywhere in the file reaches ``min_similarity`` to one of the ``templates``, which are pairs
       of licence and wording. A grant goes before a reservation of rights, and then the higher cosine wins.
+      Sentences and windows of words decide where no whole line, paragraph, comment or licence file does.
     - ``inherited``: the nearest directory of the same repository that has a licence file decides. A licence file
       that matches nothing states ``UNRECOGNISED``, and hides those further up.
     - ``none``: the other columns of the finding are null.
@@ -83,43 +91,101 @@ def _passages(text: Column, is_licence_file: Column) -> Column:
 def _recognise(files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
     """The best ``notice`` (``licence``, ``similarity``) per ``notice_hash``. Copies are compared once."""
     notices = files.where("passages IS NOT NULL").dropDuplicates(["notice_hash"])
-    passages = notices.select("notice_hash", F.posexplode("passages").alias("passage", "wording"))
-    counted = _term_frequencies(passages, ["notice_hash", "passage"])
-    weighted = counted.join(F.broadcast(_template_postings(files.sparkSession, templates)), "term", "left")
+    wordings = _template_words(files.sparkSession, templates)
+    passages = _with_excerpts(notices.select("notice_hash", F.explode("passages").alias("wording")), wordings)
+    key = ["notice_hash", "passage", "is_excerpt", "width"]
+    counted = _term_frequencies(passages.distinct().withColumn("passage", F.xxhash64("words")), key)
+    weighted = counted.join(F.broadcast(_template_postings(wordings, templates)), ["term", "width"], "left")
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     known = F.when(F.col("idf").isNotNull(), F.struct(weight.alias("weight"), "postings"))
-    vectors = weighted.groupBy("notice_hash", "passage").agg(
+    vectors = weighted.groupBy(*key).agg(
         F.sqrt(F.sum(weight * weight)).alias("norm"),
         F.sqrt(F.sum(known["weight"] ** 2)).alias("known_norm"),
         F.collect_list(known).alias("terms"),
     )
     # By the Cauchy-Schwarz inequality, no cosine exceeds the share of the norm that lies on template terms.
     hopeful = vectors.where(F.round(F.col("known_norm") / F.col("norm"), 9) >= min_similarity)
-    products = hopeful.select("notice_hash", "passage", "norm", F.inline("terms")).select("*", F.inline("postings"))
+    products = hopeful.select(*key, "norm", F.inline("terms")).select("*", F.inline("postings"))
     cosine = F.round(F.sum(F.col("weight") * F.col("unit_weight") / F.col("norm")), 9).alias("similarity")
-    cosines = products.groupBy("notice_hash", "passage", "template", "licence").agg(cosine)
+    shares = named(of_terms=F.sum("term_share"), of_versions=F.sum("version_share"))
+    cosines = products.groupBy(*key, "template", "licence", "has_version").agg(cosine, *shares)
+    # A window may hold a name by accident, or end just before the version that tells two licences apart.
+    complete = (F.round("of_terms", 9) >= 0.5) & (~F.col("has_version") | (F.round("of_versions", 9) == 1))
+    close = cosines.where((F.col("similarity") >= min_similarity) & ((F.col("width") == _ANY_WIDTH) | complete))
     notice = F.struct("licence", "similarity")
-    close = cosines.where(F.col("similarity") >= min_similarity)
-    return close.groupBy("notice_hash").agg(F.min_by(notice, _preference(notice)).alias("notice"))
+    preference = F.struct(F.col("licence") == RIGHTS_RESERVED, "is_excerpt", _preference(notice))
+    return close.groupBy("notice_hash").agg(F.min_by(notice, preference).alias("notice"))
+
+
+def _with_excerpts(passages: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The ``words`` of each passage, of its sentences that speak of licensing, and of the windows around its cues.
+
+    A window lies around its cue as some template does, and is compared only with the templates of its ``width``.
+    """
+    frames = _frames(wordings)
+
+    def piece(words: Column, is_excerpt: bool, width: Column | int = _ANY_WIDTH) -> Column:
+        return F.struct(*named(words=words, is_excerpt=is_excerpt, width=width))
+
+    def whole_and_windows(words: Column) -> Column:
+        def around(word: Column, place: Column) -> Column:
+            def window(frame: Column) -> Column:
+                start = F.greatest(place - frame["before"], F.lit(0))
+                return piece(F.slice(words, start + 1, frame["width"]), True, frame["width"])
+
+            return F.transform(F.try_element_at(frames, F.replace(word, F.lit("licenc"), F.lit("licens"))), window)
+
+        return F.concat(F.array(piece(words, False)), F.flatten(F.array_compact(F.transform(words, around))))
+
+    speaking = F.filter(F.split("wording", _SENTENCE_BREAK), lambda sentence: sentence.rlike(_CUE))
+    sentences = F.transform(speaking, lambda sentence: piece(_words(sentence), True))
+    pieces = F.concat(spans.let(_words(F.col("wording")), whole_and_windows), sentences)
+    return passages.select("notice_hash", F.inline(pieces))
+
+
+def _frames(wordings: DataFrame) -> Column:
+    """A map from each cue word of the templates to how many words stand ``before`` it there, and in all (``width``)."""
+    placed = wordings.select("words", F.posexplode("words").alias("before", "word"))
+    word, following = F.col("word"), F.get("words", F.col("before") + 1)
+    cues = placed.where(word.rlike(_CUE) | F.concat_ws(" ", word, following).rlike(f"^(?:{_CUE})"))
+    frame = F.struct("before", F.size("words").alias("width"))
+    per_word = cues.groupBy("word").agg(F.collect_set(frame).alias("frames"))
+    as_json = per_word.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("word", "frames"))))).first()[0]
+    return F.from_json(F.lit(as_json), "map<string, array<struct<before: int, width: int>>>")
+
+
+def _words(wording: Column) -> Column:
+    return F.regexp_extract_all(F.lower(wording), F.lit(_TERM), 0)
 
 
 def _term_frequencies(wordings: DataFrame, key: list[str]) -> DataFrame:
-    terms = F.regexp_extract_all(F.lower("wording"), F.lit(_TERM), 0)
-    uses = wordings.select(*key, F.explode(terms).alias("term"))
+    uses = wordings.select(*key, F.explode("words").alias("term"))
     return uses.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _template_postings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``term`` its ``idf``, and its ``postings``: the weights that it has in the templates' unit vectors."""
+def _template_words(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     numbered = [(number, *template) for number, template in enumerate(templates)]
     wordings = small_table(spark, numbered, "template int, licence string, wording string").coalesce(1)
-    n_licences = len({licence for licence, _ in templates})
+    return wordings.withColumn("words", _words(F.col("wording"))).withColumn("n_words", F.size("words"))
+
+
+def _template_postings(wordings: DataFrame, templates: Sequence[tuple[str, str]]) -> DataFrame:
+    """Per ``term`` its ``idf``, and per ``width`` its ``postings``: its weights in those templates' unit vectors."""
+    n_licences, own = len({licence for licence, _ in templates}), Window.partitionBy("template")
     n_using = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
-    counted = _term_frequencies(wordings, ["template", "licence"]).withColumn("idf", 1 + F.log(n_licences / n_using))
-    weight = F.col("tf") * F.col("idf")
-    norm = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template")))
-    postings = F.collect_list(F.struct("template", "licence", "unit_weight")).alias("postings")
-    return counted.withColumn("unit_weight", weight / norm).groupBy("term", "idf").agg(postings)
+    counted = _term_frequencies(wordings, ["template", "licence", "n_words"])
+    weight, is_version = F.col("tf") * F.col("idf"), F.col("term").rlike("[0-9]")
+    measures = {
+        "unit_weight": weight / F.sqrt(F.sum(weight * weight).over(own)),
+        "term_share": 1 / F.count("*").over(own),
+        "version_share": F.when(is_version, 1 / F.count_if(is_version).over(own)),
+        "has_version": F.bool_or(is_version).over(own),
+    }
+    weighted = counted.withColumn("idf", 1 + F.log(n_licences / n_using)).withColumns(measures)
+    widths = wordings.select(F.explode(F.array("n_words", F.lit(_ANY_WIDTH))).alias("width")).distinct()
+    posting = F.when(F.col("width").isin(F.col("n_words"), _ANY_WIDTH), F.struct("template", "licence", *measures))
+    per_width = weighted.crossJoin(F.broadcast(widths)).groupBy("term", "width", "idf")
+    return per_width.agg(F.collect_list(posting).alias("postings"))
 
 
 def _preference(finding: Column) -> Column:

@@ -78,3 +78,32 @@ def test_odd_repeated_and_absent_rows(spark):
     rows = [(None, "r", "a", text) for text in ODD_TEXTS] * 2 + [(1, "r", "LICENSE", MIT)] * 2
     assert [row.licence for row in scan(spark, rows).collect()] == ["MIT"] * len(rows)
     assert scan(spark, []).collect() == []
+
+
+def test_a_notice_is_found_among_other_words(spark):
+    # The holders of these notices are made up.
+    expected = {
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT",
+        "// This source code is licensed under the MIT license found in the\n// LICENSE file in the root.": "MIT",
+        "Copyright (c) 2019 Acme Corporation. All rights reserved. Licensed under the MIT License. "
+        "See License.txt in the project root for license information.": "MIT",
+        f"{prose(0, 30)}. {MIT} {prose(1, 30)}.": "MIT",
+        f"{prose(0, 99)} licenced under the Apache\nLicence, Version 2.0 {prose(1, 99)}": "Apache-2.0",
+        f"{prose(0, 99)} licensed under the GNU General Public License, version 2 {prose(1, 99)}": "GPL-2.0",
+        f"{prose(0, 99)} MIT students need a driving licence {prose(1, 99)}": None,
+        f"{prose(0, 99)}. Licensed under the Frobnitz License. {prose(1, 99)}": None,
+    }
+    found = scan(spark, [(key, "r", "f", text) for key, text in enumerate(expected)]).orderBy("doc_id").collect()
+    assert [row.licence for row in found] == list(expected.values())
+
+
+def test_every_template_is_found_in_the_middle_of_a_long_line(spark):
+    rows = [
+        (key, name, "f", " ".join([prose(0, 300), *wording.split(), prose(1, 300)]))
+        for key, (name, wording) in enumerate(licence_templates.TEMPLATES)
+    ]
+    assert [(row.repo, row.licence) for row in scan(spark, rows).collect() if row.licence != row.repo] == []
+
+
+def test_every_listed_licence_has_wording_of_its_own():
+    assert set(licence_templates.NAMES) <= set(PASSAGES)
