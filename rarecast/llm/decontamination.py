@@ -3,6 +3,7 @@
 Both sides become windows of template tokens, which are hash-joined. Windows that nearly agree on where the item
 starts in the document form an occurrence. It counts only if its slots are filled consistently: a value that recurs in
 the item must recur in the document, and different names must stay different. Verbatim windows always count.
+A window that is nearly all slots matches with other values only in line with a window of more literals, its anchor.
 
 Documents are not shuffled. A bitmap of bounded size lets through the windows that may be in the benchmark, and the
 join behind it is exact, so the benchmark may have any size.
@@ -32,7 +33,7 @@ SLICE_BYTES = 2**20
 _DOC = ["doc_id", "text_hash"]
 _ITEM = ["item_id", "item_hash", "n_tokens"]
 _WINDOW_SCHEMA = """doc_id bigint, text_hash bigint, n_tokens bigint, signature bigint, values array<bigint>,
-                    kinds array<tinyint>, bounds array<bigint>, phrases array<bigint>"""
+                    kinds array<tinyint>, bounds array<bigint>, phrases array<bigint>, needs_anchor boolean"""
 
 
 @dataclass(frozen=True)
@@ -65,10 +66,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = DEFAU
     are ignored.
     """
     items = checkpoint(_item_windows(benchmark, criteria))
-    seen = _document_windows(_hashed_texts(docs), items)
-    shared = seen.select(*_DOC, "signature", *named(found=F.col("values"), found_bounds=F.col("bounds"))).join(
-        items.withColumnsRenamed({"doc_id": "item_id", "text_hash": "item_hash"}), "signature"
-    )
+    shared = _shared_windows(_hashed_texts(docs), items)
     occurrences = _judged(_with_occurrences(shared.distinct(), criteria.max_drift))
     counted = F.when(F.col("consistency") >= criteria.min_consistency, F.col("covered")).otherwise(F.col("quoted"))
     n_matched, n_quoted = F.size(_union(counted)), F.size(_union(F.col("quoted")))
@@ -111,6 +109,33 @@ def _hashed_texts(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
+def _shared_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The items' windows, each beside the values and places with which a document holds it."""
+    vague = items.where("needs_anchor")
+    extend = not vague.isEmpty()
+    found = named(found=F.col("values"), found_bounds=F.col("bounds"), found_phrase=F.col("phrases")[0])
+    seen = _document_windows(texts, items, extend).select(*_DOC, "signature", "needs_anchor", *found)
+    seen = checkpoint(seen) if extend else seen
+    as_item, key = {"doc_id": "item_id", "text_hash": "item_hash"}, ["signature", "needs_anchor"]
+    shared = seen.where("NOT needs_anchor").join(items.withColumnsRenamed(as_item), key).drop(*key)
+    if not extend:
+        return shared
+
+    # An anchor tells where each vague window must stand, in tokens or in phrases, so lists of numbers are never paired.
+    def in_both_scales(name: str, *places: Column) -> Column:
+        return F.posexplode(F.array(*places)).alias("scale", name)
+
+    in_item, in_doc = (F.col("bounds")[0], F.col("phrases")[0]), (F.col("found_bounds")[0], F.col("found_phrase"))
+    n_literals = F.size(F.filter("kinds", lambda kind: kind == templates.LITERAL))
+    anchors = shared.where(n_literals >= templates.MIN_LITERAL_SHARE * F.size("kinds"))
+    offset = in_both_scales("offset", *[there - here for here, there in zip(in_item, in_doc)])
+    wanted = vague.withColumnsRenamed(as_item).select("*", in_both_scales("start", *in_item))
+    expected = anchors.select("text_hash", "item_hash", offset).distinct().join(wanted, ["item_hash", "scale"])
+    offered = seen.where("needs_anchor").select("*", in_both_scales("place", *in_doc))
+    placed = expected.withColumn("place", F.col("start") + F.col("offset"))
+    return shared.union(placed.join(offered, ["text_hash", "scale", "place", *key]).select(*shared.columns))
+
+
 def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in batches.text_slices(rows, SLICE_BYTES):
@@ -120,25 +145,37 @@ def _item_windows(benchmark: DataFrame, criteria: Criteria) -> DataFrame:
                     sizes = np.diff(reading.offsets)[reading.owners(starts)]
                     own = (np.minimum(sizes, criteria.window) == width) & (sizes >= criteria.min_item_tokens)
                     yield _window_rows(part, items, reading, width, starts[own], signatures[own])
+            for reading, starts, outlines in items.vague_windows(criteria.window):
+                yield _window_rows(part, items, reading, criteria.window, starts, outlines, needs_anchor=True)
 
     texts = _hashed_texts(benchmark.select(F.col("item_id").alias("doc_id"), "text"))
     return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
 
-def _document_windows(texts: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of the documents whose bit is set by some item's window."""
+def _document_windows(texts: DataFrame, items: DataFrame, extend: bool) -> DataFrame:
+    """The windows whose bit is set by some item's window, and with ``extend`` such outlines in the same documents."""
     n_windows, widths = items.agg(F.count("*"), F.collect_set(F.size("values"))).first()
     n_bits = min(2 ** (max(n_windows, 1) * BITMAP_BITS_PER_WINDOW - 1).bit_length(), MAX_BITMAP_BITS)
     bitmap = texts.sparkSession.sparkContext.broadcast(_bitmap(items, n_bits))
 
+    def is_marked(signatures: np.ndarray) -> np.ndarray:
+        bits = signatures & (n_bits - 1)
+        return (bitmap.value[bits >> 6] >> (bits & 63) & 1) == 1
+
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, part_texts in batches.text_slices(rows, SLICE_BYTES):
             docs = Templates.of(part_texts)
+            may_anchor = np.zeros(len(part), bool)
             for width in widths:
                 for reading, starts, signatures in docs.windows(width):
-                    bits = signatures & (n_bits - 1)
-                    marked = np.flatnonzero(bitmap.value[bits >> 6] >> (bits & 63) & 1)
+                    marked = np.flatnonzero(is_marked(signatures))
+                    may_anchor[reading.owners(starts[marked])] = True
                     yield _window_rows(part, docs, reading, width, starts[marked], signatures[marked])
+            if extend and may_anchor.any():
+                width = max(widths)
+                for reading, starts, outlines in docs.vague_windows(width):
+                    marked = may_anchor[reading.owners(starts)] & is_marked(outlines)
+                    yield _window_rows(part, docs, reading, width, starts[marked], outlines[marked], needs_anchor=True)
 
     return texts.mapInArrow(cut, _WINDOW_SCHEMA)
 
@@ -153,7 +190,13 @@ def _bitmap(windows: DataFrame, n_bits: int) -> np.ndarray:
 
 
 def _window_rows(
-    rows: pa.RecordBatch, texts: Templates, reading: Reading, width: int, starts: np.ndarray, signatures: np.ndarray
+    rows: pa.RecordBatch,
+    texts: Templates,
+    reading: Reading,
+    width: int,
+    starts: np.ndarray,
+    signatures: np.ndarray,
+    needs_anchor: bool = False,
 ) -> pa.RecordBatch:
     """``bounds`` are the token positions around a window's elements, and ``phrases`` tell which phrase holds each."""
     owners, elements = reading.owners(starts), starts[:, None] + np.arange(width)
@@ -168,6 +211,7 @@ def _window_rows(
             "kinds": from_matrix(reading.kinds[elements]),
             "bounds": from_matrix(bounds - texts.by_token.offsets[owners, None]),
             "phrases": from_matrix(phrases - texts.by_phrase.offsets[owners, None]),
+            "needs_anchor": np.full(len(starts), needs_anchor),
         }
     )
 

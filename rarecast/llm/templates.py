@@ -97,15 +97,19 @@ class Reading:
     def window_starts(self, width: int) -> np.ndarray:
         return batches.ranges(self.offsets[:-1], np.maximum(np.diff(self.offsets) - width + 1, 0))
 
+    def outlines(self, width: int) -> np.ndarray:
+        """A hash of every ``width`` consecutive elements, with slots as their kinds."""
+        canonical = np.where(self.kinds == LITERAL, self.values, scramble(np.arange(PRONOUN + 1))[self.kinds])
+        return batches.window_hashes(canonical, width)
+
+    def is_vague(self, width: int) -> np.ndarray:
+        """Whether each window is nearly all slots, so that its outline would match any list of numbers."""
+        literals = batches.offsets_of(self.kinds == LITERAL)
+        return literals[width:] - literals[:-width] < MIN_LITERAL_SHARE * width
+
     def signatures(self, width: int) -> np.ndarray:
-        """A hash of every ``width`` consecutive elements, with slots as their kinds.
-
-        A window that is nearly all slots would match any list of numbers, so it stands for its exact tokens.
-        """
-        is_literal = self.kinds == LITERAL
-        canonical = np.where(is_literal, self.values, scramble(np.arange(PRONOUN + 1))[self.kinds])
-        signatures, literals = batches.window_hashes(canonical, width), batches.offsets_of(is_literal)
-        vague = np.flatnonzero(literals[width:] - literals[:-width] < MIN_LITERAL_SHARE * width)
+        """The outline of each window, but for a vague one a hash of its exact tokens."""
+        signatures, vague = self.outlines(width), np.flatnonzero(self.is_vague(width))
         exact = self.values[vague[:, None] + np.arange(width)].ravel()
         signatures[vague] = batches.window_hashes(exact, width)[::width]
         return signatures.view(np.int64)
@@ -143,6 +147,13 @@ class Templates:
         new = (signatures != plain[first_tokens]) | (bounds[starts + width] - first_tokens > width)
         yield self.by_phrase, starts[new], signatures[new]
 
+    def vague_windows(self, width: int) -> Iterator[tuple[Reading, np.ndarray, np.ndarray]]:
+        """Each reading, with the starts and outlines of its vague windows."""
+        for reading in (self.by_token, self.by_phrase):
+            starts = reading.window_starts(width)
+            starts = starts[reading.is_vague(width)[starts]]
+            yield reading, starts, reading.outlines(width)[starts].view(np.int64)
+
 
 def _look_up(words: pa.Array, table: dict[str, int], otherwise: np.ndarray) -> np.ndarray:
     listed = pc.index_in(words, pa.array(list(table), words.type)).fill_null(-1).to_numpy()

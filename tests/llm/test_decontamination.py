@@ -112,3 +112,15 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark, medium_
     found = by_id(queries.benchmark_contamination(spark, medium_dir))
     quoting = {doc.doc_id for doc in docs if any(item.text.upper() in doc.text.upper() for item in items)}
     assert len(found) == len(docs) and {key for key, row in found.items() if row.contaminated} == quoting != set()
+
+
+def test_a_run_of_other_numbers_extends_a_match_only_in_line_with_its_wording(spark):
+    item, numbers = "Find the mean of 12, 15, 18, 22, 25, 31, 40 and 44", "3, 5, 8, 13, 21, 34, 55 and 89"
+    expected = {
+        item: (1, False),
+        f"Find the mean of {numbers}": (1, True),
+        f"Find the mean of {numbers.replace('5,', 'twenty-five,', 1)}": (1, True),
+        f"Our buses are lines {numbers}": None,
+        f"Find the mean of 1, 2, 4, 6, 7 at home. Our buses are lines {numbers}": None,
+    }
+    assert verdicts(spark, item, expected) == list(expected.values())
