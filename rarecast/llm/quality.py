@@ -5,6 +5,7 @@ Judging needs no shuffle. Each row is judged by its text alone, so repeated rows
 verdict like any other. Null and empty texts fail the fixed rules.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ REPORTED_STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_r
 
 Statistics = dict[str, np.ndarray]
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -72,18 +75,21 @@ def fit(
     The forest is grown on a repeatable sample of at most ``n_trees * rows_per_tree`` good documents. The threshold
     makes the fewest errors over all labelled documents that pass the fixed rules. Other label values are ignored,
     and a document labelled both ways is junk. With fewer than ``MIN_GOOD_EXAMPLES`` good documents, the sample
-    comes from all documents that pass the fixed rules, and ``DEFAULT_THRESHOLD`` applies.
+    comes from all documents that pass the fixed rules, which is logged. The labels, good and junk, then move the
+    threshold from ``DEFAULT_THRESHOLD`` as far as they call for.
     """
     texts = ids_and_texts(docs)
     quality = F.col("quality")
     verdicts = labels.where(quality.isin(0, 1)).groupBy("doc_id").agg((F.min(quality) == 1).alias("good"))
     examples = _passing_features(texts.join(join_side(verdicts), "doc_id"))
     sample = _sample(examples.where("good"), n_trees * rows_per_tree, seed)
-    calibrated = len(sample) >= MIN_GOOD_EXAMPLES
-    if not calibrated:
-        sample = _sample(_passing_features(texts), n_trees * rows_per_tree, seed)
-    forest = IsolationForest.grow(sample, n_trees, rows_per_tree, seed)
-    return QualityModel(forest, _best_threshold(forest, examples) if calibrated else DEFAULT_THRESHOLD)
+    if len(sample) >= MIN_GOOD_EXAMPLES:
+        forest = IsolationForest.grow(sample, n_trees, rows_per_tree, seed)
+        return QualityModel(forest, _best_threshold(forest, examples))
+    logger.warning("Only %d good labelled documents: the forest is grown on a sample of all documents", len(sample))
+    corpus = _passing_features(texts)
+    forest = IsolationForest.grow(_sample(corpus, n_trees * rows_per_tree, seed), n_trees, rows_per_tree, seed)
+    return QualityModel(forest, _threshold_from_few(forest, examples, corpus))
 
 
 def fails_base_rules(counts: Statistics) -> np.ndarray:
@@ -129,6 +135,27 @@ def _sample(examples: DataFrame, size: int, seed: int) -> np.ndarray:
 
 def _best_threshold(forest: IsolationForest, examples: DataFrame) -> float:
     """The middle one of the thresholds with the fewest errors, from a histogram of all examples' scores."""
+    best = _fewest_errors(_score_histogram(forest, examples))
+    return int(best[len(best) // 2]) / SCORE_STEPS
+
+
+def _threshold_from_few(forest: IsolationForest, examples: DataFrame, corpus: DataFrame) -> float:
+    """Of the thresholds with the fewest errors, the one nearest to ``DEFAULT_THRESHOLD``.
+
+    The documents that the default keeps stand in for the missing good examples, and together weigh as much as those
+    would. Otherwise one ordinary document that is labelled junk could reject most of the corpus.
+    """
+    default = round(DEFAULT_THRESHOLD * SCORE_STEPS)
+    histogram = _score_histogram(forest, examples).astype(float)
+    ordinary = _score_histogram(forest, corpus.withColumn("good", F.lit(True)))[1, : default + 1]
+    n_missing = max(MIN_GOOD_EXAMPLES - histogram[1].sum(), 0)
+    histogram[1, : default + 1] += n_missing * ordinary / max(ordinary.sum(), 1)
+    best = _fewest_errors(histogram)
+    return int(best[np.abs(best - default).argmin()]) / SCORE_STEPS
+
+
+def _score_histogram(forest: IsolationForest, examples: DataFrame) -> np.ndarray:
+    """The number of junk and of good examples at each step of the score."""
 
     @F.arrow_udf("double")
     def anomaly_score(features: pa.Array) -> pa.Array:
@@ -138,7 +165,10 @@ def _best_threshold(forest: IsolationForest, examples: DataFrame) -> float:
     histogram = np.zeros((2, SCORE_STEPS + 1), int)
     for good, score_step, n_docs in examples.select("good", step).groupBy("good", "step").count().collect():
         histogram[int(good), score_step] = n_docs
+    return histogram
+
+
+def _fewest_errors(histogram: np.ndarray) -> np.ndarray:
     junk_kept, good_kept = histogram.cumsum(axis=1)
-    errors = junk_kept + good_kept[-1] - good_kept
-    best = np.flatnonzero(errors == errors.min())
-    return int(best[len(best) // 2]) / SCORE_STEPS
+    errors = junk_kept + (good_kept[-1] - good_kept)
+    return np.flatnonzero(errors == errors.min())

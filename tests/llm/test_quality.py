@@ -83,3 +83,16 @@ def test_the_forest_notices_a_feature_that_never_varied():
     points = np.column_stack([np.random.default_rng(0).normal(size=500), np.zeros(500)])
     central, far, off_plane = IsolationForest.grow(points, 50, 128, 0).scores(np.array([[0, 0], [5, 0], [0, 3]]))
     assert central < 0.5 and min(far, off_plane) > 0.7
+
+
+def test_a_few_labels_still_set_the_threshold(spark, caplog):
+    docs = documents(spark, [junk(key // 10) if key % 10 == 0 else prose(key, 60) for key in range(400)])
+    known = [(key, 0) for key in range(0, 200, 10)] + [(key, 1) for key in range(1, 10)]
+    kept = quality.fit(docs, labels(spark, known)).keep(docs).where("doc_id < 200")
+    assert set(by_id(kept)) == {key for key in range(200) if key % 10}
+    assert "Only 9 good labelled documents" in caplog.text
+
+
+def test_one_ordinary_document_labelled_junk_does_not_reject_the_corpus(spark):
+    docs = documents(spark, [prose(key, 60) for key in range(200)])
+    assert quality.fit(docs, labels(spark, [(0, 0)])).keep(docs).count() >= 190
