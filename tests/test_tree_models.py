@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -160,6 +162,25 @@ def test_an_unlimited_forest_separates_all_but_equal_inputs(spark, small_tasks,
     assert equal.in_risk.between(0.45, 0.55).all() and rows.n_out.mean() == pytest.approx(20 / np.e, abs=0.4)
 
 
+def test_deep_trees_take_turns_and_leave_no_copies_of_their_rows_on_disk(spark, small_tasks, monkeypatch):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*.data")}
+
+    def watched(self, jobs, *arguments):
+        turns.append(({number for (number,), _ in jobs}, shuffle_files()))
+        return grow_subtrees(self, jobs, *arguments)
+
+    rows, turns, grow_subtrees = noisy_examples(spark, 900), [], growth.Growth._grow_subtrees
+    at_once = tuples(forest.out_of_bag(rows, n_trees=10))
+    small_tasks(600)
+    monkeypatch.setattr(growth, "ROWS_PER_TURN", 900)
+    monkeypatch.setattr(growth.Growth, "_grow_subtrees", watched)
+    assert tuples(forest.out_of_bag(rows, n_trees=10)) == at_once
+    assert [len(trees) for trees, _ in turns] == [4, 4, 2]
+    assert all(files <= turns[0][1] for _, files in turns)
+
+
 def test_out_of_bag_risks_are_calibrated_and_rank_patients(spark, medium_dir):
     rows = labelled_with_age(training.full_depth_forest(spark, medium_dir), medium_dir, "patients")
     patients = matrix.trainable(inputs.patients(spark, medium_dir)).toPandas()
