@@ -1,3 +1,4 @@
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rarecast.models import boosting, forest, growth, matrix, tree, tree_table
+from rarecast.models.sapling import Recipe
 from rarecast.operators.cleaning import recode
 from rarecast.plans import inputs, training
 from rarecast.schema import INPUT_FIELDS, INPUTS
@@ -142,6 +144,22 @@ def test_a_forest_of_any_depth_is_the_same_however_its_rows_are_divided(spark, s
     assert risks[1] == pytest.approx(risks[0], abs=1e-12)
 
 
+def test_shallow_trees_with_the_same_draws_share_their_tallies_and_stay_the_same(spark, small_tasks, monkeypatch):
+    random = np.random.default_rng(0)
+    points = np.column_stack([random.random((3000, 2)), random.integers(0, 3, 3000), np.zeros((3000, 2))])
+    points[:1000] = points[0]
+    rows = examples(spark, points, random.random(3000) < points[:, :2].mean(axis=1), random.integers(0, 3, 3000))
+    recipes = [Recipe(*options) for options in product(forest.CRITERIA, [5], (0, 2, None), (0, 1, None))]
+
+    def trees():
+        return growth.Growth(rows, recipes, forest.N_BINS).trees().pieces.orderBy("tree").collect()
+
+    one_by_one = trees()
+    small_tasks(600)
+    monkeypatch.delattr(growth.Growth, "_choices_by_tree")
+    assert trees() == one_by_one
+
+
 def test_a_root_whose_first_features_are_constant_tries_the_others(spark, small_tasks):
     small_tasks(399)
     labels = np.arange(400) % 2
