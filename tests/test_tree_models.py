@@ -1,14 +1,16 @@
+import tracemalloc
 from itertools import product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from rarecast.models import boosting, forest, growth, matrix, tree, tree_table
-from rarecast.models.sapling import Recipe
+from rarecast.models.sapling import Recipe, Rows, Sapling
 from rarecast.operators.cleaning import recode
 from rarecast.plans import inputs, training
 from rarecast.schema import INPUT_FIELDS, INPUTS
@@ -112,6 +114,27 @@ def test_where_subtrees_are_handed_over_changes_neither_a_tree_nor_its_counts(sp
         tree.TreeModel.load(spark, str(tmp_path)).rules("abcd")
 
 
+def test_the_wide_levels_of_a_deep_tree_need_little_memory():
+    random, n_rows = np.random.default_rng(0), 60_000
+    points = random.random((n_rows, 10))
+    rows = Rows(np.arange(n_rows), (random.random(n_rows) < points.mean(axis=1)) * 1, np.zeros(n_rows, int), points)
+    thresholds = np.tile(np.r_[np.arange(1, 128) / 128, np.inf], (10, 1))
+    tracemalloc.start()
+    nodes = Sapling(Recipe("gini", 29), thresholds).finish(rows, rows.bins(thresholds))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.bincount(nodes.depth).max() > 1000 and peak < 50e6
+
+
+def test_a_larger_table_makes_more_tasks_instead_of_larger_ones(spark, small_tasks, monkeypatch):
+    small_tasks(100)
+    monkeypatch.setattr(growth, "MAX_ROWS_PER_TASK", 200)
+    n_rows = 600 * spark.sparkContext.defaultParallelism
+    grown = growth.Growth(noisy_examples(spark, n_rows), [Recipe(max_depth=1)], tree.N_BINS)
+    sizes = grown.summarise(lambda rows, _: [pa.record_batch({"n": [len(rows.id)]})], "n bigint").toPandas().n
+    assert sizes.sum() == n_rows and sizes.max() < 300
+
+
 def test_the_forest_scores_like_spark_mls_and_beats_age(spark, medium_dir):
     vector = array_to_vector(F.col("features"))
     patients, people = (rows.withColumn("features", vector) for rows in inputs.study_examples(spark, medium_dir))
