@@ -2,18 +2,24 @@
 
 A *mask* says which inputs keep the person's value. The others take the values of *stand-ins*, weighted rows built
 from the population's quantiles and category shares, and the mask's risk is the mean over those. Everyone gets the
-same masks, so the least-squares fit is the same linear map for everyone, and the whole job is one grouped sum.
+same masks, so the least-squares fit is the same linear map for everyone.
+
+The trees see a value only as its *cell*: the stretch between two of their thresholds, or a category that they ask
+for. People in the same cells share a *profile* and its explanation, and profiles that agree in the inputs that a mask
+keeps share that mask's copies. The number of copies to score is thus bounded by the model, whatever the people.
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rarecast.functions.shapes import as_rows, constant, named
+from rarecast.functions.bins import edges_below
+from rarecast.functions.shapes import constant, named
 from rarecast.functions.vectors import dot, matrix_times, total
 from rarecast.models.boosted import BoostedModel
 from rarecast.operators.cleaning import drop_missing, out_of_domain_as_null, recode
-from rarecast.schema import GROUPING_FIELDS, INPUT_FIELDS, INPUTS, KEY, MEASURES, NUMERIC_INPUTS
+from rarecast.runtime import checkpoint, in_waves
+from rarecast.schema import GROUPING_FIELDS, INPUT_FIELDS, INPUTS, KEY, MEASURES, NUMERIC_INPUTS, TEXT_INPUTS
 
 N_STRATA = 8
 
@@ -23,6 +29,8 @@ LOCALITY = 0.75**2 * len(INPUTS)
 # Risks that vary less than this over the masks are constant, up to rounding.
 _NO_VARIANCE = 1e-14
 
+_PROFILES_PER_TASK = 50_000
+
 
 def explanations(model: BoostedModel, people: DataFrame, population: DataFrame, seed: int = 42) -> DataFrame:
     """One row per scorable person and input.
@@ -31,21 +39,62 @@ def explanations(model: BoostedModel, people: DataFrame, population: DataFrame,
     the inputs by its size. ``intercept`` plus all weights is ``surrogate_risk``, the simple model's estimate
     of ``risk``. ``fidelity`` is its weighted R² over the masks: low values mean that inputs interact strongly.
     """
-    masks = _balanced_masks()
-    scorable = drop_missing(model.fill(people), NUMERIC_INPUTS)
-    scored = model.score(_copies(scorable, masks, *stand_ins(population, seed)))
-    per_mask = [f"sum(if(mask = {number}, share * risk, 0))" for number in range(len(masks))]
-    risks = scored.groupBy(KEY).agg(F.expr(f"array({', '.join(per_mask)})").alias("risks"))
-
-    fitted = _fit_surrogates(risks, masks)
-    per_input = as_rows({"feature": name, "weight": F.col("terms")[place]} for place, name in enumerate(INPUTS, 1))
-    explained = fitted.select(KEY, per_input, "intercept", "surrogate_risk", "risk", "fidelity")
-    strongest_first = Window.partitionBy(KEY).orderBy(F.abs("weight").desc(), "feature")
-    return explained.withColumn("feature_rank", F.row_number().over(strongest_first))
-
-
-def _fit_surrogates(people: DataFrame, masks: np.ndarray) -> DataFrame:
-    """From each person's ``risks`` by mask: the ``terms`` of the fit, intercept first, and how well it does."""
+    masks, typical = _balanced_masks(), stand_ins(population, seed)
+    cells = F.concat_ws(",", *[_cell(model, name) for name in INPUTS]).alias("profile")
+    scorable = checkpoint(drop_missing(model.fill(people), NUMERIC_INPUTS).select(KEY, *NUMERIC_INPUTS, cells))
+    fitted = _fit_surrogates(_risks_by_mask(model, checkpoint(_one_each(scorable, "profile")), masks, typical), masks)
+
+    weights = {name: F.col("terms")[place] for place, name in enumerate(INPUTS, 1)}
+    per_input = [F.struct(*named(order=-F.abs(own), feature=name, weight=own)) for name, own in weights.items()]
+    explained = checkpoint(fitted.withColumn("terms", F.sort_array(F.array(*per_input))))
+    ranked = scorable.join(explained, "profile").select("*", F.posexplode("terms").alias("place", "term"))
+    summary = ["intercept", "surrogate_risk", "risk", "fidelity"]
+    return ranked.select(KEY, "term.feature", "term.weight", *summary, *named(feature_rank=F.col("place") + 1))
+
+
+def _categories(model: BoostedModel, name: str) -> Column:
+    return constant([slot.category for slot in model.slots if slot.feature == name], "array<string>")
+
+
+def _cell(model: BoostedModel, name: str) -> Column:
+    """Text that two values of an input share only if every split sends them the same way."""
+    if name in TEXT_INPUTS:
+        return F.coalesce(F.array_position(_categories(model, name), F.col(name)), F.lit(0)).cast("string")
+    passed = []
+    for number, slot in enumerate(model.slots):
+        if slot.feature == name:
+            thresholds = {node.threshold for node in model.nodes if node.slot == number}
+            passed.append(edges_below(slot.value(), sorted(thresholds)))
+    return F.concat_ws(" ", *passed)
+
+
+def _one_each(rows: DataFrame, *keys: str) -> DataFrame:
+    """One row per group. Any value can stand for the others in its cell."""
+    return rows.groupBy(*keys).agg(*[F.min(name).alias(name) for name in NUMERIC_INPUTS])
+
+
+def _risks_by_mask(model: BoostedModel, profiles: DataFrame, masks: np.ndarray, typical: tuple) -> DataFrame:
+    """Each ``profile`` with its ``risks``. A ``view`` is what a mask keeps of a profile, and is scored once."""
+    n_tasks = in_waves(profiles.sparkSession, profiles.count(), _PROFILES_PER_TASK)
+    cells = F.col("cells")
+    kept = [F.concat_ws(",", *[cells[at] if keep else F.lit("0") for at, keep in enumerate(mask)]) for mask in masks]
+    each_view = F.posexplode(F.array(*kept)).alias("mask", "view")
+    views = profiles.withColumn("cells", F.split("profile", ",")).select("*", each_view)
+
+    texts = {
+        name: F.get(_categories(model, name), F.split("view", ",")[INPUTS.index(name)].cast("int") - 1)
+        for name in TEXT_INPUTS
+    }
+    distinct = _one_each(views, "mask", "view").repartition(n_tasks, "view").withColumns(texts)
+    scored = model.score(_copies(distinct, masks, *typical))
+    means = checkpoint(scored.groupBy("mask", "view").agg(F.sum(F.col("share") * F.col("risk")).alias("risk")))
+    answered = views.join(means.hint("shuffle_hash"), ["mask", "view"]).repartition(n_tasks, "profile")
+    per_mask = [f"sum(if(mask = {number}, risk, 0))" for number in range(len(masks))]
+    return answered.groupBy("profile").agg(F.expr(f"array({', '.join(per_mask)})").alias("risks"))
+
+
+def _fit_surrogates(profiles: DataFrame, masks: np.ndarray) -> DataFrame:
+    """From each profile's ``risks`` by mask: the ``terms`` of the fit, intercept first, and how well it does."""
     closeness = np.exp(-(~masks).sum(axis=1) / LOCALITY)
     closeness /= closeness.sum()
     design = np.column_stack([np.ones(len(masks)), masks])
@@ -56,7 +105,7 @@ def _fit_surrogates(people: DataFrame, masks: np.ndarray) -> DataFrame:
     residual = dot(closeness, F.zip_with(risks, matrix_times(design, terms), lambda risk, fit: (risk - fit) ** 2))
     fidelity = F.when(variance > _NO_VARIANCE, 1 - residual / variance).otherwise(1.0)
     summary = named(intercept=terms[0], surrogate_risk=total(terms), risk=risks[0], fidelity=fidelity)
-    return people.withColumn("terms", matrix_times(to_terms, risks)).select(KEY, terms, *summary)
+    return profiles.withColumn("terms", matrix_times(to_terms, risks)).select("profile", terms, *summary)
 
 
 def _balanced_masks() -> np.ndarray:
@@ -103,15 +152,12 @@ def _moved(points: np.ndarray, order: np.ndarray) -> np.ndarray:
     return (order[strata.astype(int)] + within) / N_STRATA
 
 
-def _copies(people: DataFrame, masks: np.ndarray, values: dict[str, list], shares: np.ndarray) -> DataFrame:
-    """One perturbed row per person, ``mask`` and stand-in, with that stand-in's ``share``."""
+def _copies(views: DataFrame, masks: np.ndarray, values: dict[str, list], shares: np.ndarray) -> DataFrame:
+    """One perturbed row per view and stand-in, with that stand-in's ``share``."""
 
     def perturbed(name: str, kept: np.ndarray) -> Column:
         is_kept = F.get(constant(kept.tolist(), "array<boolean>"), "mask")
         return F.when(is_kept, F.col(name)).otherwise(F.get(F.lit(values[name]), "stand_in"))
 
-    return (
-        people.select(KEY, *INPUTS, F.explode(F.sequence(F.lit(0), F.lit(len(masks) - 1))).alias("mask"))
-        .select("*", F.posexplode(constant(shares.tolist(), "array<double>")).alias("stand_in", "share"))
-        .withColumns({name: perturbed(name, kept) for name, kept in zip(INPUTS, masks.T)})
-    )
+    copies = views.select("*", F.posexplode(constant(shares.tolist(), "array<double>")).alias("stand_in", "share"))
+    return copies.withColumns({name: perturbed(name, kept) for name, kept in zip(INPUTS, masks.T)})

@@ -95,6 +95,25 @@ def test_the_surrogate_recovers_a_nearly_additive_model(spark):
         assert row.fidelity > 0.999 and row.surrogate_risk == pytest.approx(row.risk, abs=1e-4)
 
 
+def test_people_whom_the_trees_cannot_tell_apart_share_their_perturbed_copies(spark, monkeypatch):
+    population = table(spark, "patients", [patient(key, age=55.0 + key, bmi=20.0 + key) for key in range(30)])
+    n_scored, score = [], BoostedModel.score
+
+    def counted(model, copies):
+        n_scored.append(copies.count())
+        return score(model, copies)
+
+    def explained(ages):
+        people = table(spark, "patients", [patient(key, age=age, bmi=20 + key / 9) for key, age in enumerate(ages)])
+        rows = surrogate.explanations(TWO_STUMPS, people, population).where("feature = 'age'")
+        return [row[1:] for row in tuples(rows)]
+
+    monkeypatch.setattr(BoostedModel, "score", counted)
+    younger, older = explained([30.0, 80.0])
+    assert younger != older and explained([60 + key / 10 for key in range(200)]) == [younger] * 101 + [older] * 99
+    assert n_scored[1] == n_scored[0]
+
+
 def test_every_category_has_stand_ins_with_its_share_of_the_population(spark, medium_dir):
     population = inputs.patients(spark, medium_dir)
     values, shares = surrogate.stand_ins(population)
