@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from rarecast.models import boosting, forest, growth, matrix, tree, tree_table
+from rarecast.models import boosting, forest, grove, growth, matrix, tree, tree_table
 from rarecast.models.sapling import Recipe, Rows, Sapling
 from rarecast.operators.cleaning import recode
 from rarecast.plans import inputs, training
@@ -183,6 +183,37 @@ def test_shallow_trees_with_the_same_draws_share_their_tallies_and_stay_the_same
     assert trees() == one_by_one
 
 
+def flagged_rows(n_rows):
+    """Rows of two measures and seven flags, and the candidate thresholds of these features."""
+    random = np.random.default_rng(0)
+    points = np.column_stack([random.random((n_rows, 2)), random.integers(0, 2, (n_rows, 7))])
+    labels = (random.random(n_rows) < points.mean(axis=1)) * 1
+    thresholds = np.array([[*np.arange(1, 32) / 32, np.inf]] * 2 + [[0, *[np.inf] * 31]] * 7)
+    return Rows(np.arange(n_rows), labels, np.zeros(n_rows, int), points), thresholds
+
+
+def test_nodes_that_differ_only_in_flags_share_one_exact_count(monkeypatch):
+    (rows, thresholds), n_words, count_bits = flagged_rows(30_000), [], np.bitwise_count
+    sapling, cells = Sapling(Recipe("gini", 5, seed=3), thresholds), grove.Cells(rows, thresholds)
+    monkeypatch.setattr(np, "bitwise_count", lambda words: n_words.append(words.size) or count_bits(words))
+    while len(sapling.open):
+        level = grove.Grove({0: sapling})
+        ((_, choice),) = level.choose(grove.total_by_fold([[(0, cells.count(level.questions))]]))
+        sapling.extend(choice)
+    np.testing.assert_equal(sapling.nodes, Sapling(sapling.recipe, thresholds).finish(rows, rows.bins(thresholds)))
+    assert sum(n_words) < 2 * len(rows.id)
+
+
+@pytest.mark.parametrize("depth", [0, 7, 12])
+def test_sieved_rows_reach_the_leaves_that_they_walk_to(depth):
+    rows, thresholds = flagged_rows(5003)
+    values = np.round(rows.values * 64) / 64
+    sieve = grove.Sieve(values)
+    for seed in range(3):
+        nodes = Sapling(Recipe("gini", depth, seed=seed), thresholds).finish(rows, rows.bins(thresholds))
+        np.testing.assert_array_equal(sieve.leaves(nodes), nodes.leaf_of(values, rows.id))
+
+
 def test_a_root_whose_first_features_are_constant_tries_the_others(spark, small_tasks):
     small_tasks(399)
     labels = np.arange(400) % 2
