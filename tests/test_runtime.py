@@ -24,6 +24,14 @@ def test_the_cache_is_released_after_a_failure(spark):
     assert not rows.storageLevel.useMemory
 
 
+def test_a_shared_cache_lasts_until_its_last_user_ends(spark):
+    with runtime.cached(spark.range(78)) as slow:
+        with runtime.cached(spark.range(78)), runtime.cached(spark.range(79)) as other:
+            pass
+        assert slow.storageLevel.useMemory and not other.storageLevel.useMemory
+    assert not slow.storageLevel.useMemory
+
+
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark, spark.range(3).count, spark.range(2).count) == [3, 2]
     with pytest.raises(ZeroDivisionError):

@@ -183,6 +183,23 @@ def test_shallow_trees_with_the_same_draws_share_their_tallies_and_stay_the_same
     assert trees() == one_by_one
 
 
+def test_a_forest_of_all_folds_grows_in_tasks_from_one_tally_for_them_all(spark, small_tasks, monkeypatch):
+    rows, extended_here, extend = noisy_examples(spark, 900), [], Sapling.extend
+
+    def single_total(parts):
+        (total,) = grove.total_by_fold(parts)
+        return [total]
+
+    def trees():
+        return forest.fit(rows, n_trees=4, depth=3).pieces.orderBy("tree").collect()
+
+    undivided = trees()
+    small_tasks(600)
+    monkeypatch.setattr(growth, "total_by_fold", single_total)
+    monkeypatch.setattr(Sapling, "extend", lambda *arguments: extended_here.append(1) or extend(*arguments))
+    assert trees() == undivided and not extended_here
+
+
 def flagged_rows(n_rows):
     """Rows of two measures and seven flags, and the candidate thresholds of these features."""
     random = np.random.default_rng(0)
