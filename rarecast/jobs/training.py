@@ -1,5 +1,7 @@
 """From patient records to a saved, evaluated and explained boosted-tree model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +78,12 @@ def run_all(spark: SparkSession, source: str, output: str, parser: Parser = BY_H
     return ranking.withColumns({name: F.lit(size).cast("bigint") for name, size in sizes.items()})
 
 
-def cross_validate(patients: DataFrame, output: str, **recipe: int) -> DataFrame:
-    """Score each trainable patient with a model that never saw their fold. Writes ``folds`` and ``fold_metrics``."""
+def cross_validate(patients: DataFrame, output: str, without: Sequence[str] = (), **recipe: int) -> DataFrame:
+    """Score each trainable patient with a model that never saw their fold. Writes ``folds`` and ``fold_metrics``.
+
+    ``without`` names columns that neither the caller nor the metrics need, such as the inputs.
+    """
     folded = write_table(stratified_folds(boosting.trainable(patients), KEY, LABEL), f"{output}/folds")
-    scored = boosting.cross_predict(folded, **recipe)
+    scored = boosting.cross_predict(folded, without, **recipe)
     write_table(evaluation(scored, "fold"), f"{output}/fold_metrics")
     return scored

@@ -1,17 +1,18 @@
 """Boost the trees of several models at once, by the rules of Spark ML's ``GBTClassifier``.
 
 Spark ML fits one model at a time, and keeps objects of the full feature width for each of its rows. Here the rows
-are shuffled once for all models, and each task counts its own into *cells* of equal slots, bins and label. One scan
-of the cells then tallies a level of every model's tree, and only the sum of these tallies is collected.
+are shuffled once for all models, as small integers, and each task counts its own into *cells* of equal slots, bins
+and label. One scan of the cells then tallies a level of every model's tree, and only the sum of these tallies is
+collected. Inputs with few combinations of values are *bundled*, so that a scan looks them up and tallies them as one.
 
 Every cut between bins is a candidate, where Spark ML overlooks a rare bin that its sample of 10,000 rows misses. Of
 splits that are equally good the first slot wins, where in Spark ML rounding errors decide.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -21,8 +22,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from rarecast.functions.arrays import to_matrix
-from rarecast.functions.shapes import named
+from rarecast.functions.arrays import scramble
 from rarecast.models.binning import Bins
 from rarecast.models.boosted import Node
 from rarecast.runtime import in_waves
@@ -32,12 +32,17 @@ ROWS_PER_COUNT = 400_000
 BATCHES_PER_COUNT = 50
 COUNTS_PER_TASK = 8
 MERGE_FAN_IN = 32
+MAX_COMBINATIONS = 4096
+MIN_CELLS_PER_COMBINATION = 8
 
 # Gains that agree to this share are tied, whatever order the cells were added in.
 _GAIN_RESOLUTION = 1e-10
+_LEAVES_PER_WORD = 32
 
-# A model's number, and per cell its codes by input, its label as ±1, its weight and its margin so far.
-Block = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# The combinations of codes that occur in some inputs, by input and combination, and the combination of each cell.
+Bundle = tuple[np.ndarray, np.ndarray]
+# A model's number, the bundles of all inputs, and per cell its label as ±1, its weight and its margin so far.
+Block = tuple[int, list[Bundle], np.ndarray, np.ndarray, np.ndarray]
 
 
 class View(NamedTuple):
@@ -68,55 +73,117 @@ def count_cells(
 ) -> RDD[Block]:
     """Each view's cells, under the number of its held-out fold. The rows have ``fold``, ``label`` and ``copies``.
 
-    The views' bins differ little, so rows are brought together by those of the first. A cell may span tasks.
+    A number travels as its *grade* among the edges of all views, which tells its bin in each. Equal rows are merged
+    before the shuffle, so a frequent cell overloads no task. The views' bins differ little, so rows are brought
+    together by those of the first. A cell may span tasks.
     """
-    code_type, plain_views = np.min_scalar_type(codes.size), [(*view[:2], view.bins.edges) for view in views]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_counts, most_rows = in_waves(rows.sparkSession, n_rows, ROWS_PER_COUNT), 2 * ROWS_PER_COUNT
+    # A missing number sorts after infinity, and so has the last grade to itself.
+    edges = [np.unique(np.concatenate([*own, [np.inf]])) for own in zip(*(view.bins.edges for view in views))]
+    code_type = np.min_scalar_type(max(codes.size, len(views), *map(len, edges)))
+    codes_by_grade = {
+        held_out: [
+            (np.searchsorted(own, [*shared, fill]) + codes.first_bin(number)).astype(code_type)
+            for number, (own, shared) in enumerate(zip(bins.edges, edges))
+        ]
+        for held_out, fill, bins in views
+    }
+    models = list(codes_by_grade)
+
+    def seen_by(model: int, inputs: np.ndarray) -> list[np.ndarray]:
+        return [*inputs[: len(slots)], *map(np.take, codes_by_grade[model], inputs[len(slots) :])]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in map(pa.Table.from_batches, batched(filter(len, batches), BATCHES_PER_COUNT)):
-            fold, label, copies = (np.asarray(lot[name]) for name in ("fold", "label", "copies"))
-            texts = to_matrix(lot["texts"]).T.astype(code_type, order="C")
-            values = [np.unique(column, return_inverse=True) for column in to_matrix(lot["values"]).T]
-            kind = label.astype(np.int64)
-            for column in texts:
-                kind = np.unique(kind * codes.size + column, return_inverse=True)[1]
-            for held_out, fill, all_edges in plain_views:
-                seen = np.flatnonzero(fold != held_out)
-                bins = [
-                    np.searchsorted(edges, np.nan_to_num(distinct, nan=fill))[own[seen]]
-                    for edges, (distinct, own) in zip(all_edges, values)
-                ]
-                keys = np.ravel_multi_index([kind[seen], *bins], [len(lot), *[codes.n_bins] * len(bins)])
-                cells, own_cell = np.unique(keys, return_inverse=True)
-                one = np.empty(len(cells), np.int64)
-                one[own_cell] = np.arange(len(seen))
-                coded = [*texts[:, seen[one]], *[own[one] + codes.first_bin(place) for place, own in enumerate(bins)]]
-                arrays = {
-                    "codes": np.array(coded, code_type),
-                    "sign": (2 * label[seen[one]] - 1).astype(np.int8),
-                    "weight": np.bincount(own_cell, copies[seen]),
+            grades = [np.searchsorted(shared, np.asarray(lot[name])) for name, shared in zip(numbers, edges)]
+            columns = [np.asarray(lot[name]) for name in ("hidden_from", "label", *slots)]
+            graded, own = _distinct(np.array([*columns, *grades], code_type))
+            weight = np.bincount(own, np.asarray(lot["copies"]))
+            hashed = reduce(lambda bits, column: scramble(bits + column), seen_by(models[0], graded[2:]), np.uint64(0))
+            share = (hashed % np.uint64(n_counts)).astype(np.min_scalar_type(n_counts))
+            shares, sizes = np.unique(share, return_counts=True)
+            parts = np.split(np.argsort(share, kind="stable"), np.cumsum(sizes)[:-1])
+            yield pa.record_batch(
+                {
+                    "share": shares.astype(np.int32),
+                    "graded": [graded.take(part, axis=1).tobytes() for part in parts],
+                    "weight": [weight.take(part).tobytes() for part in parts],
                 }
-                if len(cells):
-                    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-                    yield pa.record_batch({"model": [held_out], **packed})
-
-    def unpack(packed: Row) -> Block:
-        sign = np.frombuffer(packed.sign, np.int8)
-        coded = np.frombuffer(packed.codes, code_type).reshape(-1, len(sign))
-        return packed.model, coded, sign, np.frombuffer(packed.weight), np.zeros(len(sign))
-
-    inputs = named(
-        texts=F.array(*[F.coalesce(F.col(slot) + 1, F.lit(0)) for slot in slots]),
-        values=F.array(*numbers).cast("array<double>"),
-        salt=F.pmod(F.xxhash64(*rows.columns), F.lit(n_rows // ROWS_PER_COUNT * 16 + 64)),
+            )
+
+    def count(parcels: Iterator[Row]) -> Iterator[Block]:
+        for graded, copies in _lots(parcels, code_type, most_rows):
+            common, own_common = _distinct(graded[1:])
+            for place, model in enumerate(models, 1):
+                weight = np.bincount(own_common, copies * (graded[0] != place))
+                if weight.any():
+                    seen = common.compress(weight > 0, axis=1)
+                    cells, own = _distinct(np.array([seen[0], *seen_by(model, seen[1:])]))
+                    sign, weight = 2 * cells[0].astype(np.int8) - 1, np.bincount(own, weight[weight > 0])
+                    yield model, _bundles(cells[1:]), sign, _narrowed(weight), np.zeros(len(sign))
+
+    flat = rows.select(
+        F.array_position(F.lit(models), F.col("fold")).alias("hidden_from"),
+        "label",
+        "copies",
+        *[F.coalesce(F.col(slot) + 1, F.lit(0)).alias(slot) for slot in slots],
+        *[F.col(name).cast("double") for name in numbers],
     )
-    drawn = rows.where("copies > 0").select("*", *inputs)
-    binned = views[0].bins.replace_values(drawn.fillna(views[0].fill, list(numbers)), numbers)
-    kept = binned.select("fold", "label", "copies", "texts", "values", "salt", F.hash(*slots, *numbers).alias("cell"))
-    n_counts = in_waves(rows.sparkSession, n_rows, ROWS_PER_COUNT)
-    ranged = kept.repartitionByRange(n_counts, "cell", "salt")
-    counted = ranged.mapInArrow(count, "model bigint, codes binary, sign binary, weight binary")
-    return counted.rdd.map(unpack).coalesce(in_waves(rows.sparkSession, n_counts, COUNTS_PER_TASK))
+    dealt = flat.mapInArrow(deal, "share int, graded binary, weight binary")
+    n_tasks = in_waves(rows.sparkSession, n_counts, COUNTS_PER_TASK)
+    gathered = dealt.repartitionById(n_tasks, F.col("share") % n_tasks).sortWithinPartitions("share")
+    return gathered.rdd.mapPartitions(count)
+
+
+def _lots(parcels: Iterable[Row], code_type: np.dtype, most_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The graded rows and the weights of each share. A share of over ``most_rows`` comes in several lots."""
+    graded, weights, n_rows, share = [], [], 0, None
+    for parcel in parcels:
+        if n_rows and (parcel.share != share or n_rows >= most_rows):
+            yield np.hstack(graded), np.hstack(weights)
+            graded, weights, n_rows = [], [], 0
+        weights.append(np.frombuffer(parcel.weight))
+        graded.append(np.frombuffer(parcel.graded, code_type).reshape(-1, len(weights[-1])))
+        n_rows, share = n_rows + len(weights[-1]), parcel.share
+    if n_rows:
+        yield np.hstack(graded), np.hstack(weights)
+
+
+def _distinct(coded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a matrix of small integers, and the place of each column among them."""
+    n_columns = coded.shape[1]
+    keys, n_keys = np.zeros(n_columns, np.int64), 1
+    for own in coded:
+        width = int(own.max()) - int(own.min()) + 1
+        if n_keys * width > np.iinfo(np.int64).max:
+            keys, n_keys = np.unique(keys, return_inverse=True)[1], n_columns
+        keys, n_keys = keys * width + (own - own.min()), n_keys * width
+    if n_keys <= 2 * n_columns:
+        places = (np.cumsum(np.bincount(keys) > 0) - 1).take(keys)
+    else:
+        places = np.unique(keys, return_inverse=True)[1]
+    one = np.empty(places.max() + 1, np.int64)
+    one[places] = np.arange(n_columns)
+    return coded.take(one, axis=1), places
+
+
+def _bundles(coded: np.ndarray) -> list[Bundle]:
+    """Bundle the inputs, from the one with the fewest codes on, as long as their combinations stay few."""
+    most = min(MAX_COMBINATIONS, coded.shape[1] // MIN_CELLS_PER_COMBINATION)
+    first, *others = sorted((_distinct(own[None]) for own in coded), key=lambda single: single[0].size)
+    bundles = [first]
+    for found, own in others:
+        combinations, own_combination = bundles[-1]
+        (earlier, added), own_pair = _distinct(np.array([own_combination, own]))
+        if len(added) <= most:
+            bundles[-1] = np.vstack([combinations.take(earlier, axis=1), found.take(added, axis=1)]), own_pair
+        else:
+            bundles.append((found, own))
+    return [(combinations, _narrowed(own)) for combinations, own in bundles]
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(int(counts.max())))
 
 
 def boost(
@@ -129,7 +196,8 @@ def boost(
     nodes, earlier = {model: [] for model in models}, None
     with ExitStack() as caches:
         for number, tree_weight in enumerate(tree_weights):
-            caches.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK).unpersist)
+            # Blocks are bytes to the JVM. A serialized cache would only compress them, and expand them for each scan.
+            caches.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).unpersist)
             trees = {model: _Tree(number, codes, max_depth) for model in models}
             while growing := {model: tree.routes() for model, tree in trees.items() if tree.open}:
                 tallies = blocks.mapPartitions(partial(_tally, growing, codes.size, number == 0))
@@ -145,24 +213,25 @@ def boost(
 
 
 class _Routes(NamedTuple):
-    """Per node: a cell with a code from ``low`` to ``high`` goes to the node after ``left``. A leaf is its own left."""
+    """A tree's ``leaves`` from left to right, and by word and code a bit for each leaf that stays ``reachable``.
+
+    A code that goes right at a split rules out the leaves on the split's left. A cell lies in the first leaf that
+    none of its codes rules out (Lucchese et al., 2015).
+    """
 
-    low: np.ndarray
-    high: np.ndarray
-    left: np.ndarray
-    depth: int
+    leaves: np.ndarray
+    reachable: np.ndarray
     open: range
 
-    def leaves(self, coded: np.ndarray) -> np.ndarray:
-        n_inputs, n_cells = coded.shape
-        # Codes ascend from one input to the next, which tells the input that a split asks about.
-        asked = np.searchsorted(np.maximum.accumulate(coded.max(axis=1)), self.low).clip(max=n_inputs - 1)
-        low, high, starts = self.low.astype(coded.dtype), self.high.astype(coded.dtype), asked * n_cells
-        cells, nodes = np.arange(n_cells), np.zeros(n_cells, np.int64)
-        for _ in range(self.depth):
-            own = coded.take(starts.take(nodes) + cells)
-            nodes = self.left.take(nodes) + ((own >= low.take(nodes)) & (own <= high.take(nodes)))
-        return nodes
+    def places(self, bundles: Sequence[Bundle]) -> np.ndarray:
+        """Each cell's place among the leaves."""
+        places = None
+        for word in self.reachable[::-1]:
+            by_bundle = (np.bitwise_and.reduce(word.take(combinations)).take(own) for combinations, own in bundles)
+            bits = reduce(np.bitwise_and, by_bundle)
+            first = np.bitwise_count(~bits & (bits - 1)).astype(np.int64)
+            places = first if places is None else np.where(bits, first, places + _LEAVES_PER_WORD)
+        return places
 
 
 class _Tree:
@@ -173,8 +242,24 @@ class _Tree:
         self.nodes, self.open, self._splits = [], range(1), {}
 
     def routes(self) -> _Routes:
-        by_node = [self._splits.get(node, (1, 0, node)) for node in range(max(len(self.nodes), 1))]
-        return _Routes(*np.array(by_node).T, self._depth, self.open)
+        leaves, ruled_out = [], []
+
+        def visit(node: int) -> None:
+            if node not in self._splits:
+                leaves.append(node)
+                return
+            (low, high, left), start = self._splits[node], len(leaves)
+            visit(left)
+            ruled_out.append((low, high, (1 << len(leaves)) - (1 << start)))
+            visit(left + 1)
+
+        visit(0)
+        n_words, word_type = math.ceil(len(leaves) / _LEAVES_PER_WORD), np.dtype(f"<u{_LEAVES_PER_WORD // 8}")
+        barred = np.zeros((n_words, self._codes.size), word_type)
+        for low, high, bits in ruled_out:
+            words = np.frombuffer(bits.to_bytes(n_words * word_type.itemsize, "little"), word_type)
+            barred[:, low : high + 1] |= words[:, None]
+        return _Routes(np.array(leaves), ~barred, self.open)
 
     def leaf_values(self) -> np.ndarray:
         return np.array([node.leaf_value or 0.0 for node in self.nodes])
@@ -218,18 +303,24 @@ class _Tree:
 
 def _tally(growing: dict[int, _Routes], n_codes: int, is_first: bool, blocks: Iterator[Block]) -> Iterator[dict]:
     """Per model: the weights, and then the weighted targets, by open node and code."""
-    tallies = {model: np.zeros((2, len(routes.open), n_codes)) for model, routes in growing.items()}
-    for model, coded, sign, weight, margin in blocks:
+    # As one complex number, both amounts are added in one go.
+    tallies = {model: np.zeros(len(routes.open) * n_codes, complex) for model, routes in growing.items()}
+    for model, bundles, sign, weight, margin in blocks:
         if routes := growing.get(model):
-            # Place 0 takes the cells of all closed nodes.
-            places = np.maximum(routes.leaves(coded) - routes.open.start + 1, 0) * n_codes
-            target = sign if is_first else 4 * sign / (1 + np.exp(2 * sign * margin))
-            # As one complex number, both amounts are added in one go.
-            amounts, sums = weight + 1j * (weight * target), np.zeros((len(routes.open) + 1) * n_codes, complex)
-            for column in coded:
-                np.add.at(sums, places + column, amounts)
-            tallies[model] += np.reshape([sums.real, sums.imag], (2, -1, n_codes))[:, 1:]
-    yield tallies
+            bundles, n_open = [(combinations, own.astype(np.int64)) for combinations, own in bundles], len(routes.open)
+            # The place after the open nodes takes the cells of all closed ones.
+            nodes = np.where(routes.leaves < routes.open.start, n_open, routes.leaves - routes.open.start)
+            places, amounts = routes.places(bundles), weight.astype(complex)
+            amounts.imag = amounts.real * (sign if is_first else 4 * sign / (1 + np.exp(2 * sign * margin)))
+            for combinations, own in bundles:
+                width = combinations.shape[1]
+                sums = np.zeros((n_open + 1) * width, complex)
+                np.add.at(sums, (nodes * width).take(places) + own, amounts)
+                filled = np.flatnonzero(sums.real[: n_open * width] > 0)
+                (node, combination), sums = np.divmod(filled, width), sums.take(filled)
+                for column in combinations:
+                    np.add.at(tallies[model], node * n_codes + column.take(combination), sums)
+    yield {model: np.reshape([tally.real, tally.imag], (2, -1, n_codes)) for model, tally in tallies.items()}
 
 
 def _added(tallies: dict[int, np.ndarray], others: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
@@ -242,6 +333,6 @@ def _merge_depth(tallies: RDD) -> int:
 
 def _advanced(steps: dict[int, tuple[_Routes, np.ndarray]], block: Block) -> Block:
     """The block with its model's last tree added to the margins."""
-    model, coded, sign, weight, margin = block
+    model, bundles, sign, weight, margin = block
     routes, values = steps[model]
-    return model, coded, sign, weight, margin + values.take(routes.leaves(coded))
+    return model, bundles, sign, weight, margin + values.take(routes.leaves).take(routes.places(bundles))

@@ -1,9 +1,14 @@
+from collections import Counter
+from dataclasses import replace
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from rarecast.models import boosting, joint_boosting
+from rarecast.models.binning import Bins
 from tests.support import patient, table
 
 
@@ -66,3 +71,54 @@ def test_nodes_of_one_class_or_of_equal_inputs_stay_leaves(spark, as_large_table
     people = [patient(key, age=40.0 + key % 2, bmi=None, stroke=int(key % 4 == 1)) for key in range(40)]
     model = boosting.fit(table(spark, "patients", people), rebalance=False, n_trees=1)
     assert [(node.n_rows, node.leaf_value) for node in model.nodes] == [(40, None), (20, -1.0), (20, 0.0)]
+
+
+def test_cells_are_stored_in_few_bundles_and_keep_each_views_bins_and_weights(spark):
+    codes, edges = joint_boosting.Codes(2, 2, 32), [((0.0,), (10.0, 20.0)), ((0.0,), (15.0,))]
+    views = [joint_boosting.View(fold, 12.0 + 5 * fold, Bins(own)) for fold, own in enumerate(edges)]
+    inputs = list(product([None, 0, 1], [0, 1], [None, 9.0, 10.0, 15.0, 16.0, 21.0]))
+    rows = [(*kind, *own) for kind in product([0, 1, 2], [0, 1], [0, 300]) for own in inputs]
+    expected, found = Counter(), Counter()
+    for (fold, label, copies, slot, flag, value), (held_out, fill, bins) in product(rows, views):
+        value_bin = sum(edge < (value or fill) for edge in bins.edges[1])
+        cell = 0 if slot is None else slot + 1, codes.first_bin(0) + flag, codes.first_bin(1) + value_bin
+        expected[held_out, 2 * label - 1, *cell] += copies * (fold != held_out)
+    drawn = spark.createDataFrame(rows, "fold int, label int, copies int, slot int, flag int, value double")
+    blocks = joint_boosting.count_cells(drawn, len(rows), ["slot"], ["flag", "value"], views, codes).collect()
+    for model, bundles, signs, weights, _ in blocks:
+        cells = np.vstack([combinations[:, own] for combinations, own in bundles]).T.tolist()
+        for cell, sign, weight in zip(cells, signs.tolist(), weights.tolist()):
+            found[model, sign, *sorted(cell)] += weight
+    assert found == expected
+    coded = np.random.default_rng(0).integers(0, [2, 32, 3, 32, 2, 5, 32, 2, 4, 2], (100_000, 10)).T
+    assert [len(combinations) for combinations, _ in joint_boosting._bundles(coded)] == [7, 2, 1]
+
+
+def test_cells_stay_apart_when_their_codes_outgrow_one_integer():
+    coded = np.array(list(product([0, 2**32 - 1], repeat=5)) * 2, np.uint32).T
+    cells, own = joint_boosting._distinct(coded)
+    assert cells.shape == (5, 32)
+    assert (cells[:, own] == coded).all()
+
+
+def test_trees_with_many_leaves_route_cells_as_the_fitted_model_routes_rows(spark, as_large_table):
+    as_large_table()
+    rows = made_up_patients(spark)
+    model = boosting.fit(rows, rebalance=False, n_trees=2, max_depth=8)
+    first, both = (
+        replace(model, tree_weights=model.tree_weights[:n_trees]).predict(rows).orderBy("id").toPandas()
+        for n_trees in (1, 2)
+    )
+    sign, step = 2 * first.stroke - 1, (both.margin - first.margin) / boosting.STEP_SIZE
+    slope = 4 * sign / (1 + np.exp(2 * sign * first.margin))
+    assert sum(node.tree == 0 and node.slot is None for node in model.nodes) > 64
+    assert first.margin.tolist() == pytest.approx(sign.groupby(first.margin).transform("mean").tolist(), abs=1e-12)
+    assert step.tolist() == pytest.approx(slope.groupby(step.round(9)).transform("mean").tolist(), abs=1e-9)
+
+
+def test_held_out_scores_can_do_without_columns(spark, as_large_table):
+    as_large_table()
+    folded, recipe = made_up_patients(spark, 300).withColumn("fold", F.col("id") % 2), {"n_trees": 1, "max_depth": 2}
+    whole, narrow = boosting.cross_predict(folded, **recipe), boosting.cross_predict(folded, ["age", "bmi"], **recipe)
+    assert whole.columns == [*folded.columns, "margin", "risk", "prediction"]
+    assert narrow.orderBy("id").collect() == whole.drop("age", "bmi").orderBy("id").collect()

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -111,3 +112,36 @@ def test_synthetic_rows_lie_between_near_minority_patients(spark, medium_dir):
 def test_no_synthetic_rows_without_a_neighbour_or_an_imbalance(spark, n_positive):
     rows = examples(spark, np.arange(9)[:, None], np.arange(9) < n_positive)
     assert rebalancing.synthetic_minority(rows, []).isEmpty()
+
+
+def folds_by_rank(pairs, n_folds):
+    """How often each key, label and fold occur together. A null key comes first."""
+    found = Counter()
+    for label in {label for _, label in pairs}:
+        keys = sorted((key for key, own in pairs if own == label), key=lambda key: -math.inf if key is None else key)
+        found.update((key, label, n_folds * rank // len(keys)) for rank, key in enumerate(keys))
+    return found
+
+
+def test_a_large_table_gets_its_folds_by_sorting_only_the_rows_near_the_cuts(spark, monkeypatch):
+    def counted(rows, *order):
+        n_sorted.append(rows.count())
+        return positions(rows, *order)
+
+    n_rows, n_sorted, positions = 600_000, [], splitting.positions
+    monkeypatch.setattr(splitting, "positions", counted)
+    keys = spark.range(n_rows).select((F.col("id") * 7919 % n_rows).alias("id"))
+    folded = splitting.stratified_folds(keys.withColumn("label", (F.col("id") % 25 == 0).cast("int")), "id", "label")
+    is_right = F.col("fold") == F.expr(f"10 * id div {n_rows}")
+    assert folded.groupBy(is_right).count().collect() == [(True, n_rows)]
+    assert sum(n_sorted) < n_rows / 20
+
+
+@pytest.mark.parametrize("n_folds", [1, 10])
+def test_a_large_tables_folds_are_exact_for_repeated_null_and_huge_keys(spark, monkeypatch, n_folds):
+    monkeypatch.setattr(splitting, "MAX_SORTED_ROWS", 0)
+    pairs = [(2**62 + key, 0) for key in range(3000)] + [(key // 70, 1) for key in range(333)] + [(None, 1)] * 50
+    pairs += [(-key, None) for key in range(7)] + [(None, 2)] * 12
+    rows = spark.createDataFrame(pairs, "id long, label int")
+    folded = splitting.stratified_folds(rows, "id", "label", n_folds)
+    assert Counter(map(tuple, folded.collect())) == folds_by_rank(pairs, n_folds)
